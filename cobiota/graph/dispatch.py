@@ -1,0 +1,66 @@
+"""Sending each network, by its measured size, to the method that suits it."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from contextlib import closing
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from cobiota.functions.hashing import hash_slot
+from cobiota.graph.packed import PackedGraph
+from cobiota.graph.spread import SpreadGraph
+from cobiota.operators.edges import EDGE_KEY
+from cobiota.plans.scratch import stage
+from cobiota.plans.skew import fan_out, lookup
+
+# The largest network, in edge rows, that a single task takes on. Its arrays need about 200 MB.
+TASK_LIMIT = 1_000_000
+ROWS_PER_PACK = 200_000
+
+
+def without_loops(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("source") != F.col("target"))
+
+
+def measure_nodes(
+    edges: DataFrame,
+    columns: str,
+    packed: Callable[[PackedGraph], Sequence],
+    spread: Callable[[SpreadGraph], DataFrame],
+    task_limit: int,
+) -> DataFrame:
+    """One row per ``network_id`` and ``node`` of canonical edges, with the ``columns`` given as DDL.
+
+    ``packed`` returns an array per column for the networks of up to ``task_limit`` rows. ``spread`` returns
+    the rows for the larger ones, and is not called if there are none.
+    """
+    schema = StructType.fromDDL(f"network_id string, node string, {columns}")
+    links = edges.select(*EDGE_KEY)
+    sizes = links.groupBy("network_id").count()
+    is_large = F.col("count") > task_limit
+    small_rows, large_networks = sizes.agg(F.sum(F.when(~is_large, F.col("count"))), F.count_if(is_large)).first()
+    if not large_networks:
+        return _in_packs(links, small_rows or 0, packed, schema)
+
+    large = stage(sizes.where(is_large).select("network_id"))
+    with closing(SpreadGraph(lookup(links, large, "network_id", "left_semi"))) as graph:
+        of_large = spread(graph).select(*[F.col(field.name).cast(field.dataType) for field in schema])
+    return _in_packs(lookup(links, large, "network_id", "left_anti"), small_rows or 0, packed, schema).union(of_large)
+
+
+def _in_packs(links: DataFrame, rows: int, measure: Callable[[PackedGraph], Sequence], schema: StructType) -> DataFrame:
+    arrow_schema = to_arrow_schema(schema)
+
+    def solve(pack: pa.Table) -> pa.Table:
+        graph = PackedGraph(pack)
+        return pa.table([graph.network_ids, graph.names, *measure(graph)], names=arrow_schema.names).cast(arrow_schema)
+
+    packs = max(math.ceil(rows / ROWS_PER_PACK), 4 * links.sparkSession.sparkContext.defaultParallelism)
+    packed = fan_out(links.withColumn("pack", hash_slot(packs, "network_id")), "pack")
+    return packed.groupBy("pack").applyInArrow(solve, schema)

@@ -1,0 +1,52 @@
+"""Several small networks inside one task, held as a single disconnected graph in NumPy arrays."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+class PackedGraph:
+    """Nodes are numbered in the order of their network and id, so the smallest number is the smallest id.
+
+    Each link appears as two arcs, from ``tail`` to ``head``, sorted by tail. Repeated links count once, and a
+    self-loop adds its node but no arc.
+    """
+
+    def __init__(self, links: pa.Table):
+        networks = pa.chunked_array(links["network_id"].chunks * 2)
+        ends = pa.chunked_array(links["source"].chunks + links["target"].chunks)
+        network_number, end_number = (pc.rank(x, tiebreaker="dense").to_numpy().astype(np.int64) - 1 for x in (networks, ends))
+        _, first_seen, node = np.unique(network_number * len(ends) + end_number, return_index=True, return_inverse=True)
+
+        self.size = len(first_seen)
+        self.network_ids = networks.take(first_seen)
+        self.names = ends.take(first_seen)
+        self.network = network_number[first_seen]
+        self.network_size = np.bincount(self.network)[self.network]
+        self.place_in_network = np.arange(self.size) - np.searchsorted(self.network, self.network)
+
+        other_end = np.roll(node, len(links))
+        self.tail, self.head = np.divmod(np.unique((node * self.size + other_end)[node != other_end]), self.size)
+        self.degree = np.bincount(self.tail, minlength=self.size)
+        self._first_arc = np.cumsum(self.degree) - self.degree
+
+    def arcs_from(self, nodes: np.ndarray) -> np.ndarray:
+        """The positions of all arcs that leave the given nodes."""
+        degree = self.degree[nodes]
+        return np.repeat(self._first_arc[nodes] - (np.cumsum(degree) - degree), degree) + np.arange(degree.sum())
+
+    def rank_in_network(self, key: np.ndarray) -> np.ndarray:
+        """Each node's position, from 0, when its network is sorted by ``key`` and then by id."""
+        rank = np.empty(self.size, np.int64)
+        rank[np.lexsort((key, self.network))] = self.place_in_network
+        return rank
+
+    def lots(self, seed: int) -> np.ndarray:
+        """A pseudo-random number per node that does not depend on which networks share the task."""
+        # The increment and the multipliers of the SplitMix64 generator.
+        x = (self.place_in_network + (seed + 1 << 32)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        x = (x ^ x >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ x >> 27) * np.uint64(0x94D049BB133111EB)
+        return x ^ x >> 31
