@@ -5,39 +5,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cobiota.functions.numbers import sign_of
 from cobiota.functions.pairs import both_directions
 from cobiota.graph.dispatch import without_loops
-from cobiota.operators.edges import lift_edges
+from cobiota.operators.edges import with_label
 from cobiota.plans.scratch import stage
 from cobiota.plans.skew import lookup
 from cobiota.schema import Rank
 
+# Partners are described at coarse ranks, because these recur across studies where genera seldom do.
+CONTEXT_RANKS = (Rank.Phylum, Rank.Class, Rank.Family)
+# One axis for each bit of a context's hash.
+SIZE = 64
 
-def embed_labels(edges: DataFrame, taxonomy: DataFrame, rank: Rank | str, size: int = 64, seed: int = 0) -> DataFrame:
-    """Per ``label`` with a link: its number of ``n_links`` and a ``vector`` of unit length.
 
-    A label's context is a partner label together with whether the two exclude each other. Contexts are
-    weighted by their evidence and by how much more often they occur than chance would have it, and each
-    label's row of weights is reduced to ``size`` numbers by a random projection, which keeps angles (Johnson
-    and Lindenstrauss). The projection is a hash, so no vocabulary or model has to fit on one machine.
+def embed_labels(edges: DataFrame, taxonomy: DataFrame, rank: Rank | str) -> DataFrame:
+    """Per ``label`` that is linked to a known taxon: its ``n_links`` and a ``vector`` of unit length.
+
+    A context is a partner's label together with the sign of the link. A label's profile holds the square root
+    of each context's share of its links. That profile, less the profile of all links together, is reduced to
+    64 numbers by a random projection, which keeps angles (Johnson and Lindenstrauss). The projection is a
+    hash, so no vocabulary or model has to fit on one machine. A perfectly average label gets zeros.
     """
-    excludes = F.coalesce(F.col("weight") < 0, F.lit(False)).alias("excludes")
-    links = lift_edges(without_loops(edges), taxonomy, rank).groupBy("label_a", "label_b", excludes).count()
-    counts = stage(links.select(both_directions("label_a", "label_b"), "excludes", "count"))
-
-    context = ["partner", "excludes"]
-    counts_with_margins = lookup(
-        lookup(counts, counts.groupBy("node").agg(F.sum("count").alias("n_links")), "node"),
-        counts.groupBy(*context).agg(F.sum("count").alias("n_context")),
-        context,
+    views = without_loops(edges).select("study_id", sign_of("weight").alias("sign"), both_directions())
+    kinds = F.array(*[F.xxhash64(F.lit(context.name), context.column) for context in CONTEXT_RANKS]).alias("kinds")
+    partners = taxonomy.select("study_id", F.col("taxon").alias("partner"), kinds)
+    counts = stage(
+        lookup(with_label(views, taxonomy, rank, "node", "label"), partners, ["study_id", "partner"])
+        .select("label", "sign", F.explode("kinds").alias("kind"))
+        .groupBy("label", F.xxhash64("kind", "sign").alias("context"))
+        .count()
+    )
+
+    average = counts.groupBy("context").agg(F.sum("count").alias("count")).agg(_projected_profile()).first()[0]
+    labels = counts.groupBy("label").agg(
+        F.expr(f"sum(count) div {len(CONTEXT_RANKS)}").alias("n_links"),
+        F.zip_with(_projected_profile(), F.lit(average), lambda own, usual: F.round(own - usual, 9)).alias("offset"),
     )
-    lift = F.col("count") / F.col("n_links") / (F.col("n_context") / counts.agg(F.sum("count")).scalar())
-    weighted = counts_with_margins.withColumn("strength", F.log1p("count") * F.log1p(lift))
+    length = F.sqrt(F.aggregate("offset", F.lit(0.0), lambda total, x: total + x * x))
+    vector = F.transform("offset", lambda x: F.zeroifnull(F.try_divide(x, "length")))
+    return labels.withColumn("length", length).select("label", "n_links", vector.alias("vector"))
 
-    def coordinate(axis: int) -> Column:
-        return F.sum(F.col("strength") * F.signum(F.xxhash64(*context, F.lit(seed), F.lit(axis))))
 
-    projected = weighted.groupBy("node", "n_links").agg(F.array(*map(coordinate, range(size))).alias("raw"))
-    length = F.sqrt(F.aggregate("raw", F.lit(0.0), lambda total, x: total + x * x))
-    vector = F.transform("raw", lambda x: F.round(x / F.col("length"), 9))
-    return projected.withColumn("length", length).select(F.col("node").alias("label"), "n_links", vector.alias("vector"))
+def _projected_profile() -> Column:
+    axes = [f"sum(sqrt(count) * (2 * bit_get(context, {axis}) - 1)) / sqrt(sum(count))" for axis in range(SIZE)]
+    return F.expr(f"array({', '.join(axes)})")

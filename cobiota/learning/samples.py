@@ -37,6 +37,10 @@ def _in_fixed_order(samples: DataFrame) -> DataFrame:
     return samples.repartition(partitions, *SAMPLE_KEY).sortWithinPartitions(*SAMPLE_KEY)
 
 
+def _all_alike(vectors: DataFrame) -> bool:
+    return vectors.select("features").distinct().limit(2).count() < 2
+
+
 def classify_habitat(reads: DataFrame, habitats: DataFrame) -> DataFrame:
     """Predict every sample's habitat by multinomial logistic regression.
 
@@ -49,7 +53,7 @@ def classify_habitat(reads: DataFrame, habitats: DataFrame) -> DataFrame:
     names = F.lit(classes).cast("array<string>")
     if len(classes) > 1:
         numbered = training.withColumn("label", F.array_position(names, F.col("habitat")) - 1)
-        learner = LogisticRegression(family="multinomial", regParam=1e-3, standardization=False, maxIter=30, tol=1e-4)
+        learner = LogisticRegression(family="multinomial", regParam=0.03, maxIter=15, tol=1e-4)
         scored = learner.fit(_in_fixed_order(numbered)).transform(examples)
     else:
         scored = examples.withColumn("prediction", F.lit(0))
@@ -65,7 +69,7 @@ def predict_measurement(reads: DataFrame, measurements: DataFrame) -> DataFrame:
     training = examples.where(F.col("split") == "train")
     lowest, highest = training.agg(F.min("value"), F.max("value")).first()
     if lowest != highest:
-        learner = LinearRegression(labelCol="value", solver="l-bfgs", regParam=0.3, maxIter=30, tol=1e-4)
+        learner = LinearRegression(labelCol="value", solver="l-bfgs", regParam=0.2, maxIter=15, tol=1e-4)
         scored = learner.fit(_in_fixed_order(training)).transform(examples)
     else:
         scored = examples.withColumn("prediction", F.lit(lowest).cast("double"))
@@ -75,7 +79,7 @@ def predict_measurement(reads: DataFrame, measurements: DataFrame) -> DataFrame:
 def cluster_samples(reads: DataFrame, rank: Rank | str, k: int, seed: int = 1) -> DataFrame:
     """Group all samples into up to ``k`` community types by k-means on their composition at a rank."""
     vectors = stage(label_vectors(reads, rank))
-    if vectors.isEmpty():
+    if _all_alike(vectors):
         return vectors.select(*SAMPLE_KEY, F.lit(0).alias("cluster"))
     model = KMeans(k=k, seed=seed, maxIter=50, tol=2e-3, predictionCol="cluster").fit(_in_fixed_order(vectors))
     return model.transform(vectors).select(*SAMPLE_KEY, "cluster")
@@ -87,7 +91,7 @@ def ordinate_samples(reads: DataFrame, rank: Rank | str) -> DataFrame:
     An axis points the way that makes its largest loading positive.
     """
     vectors = stage(label_vectors(reads, rank))
-    if vectors.limit(2).count() < 2:
+    if _all_alike(vectors):
         return vectors.select(*SAMPLE_KEY, F.lit(0.0).alias("pc1"), F.lit(0.0).alias("pc2"))
     model = PCA(k=2, inputCol="features", outputCol="projected").fit(vectors)
     axes = model.pc.toArray()

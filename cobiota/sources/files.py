@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cobiota.plans.skew import spread
 
@@ -102,9 +103,13 @@ def read_files(spark: SparkSession, location: str, whole_file_bytes: int = WHOLE
     return RawFiles(whole.select(*_identity(), "content"), lines.select(*_identity(), position, line))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every arriving file. By default Spark skips those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that arrive in a folder, as a stream of ``file_name``, ``modified_at`` and ``content``."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return reader.load(str(folder)).select(*_identity(), "content")

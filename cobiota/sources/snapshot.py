@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cobiota.schema import INPUT_SCHEMAS, TABLE_SCHEMAS
+from cobiota.sources.files import file_stream
 
 _SCHEMAS = TABLE_SCHEMAS | INPUT_SCHEMAS
 
@@ -23,8 +24,6 @@ class Snapshot:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The same rows as a stream, which also picks up files that are added later."""
-        reader = self.spark.readStream.schema(_SCHEMAS[name])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, files_per_batch).schema(_SCHEMAS[name])
         # A stream refuses the path of a single file but takes a pattern, so the name is written as one.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
