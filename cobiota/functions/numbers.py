@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with an optional exponent. A plain cast would also take "NaN", "1d" and "0x1p3".
-DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+# What cannot occur in a decimal number with an exponent. A plain cast would also take "1d" and "0x1p3".
+_NOT_DECIMAL = r"[^0-9eE+.\s-][^\t]*"
 
 
 def is_finite(value: Column | str) -> Column:
@@ -25,7 +25,12 @@ def sign_of(weight: Column | str) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """The finite number that the text spells, or null."""
-    return F.when(text.rlike(DECIMAL_PATTERN), finite(text.try_cast("double")))
+    return finite(F.regexp_replace(text, _NOT_DECIMAL, "?").try_cast("double"))
+
+
+def parse_decimals(line: Column) -> Column:
+    """Each tab-separated field as a number, or null if it is none. Too large a number is infinite."""
+    return F.split(F.regexp_replace(line, _NOT_DECIMAL, "?"), "\t").try_cast("array<double>")
 
 
 def format_decimal(value: Column) -> Column:

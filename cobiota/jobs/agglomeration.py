@@ -1,32 +1,34 @@
-"""Agglomerating stored networks and keeping the results next to them."""
+"""Agglomerating stored networks and keeping the results next to them.
+
+A stored network is never overwritten: a result whose name is taken is returned but not stored. The columns
+``base_id``, ``tax_rank`` and ``method`` of ``networks`` say how each stored result came about.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobiota.functions.lineage import derived_network_id
 from cobiota.operators.agglomerate import Agglomeration, agglomerate, cascade
-from cobiota.operators.edges import ENDS, canonicalize_edges, choose_networks, select_networks
+from cobiota.operators.edges import ENDS, canonicalize_edges, choose_networks, named, select_networks
 from cobiota.plans.combine import side_by_side
 from cobiota.plans.scratch import stage
 from cobiota.plans.skew import lookup
 from cobiota.schema import Rank
 from cobiota.store import Store
 
-logger = logging.getLogger(__name__)
-
 
 def agglomerate_networks(
     store: Store, rank: Rank | str, signed: bool = True, networks: Sequence[str] | None = None
 ) -> Agglomeration:
     """Contract the named networks, or all that are not derived ones, straight to a rank and store the result."""
-    edges = select_networks(store.open()["edges"], _bases(store, networks))
-    step = agglomerate(edges, _original_taxa(store), rank, signed)
-    _store_step(store, step, signed, cascaded=False)
+    rank, bases = Rank.of(rank), _bases(store.open(), networks)
+    step = agglomerate(select_networks(named(store["edges"], networks), bases), _original_taxa(store), rank, signed)
+    _store_step(store, step, _claim_names(store, bases, [rank]), _method(signed, "step"))
     return step
 
 
@@ -39,21 +41,24 @@ def agglomerate_cascade(
     finds nothing to rename in a network that has passed it, so a restart neither repeats nor doubles the
     finished ranks. Returns what each rank newly derived.
     """
-    inputs = _latest_versions(store.open()["networks"], _bases(store, networks), _method(signed, cascaded=True))
-    edges = lookup(store["edges"], inputs, "network_id").select(F.col("base_id").alias("network_id"), "study_id", *ENDS, "weight")
-    # The tables grow while later ranks are computed, so the cascade works from a fixed copy of the taxa.
-    remaining: Iterator[Agglomeration] = cascade(canonicalize_edges(edges), stage(_original_taxa(store)), top, signed)
-
+    bases, method = _bases(store.open(), networks), _method(signed, "cascade")
+    free_names = _claim_names(store, bases, Rank.of(top).from_species())
+    versions = [f"{prefix}{name}" for name in networks or [] for prefix in ("", *[f"{r.name}_" for r in Rank])]
+    inputs = lookup(named(store["edges"], versions), _latest_versions(store["networks"], bases, method), "network_id")
+    edges = canonicalize_edges(inputs.select(F.col("base_id").alias("network_id"), "study_id", *ENDS, "weight"))
+    remaining = cascade(edges, _original_taxa(store), top, signed)
+
+    # While one rank is being stored, the next is computed.
     finished, step = [], next(remaining)
     while step is not None:
         finished.append(step)
-        store_it = partial(_store_step, store, step, signed, cascaded=True)
+        store_it = partial(_store_step, store, step, free_names, method)
         _, step = side_by_side(store.spark, store_it, partial(next, remaining, None))
     return finished
 
 
-def _method(signed: bool, cascaded: bool) -> str:
-    return f"{'signed' if signed else 'unsigned'} {'cascade' if cascaded else 'step'}"
+def _method(signed: bool, kind: str) -> str:
+    return f"{'signed' if signed else 'unsigned'} {kind}"
 
 
 def _bases(store: Store, names: Sequence[str] | None) -> DataFrame:
@@ -76,20 +81,21 @@ def _latest_versions(networks: DataFrame, bases: DataFrame, method: str) -> Data
     )
 
 
-def _store_step(store: Store, step: Agglomeration, signed: bool, cascaded: bool) -> None:
-    """Write one rank's taxa and edges, then its ``networks`` rows. A stored network is never overwritten."""
-    taken = store["networks"].select("network_id", F.lit(True).alias("taken"))
-    derived = stage(step.networks.join(taken, "network_id", "left"))
-    if clashes := derived.where("taken").count():
-        logger.warning("%d %s networks are not stored because their names are taken", clashes, step.rank.name)
-    fresh = derived.where(F.col("taken").isNull())
-    names = fresh.select("network_id")
+def _claim_names(store: Store, bases: DataFrame, ranks: Sequence[Rank]) -> DataFrame:
+    """The derived names that no stored network has, cleared of any edges that a stopped run left under them."""
+    names = F.explode(F.array(*[derived_network_id(rank, "network_id") for rank in ranks])).alias("network_id")
+    free = stage(bases.select(names).join(store["networks"], "network_id", "left_anti"))
+    store.table("edges").delete(free)
+    return free
+
 
+def _store_step(store: Store, step: Agglomeration, free_names: DataFrame, method: str) -> None:
+    """Write one rank's taxa and edges, and then the ``networks`` rows that mark it as finished."""
     new_taxa = step.taxa.join(store["taxonomy"], ["study_id", "taxon"], "left_anti")
     side_by_side(
         store.spark,
         partial(store.table("taxonomy").append, new_taxa),
-        partial(store.table("edges").replace, names, lookup(step.edges, names, "network_id", "left_semi")),
+        partial(store.table("edges").append, lookup(step.edges, free_names, "network_id", "left_semi")),
     )
-    origin = {"tax_rank": F.lit(step.rank.name), "method": F.lit(_method(signed, cascaded))}
-    store.table("networks").append(fresh.withColumns(origin))
+    origin = {"tax_rank": F.lit(step.rank.name), "method": F.lit(method)}
+    store.table("networks").append(step.networks.join(free_names, "network_id", "left_semi").withColumns(origin))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cobiota.functions.numbers import format_decimal
 from cobiota.operators import sets
-from cobiota.operators.edges import choose_networks, select_networks, to_simple_graph
+from cobiota.operators.edges import choose_networks, named, select_networks, to_simple_graph
 from cobiota.plans.scratch import stage
 from cobiota.schema import TABLE_SCHEMAS, Tables
 from cobiota.sinks.graphml import file_safe, write_graphml
@@ -36,7 +36,7 @@ def extract_set(
         raise ValueError(f"unknown set {name!r}; choose from {', '.join(SET_NAMES)}")
     within = ["study_id"] if per_study else []
     chosen = choose_networks(tables["networks"], networks).dropna(subset=["network_id", *within])
-    edges = select_networks(tables["edges"], chosen)
+    edges = select_networks(named(tables["edges"], networks), chosen)
 
     if name == "intersection":
         pairs = sets.consensus(edges, chosen, size, signed, within)
@@ -55,12 +55,13 @@ def write_set(pairs: DataFrame, folder: str, name: str, studies: DataFrame | Non
     An edge's ``source`` attribute joins the names of its networks with commas. Its ``weight`` is the sign for
     a signed set, and otherwise joins its non-null weights. Returns the paths written.
     """
-    title = F.lit(name).alias("title")
     if studies is None:
-        stem, graphs = F.lit(name).alias("stem"), pairs.sparkSession.range(1)
+        graphs, graph, stem = pairs.sparkSession.range(1, numPartitions=1), F.lit(name), F.lit(name)
     else:
-        stem, graphs = F.concat(file_safe("study_id"), F.lit(f"/{name}")).alias("stem"), studies
-    return write_graphml(graphs.select(stem, title).distinct(), pairs.select(stem, "*"), _provenance(pairs), folder)
+        graphs, graph = studies.select("study_id").distinct(), F.col("study_id")
+        stem = F.concat(file_safe(graph), F.lit(f"/{name}"))
+    graphs = graphs.withColumns({"graph": graph, "stem": stem, "title": F.lit(name)})
+    return write_graphml(graphs, pairs.withColumn("graph", graph), _provenance(pairs), folder)
 
 
 def _provenance(pairs: DataFrame) -> dict[str, Column]:
@@ -75,10 +76,10 @@ def _provenance(pairs: DataFrame) -> dict[str, Column]:
 def export_networks(tables: Tables, folder: str, networks: Sequence[str] | None = None) -> DataFrame:
     """Write each network as a simple weighted graph to ``<folder>/<network>.graphml`` and return the edges."""
     chosen = choose_networks(tables["networks"], networks)
-    edges = stage(to_simple_graph(select_networks(tables["edges"], chosen)))
-    stem = file_safe("network_id").alias("stem")
-    graphs = chosen.select(stem, F.col("network_id").alias("title"))
-    write_graphml(graphs, edges.select(stem, "*"), {"weight": F.col("weight")}, folder)
+    edges = stage(to_simple_graph(select_networks(named(tables["edges"], networks), chosen)))
+    name = F.col("network_id")
+    graphs = chosen.withColumns({"graph": name, "stem": file_safe(name), "title": name})
+    write_graphml(graphs, edges.withColumn("graph", name), {"weight": F.col("weight")}, folder)
     return edges
 
 

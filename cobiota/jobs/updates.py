@@ -88,7 +88,7 @@ def upsert_edges(store: Store, feed: DataFrame) -> DataFrame:
 
     changed = winners.select("network_id").distinct()
     stored = canonicalize_edges(store.table("edges").matching(changed))
-    known = stored.select(*EDGE_KEY, F.lit("updated").alias("origin")).distinct()
+    known = lookup(stored, winners, EDGE_KEY, "left_semi").select(*EDGE_KEY, F.lit("updated").alias("origin")).distinct()
     written = winners.join(known, EDGE_KEY, "left").fillna("inserted", ["origin"])
     kept = lookup(stored, winners, EDGE_KEY, "left_anti").withColumn("origin", F.lit("kept"))
     merged = stage(kept.unionByName(written))

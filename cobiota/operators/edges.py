@@ -26,13 +26,15 @@ def canonicalize_edges(edges: DataFrame) -> DataFrame:
     return edges.withColumns({**ordered_pair(), "weight": finite("weight")})
 
 
+def named(rows: DataFrame, names: Sequence[str] | None) -> DataFrame:
+    """The rows of the named networks, or all rows. Unlike a join, this filter reaches the Parquet scan."""
+    return rows.where(F.col("network_id").isin(list(names))) if names else rows
+
+
 def choose_networks(networks: DataFrame, names: Sequence[str] | None) -> DataFrame:
     """The rows of ``networks`` with the given names, or all of them. An unknown name is an error."""
-    if not names:
-        return networks
-    chosen = networks.where(F.col("network_id").isin(list(names)))
-    unknown = set(names) - {row.network_id for row in chosen.select("network_id").collect()}
-    if unknown:
+    chosen = named(networks, names)
+    if names and (unknown := set(names) - {row.network_id for row in chosen.select("network_id").collect()}):
         raise ValueError(f"unknown networks: {', '.join(sorted(unknown))}")
     return chosen
 

@@ -58,18 +58,20 @@ def check_keys(tables: Tables) -> DataFrame:
 def screen_rows(name: str, offered: DataFrame, stored: Tables) -> DataFrame:
     """The rows offered to a table, each with the first ``reason`` it cannot go in, or null if it can.
 
-    All rows that share a primary key are refused, since nothing says which of them is meant.
+    Rows that share a primary key but differ otherwise are all refused, since nothing says which is meant.
+    Exact repeats within the offer contradict nothing and pass; :func:`check_keys` reports them.
     """
     rows, reasons = offered, []
     if name == "edges":
         reasons.append(F.when(~_is_complete(["source", "target"]), "null edge end"))
     if key := PRIMARY_KEYS.get(name):
-        holders = offered.select(*key).union(stored[name].select(*key)).groupBy(*key).agg(F.count("*").alias("_holders"))
-        rows = lookup(rows, holders.where(F.col("_holders") > 1), key, "left")
-        reasons.append(F.when(~_is_complete(key), "null primary key").when(F.col("_holders") > 1, "repeated primary key"))
+        claims = offered.distinct().select(*key).union(stored[name].select(*key))
+        contested = claims.groupBy(*key).agg((F.count("*") > 1).alias("_contested")).where("_contested")
+        rows = lookup(rows, contested, key, "left")
+        reasons += [F.when(~_is_complete(key), "null primary key"), F.when(F.col("_contested"), "primary key in use")]
     for parent in PARENTS[name]:
         key, found = PRIMARY_KEYS[parent], f"_in_{parent}"
-        rows = lookup(rows, stored[parent].select(*key, F.lit(True).alias(found)), key, "left")
+        rows = lookup(rows, stored[parent].select(*key, F.lit(True).alias(found)).distinct(), key, "left")
         reasons.append(F.when(_is_complete(key) & F.col(found).isNull(), f"({', '.join(key)}) not in {parent}"))
     return rows.select(*offered.columns, F.coalesce(*reasons).alias("reason"))
 

@@ -13,6 +13,11 @@ from cobiota.plans.skew import top_per_group
 SAMPLE_KEY = ["study_id", "sample_id"]
 
 
+def sample_keys(samples: DataFrame) -> DataFrame:
+    """Each sample once, even if its row was loaded twice."""
+    return samples.select(*SAMPLE_KEY).distinct()
+
+
 def habitat_term() -> Column:
     """The habitat that a metadata row states, trimmed and in lower case; null if it states none."""
     return F.when(F.col("property") == "habitat", F.nullif(F.lower(F.trim("text_value")), F.lit("")))
@@ -54,4 +59,4 @@ def sample_sheet(samples: DataFrame, sample_meta: DataFrame, measurements: Seque
         *[_highest(name).alias(name) for name in measurements],
         F.count("property").alias("n_properties"),
     )
-    return samples.select(*SAMPLE_KEY).join(sheet, SAMPLE_KEY, "left").fillna(0, ["n_properties"])
+    return sample_keys(samples).join(sheet, SAMPLE_KEY, "left").fillna(0, ["n_properties"])

@@ -21,7 +21,7 @@ SAMPLE_DIVERSITY = f"""
 WITH {_SHARES}
 SELECT study_id, sample_id, coalesce(sum(x), 0) AS depth, count(x) AS richness,
        0 - sum(p * ln(p)) AS shannon, 1 - sum(p * p) AS simpson
-FROM samples LEFT JOIN shares USING (study_id, sample_id) GROUP BY ALL
+FROM (SELECT DISTINCT * FROM samples) LEFT JOIN shares USING (study_id, sample_id) GROUP BY ALL
 """
 
 CORE_TAXA = f"""
@@ -63,7 +63,7 @@ pairs AS (
 ),
 grid AS (
     SELECT p.*, coalesce(a.x, 0) AS x, coalesce(b.x, 0) AS y
-    FROM pairs p JOIN samples s USING (study_id)
+    FROM pairs p JOIN (SELECT DISTINCT * FROM samples) s USING (study_id)
     LEFT JOIN cells a ON a.study_id = p.study_id AND a.sample_id = s.sample_id AND a.taxon = source
     LEFT JOIN cells b ON b.study_id = p.study_id AND b.sample_id = s.sample_id AND b.taxon = target
 )

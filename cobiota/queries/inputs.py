@@ -22,6 +22,11 @@ def study_edges(tables: Tables) -> DataFrame:
     return select_networks(tables["edges"], study_networks(tables))
 
 
+def count_tables(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The counts, and the two tables that say which of them belong to a study."""
+    return tables["counts"], tables["samples"], tables["taxonomy"]
+
+
 def reads(tables: Tables) -> DataFrame:
     """The positive counts of known taxa in known samples."""
-    return valid_reads(tables["counts"], tables["samples"], tables["taxonomy"])
+    return valid_reads(*count_tables(tables))

@@ -28,7 +28,7 @@ good_feed AS (
 CELLS = """
 cells AS (
     SELECT t.*, sample_id, sum(abundance) AS x, count(*) AS n_rows
-    FROM counts JOIN samples USING (study_id, sample_id) JOIN taxonomy t USING (study_id, taxon)
+    FROM counts SEMI JOIN samples USING (study_id, sample_id) JOIN taxonomy t USING (study_id, taxon)
     WHERE abundance > 0 AND isfinite(abundance)
     GROUP BY ALL
 )"""

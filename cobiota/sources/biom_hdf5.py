@@ -1,0 +1,79 @@
+"""BIOM 2.1, the binary form. A task lifts each file's arrays out; checking and unfolding them is left to Spark."""
+
+from __future__ import annotations
+
+import json
+import math
+import struct
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from cobiota.sources.biom import indexed_matrices
+from cobiota.sources.files import RawFiles
+from cobiota.sources.hdf5 import SIGNATURE, Hdf5File
+from cobiota.sources.parsed import Matrices
+
+_DOCUMENT_SCHEMA = """
+    file_name string,
+    taxa array<struct<taxon: string, lineage: array<string>>>,
+    samples array<struct<sample_id: string, metadata: string>>,
+    cells array<struct<row: double, column: double, value: double>>
+"""
+# How BIOM spells a slash in the name of a metadata property.
+_ESCAPED_SLASH = "@@SLASH@@"
+
+
+def read_biom_hdf5(files: RawFiles) -> Matrices:
+    """Read the sound BIOM 2.1 files among files whose content is bytes."""
+    schema = StructType.fromDDL(_DOCUMENT_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
+
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+                try:
+                    file = Hdf5File(content.as_py())
+                    columns = [[file_name], [_taxa(file)], [_samples(file)], _cells(file)]
+                    document = pa.record_batch(columns, schema=arrow_schema)
+                except (LookupError, OverflowError, TypeError, ValueError, struct.error, zlib.error):
+                    continue
+                yield document
+
+    binary = files.whole.where(F.substring("content", 1, len(SIGNATURE)) == F.lit(SIGNATURE))
+    return indexed_matrices(binary.select("file_name", "content").mapInArrow(documents, schema))
+
+
+def _taxa(file: Hdf5File) -> list[tuple]:
+    ids = file.array("observation/ids").tolist()
+    if "taxonomy" not in file.names("observation/metadata"):
+        return [(taxon, None) for taxon in ids]
+    stored = file.array("observation/metadata/taxonomy").tolist()
+    lineages = [[label.strip(" ") for label in row.split(";")] if isinstance(row, str) else row for row in stored]
+    return list(zip(ids, lineages, strict=True))
+
+
+def _samples(file: Hdf5File) -> list[tuple]:
+    """Every sample has a slot for every property; one that holds no finite number is a missing value."""
+    properties = {
+        name.replace(_ESCAPED_SLASH, "/"): [
+            None if isinstance(value, float) and not math.isfinite(value) else value
+            for value in file.array(f"sample/metadata/{name}").tolist()
+        ]
+        for name in file.names("sample/metadata")
+    }
+    rows = zip(file.array("sample/ids").tolist(), *properties.values(), strict=True)
+    return [(sample, json.dumps(dict(zip(properties, values)))) for sample, *values in rows]
+
+
+def _cells(file: Hdf5File) -> pa.ListArray:
+    """The matrix is stored as compressed sparse rows, one row per taxon."""
+    starts, columns, values = (file.array(f"observation/matrix/{name}") for name in ("indptr", "indices", "data"))
+    rows = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    cells = pa.StructArray.from_arrays([x.astype(float) for x in (rows, columns, values)], ["row", "column", "value"])
+    return pa.ListArray.from_arrays([0, len(cells)], cells)

@@ -40,6 +40,10 @@ class RawFiles:
     whole: DataFrame
     split: DataFrame | None = None
 
+    @property
+    def holds_bytes(self) -> bool:
+        return dict(self.whole.dtypes)["content"] == "binary"
+
     def listing(self) -> DataFrame:
         """``file_name`` and ``modified_at`` of every file."""
         listed = self.whole.select("file_name", "modified_at")
@@ -52,7 +56,7 @@ class RawFiles:
     def texts(self, condition: Column | None = None) -> DataFrame:
         """``file_name`` and ``content`` of the whole files that are UTF-8 text and meet the condition."""
         content = F.col("content")
-        if dict(self.whole.dtypes)["content"] == "binary":
+        if self.holds_bytes:
             content = F.regexp_replace(F.try_validate_utf8(content.cast("string")), _BYTE_ORDER_MARK, "")
         texts = self.whole.select("file_name", content.alias("content")).where(F.col("content").isNotNull())
         return spread(texts if condition is None else texts.where(condition), "file_name")

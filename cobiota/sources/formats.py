@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from cobiota.operators.relabel import relabel_nodes
 from cobiota.plans.combine import side_by_side, union_all
 from cobiota.plans.scratch import stage
 from cobiota.sources.abundance_tsv import read_abundance_tsv
 from cobiota.sources.biom import read_biom_json
+from cobiota.sources.biom_hdf5 import read_biom_hdf5
 from cobiota.sources.edge_list import read_edge_lists
 from cobiota.sources.files import RawFiles
 from cobiota.sources.graph_documents import read_graph_documents
@@ -15,8 +18,8 @@ from cobiota.sources.parsed import Graphs, Matrices
 
 def read_matrices(files: RawFiles) -> Matrices:
     """All sound abundance matrices. The content of a file decides its format."""
-    spark = files.whole.sparkSession
-    formats = side_by_side(spark, lambda: read_biom_json(files), lambda: read_abundance_tsv(files))
+    readers = [read_biom_json, read_abundance_tsv, *([read_biom_hdf5] if files.holds_bytes else [])]
+    formats = side_by_side(files.whole.sparkSession, *[partial(read, files) for read in readers])
     return Matrices(*(union_all(parts) for parts in zip(*formats)))
 
 

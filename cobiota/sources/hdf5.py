@@ -1,0 +1,127 @@
+"""Just enough of HDF5 to pull the arrays out of a BIOM 2 file, so that executors need no native library.
+
+It follows the classic layout, which HDF5 writes unless told otherwise: groups as symbol tables, and datasets of
+numbers or strings that are contiguous or in gzipped chunks. Anything else is a ``ValueError``.
+"""
+
+from __future__ import annotations
+
+import math
+import struct
+import zlib
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+
+# From the HDF5 file format specification: the signature, the null address, header message types, type classes.
+SIGNATURE = b"\x89HDF\r\n\x1a\n"
+_NOWHERE = 2**64 - 1
+_DATASPACE, _DATATYPE, _LAYOUT, _FILTERS, _CONTINUATION, _SYMBOL_TABLE = 0x01, 0x03, 0x08, 0x0B, 0x10, 0x11
+_INTEGER, _FLOAT, _FIXED_STRING, _ENUMERATION, _VARIABLE_LENGTH = 0, 1, 3, 8, 9
+_HEAP_POINTER = np.dtype([("length", "<u4"), ("collection", "<u8"), ("index", "<u4")])
+
+
+class Hdf5File:
+    """Objects are named by paths such as ``sample/ids``."""
+
+    def __init__(self, content: bytes):
+        self._content = content
+        self._heaps: dict[int, dict[int, bytes]] = {}
+        signature, version, offset_size, length_size, end, self._root = self._read("8sB4xBB25xQ16xQ", 0)
+        if (signature, version, offset_size, length_size) != (SIGNATURE, 0, 8, 8) or end > len(content):
+            raise ValueError("not a whole HDF5 file in the classic layout")
+
+    def names(self, group: str) -> list[str]:
+        return list(self._members(self._find(group)))
+
+    def array(self, dataset: str) -> np.ndarray:
+        messages = self._messages(self._find(dataset))
+        version, rank = self._read("BB", messages[_DATASPACE])
+        shape = self._read(f"{rank}Q", messages[_DATASPACE] + (8 if version == 1 else 4))
+        values = self._stored_values(messages, shape, self._dtype(messages[_DATATYPE]))
+        if values.dtype == _HEAP_POINTER:
+            texts = [self._heap(at)[index].decode() if length else "" for length, at, index in values.ravel().tolist()]
+            return np.array(texts, object).reshape(shape)
+        return np.char.decode(values, "utf-8").astype(object) if values.dtype.kind == "S" else values
+
+    def _read(self, layout: str, at: int) -> tuple:
+        return struct.unpack_from(f"<{layout}", self._content, at)
+
+    def _find(self, path: str) -> int:
+        return reduce(lambda header, name: self._members(header)[name], path.split("/"), self._root)
+
+    def _messages(self, header: int) -> dict[int, int]:
+        """Where the body of each type of message in an object's header begins."""
+        version, count, length = self._read("BxH4xI", header)
+        if version != 1:
+            raise ValueError("unsupported object header")
+        found, blocks = {}, [(header + 16, length)]
+        for _ in range(count):
+            at, length = blocks.pop()
+            kind, size = self._read("HH", at)
+            found[kind] = at + 8
+            if kind == _CONTINUATION:
+                blocks.append(self._read("QQ", at + 8))
+            if length > 8 + size:
+                blocks.append((at + 8 + size, length - 8 - size))
+        return found
+
+    def _leaves(self, node: int, key_size: int, above: int = 256) -> Iterator[tuple[int, int]]:
+        """The position of the key and the address of the child for every entry at the bottom of a B-tree."""
+        signature, level, entries = self._read("4sxBH", node)
+        if signature != b"TREE" or level >= above:
+            raise ValueError("broken B-tree")
+        for key in range(node + 24, node + 24 + entries * (key_size + 8), key_size + 8):
+            (child,) = self._read("Q", key + key_size)
+            yield from self._leaves(child, key_size, level) if level else [(key, child)]
+
+    def _members(self, group: int) -> dict[str, int]:
+        tree, heap = self._read("QQ", self._messages(group)[_SYMBOL_TABLE])
+        (names,), members = self._read("24xQ", heap), {}
+        for _, node in self._leaves(tree, 8):
+            for entry in range(*self._read("6xH", node)):
+                name, header = self._read("QQ", node + 8 + 40 * entry)
+                members[self._content[names + name : self._content.index(0, names + name)].decode()] = header
+        return members
+
+    def _dtype(self, at: int) -> np.dtype:
+        kind, flags, size = self._read("BB2xI", at)
+        order = ">" if flags & 1 else "<"
+        known = {
+            _INTEGER: f"{order}{'i' if flags & 8 else 'u'}{size}",
+            _FLOAT: f"{order}f{size}",
+            _FIXED_STRING: f"S{size}",
+            _ENUMERATION: "?" if size == 1 else f"<i{size}",
+            _VARIABLE_LENGTH: _HEAP_POINTER,
+        }
+        return np.dtype(known[kind & 0x0F])
+
+    def _stored_values(self, messages: dict[int, int], shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+        version, storage, address = self._read("BBQ", messages[_LAYOUT])
+        gzipped = _FILTERS in messages
+        if version != 3 or storage not in (1, 2) or (gzipped and self._read("BB6xH", messages[_FILTERS]) != (1, 1, 1)):
+            raise ValueError("unsupported storage or compression")
+        values = np.zeros(shape, dtype)
+        if storage == 1:
+            return values if address == _NOWHERE else np.frombuffer(self._content, dtype, values.size, address).reshape(shape)
+
+        tree, *chunk_shape = self._read(f"3xQ{len(shape)}I", messages[_LAYOUT])
+        for key, chunk in self._leaves(tree, 16 + 8 * len(shape)) if tree != _NOWHERE else []:
+            size, left_plain, *corner = self._read(f"II{len(shape)}Q", key)
+            raw = self._content[chunk : chunk + size]
+            block = np.frombuffer(zlib.decompress(raw) if gzipped and not left_plain else raw, dtype, math.prod(chunk_shape))
+            window = values[tuple(slice(start, start + length) for start, length in zip(corner, chunk_shape))]
+            window[...] = block.reshape(chunk_shape)[tuple(map(slice, window.shape))]
+        return values
+
+    def _heap(self, collection: int) -> dict[int, bytes]:
+        """The strings in one collection of the global heap, by index."""
+        if collection not in self._heaps:
+            objects, at, end = {}, collection + 16, collection + self._read("8xQ", collection)[0]
+            while at + 16 <= end and 0 not in objects:
+                index, size = self._read("H6xQ", at)
+                objects[index] = self._content[at + 16 : at + 16 + size]
+                at += 16 + (size + 7) // 8 * 8
+            self._heaps[collection] = objects
+        return self._heaps[collection]

@@ -51,6 +51,7 @@ class Store:
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"a database name has only letters, digits and underscores: {self.database!r}")
         self.buckets = self._recorded_buckets() or buckets or spark.sparkContext.defaultParallelism
+        self._tables: dict[str, Table] = {}
 
     @classmethod
     def trial(cls, spark: SparkSession) -> Store:
@@ -63,7 +64,8 @@ class Store:
             raise FileExistsError(f"{self.location} holds other files; a new store needs a folder of its own")
         self._create_database()
         (self.location / f"{_BUCKETS_MARKER}{self.buckets}").touch()
-        side_by_side(self.spark, *[self.table(name).create for name in TABLE_SCHEMAS])
+        for name in TABLE_SCHEMAS:
+            self.table(name).create()
         return self
 
     def open(self) -> Store:
@@ -88,7 +90,10 @@ class Store:
 
     def result_table(self, name: str, schema: str, spread_by: list[str]) -> Table:
         """A further table next to the seven, for results that a job keeps current."""
-        return Table(self.spark, f"{self.database}.{name}", self.location / name, schema, spread_by, self.buckets)
+        if name not in self._tables:
+            qualified, folder = f"{self.database}.{name}", self.location / name
+            self._tables[name] = Table(self.spark, qualified, folder, schema, spread_by, self.buckets)
+        return self._tables[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -40,24 +40,18 @@ class Table:
         self._schema = schema
         self._spread_by = spread_by
         self._buckets = buckets
+        self._attached = False
 
     def exists(self) -> bool:
         return self._spark.catalog.tableExists(self.name)
 
     def create(self) -> Table:
         """Create the table if it is absent; otherwise keep its rows and finish what a stopped run began."""
-        has_files = self._folder.exists()
-        # Without a metastore the catalog forgets its tables, and a later session finds them by their folder.
-        location = f"LOCATION {sql_string(self._folder)}" if has_files else ""
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema}, bucket int) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (bucket) {location}"
-        )
-        if has_files:
-            # Under the same attempt id, the next commit would adopt the task output of a killed write.
-            self._set_option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
-            self._spark.catalog.recoverPartitions(self.name)
-            self._finish_rewrites()
+        if not (self._attached and self.exists()):
+            self._attach()
+        for folder in self._rewrites.children():
+            if (folder / "_SUCCESS").exists() and not (folder / "_APPLIED").exists():
+                self._swap_in(self._spark.read.schema(self._stored().schema).parquet(str(folder)), folder)
         return self
 
     def drop(self) -> None:
@@ -108,10 +102,10 @@ class Table:
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         columns = [
-            (F.col(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType).alias(field.name)
+            f"CAST({field.name if field.name in rows.columns else 'NULL'} AS {field.dataType.simpleString()}) {field.name}"
             for field in StructType.fromDDL(self._schema)
         ]
-        return rows.select(*columns).select("*", self._bucket())
+        return rows.selectExpr(*columns).select("*", self._bucket())
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self._spread_by)
@@ -152,10 +146,19 @@ class Table:
         self._clustered(copy).write.insertInto(self.name, overwrite=True)
         (folder / "_APPLIED").touch()
 
-    def _finish_rewrites(self) -> None:
-        for folder in self._rewrites.children():
-            if (folder / "_SUCCESS").exists() and not (folder / "_APPLIED").exists():
-                self._swap_in(self._spark.read.schema(self._stored().schema).parquet(str(folder)), folder)
+    def _attach(self) -> None:
+        has_files = self._folder.exists()
+        # Without a metastore the catalog forgets its tables, and a later session finds them by their folder.
+        location = f"LOCATION {sql_string(self._folder)}" if has_files else ""
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema}, bucket int) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (bucket) {location}"
+        )
+        if has_files:
+            # Under the same attempt id, the next commit would adopt the task output of a killed write.
+            self._set_option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
+            self._spark.catalog.recoverPartitions(self.name)
+        self._attached = True
 
     def _set_option(self, key: str, value: object) -> None:
         self._spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ({sql_string(key)} = {sql_string(value)})")

@@ -100,7 +100,7 @@ def test_refused_rows_are_quarantined_with_the_reason(spark, store):
     offered = {
         "counts": frame(spark, "counts", [("s", "t", "x", 0.5), ("s", "unknown", "x", 1.0), ("s", None, "x", 2.0)]),
         "edges": frame(spark, "edges", [("lost", "a", "b", 1.0), (None, "a", None, 1.0)]),
-        "networks": frame(spark, "networks", [("lost", "twice")]),
+        "networks": frame(spark, "networks", [("lost", "gone"), ("torn", "s"), ("torn", "old")]),
         "studies": frame(spark, "studies", [("s",), ("old",), ("twice",), ("twice",), (None,)]),
         "samples": frame(spark, "samples", [("x", "s")]),
         "taxonomy": frame(spark, "taxon string, study_id string, kingdom string", [("t", "s", "k__K")]),
@@ -115,7 +115,8 @@ def test_refused_rows_are_quarantined_with_the_reason(spark, store):
             ("edges", "null edge end", 1),
             ("networks", "(study_id) not in studies", 1),
             ("studies", "null primary key", 1),
-            ("studies", "repeated primary key", 3),
+            ("studies", "primary key in use", 1),
+            ("networks", "primary key in use", 2),
         ],
     )
 

@@ -70,7 +70,7 @@ def write_untidy_snapshot(folder, seed=1):
             "studies": [(study,) for study in STUDIES],
             "networks": networks,
             "taxonomy": [(taxon, study, *lineage()) for study in owners for taxon in TAXA if rng.random() < 0.9],
-            "samples": [(sample, study) for study in owners for sample in SAMPLES if rng.random() < 0.9],
+            "samples": with_repeats([(sample, study) for study in owners for sample in SAMPLES if rng.random() < 0.9]),
             "sample_meta": with_repeats(metadata),
             "counts": with_repeats(counts),
             "edges": with_repeats(edges),
