@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobiota.functions.pairs import both_directions, ordered_pair
-from cobiota.graph.dispatch import TASK_LIMIT, measure_nodes, without_loops
+from cobiota.graph.dispatch import TASK_LIMIT, measure_nodes
 from cobiota.graph.packed import PackedGraph
 from cobiota.graph.spread import SpreadGraph
-from cobiota.operators.edges import ENDS
+from cobiota.operators.edges import ENDS, without_loops
 from cobiota.plans.scratch import Rolling, stage
 from cobiota.plans.skew import lookup
 

@@ -6,9 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cobiota.graph.dispatch import TASK_LIMIT, measure_nodes, without_loops
+from cobiota.graph.dispatch import TASK_LIMIT, measure_nodes
 from cobiota.graph.packed import PackedGraph
 from cobiota.graph.spread import SpreadGraph
+from cobiota.operators.edges import without_loops
 from cobiota.plans.scratch import Rolling
 from cobiota.plans.skew import lookup
 

@@ -16,6 +16,7 @@ from cobiota.functions.hashing import hash_slot
 from cobiota.graph.packed import PackedGraph
 from cobiota.graph.spread import SpreadGraph
 from cobiota.operators.edges import EDGE_KEY
+from cobiota.plans.combine import union_all
 from cobiota.plans.scratch import stage
 from cobiota.plans.skew import fan_out, lookup
 
@@ -24,10 +25,6 @@ TASK_LIMIT = 1_000_000
 ROWS_PER_PACK = 200_000
 
 
-def without_loops(edges: DataFrame) -> DataFrame:
-    return edges.where(F.col("source") != F.col("target"))
-
-
 def measure_nodes(
     edges: DataFrame,
     columns: str,
@@ -41,17 +38,28 @@ def measure_nodes(
     the rows for the larger ones, and is not called if there are none.
     """
     schema = StructType.fromDDL(f"network_id string, node string, {columns}")
-    links = edges.select(*EDGE_KEY)
-    sizes = links.groupBy("network_id").count()
-    is_large = F.col("count") > task_limit
-    small_rows, large_networks = sizes.agg(F.sum(F.when(~is_large, F.col("count"))), F.count_if(is_large)).first()
-    if not large_networks:
-        return _in_packs(links, small_rows or 0, packed, schema)
+    small, large, small_rows = _by_size(edges.select(*EDGE_KEY), task_limit)
+    results = [_in_packs(small, small_rows, packed, schema)]
+    if large is not None:
+        # A network may have looked large only because its rows repeat.
+        small, large, small_rows = _by_size(stage(large.distinct()), task_limit)
+        results.append(_in_packs(small, small_rows, packed, schema))
+    if large is not None:
+        with closing(SpreadGraph(large)) as graph:
+            results.append(spread(graph).select(*[F.col(field.name).cast(field.dataType) for field in schema]))
+    return union_all(results)
+
 
+def _by_size(links: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None, int]:
+    """The links of the small networks, those of the large ones if any, and the number of the former."""
+    sizes, is_large = links.groupBy("network_id").count(), F.col("count") > limit
+    small_rows, any_large = sizes.agg(F.sum(F.when(~is_large, F.col("count"))), F.bool_or(is_large)).first()
+    if not any_large:
+        return links, None, small_rows or 0
+    if not small_rows:
+        return links.limit(0), links, 0
     large = stage(sizes.where(is_large).select("network_id"))
-    with closing(SpreadGraph(lookup(links, large, "network_id", "left_semi"))) as graph:
-        of_large = spread(graph).select(*[F.col(field.name).cast(field.dataType) for field in schema])
-    return _in_packs(lookup(links, large, "network_id", "left_anti"), small_rows or 0, packed, schema).union(of_large)
+    return lookup(links, large, "network_id", "left_anti"), lookup(links, large, "network_id", "left_semi"), small_rows
 
 
 def _in_packs(links: DataFrame, rows: int, measure: Callable[[PackedGraph], Sequence], schema: StructType) -> DataFrame:

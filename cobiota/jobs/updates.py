@@ -57,15 +57,10 @@ def append_edges(store: Store, feed: DataFrame) -> DataFrame:
     """
     screened = stage(screen_feed(feed.distinct(), store.open()["networks"]))
     is_good = F.col("reason").isNull()
-
-    def append_new(name: str, rows: DataFrame) -> None:
-        table = store.table(name).create()
-        table.append(rows.join(table.read().where(F.col("feed_id").isNotNull()), "feed_id", "left_anti"))
-
     side_by_side(
         store.spark,
-        partial(append_new, "edges", canonicalize_edges(screened.where(is_good))),
-        partial(append_new, "feed_quarantine", screened.where(~is_good)),
+        partial(store.table("edges").append_new, canonicalize_edges(screened.where(is_good)), "feed_id"),
+        partial(store.table("feed_quarantine").create().append_new, screened.where(~is_good), "feed_id"),
     )
     return canonicalize_edges(screened).select(
         "feed_id",

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from cobiota.functions.numbers import sign_of
 from cobiota.functions.pairs import both_directions
-from cobiota.graph.dispatch import without_loops
-from cobiota.operators.edges import with_label
+from cobiota.operators.edges import with_label, without_loops
 from cobiota.plans.scratch import stage
 from cobiota.plans.skew import lookup
 from cobiota.schema import Rank

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from cobiota.functions.hashing import held_out, learning_split
 from cobiota.functions.numbers import sign_of
 from cobiota.functions.pairs import both_directions, ordered_pair
-from cobiota.graph.dispatch import without_loops
-from cobiota.operators.edges import EDGE_KEY, ENDS
+from cobiota.operators.edges import EDGE_KEY, ENDS, without_loops
 from cobiota.plans.combine import union_all
 from cobiota.plans.scratch import stage
 from cobiota.plans.skew import fan_out, lookup, tiled_pairs, top_per_group

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cobiota.functions.numbers import sign_of
-from cobiota.operators.edges import ENDS, lift_edges
+from cobiota.operators.edges import ENDS, lift_edges, without_loops
 from cobiota.operators.sets import edge_support
 from cobiota.plans.scratch import stage
 from cobiota.plans.skew import lookup
@@ -49,7 +49,7 @@ def sign_conflicts(edges: DataFrame) -> DataFrame:
 
 def habitat_specific_links(edges: DataFrame, study_habitats: DataFrame, min_studies: int = 2) -> DataFrame:
     """The pairs linked in several studies of one habitat and in no study of another."""
-    links = lookup(edges.where(F.col("source") != F.col("target")), study_habitats, "study_id")
+    links = lookup(without_loops(edges), study_habitats, "study_id")
     pairs = (
         links.select(*ENDS, "study_id", "habitat")
         .distinct()

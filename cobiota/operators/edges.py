@@ -53,6 +53,11 @@ def symmetrize_edges(edges: DataFrame) -> DataFrame:
     return edges.select(*[name for name in edges.columns if name not in ENDS], F.inline(views))
 
 
+def without_loops(edges: DataFrame) -> DataFrame:
+    """The edges between two different nodes."""
+    return edges.where(F.col("source") != F.col("target"))
+
+
 def network_nodes(edges: DataFrame) -> DataFrame:
     """The distinct ends of each network's edges: ``network_id``, ``study_id`` and ``node``."""
     return edges.select("network_id", "study_id", each_end().alias("node")).distinct()

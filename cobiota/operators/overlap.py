@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cobiota.functions.bits import bits_of, each_number, word_of
+from cobiota.functions.hashing import each_slot, hash_slot, slots_for
 from cobiota.functions.pairs import each_end, ordered_pair
 from cobiota.operators.edges import EDGE_KEY, ENDS
 from cobiota.plans.scratch import stage
 from cobiota.plans.skew import fan_out, lookup, tiled_pairs
 
-_WORD = 64
 _BOTH = ["network_a", "network_b"]
+_COPIES_PER_SLOT = 100
 
 
 def network_overlap(edges: DataFrame, networks: DataFrame) -> DataFrame:
@@ -22,23 +24,20 @@ def network_overlap(edges: DataFrame, networks: DataFrame) -> DataFrame:
     Pairs with the same words are counted together, and only those distinct words are decoded.
     """
     listed = networks.select("network_id", "study_id").dropna()
+    # This window holds the names of one study, about the square root of its rows in the report.
     number = F.row_number().over(Window.partitionBy("study_id").orderBy("network_id")) - 1
     numbered = stage(listed.withColumn("number", number))
 
     held = lookup(edges.select(*EDGE_KEY).withColumns(ordered_pair()), numbered, "network_id")
-    words = stage(
-        held.groupBy("study_id", *ENDS, F.expr(f"number div {_WORD}").alias("word")).agg(
-            F.bit_or(F.expr(f"shiftleft(1L, number % {_WORD})")).alias("bits")
-        )
-    )
+    words = stage(held.groupBy("study_id", *ENDS, word_of("number")).agg(bits_of("number")))
     word = F.struct("word", "bits")
     same_word = words.select("study_id", word.alias("a"), word.alias("b"))
     two_words = tiled_pairs(words, ["study_id", *ENDS], "word").drop(*ENDS)
     patterns = same_word.union(two_words).groupBy("study_id", "a", "b").count()
     shared = stage(
         fan_out(patterns, "study_id", "a", "b")
-        .withColumn("number_a", _each_number("a"))
-        .withColumn("number_b", _each_number("b"))
+        .withColumn("number_a", each_number("a.word", "a.bits"))
+        .withColumn("number_b", each_number("b.word", "b.bits"))
         .where(F.col("number_a") <= F.col("number_b"))
         .groupBy("study_id", "number_a", "number_b")
         .agg(F.sum("count").alias("n_shared"))
@@ -59,11 +58,6 @@ def network_overlap(edges: DataFrame, networks: DataFrame) -> DataFrame:
     )
 
 
-def _each_number(word: str) -> Column:
-    set_bits = F.filter(F.sequence(F.lit(0), F.lit(_WORD - 1)), lambda bit: F.bit_get(f"{word}.bits", bit) == 1)
-    return F.explode(F.transform(set_bits, lambda bit: F.col(f"{word}.word") * _WORD + bit))
-
-
 def _jaccard(n_shared: Column, size_a: Column, size_b: Column) -> Column:
     return F.try_divide(n_shared, size_a + size_b - n_shared).alias("jaccard")
 
@@ -76,35 +70,48 @@ def similar_networks(edges: DataFrame, min_jaccard: float = 0.8, bands: int = 18
     at the defaults. Networks with identical sets are never missed, and only one of them is measured.
     """
     pairs = stage(edges.select(*EDGE_KEY).distinct())
-    minima = [F.min(F.xxhash64("element", F.lit(seed))) for seed in range(bands * band_width)]
-    band_keys = [F.xxhash64(F.lit(band), *minima[band::bands]) for band in range(bands)]
-    # Two independent 64-bit sums and the size identify a set of distinct pairs.
-    fingerprint = F.struct(F.bit_xor("element"), F.bit_xor(F.xxhash64(F.lit(1), "target", "source")), F.count("*"))
-    sketches = stage(
-        pairs.withColumn("element", F.xxhash64(*ENDS))
-        .groupBy("network_id")
-        .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"), F.array(*band_keys).alias("bands"))
+    sketches = stage(_sketches(pairs, bands, band_width))
+    originals = stage(
+        sketches.groupBy("fingerprint", "size", "bands").agg(
+            F.min("network_id").alias("network_id"), slots_for(F.count("*"), _COPIES_PER_SLOT).alias("slots")
+        )
     )
 
-    originals = sketches.groupBy("fingerprint", "size", "bands").agg(F.min("network_id").alias("network_id"))
-    banded = originals.select(F.explode("bands").alias("band"), "network_id", "size", "fingerprint")
     size_a, size_b = F.col("a.size"), F.col("b.size")
+    names = {f"network_{side}": F.col(f"{side}.network_id") for side in "ab"}
+    banded = originals.withColumn("bands", F.explode("bands"))
+    collisions = tiled_pairs(banded, ["bands"], "network_id").drop("bands")
     sizes_allow = F.least(size_a, size_b) / F.greatest(size_a, size_b) >= min_jaccard
-    names = {f"network_{x}": F.col(f"{x}.network_id") for x in "ab"}
-    candidates = stage(tiled_pairs(banded, ["band"], "network_id").where(sizes_allow).drop("band").distinct().withColumns(names))
+    candidates = stage(collisions.where(sizes_allow).distinct().withColumns(names))
 
     measured = candidates.join(_shared_pairs(candidates.select(*_BOTH), pairs), _BOTH)
     near = measured.select("a", "b", "n_shared", _jaccard(F.col("n_shared"), size_a, size_b))
-    near = near.where(F.col("jaccard") >= min_jaccard)
-    for side in "ab":
-        members = sketches.select(F.col("fingerprint").alias(side), F.col("network_id").alias(f"network_{side}"))
-        near = fan_out(near.withColumn(side, F.col(f"{side}.fingerprint")).join(members, side), f"network_{side}")
-
-    identical = tiled_pairs(sketches.drop("bands"), ["fingerprint"], "network_id").withColumns(
-        {**names, "n_shared": size_a, "jaccard": F.lit(1.0)}
-    )
+    near = _for_all_copies(near.where(F.col("jaccard") >= min_jaccard), sketches, originals)
+    identical = tiled_pairs(sketches.drop("bands"), ["fingerprint"], "network_id")
+    identical = identical.withColumns({**names, "n_shared": size_a, "jaccard": F.lit(1.0)})
     columns = [*_BOTH, "n_shared", "jaccard"]
-    return near.withColumns(ordered_pair(*_BOTH)).select(*columns).union(identical.select(*columns))
+    return near.select(*columns).union(identical.select(*columns))
+
+
+def _sketches(pairs: DataFrame, bands: int, band_width: int) -> DataFrame:
+    """Per network: its ``size``, the keys of its ``bands`` and a ``fingerprint`` of its whole set."""
+    minima = [f"min(xxhash64(element, {seed}))" for seed in range(bands * band_width)]
+    keys = [F.expr(f"xxhash64({band}, {', '.join(minima[band::bands])})") for band in range(bands)]
+    # Two independent 64-bit sums and the size tell one set of distinct pairs from another.
+    fingerprint = F.struct(F.bit_xor("element"), F.bit_xor(F.xxhash64(F.lit(1), "target", "source")), F.count("*"))
+    elements = pairs.withColumn("element", F.xxhash64(*ENDS)).groupBy("network_id")
+    return elements.agg(F.count("*").alias("size"), F.array(*keys).alias("bands"), fingerprint.alias("fingerprint"))
+
+
+def _for_all_copies(near: DataFrame, sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """Repeat each match for the identical copies of its two networks, a large group of copies slot by slot."""
+    copies = lookup(sketches, originals.select("fingerprint", "slots"), "fingerprint")
+    copies = copies.select("fingerprint", hash_slot(F.col("slots"), "network_id").alias("slot"), "network_id")
+    for side in "ab":
+        slots = near.withColumn("fingerprint", F.col(f"{side}.fingerprint")).withColumn("slot", each_slot(F.col(f"{side}.slots")))
+        near = fan_out(slots, "fingerprint", "slot").join(copies, ["fingerprint", "slot"])
+        near = near.withColumnRenamed("network_id", f"network_{side}")
+    return near.withColumns(ordered_pair(*_BOTH))
 
 
 def _shared_pairs(candidates: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,7 @@ class OwnFolder(HadoopPath):
         self._fs.deleteOnExit(self._path)
 
 
-_made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 @contextmanager
@@ -52,23 +52,23 @@ def scratch_scope() -> Iterator[None]:
 
     A long-lived application wraps each unit of work in this, so that its scratch space does not keep growing.
     """
-    made: list[OwnFolder] = []
-    token = _made_in_scope.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for folder in made:
-            folder.remove()
+
+
+def at_end_of_scope(clean_up: Callable[[], object]) -> bool:
+    """Have the enclosing :func:`scratch_scope` run ``clean_up``; false if there is none."""
+    if scope := _scope.get():
+        scope.callback(clean_up)
+    return scope is not None
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A fresh folder on shared storage, kept until the enclosing :func:`scratch_scope` or the application ends."""
     folder = OwnFolder(spark, checkpoint_folder(spark), f"cobiota-{purpose}")
-    if (made := _made_in_scope.get()) is None:
+    if not at_end_of_scope(folder.remove):
         folder.remove_at_exit()
-    else:
-        made.append(folder)
     return folder
 
 

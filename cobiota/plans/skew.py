@@ -53,7 +53,8 @@ def tiled_pairs(members: DataFrame, group: Sequence[str], item: str, tile: int =
     )
     left = tiled.withColumnsRenamed({"_member": "a", "_own": "_tile_a", "_other": "_tile_b"})
     right = tiled.withColumnsRenamed({"_member": "b", "_own": "_tile_b", "_other": "_tile_a"})
-    met = left.join(right.hint("shuffle_hash"), [*group, "_tile_a", "_tile_b"])
+    meeting = [*group, "_tile_a", "_tile_b"]
+    met = fan_out(left, *meeting).join(right.hint("merge"), meeting)
     return met.where(F.col("a")[item] < F.col("b")[item]).select(*group, "a", "b")
 
 

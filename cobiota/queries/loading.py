@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobiota.jobs import imports, workflows
+from cobiota.plans.combine import union_all
 from cobiota.plans.scratch import scratch_folder
+from cobiota.plans.skew import lookup
 from cobiota.schema import Rank
 from cobiota.sources.files import RawFiles
 from cobiota.sources.snapshot import Snapshot
@@ -32,10 +34,9 @@ def import_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     given = Snapshot(spark, data_dir)
     store = Store.trial(spark).restore(given, ["studies", "networks"])
     imports.import_networks(store, RawFiles(given["network_files"]), given["name_map"], given["source_map"])
-    imported = store["networks"].where(F.col("file_name").isNotNull())
-    return imported.join(store["edges"], "network_id", "left").select(
-        "network_id", "study_id", "node_num", "edge_num", "source", "target", "weight"
-    )
+    imported = store["networks"].dropna(subset="file_name").select("network_id", "study_id", "node_num", "edge_num")
+    edges = lookup(store["edges"].drop("feed_id"), imported, "network_id", "left")
+    return union_all([imported.where(F.col("edge_num") == 0), edges])
 
 
 def files_to_consensus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import re
 from collections.abc import Iterable
 from functools import partial
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from cobiota.plans.combine import side_by_side
 from cobiota.plans.paths import HadoopPath
-from cobiota.plans.scratch import scratch_folder
+from cobiota.plans.scratch import at_end_of_scope, scratch_folder
 from cobiota.schema import INPUT_SCHEMAS, TABLE_SCHEMAS, Tables
 from cobiota.store.table import Table, sql_string
 
@@ -55,8 +57,16 @@ class Store:
 
     @classmethod
     def trial(cls, spark: SparkSession) -> Store:
-        """An empty store in the shared checkpoint folder, whose files last until the application ends."""
-        return cls(spark, str(scratch_folder(spark, "store"))).create()
+        """An empty store in a scratch folder. It leaves the catalog again along with that folder."""
+        store = cls(spark, str(scratch_folder(spark, "store"))).create()
+
+        def forget() -> None:
+            if SparkContext._active_spark_context is spark.sparkContext:
+                spark.sql(f"DROP DATABASE IF EXISTS {store.database} CASCADE")
+
+        if not at_end_of_scope(forget):
+            atexit.register(forget)
+        return store
 
     def create(self) -> Store:
         """Create the tables that are absent. Existing tables keep their rows and are made ready to write."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import random
+import secrets
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -60,7 +61,7 @@ class Table:
             self.create()
             if self._spark.catalog.getTable(self.name).tableType == "EXTERNAL":
                 self._set_option("partitionOverwriteMode", "static")
-                self._spark.createDataFrame([], self._stored().schema).write.insertInto(self.name, overwrite=True)
+                self._conformed(self._spark.range(0)).write.insertInto(self.name, overwrite=True)
         self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
     def read(self) -> DataFrame:
@@ -72,8 +73,14 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows unchecked. Columns that ``rows`` lacks are null and columns the table lacks are ignored."""
+        # Under the attempt id of a write that was killed, this commit would adopt that write's task output.
+        self._set_option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         self._clustered(self._conformed(rows)).write.insertInto(self.name)
 
+    def append_new(self, rows: DataFrame, key: str) -> None:
+        """Add the rows whose ``key`` the table does not hold yet."""
+        self.append(rows.join(self.read().dropna(subset=key), key, "left_anti"))
+
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows that :meth:`matching` finds."""
         self._rewrite(self._buckets_holding(keys), keys)
@@ -89,9 +96,9 @@ class Table:
         if len(held) < self._buckets:
             self.append(rows.where(~self._bucket().isin(held)) if held else rows)
 
-    def compact(self) -> None:
-        """Merge the small files that many appends leave behind."""
-        self._overwrite(self._stored())
+    def compact(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge the small files that many appends leave behind, optionally thinning out the rows as well."""
+        self._overwrite(keep(self._stored()), _buckets_of(self._stored()))
 
     def _stored(self, buckets: list[int] | None = None) -> DataFrame:
         stored = self._spark.table(self.name)
@@ -124,23 +131,23 @@ class Table:
         content = _join_keys(self._stored(buckets), keys, "left_anti")
         if rows is not None:
             content = content.union(self._conformed(rows).where(F.col("bucket").isin(buckets)))
-        # A dynamic overwrite leaves alone the buckets it has no rows for.
-        nothing = self._spark.createDataFrame([], self._schema)
-        for bucket in set(buckets) - set(self._overwrite(content)):
-            self._spark.sql(f"INSERT OVERWRITE {self.name} PARTITION (bucket = {bucket}) TABLE {{rows}}", rows=nothing)
+        self._overwrite(content, buckets)
 
-    def _overwrite(self, content: DataFrame) -> list[int]:
-        """Swap in new content for the buckets it has rows for, and say which those are.
+    def _overwrite(self, content: DataFrame, buckets: list[int]) -> None:
+        """Swap in new content for the given buckets.
 
         Spark removes an old bucket before it moves the new one in. A full copy is therefore kept until the
         swap is through, and :meth:`create` repeats the swap from that copy after a stop.
         """
         folder = OwnFolder(self._spark, self._rewrites, "rewrite")
         copy = write_and_reread(content, folder)
-        written = _buckets_of(copy)
+        emptied = set(buckets) - set(_buckets_of(copy))
         self._swap_in(copy, folder)
         folder.remove()
-        return written
+        # A dynamic overwrite leaves alone the buckets it has no rows for.
+        for bucket in emptied:
+            nothing = self._conformed(self._spark.range(0)).drop("bucket").limit(0)
+            self._spark.sql(f"INSERT OVERWRITE {self.name} PARTITION (bucket = {bucket}) TABLE {{rows}}", rows=nothing)
 
     def _swap_in(self, copy: DataFrame, folder: HadoopPath) -> None:
         self._clustered(copy).write.insertInto(self.name, overwrite=True)
@@ -155,8 +162,6 @@ class Table:
             f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (bucket) {location}"
         )
         if has_files:
-            # Under the same attempt id, the next commit would adopt the task output of a killed write.
-            self._set_option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
             self._spark.catalog.recoverPartitions(self.name)
         self._attached = True
 

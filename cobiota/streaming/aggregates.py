@@ -7,6 +7,7 @@ does not depend on the order of arrival or on the batching.
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,10 +20,10 @@ from cobiota.operators.edges import ENDS, canonicalize_edges, lift_edges, select
 from cobiota.operators.integrity import screen_feed
 from cobiota.operators.metadata import SAMPLE_KEY
 from cobiota.plans.combine import side_by_side, union_all
-from cobiota.plans.scratch import stage
 from cobiota.schema import Rank, Tables
-from cobiota.store import Store, Table
-from cobiota.streaming.runner import start, upsert_into
+from cobiota.store import Store
+from cobiota.streaming.changelog import Changelog
+from cobiota.streaming.runner import stage_batch, start
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -30,7 +31,7 @@ LATE_AFTER = "INTERVAL 1 HOUR"
 class LiveTable(NamedTuple):
     """A result ``table`` and the running ``query`` that keeps it current."""
 
-    table: Table
+    table: Changelog
     query: StreamingQuery
 
     def final(self) -> DataFrame:
@@ -40,8 +41,9 @@ class LiveTable(NamedTuple):
 
 
 def _keep_totals(store: Store, name: str, totals: DataFrame, key: list[str], interval: str | None) -> LiveTable:
-    table = store.result_table(name, totals.schema.toNullable().toDDL(), key)
-    return LiveTable(table, start(store, name, totals, upsert_into(table, key), interval))
+    table = Changelog(store, name, totals.schema, key)
+    query = start(store, name, totals, lambda rows, batch: table.write(stage_batch(store, rows), batch), interval)
+    return LiveTable(table, query)
 
 
 def _accepted(feed: DataFrame, tables: Tables) -> DataFrame:
@@ -72,35 +74,32 @@ def stream_intersection(
 def stream_difference(store: Store, feed: DataFrame, tables: Tables, interval: str | None = None) -> LiveTable:
     """``live_difference``: each study's pairs that have one row in all, in the stored edges or the feed.
 
-    The first start notes the stored pairs in ``live_difference_baseline`` and lists those that occur once.
-    From then on, a pair that a batch touches is retracted, and listed again only if this is its first row.
+    The first start tallies the stored edges into a table that the stream reads once, beside the feed. A pair
+    is inserted with its first row and deleted with its second.
     """
     key = ["study_id", *ENDS]
-    key_schema = "study_id string, source string, target string"
-    baseline = store.result_table("live_difference_baseline", key_schema, key).create()
-    result = store.result_table("live_difference", f"{key_schema}, network_id string, origin string", key).create()
 
     def tally(rows: DataFrame) -> DataFrame:
-        in_studies = rows.where(F.col("study_id").isNotNull())
-        return in_studies.groupBy(*key).agg((F.count("*") == 1).alias("once"), F.min("network_id").alias("network_id"))
+        in_studies = rows.dropna(subset="study_id").groupBy(*key)
+        return in_studies.agg(F.sum("n").alias("n"), *[F.min(name).alias(name) for name in ("network_id", "origin")])
 
-    seeded = store.location / "_streams/live_difference.seeded"
-    if not seeded.exists():
-        stored = stage(tally(select_networks(tables["edges"], tables["networks"])))
-        side_by_side(
-            store.spark,
-            lambda: baseline.replace(stored.select(*key), stored),
-            lambda: result.replace(stored.select(*key), stored.where("once").withColumn("origin", F.lit("stored"))),
-        )
-        seeded.touch()
+    def sightings(edges: DataFrame, origin: str) -> DataFrame:
+        return edges.select(*key, F.lit(1).alias("n"), "network_id", F.lit(origin).alias("origin"))
+
+    stored = tally(sightings(select_networks(tables["edges"], tables["networks"]), "stored"))
+    fed = sightings(_accepted(feed, tables).dropDuplicates(["feed_id"]), "feed")
+    tallies = tally(_fixed_at_first_start(store, "live_difference_baseline", stored).unionByName(fed))
+    return _keep_totals(store, "live_difference", tallies.withColumn("deleted", F.col("n") > 1).drop("n"), key, interval)
 
-    def apply(touched: DataFrame) -> None:
-        firsts = touched.where("once")
-        unseen = firsts.join(baseline.matching(firsts.select(*key)), key, "left_anti")
-        result.replace(touched.select(*key), unseen.withColumn("origin", F.lit("feed")))
 
-    tallies = tally(_accepted(feed, tables).drop("sign").dropDuplicates(["feed_id"]))
-    return LiveTable(result, start(store, "live_difference", tallies, apply, interval))
+def _fixed_at_first_start(store: Store, name: str, rows: DataFrame) -> DataFrame:
+    """A stream of ``rows`` as they were when they were first written in full."""
+    attempts = store.location / f"_streams/{name}"
+    folder = next((attempt for attempt in attempts.children() if (attempt / "_SUCCESS").exists()), None)
+    if folder is None:
+        folder = attempts / uuid.uuid4().hex
+        rows.write.parquet(str(folder))
+    return store.spark.readStream.schema(rows.schema).parquet(str(folder))
 
 
 def stream_label_links(
@@ -144,14 +143,14 @@ def stream_upload_days(store: Store, feed: DataFrame, tables: Tables, interval:
     )
     refused = screened.where(F.col("reason").isNotNull()).select(F.struct(*feed.columns, "reason").alias("refused"))
 
-    table = store.result_table("live_uploads", totals.schema.toNullable().toDDL(), key)
-    write_totals, quarantine = upsert_into(table, key), upsert_into(store.table("feed_quarantine"), ["feed_id"])
+    table, quarantine = Changelog(store, "live_uploads", totals.schema, key), store.table("feed_quarantine").create()
 
-    def apply(batch: DataFrame) -> None:
+    def apply(rows: DataFrame, batch: int) -> None:
+        rows = stage_batch(store, rows)
         side_by_side(
             store.spark,
-            lambda: write_totals(batch.where(F.col("refused").isNull())),
-            lambda: quarantine(batch.where(F.col("refused").isNotNull()).select("refused.*").distinct()),
+            lambda: table.write(rows.where(F.col("refused").isNull()), batch),
+            lambda: quarantine.append_new(rows.dropna(subset="refused").select("refused.*").distinct(), "feed_id"),
         )
 
     return LiveTable(table, start(store, "live_uploads", union_all([totals, refused]), apply, interval))

@@ -12,14 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from cobiota.jobs.imports import Renames, import_networks, import_studies
 from cobiota.sources.files import RawFiles
 from cobiota.store import Store
-from cobiota.streaming.runner import start
+from cobiota.streaming.runner import stage_batch, start
 
 
 def stream_studies(store: Store, files: DataFrame, names: Renames = None, interval: str | None = None) -> StreamingQuery:
     """Keep the five study tables current. A newer matrix replaces its study whole."""
 
-    def load(batch: DataFrame) -> None:
-        import_studies(store, RawFiles(batch), names, replace=True)
+    def load(rows: DataFrame, _batch: int) -> None:
+        import_studies(store, RawFiles(stage_batch(store, rows)), names, replace=True)
 
     return start(store, "studies", files, load, interval)
 
@@ -29,7 +29,7 @@ def stream_networks(
 ) -> StreamingQuery:
     """Keep ``networks`` and ``edges`` current. A newer file replaces its network; its study may come later."""
 
-    def load(batch: DataFrame) -> None:
-        import_networks(store, RawFiles(batch), names, sources, replace=True, require_study=False)
+    def load(rows: DataFrame, _batch: int) -> None:
+        import_networks(store, RawFiles(stage_batch(store, rows)), names, sources, replace=True, require_study=False)
 
     return start(store, "networks", files, load, interval)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cobiota.plans.scratch import scratch_folder, scratch_scope
-from cobiota.store import Store, Table
+from cobiota.store import Store
 
 # No row is ever dropped for being late, so state is kept for good. RocksDB holds it on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -34,21 +34,18 @@ def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
 
 
 def start(
-    store: Store, name: str, stream: DataFrame, apply: Callable[[DataFrame], object], interval: str | None
+    store: Store, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], object], interval: str | None
 ) -> StreamingQuery:
-    """Call ``apply`` on the new or changed rows of each batch. Progress is kept in the store under ``name``.
+    """Call ``apply`` with the new or changed rows and the number of each batch.
 
     With an ``interval``, such as ``"1 minute"``, the stream runs until it is stopped; without one it works
-    off what has arrived and ends. After a stop, Spark offers the unfinished batch again with the same rows,
-    so ``apply`` must have the same effect when it runs twice.
+    off what has arrived and ends. Progress is kept in the store under ``name``. After a stop, Spark offers
+    the unfinished batch again with the same rows, so ``apply`` must have the same effect when it runs twice.
     """
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
+    def on_batch(rows: DataFrame, batch: int) -> None:
         with scratch_scope():
-            # Written once, the batch can be read many times without updating the stream's state again.
-            folder = str(scratch_folder(store.spark, "batch"))
-            batch.write.mode("append").parquet(folder)
-            apply(store.spark.read.schema(batch.schema).parquet(folder))
+            apply(rows, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
@@ -56,7 +53,11 @@ def start(
         return writer.start(checkpointLocation=str(store.location / f"_streams/{name}"))
 
 
-def upsert_into(table: Table, key: Sequence[str]) -> Callable[[DataFrame], None]:
-    """Write running totals over the rows with the same key. Totals, unlike increments, can be written twice."""
-    table.create()
-    return lambda totals: table.replace(totals.select(*key), totals)
+def stage_batch(store: Store, rows: DataFrame) -> DataFrame:
+    """Compute a batch once, so that reading it again and again does not update the stream's state each time.
+
+    The copy belongs to the store's session, where adaptive execution is on even if the stream's has it off.
+    """
+    folder = str(scratch_folder(store.spark, "batch"))
+    rows.write.mode("append").parquet(folder)
+    return store.spark.read.schema(rows.schema).parquet(folder)

@@ -116,7 +116,7 @@ def test_large_line_based_files_are_read_in_splits(spark, tmp_path):
     edge_list = "".join(f"n{i % 7} n{i % 5} {i}\r\n" for i in range(3000))
     matrix = "#OTU ID\tA\tB\n" + "".join(f"t{i}\t{i}\t0\n" for i in range(3000))
     contents = {"big.txt": edge_list, "big.tsv": matrix, "small.txt": "a b 1"}
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8192", "spark.sql.sources.binaryFile.maxLength": "1000"}):
         files = read_files(spark, write_files(tmp_path, contents), whole_file_bytes=1000)
         assert files.whole.count() == 1 and files.split.rdd.getNumPartitions() > 4
         assert_same_rows(read_networks(files).edges, read_networks(raw_files(spark, contents)).edges)

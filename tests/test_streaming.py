@@ -12,7 +12,7 @@ from cobiota.queries import streams_sql
 from cobiota.sources.files import watch_files
 from cobiota.sources.snapshot import Snapshot
 from cobiota.store import Table
-from cobiota.streaming import aggregates, imports
+from cobiota.streaming import aggregates, changelog, imports
 from tests.helpers import Stopped, assert_same_rows, duck, failing, rows_of, write_files
 from tests.sample_files import biom
 
@@ -39,13 +39,14 @@ def test_shuffled_batches_and_a_stop(spark, store, untidy_dir, tmp_path, monkeyp
         stream = Snapshot(spark, str(tmp_path)).stream(source, files_per_batch=1)
         return job(store, stream, Snapshot(spark, untidy_dir), *arguments).final()
 
-    def write_then_stop(table, keys, new, replace=Table.replace):
-        replace(table, keys, new)
+    def write_then_stop(table, changes, batch, write=changelog.Changelog.write):
+        write(table, changes, batch)
         raise Stopped
 
+    monkeypatch.setattr(changelog, "BATCHES_PER_COMPACTION", 2)
     arrive(0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "replace", write_then_stop)
+        patch.setattr(changelog.Changelog, "write", write_then_stop)
         arrive(1)
     result = arrive(2)
     assert_same_rows(result, duck(untidy_dir, statement))
