@@ -4,13 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def swapped_where(condition: Column, first: str = "source", second: str = "target") -> dict[str, Column]:
+    """The two columns, exchanged in the rows that meet the condition, ready for ``withColumns``."""
+    a, b = F.col(first), F.col(second)
+    return {first: F.when(condition, b).otherwise(a), second: F.when(condition, a).otherwise(b)}
+
+
 def ordered_pair(first: str = "source", second: str = "target") -> dict[str, Column]:
-    """The two columns swapped where needed so that ``first <= second``, ready for ``withColumns``.
+    """The two columns such that ``first <= second``, ready for ``withColumns``.
 
     Unlike ``least`` and ``greatest``, this keeps a null end instead of making a self-loop of it.
     """
-    a, b = F.col(first), F.col(second)
-    return {first: F.when(a > b, b).otherwise(a), second: F.when(a > b, a).otherwise(b)}
+    return swapped_where(F.col(first) > F.col(second), first, second)
 
 
 def each_end(first: str = "source", second: str = "target") -> Column:

@@ -15,8 +15,9 @@ from cobiota.plans.skew import lookup
 
 
 def core_numbers(edges: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
-    """Per linked node, its ``degree`` and ``core``: the largest k for which it is in a set of nodes that all
-    have at least k neighbours inside the set.
+    """Per linked node, its ``degree`` and ``core``.
+
+    The core is the largest k for which the node is in a set whose members all have k neighbours inside it.
     """
     return measure_nodes(without_loops(edges), "degree bigint, core int", _packed, _spread, task_limit)
 
@@ -53,6 +54,6 @@ def _spread(graph: SpreadGraph) -> DataFrame:
             .groupBy("id")
             .agg(F.max("h").alias("h"))
         )
-        lowered = state.join(h_indices, "id", "left").withColumns({"core": F.least("core", "h"), "dropped": F.col("h") < F.col("core")})
-        state = states.stage(lowered.drop("h"))
+        lowered = [F.least("core", "h").alias("core"), (F.col("h") < F.col("core")).alias("dropped")]
+        state = states.stage(state.join(h_indices, "id", "left").select("id", *lowered))
     return graph.nodes.join(state, "id")

@@ -27,7 +27,8 @@ from cobiota.plans.skew import lookup
 def network_modules(edges: DataFrame, levels: int = 5, sweeps: int = 10, task_limit: int = TASK_LIMIT) -> DataFrame:
     """Per node with a positive link, its ``module``, named after the module's smallest node."""
     positive = without_loops(edges).where(F.col("weight") > 0)
-    return measure_nodes(positive, "module string", partial(_packed, levels, sweeps), partial(_spread, levels, sweeps), task_limit)
+    packed, spread = partial(_packed, levels, sweeps), partial(_spread, levels, sweeps)
+    return measure_nodes(positive, "module string", packed, spread, task_limit)
 
 
 def _packed(levels: int, sweeps: int, graph: PackedGraph) -> list:
@@ -75,13 +76,18 @@ def _spread(levels: int, sweeps: int, graph: SpreadGraph) -> DataFrame:
         membership = coarse.stage(_to_modules(membership, state, "module"))
         between = _to_modules(arcs, state, "id", "partner").where(F.col("id") != F.col("partner"))
         arcs = coarse.stage(between.groupBy("id", "partner").agg(F.sum("weight").alias("weight")))
-        state = state.groupBy(F.col("module").alias("id"), "all_ends").agg(F.sum("strength").alias("strength"), F.min("lot").alias("lot"))
+        state = _modules_as_nodes(state)
 
     sides = _to_modules(graph.links.withColumns({"a": F.col("source"), "b": F.col("target")}), membership, "a", "b")
     inside = stage(sides.where(F.col("a") == F.col("b")).select(*ENDS))
     return spread_components(graph.nodes, inside).withColumnRenamed("component", "module")
 
 
+def _modules_as_nodes(state: DataFrame) -> DataFrame:
+    modules = state.groupBy(F.col("module").alias("id"), "all_ends")
+    return modules.agg(F.sum("strength").alias("strength"), F.min("lot").alias("lot"))
+
+
 def _to_modules(rows: DataFrame, state: DataFrame, *columns: str) -> DataFrame:
     """Replace the node ids in the given columns by the ids of their modules."""
     for column in columns:
@@ -97,7 +103,7 @@ def _sweep(state: DataFrame, arcs: DataFrame, seed: int) -> DataFrame:
         .groupBy("id", F.col("partner").alias("choice"))
         .agg(F.sum("weight").alias("weight"))
     )
-    modules = state.groupBy(F.col("module").alias("choice")).agg(F.sum("strength").alias("volume"), F.min("lot").alias("tie"))
+    modules = _modules_as_nodes(state).select("id", "strength", "lot").toDF("choice", "volume", "tie")
     stays, strength = F.col("choice") == F.col("module"), F.col("strength")
     gain = F.col("weight") - strength / F.col("all_ends") * (F.col("volume") - F.when(stays, strength).otherwise(0))
     preferences = (
@@ -105,7 +111,5 @@ def _sweep(state: DataFrame, arcs: DataFrame, seed: int) -> DataFrame:
         .groupBy("id", "strength", "all_ends", "lot", "module")
         .agg(F.max_by("choice", F.struct(gain, stays, "tie")).alias("best"))
     )
-    has_turn = F.xxhash64(F.lit(seed), "lot") > 0
-    return preferences.withColumns(
-        {"module": F.when(has_turn, F.col("best")).otherwise(F.col("module")), "restless": F.col("best") != F.col("module")}
-    ).drop("best")
+    moved = F.when(F.xxhash64(F.lit(seed), "lot") > 0, F.col("best")).otherwise(F.col("module"))
+    return preferences.withColumns({"module": moved, "restless": F.col("best") != F.col("module")}).drop("best")

@@ -7,6 +7,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def dense_ranks(texts: pa.ChunkedArray) -> np.ndarray:
+    """Number the distinct texts from 0, in the order of their code points."""
+    return pc.index_in(texts, pc.unique(texts).sort()).to_numpy().astype(np.int64)
+
+
 class PackedGraph:
     """Nodes are numbered in the order of their network and id, so the smallest number is the smallest id.
 
@@ -17,8 +22,9 @@ class PackedGraph:
     def __init__(self, links: pa.Table):
         networks = pa.chunked_array(links["network_id"].chunks * 2)
         ends = pa.chunked_array(links["source"].chunks + links["target"].chunks)
-        network_number, end_number = (pc.rank(x, tiebreaker="dense").to_numpy().astype(np.int64) - 1 for x in (networks, ends))
-        _, first_seen, node = np.unique(network_number * len(ends) + end_number, return_index=True, return_inverse=True)
+        network_number = dense_ranks(networks)
+        keys = network_number * len(ends) + dense_ranks(ends)
+        _, first_seen, node = np.unique(keys, return_index=True, return_inverse=True)
 
         self.size = len(first_seen)
         self.network_ids = networks.take(first_seen)

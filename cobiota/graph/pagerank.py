@@ -27,9 +27,8 @@ DAMPING = 0.85
 def pagerank(edges: DataFrame, tolerance: float = 0.002, task_limit: int = TASK_LIMIT) -> DataFrame:
     """Per linked node, its ``degree`` and ``score``. The scores of a network add up to 1."""
     settled = tolerance * (1 - DAMPING)
-    return measure_nodes(
-        without_loops(edges), "degree bigint, score double", partial(_packed, settled), partial(_spread, settled), task_limit
-    )
+    packed, spread = partial(_packed, settled), partial(_spread, settled)
+    return measure_nodes(without_loops(edges), "degree bigint, score double", packed, spread, task_limit)
 
 
 def _packed(settled: float, graph: PackedGraph) -> list:
@@ -43,7 +42,7 @@ def _packed(settled: float, graph: PackedGraph) -> list:
 
 
 def _chebyshev_weights() -> Iterator[float]:
-    """Extrapolation weights that about third the number of steps on an undirected graph (Golub and Varga)."""
+    """Extrapolation weights that save about two steps in three on an undirected graph (Golub and Varga)."""
     yield 1.0
     weight = 2.0
     while True:
@@ -52,12 +51,14 @@ def _chebyshev_weights() -> Iterator[float]:
 
 
 def _spread(settled: float, graph: SpreadGraph) -> DataFrame:
-    state, states = graph.nodes.select("id", "degree", F.lit(1.0).alias("score"), F.lit(1.0).alias("before")), Rolling()
+    states = Rolling()
+    state = graph.nodes.select("id", "degree", F.lit(1.0).alias("score"), F.lit(1.0).alias("before"))
     for weight in _chebyshev_weights():
         shares = graph.send(state.select("id", (F.col("score") / F.col("degree")).alias("share")))
         stepped = shares.groupBy("id").agg((1 - DAMPING + DAMPING * F.sum("share")).alias("stepped"))
         extrapolated = F.col("before") + weight * (F.col("stepped") - F.col("before"))
-        state = states.stage(state.drop("stepped").join(stepped, "id").withColumns({"score": extrapolated, "before": F.col("score")}))
+        state = state.drop("stepped").join(stepped, "id")
+        state = states.stage(state.withColumns({"score": extrapolated, "before": F.col("score")}))
         if state.where(F.abs(F.col("stepped") - F.col("before")) > settled).isEmpty():
             break
     scored = lookup(graph.nodes.join(state.select("id", "stepped"), "id"), graph.network_sizes(), "network_id")

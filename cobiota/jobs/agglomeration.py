@@ -73,7 +73,8 @@ def _original_taxa(store: Store) -> DataFrame:
 def _latest_versions(networks: DataFrame, bases: DataFrame, method: str) -> DataFrame:
     """Per ``base_id``, the ``network_id`` to go on from: its highest stored rank, or the base itself."""
     depth = F.array_position(F.lit([rank.name for rank in Rank]), F.col("tax_rank"))
-    highest = networks.where(F.col("method") == method).groupBy("base_id").agg(F.min_by("network_id", depth).alias("highest"))
+    earlier = networks.where(F.col("method") == method)
+    highest = earlier.groupBy("base_id").agg(F.min_by("network_id", depth).alias("highest"))
     return (
         bases.select(F.col("network_id").alias("base_id"), "study_id")
         .join(highest, "base_id", "left")

@@ -83,8 +83,8 @@ def upsert_edges(store: Store, feed: DataFrame) -> DataFrame:
 
     changed = winners.select("network_id").distinct()
     stored = canonicalize_edges(store.table("edges").matching(changed))
-    known = lookup(stored, winners, EDGE_KEY, "left_semi").select(*EDGE_KEY, F.lit("updated").alias("origin")).distinct()
-    written = winners.join(known, EDGE_KEY, "left").fillna("inserted", ["origin"])
+    known = lookup(stored, winners, EDGE_KEY, "left_semi").select(*EDGE_KEY, F.lit("updated").alias("origin"))
+    written = winners.join(known.distinct(), EDGE_KEY, "left").fillna("inserted", ["origin"])
     kept = lookup(stored, winners, EDGE_KEY, "left_anti").withColumn("origin", F.lit("kept"))
     merged = stage(kept.unionByName(written))
 
@@ -112,9 +112,9 @@ def copy_networks(store: Store, new_names: DataFrame) -> DataFrame:
     free = wanted.join(networks.select(F.col("network_id").alias("new_id")), "new_id", "left_anti")
     copies = stage(lookup(free, networks, "network_id"))
 
-    originals = store.table("edges").matching(copies.select("network_id"))
+    originals = canonicalize_edges(store.table("edges").matching(copies.select("network_id")))
     renamed = F.col("new_id").alias("network_id")
-    edges = stage(canonicalize_edges(lookup(originals, copies, "network_id")).select(renamed, "study_id", *ENDS, "weight"))
+    edges = stage(lookup(originals, copies, "network_id").select(renamed, "study_id", *ENDS, "weight"))
     store.table("edges").replace(copies.select(renamed), edges)
     store.table("networks").append(copies.select(renamed, "study_id", "node_num", "edge_num"))
     return edges

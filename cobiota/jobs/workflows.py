@@ -32,7 +32,12 @@ def files_to_consensus(
 
 
 def files_to_rank_networks(
-    store: Store, matrices: Location, networks: Location, rank: Rank | str, names: Renames = None, sources: Renames = None
+    store: Store,
+    matrices: Location,
+    networks: Location,
+    rank: Rank | str,
+    names: Renames = None,
+    sources: Renames = None,
 ) -> DataFrame:
     """Import matrices and networks, agglomerate by sign to ``rank``, store the result and return its edges."""
     load_store(store, matrices, networks, names, sources)

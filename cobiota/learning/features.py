@@ -52,9 +52,8 @@ def _as_vectors(entries: DataFrame, size: int) -> DataFrame:
     )
     # Rounding hides the last bits, which depend on the order in which the reads were summed.
     values = F.transform("entries.abundance", lambda abundance: F.round(F.sqrt(abundance / F.col("depth")), 12))
-    sparse = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), F.col("entries.index").alias("indices"), values.alias("values")
-    )
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": F.col("entries.index"), "values": values}
+    sparse = F.struct(*[value.alias(name) for name, value in fields.items()])
     # JSON is the one route from columns to a sparse vector that stays in the JVM.
     parsed = F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType([StructField("vector", VectorUDT())]))
     return samples.select(*SAMPLE_KEY, parsed.vector.alias("features"))

@@ -1,22 +1,16 @@
-"""Learning about links: which sign a link has, and which links a network has missed."""
+"""Suggesting the links that a network has most likely missed."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobiota.functions.hashing import held_out, learning_split
-from cobiota.functions.numbers import sign_of
+from cobiota.functions.hashing import held_out
 from cobiota.functions.pairs import both_directions, ordered_pair
 from cobiota.operators.edges import EDGE_KEY, ENDS, without_loops
 from cobiota.plans.combine import union_all
 from cobiota.plans.scratch import stage
 from cobiota.plans.skew import fan_out, lookup, tiled_pairs, top_per_group
-from cobiota.schema import Rank
-
-SIGN_RANKS = (Rank.Phylum, Rank.Class, Rank.Order, Rank.Family, Rank.Genus)
-# How many training links a pair of labels needs before it counts as much as the rank above it.
-PRIOR_WEIGHT = 10
 
 # Nodes with more neighbours than this are hubs: their neighbours are not all paired up.
 HUB_DEGREE = 64
@@ -24,45 +18,10 @@ HUB_DEGREE = 64
 _UNIT = 2**36
 
 
-def _pair_text() -> Column:
-    return F.concat_ws("|", *ENDS)
-
-
-def predict_edge_signs(edges: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Per study and linked pair: its majority ``sign``, its ``split`` and the sign ``predicted`` from lineage.
-
-    The model is the mean training sign of each pair of labels, at every rank, shrunk towards the estimate
-    one rank up. Fitting it is a single aggregation. A pair is called positive if it leans that way at least
-    as much as the average link, which treats both signs alike however unbalanced they are.
-    """
-    majority = F.nullif(sign_of(F.sum(sign_of("weight"))), F.lit(0)).alias("sign")
-    pairs = without_loops(edges).where(F.col("study_id").isNotNull()).groupBy("study_id", *ENDS).agg(majority)
-    for end in ENDS:
-        lineage = F.array(*[F.xxhash64(rank.column) for rank in SIGN_RANKS]).alias(f"{end}_lineage")
-        pairs = lookup(pairs, taxonomy.select("study_id", F.col("taxon").alias(end), lineage), ["study_id", end], "left")
-
-    def context(depth: int) -> Column:
-        paths = [F.xxhash64(F.slice(f"{end}_lineage", 1, depth + 1)) for end in ENDS]
-        return F.xxhash64(F.lit(depth), F.least(*paths), F.greatest(*paths))
-
-    contexts = {f"context_{depth}": context(depth) for depth in range(len(SIGN_RANKS))}
-    split = learning_split(F.col("sign"), _pair_text())
-    pairs = stage(pairs.withColumns({**contexts, "split": split}).drop("source_lineage", "target_lineage"))
-
-    training = pairs.where(F.col("split") == "train")
-    average = training.agg(F.zeroifnull(F.avg("sign"))).first()[0]
-    votes = training.select(F.explode(F.array(*contexts)).alias("context"), "sign")
-    evidence = stage(votes.groupBy("context").agg(F.sum("sign"), F.count("*")))
-    lean = F.lit(average)
-    for name in contexts:
-        pairs = lookup(pairs, evidence.toDF(name, f"{name}_sum", f"{name}_count"), name, "left")
-        lean = (F.zeroifnull(f"{name}_sum") + PRIOR_WEIGHT * lean) / (F.zeroifnull(f"{name}_count") + PRIOR_WEIGHT)
-    return pairs.select("study_id", *ENDS, "sign", "split", F.when(lean >= average, 1).otherwise(-1).alias("predicted"))
-
-
 def evaluate_link_suggestions(edges: DataFrame, top: int = 10) -> DataFrame:
     """Hide an eighth of each network's links, suggest links from the rest, and flag each ``hit``."""
-    links = stage(without_loops(edges).select(*EDGE_KEY).distinct().withColumn("hit", held_out(_pair_text(), 2)))
+    is_hidden = held_out(F.concat_ws("|", *ENDS), sixteenths=2)
+    links = stage(without_loops(edges).select(*EDGE_KEY).distinct().withColumn("hit", is_hidden))
     suggested = suggest_links(links.where(~F.col("hit")).drop("hit"), top)
     return suggested.join(links.where("hit"), EDGE_KEY, "left").fillna(False, ["hit"]).select(*suggested.columns, "hit")
 
@@ -86,7 +45,8 @@ def suggest_links(links: DataFrame, top: int = 10, hub_degree: int = HUB_DEGREE)
         return top_per_group(scored.select(*EDGE_KEY, "score"), ["network_id"], order, top, "link_rank")
 
     def unlinked(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy(*EDGE_KEY).agg(F.zeroifnull(F.max("score")).alias("score")).join(links, EDGE_KEY, "left_anti")
+        once = pairs.groupBy(*EDGE_KEY).agg(F.zeroifnull(F.max("score")).alias("score"))
+        return once.join(links, EDGE_KEY, "left_anti")
 
     partial = stage(_scores_through(arcs.where(F.col("degree") <= hub_degree), links))
     seeds = [
@@ -133,14 +93,17 @@ def _loneliest_pairs(degrees: DataFrame, scored: DataFrame, top: int) -> DataFra
     """
     supplied = scored.groupBy("network_id").count().where(F.col("count") >= top)
     nodes = lookup(degrees, supplied, "network_id", "left_anti")
-    loneliest = top_per_group(nodes, ["network_id"], ["degree", "node"], 2 * top).select("network_id", F.col("node").alias("target"))
-    return without_loops(lookup(nodes.select("network_id", F.col("node").alias("source")), loneliest, "network_id")).withColumns(ordered_pair())
+    loneliest = top_per_group(nodes, ["network_id"], ["degree", "node"], 2 * top)
+    sources = nodes.select("network_id", F.col("node").alias("source"))
+    pairs = lookup(sources, loneliest.select("network_id", F.col("node").alias("target")), "network_id")
+    return without_loops(pairs).withColumns(ordered_pair())
 
 
 def _with_hub_credit(pairs: DataFrame, at_hubs: DataFrame) -> DataFrame:
     """Complete the ``score`` of the pairs with what they get from the hubs they share."""
     pairs = stage(pairs)
     walks = lookup(pairs, at_hubs.withColumnRenamed("partner", "source"), ["network_id", "source"])
-    closed = lookup(walks, at_hubs.withColumnRenamed("partner", "target"), ["network_id", "node", "target"], "left_semi")
+    to_targets = at_hubs.withColumnRenamed("partner", "target")
+    closed = lookup(walks, to_targets, ["network_id", "node", "target"], "left_semi")
     parts = pairs.select(*EDGE_KEY, "score").union(closed.select(*EDGE_KEY, "credit"))
     return parts.groupBy(*EDGE_KEY).agg(F.sum("score").alias("score"))

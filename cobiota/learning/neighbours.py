@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cobiota.functions.hashing import each_slot, hash_slot, slots_for
 from cobiota.operators.abundance import cells
 from cobiota.operators.metadata import SAMPLE_KEY
-from cobiota.plans.scratch import stage
+from cobiota.plans.scratch import stage, stage_numbered
 from cobiota.plans.skew import fan_out, lookup, top_per_group
 from cobiota.schema import Rank
 
@@ -27,15 +27,13 @@ _ROOT = -1
 _TILE_KEY = ["cell", "seeker_tile", "member_tile"]
 
 
-def nearest_samples(
-    reads: DataFrame, rank: Rank | str, k: int = 5, probes: int = 12, tile: int = 512
-) -> DataFrame:
+def nearest_samples(reads: DataFrame, rank: Rank | str, k: int = 5, probes: int = 12, tile: int = 512) -> DataFrame:
     """Per sample, ``k`` samples of other studies by rising Bray-Curtis ``dissimilarity`` at a rank.
 
     More ``probes``, the pivots followed per level, find more of the true neighbours at a proportional cost.
     A task compares about ``tile`` samples with ``tile`` others at most.
     """
-    profiles = stage(_profiles(reads, Rank.of(rank)))
+    profiles = stage_numbered(_profiles(reads, Rank.of(rank)), SAMPLE_KEY, "id")
     top_level, pivots = 0, profiles.count()
     while pivots > tile:
         top_level, pivots = top_level + 1, pivots / BRANCHING
@@ -52,7 +50,8 @@ def nearest_samples(
 
     names = profiles.select("id", *SAMPLE_KEY)
     named = lookup(found.join(names, "id"), names.toDF("near", "near_study_id", "near_sample_id"), "near")
-    return named.select(*SAMPLE_KEY, F.col("rank").alias("near_rank"), "near_study_id", "near_sample_id", "dissimilarity")
+    near_rank = F.col("rank").alias("near_rank")
+    return named.select(*SAMPLE_KEY, near_rank, "near_study_id", "near_sample_id", "dissimilarity")
 
 
 def _profiles(reads: DataFrame, rank: Rank) -> DataFrame:
@@ -61,9 +60,8 @@ def _profiles(reads: DataFrame, rank: Rank) -> DataFrame:
     samples = totals.groupBy(*SAMPLE_KEY).agg(
         F.sort_array(F.collect_list(F.struct("label", "abundance"))).alias("entries"), F.sum("abundance").alias("depth")
     )
-    return samples.sortWithinPartitions(*SAMPLE_KEY).select(
+    return samples.select(
         *SAMPLE_KEY,
-        F.monotonically_increasing_id().alias("id"),
         F.xxhash64(*SAMPLE_KEY).alias("lot"),
         F.col("entries.label").alias("labels"),
         F.transform("entries.abundance", lambda abundance: abundance / F.col("depth")).alias("shares"),

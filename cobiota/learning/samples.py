@@ -57,7 +57,8 @@ def classify_habitat(reads: DataFrame, habitats: DataFrame) -> DataFrame:
         scored = learner.fit(_in_fixed_order(numbered)).transform(examples)
     else:
         scored = examples.withColumn("prediction", F.lit(0))
-    return scored.select(*SAMPLE_KEY, "habitat", "split", F.get(names, F.col("prediction").cast("int")).alias("predicted"))
+    predicted = F.get(names, F.col("prediction").cast("int"))
+    return scored.select(*SAMPLE_KEY, "habitat", "split", predicted.alias("predicted"))
 
 
 def predict_measurement(reads: DataFrame, measurements: DataFrame) -> DataFrame:

@@ -63,8 +63,11 @@ def label_consensus(edges: DataFrame, taxonomy: DataFrame, rank: Rank | str, min
     """The signed links between labels that recur across studies, whatever taxon ids those studies use."""
     link = ["label_a", "label_b", "sign"]
     lifted = lift_edges(edges, taxonomy, rank).withColumn("sign", sign_of("weight"))
-    links = lifted.groupBy(*link, "study_id", "network_id").count().groupBy(*link).agg(
-        F.count_distinct("study_id").alias("n_studies"), F.count("*").alias("n_networks"), F.sum("count").alias("n_edges")
+    per_network = lifted.groupBy(*link, "study_id", "network_id").count()
+    links = per_network.groupBy(*link).agg(
+        F.count_distinct("study_id").alias("n_studies"),
+        F.count("*").alias("n_networks"),
+        F.sum("count").alias("n_edges"),
     )
     return links.where(F.col("n_studies") >= min_studies)
 
@@ -116,4 +119,4 @@ def approx_weight_quantiles(edges: DataFrame, quantiles: Mapping[str, float], ac
         F.count("*").alias("n_weights"),
         F.percentile_approx(F.abs("weight"), list(quantiles.values()), accuracy).alias("found"),
     )
-    return summaries.select("network_id", "n_weights", *[F.col("found")[i].alias(name) for i, name in enumerate(quantiles)])
+    return summaries.withColumns({name: F.col("found")[i] for i, name in enumerate(quantiles)}).drop("found")

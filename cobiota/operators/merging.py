@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cobiota.functions.lineage import lineage_down_to, merged_taxon_id
 from cobiota.functions.numbers import sign_of
-from cobiota.functions.pairs import ordered_pair
+from cobiota.functions.pairs import ordered_pair, swapped_where
 from cobiota.operators.edges import EDGE_KEY, ENDS, annotate_edges, lift_edges, network_nodes, with_label
 from cobiota.plans.scratch import stage
 from cobiota.plans.skew import lookup, top_per_group
@@ -90,12 +90,10 @@ def first_edge_pairs(edges: DataFrame, taxonomy: DataFrame, rank: Rank | str, si
     The end with the smaller label comes first. The new ``weight`` is the shared sign, or null if unsigned.
     """
     labelled = annotate_edges(edges, taxonomy, rank).where(F.col("source_label") != F.col("target_label"))
-    in_order = F.col("source_label") < F.col("target_label")
     group = ["network_id", "study_id", "source_label", "target_label", "weight"]
     oriented = labelled.withColumns(
         {
-            "source": F.when(in_order, F.col("source")).otherwise(F.col("target")),
-            "target": F.when(in_order, F.col("target")).otherwise(F.col("source")),
+            **swapped_where(F.col("source_label") > F.col("target_label")),
             "weight": (sign_of("weight") if signed else F.lit(None)).cast("double"),
             **ordered_pair("source_label", "target_label"),
         }

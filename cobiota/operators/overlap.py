@@ -43,7 +43,7 @@ def network_overlap(edges: DataFrame, networks: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("n_shared"))
     )
 
-    sizes = shared.where("number_a = number_b").select("study_id", F.col("number_a").alias("number"), F.col("n_shared").alias("size"))
+    sizes = shared.where("number_a = number_b").selectExpr("study_id", "number_a AS number", "n_shared AS size")
     sized = numbered.join(sizes, ["study_id", "number"], "left").fillna(0, ["size"])
     report = tiled_pairs(sized, ["study_id"], "number").withColumns({f"number_{x}": F.col(f"{x}.number") for x in "ab"})
     n_shared, size_a, size_b = F.zeroifnull("n_shared"), F.col("a.size"), F.col("b.size")
@@ -108,14 +108,16 @@ def _for_all_copies(near: DataFrame, sketches: DataFrame, originals: DataFrame)
     copies = lookup(sketches, originals.select("fingerprint", "slots"), "fingerprint")
     copies = copies.select("fingerprint", hash_slot(F.col("slots"), "network_id").alias("slot"), "network_id")
     for side in "ab":
-        slots = near.withColumn("fingerprint", F.col(f"{side}.fingerprint")).withColumn("slot", each_slot(F.col(f"{side}.slots")))
+        near = near.withColumn("fingerprint", F.col(side).fingerprint)
+        slots = near.withColumn("slot", each_slot(F.col(side).slots))
         near = fan_out(slots, "fingerprint", "slot").join(copies, ["fingerprint", "slot"])
         near = near.withColumnRenamed("network_id", f"network_{side}")
     return near.withColumns(ordered_pair(*_BOTH))
 
 
 def _shared_pairs(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
-    involved = lookup(pairs, candidates.select(each_end(*_BOTH).alias("network_id")).distinct(), "network_id", "left_semi")
+    names = candidates.select(each_end(*_BOTH).alias("network_id")).distinct()
+    involved = lookup(pairs, names, "network_id", "left_semi")
     asked = lookup(involved.withColumnRenamed("network_id", "network_a"), candidates, "network_a")
     found = lookup(asked, involved.withColumnRenamed("network_id", "network_b"), ["network_b", *ENDS], "left_semi")
     return found.groupBy(*_BOTH).agg(F.count("*").alias("n_shared"))

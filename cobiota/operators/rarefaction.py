@@ -35,14 +35,15 @@ def rarefy_counts(reads: DataFrame, depth: int, seed: int = 0, cells_per_block:
     placed = lookup(whole, deep_enough, SAMPLE_KEY).withColumn("block", hash_slot(F.col("blocks"), "taxon"))
 
     blocks = placed.where(F.col("blocks") > 1).groupBy(*block_key).agg(F.sum("n_reads").alias("n_reads"))
-    quotas = _draw_within(blocks, SAMPLE_KEY, "block", F.lit(depth), seed).select(*block_key, F.col("n_drawn").alias("quota"))
-    quota = F.coalesce("quota", F.lit(depth))
+    quotas = _draw_within(blocks, SAMPLE_KEY, "block", F.lit(depth), seed).select(*block_key, "n_drawn")
+    quota = F.coalesce("n_drawn", F.lit(depth))
     return _draw_within(lookup(placed, quotas, block_key, "left"), block_key, "taxon", quota, seed).drop("block")
 
 
 def _draw_within(rows: DataFrame, group: list[str], item: str, quota: Column, seed: int) -> DataFrame:
     """Share out each group's quota of draws among its items, as ``n_drawn``."""
-    groups = rows.groupBy(*group, quota.alias("quota")).agg(F.sort_array(F.collect_list(F.struct(item, "n_reads"))).alias("items"))
+    items = F.sort_array(F.collect_list(F.struct(item, "n_reads")))
+    groups = rows.groupBy(*group, quota.alias("quota")).agg(items.alias("items"))
     drawn = groups.withColumn("n_drawn", _draw("items.n_reads", "quota", F.xxhash64(F.lit(seed), *group)))
     return drawn.select(*group, F.inline(F.arrays_zip("items", "n_drawn"))).select(*group, "items.*", "n_drawn")
 

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cobiota.plans.paths import HadoopPath
 
@@ -83,6 +84,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return write_and_reread(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
+def stage_numbered(rows: DataFrame, key: Sequence[str], number: str) -> DataFrame:
+    """Stage shuffled rows with a unique ``number``. Sorting by their key makes a retried task count the same way."""
+    return stage(rows.sortWithinPartitions(*key).withColumn(number, F.monotonically_increasing_id()))
+
+
 class Rolling:
     """Stages the successive states of a loop and keeps only the latest ``keep`` of them on disk."""
 

@@ -97,7 +97,9 @@ oriented AS (
     FROM labelled
 ),
 ranked AS (SELECT *, dense_rank() OVER (PARTITION BY kind ORDER BY first_end, second_end) AS place FROM oriented),
-marked AS (SELECT *, coalesce(a <> b, false) AND place <= 2 AND max(place) OVER (PARTITION BY kind) >= 2 AS chosen FROM ranked),
+marked AS (
+    SELECT *, coalesce(a <> b, false) AND place <= 2 AND max(place) OVER (PARTITION BY kind) >= 2 AS chosen FROM ranked
+),
 added AS (
     SELECT network_id, sign, 'Genus:' || md5(min(first_end) || '|' || max(first_end)) AS x,
            'Genus:' || md5(min(second_end) || '|' || max(second_end)) AS y

@@ -59,8 +59,8 @@ def node_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each handed-in edge, how often its network has it already, and with which weight and direction."""
     tables = Snapshot(spark, data_dir)
-    candidates = tables["edge_feed"].dropna(subset=edges.EDGE_KEY).select("feed_id", *edges.EDGE_KEY, "weight").distinct()
-    return edges.match_edges(candidates, tables["edges"]).drop(*edges.EDGE_KEY, "weight")
+    candidates = tables["edge_feed"].dropna(subset=edges.EDGE_KEY).select("feed_id", *edges.EDGE_KEY, "weight")
+    return edges.match_edges(candidates.distinct(), tables["edges"]).drop(*edges.EDGE_KEY, "weight")
 
 
 def remove_edges(spark: SparkSession, data_dir: str) -> DataFrame:

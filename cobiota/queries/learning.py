@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cobiota.learning import embedding, links, neighbours, samples
+from cobiota.learning import embedding, links, neighbours, samples, signs
 from cobiota.operators.metadata import sample_habitats, sample_measurements
 from cobiota.queries.inputs import listed_edges, reads
 from cobiota.schema import Rank
@@ -40,7 +40,7 @@ def nearest_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_edge_sign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether linked taxa co-occur or exclude each other, learnt from lineages; also for unweighted links."""
     tables = Snapshot(spark, data_dir)
-    return links.predict_edge_signs(listed_edges(tables), tables["taxonomy"])
+    return signs.predict_edge_signs(listed_edges(tables), tables["taxonomy"])
 
 
 def predict_missing_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +51,5 @@ def predict_missing_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def embed_taxa(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector per genus from its links in all networks; genera with similar roles lie close together."""
     tables = Snapshot(spark, data_dir)
-    return embedding.embed_labels(listed_edges(tables), tables["taxonomy"], Rank.Genus).withColumnRenamed("label", "genus")
+    vectors = embedding.embed_labels(listed_edges(tables), tables["taxonomy"], Rank.Genus)
+    return vectors.withColumnRenamed("label", "genus")

@@ -55,9 +55,8 @@ def network_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study, the associations that all its networks share with one sign, also written as GraphML."""
-    return extraction.extract_set(Snapshot(spark, data_dir), _graphml_folder(spark), "intersection", per_study=True).drop(
-        "support", "threshold"
-    )
+    shared = extraction.extract_set(Snapshot(spark, data_dir), _graphml_folder(spark), "intersection", per_study=True)
+    return shared.drop("support", "threshold")
 
 
 def extract_difference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,4 +122,5 @@ def approx_union_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of edge strengths in each network, to choose cut-offs."""
-    return comparison.approx_weight_quantiles(listed_edges(Snapshot(spark, data_dir)), {"q10": 0.1, "q50": 0.5, "q90": 0.9})
+    quantiles = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
+    return comparison.approx_weight_quantiles(listed_edges(Snapshot(spark, data_dir)), quantiles)

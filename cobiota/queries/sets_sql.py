@@ -10,7 +10,9 @@ _STUDY_SIZES = "(SELECT study_id, count(*) AS n FROM networks GROUP BY study_id)
 
 _SHARED = f"""{LISTED},
 pairs AS (SELECT DISTINCT network_id, source, target FROM listed),
-sizes AS (SELECT network_id, study_id, count(source) AS size FROM networks LEFT JOIN pairs USING (network_id) GROUP BY ALL),
+sizes AS (
+    SELECT network_id, study_id, count(source) AS size FROM networks LEFT JOIN pairs USING (network_id) GROUP BY ALL
+),
 shared AS (
     SELECT a.network_id AS network_a, b.network_id AS network_b, count(*) AS n
     FROM pairs a JOIN pairs b USING (source, target) WHERE a.network_id < b.network_id GROUP BY ALL
@@ -60,7 +62,9 @@ SELECT * FROM kept QUALIFY row_number() OVER (PARTITION BY study_id, source, tar
 
 EXTRACT_DIFFERENCE = f"""
 WITH {LISTED},
-kept AS (SELECT source, target, sign, network_id FROM listed QUALIFY count(*) OVER (PARTITION BY source, target, sign) = 1)
+kept AS (
+    SELECT source, target, sign, network_id FROM listed QUALIFY count(*) OVER (PARTITION BY source, target, sign) = 1
+)
 SELECT * FROM kept QUALIFY row_number() OVER (PARTITION BY source, target ORDER BY sign DESC NULLS LAST) = 1
 """
 

@@ -23,7 +23,8 @@ def stream_import_studies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_import_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import network files as they arrive, a newer file replacing its network; sum up each that is stored."""
     given, store = Snapshot(spark, data_dir), Store.trial(spark)
-    imports.stream_networks(store, given.stream("network_files"), given["name_map"], given["source_map"]).awaitTermination()
+    files = given.stream("network_files")
+    imports.stream_networks(store, files, given["name_map"], given["source_map"]).awaitTermination()
     exclusions = store["edges"].where(F.col("weight") < 0).groupBy("network_id").agg(F.count("*").alias("n_negative"))
     networks = store["networks"].select("network_id", "study_id", "file_name", "node_num", "edge_num")
     return networks.join(exclusions, "network_id", "left").fillna(0)

@@ -23,7 +23,7 @@ links AS (
     WHERE source <> target AND a IS NOT NULL AND b IS NOT NULL
 ),
 totals AS (SELECT network_id, count(*) AS n_links, count(*) FILTER (a = b) AS n_within FROM links GROUP BY ALL),
-ends AS (SELECT network_id, label, count(*) AS n FROM (SELECT network_id, unnest([a, b]) AS label FROM links) GROUP BY ALL),
+ends AS (SELECT *, count(*) AS n FROM (SELECT network_id, unnest([a, b]) AS label FROM links) GROUP BY ALL),
 chance AS (
     SELECT network_id, n_links, n_within, count(*) AS labels, sum((n / n_links / 2) ** 2) AS s
     FROM totals JOIN ends USING (network_id) GROUP BY ALL

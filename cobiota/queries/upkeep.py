@@ -29,28 +29,24 @@ READS_PER_PHYLUM_IN_RANGE = """
 
 
 def _row_counts(tables: Tables, column: str) -> DataFrame:
-    return union_all(tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias(column)) for name in TABLE_SCHEMAS)
+    rows = F.count("*").alias(column)
+    return union_all(tables[name].agg(F.lit(name).alias("table_name"), rows) for name in TABLE_SCHEMAS)
 
 
 def manage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a store through its life cycle and note, after each phase, which tables exist and their rows."""
     store = Store.trial(spark)
-
-    def observe(phase: str) -> DataFrame:
-        present = {name: store.table(name).exists() for name in TABLE_SCHEMAS}
-        states = [F.struct(F.lit(name).alias("table_name"), F.lit(found).alias("present")) for name, found in present.items()]
-        rows = spark.range(1, numPartitions=1).select(F.lit(phase).alias("phase"), F.inline(F.array(*states)))
-        return rows.join(stage(_row_counts(store, "n_rows")), "table_name").select(*rows.columns, "n_rows") if all(present.values()) else rows
-
-    observed = [observe("created")]
-    for phase, action in [
-        ("loaded", lambda: store.restore(Snapshot(spark, data_dir))),
-        ("created_again", store.create),
-        ("dropped", store.drop),
-        ("recreated", store.create),
-    ]:
+    phases = {
+        "created": store.create,
+        "loaded": lambda: store.restore(Snapshot(spark, data_dir)),
+        "created_again": store.create,
+        "dropped": store.drop,
+        "recreated": store.create,
+    }
+    observed = []
+    for phase, action in phases.items():
         action()
-        observed.append(observe(phase))
+        observed.append(stage(store.inventory().select(F.lit(phase).alias("phase"), "*")))
     return union_all(observed)
 
 
@@ -93,7 +89,7 @@ def delete_studies(spark: SparkSession, data_dir: str) -> DataFrame:
     is_contaminated = (F.col("property") == "qc_status") & (F.col("text_value") == "contaminated")
     deletions.delete_studies(store, store["sample_meta"].where(is_contaminated))
     counts = _row_counts(given, "rows_before").join(_row_counts(store, "rows_after"), "table_name")
-    return counts.select("table_name", "rows_before", F.expr("rows_before - rows_after").alias("rows_deleted"), "rows_after")
+    return counts.selectExpr("table_name", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after")
 
 
 def delete_networks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,13 +102,15 @@ def delete_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     remaining = store["networks"].select("network_id", F.lit(False).alias("deleted"))
     report = given["networks"].select("network_id").join(remaining, "network_id", "left")
     for tables, column in [(given, "edges_before"), (store, "edges_after")]:
-        report = report.join(tables["edges"].groupBy("network_id").agg(F.count("*").alias(column)), "network_id", "left")
+        sizes = tables["edges"].groupBy("network_id").agg(F.count("*").alias(column))
+        report = report.join(sizes, "network_id", "left")
     return report.fillna({"deleted": True, "edges_before": 0, "edges_after": 0})
 
 
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user's statement with bound values: reads per phylum in samples with a pH from 5.5 to 6.5."""
-    return run_sql(spark, Snapshot(spark, data_dir), READS_PER_PHYLUM_IN_RANGE, {"property": "ph", "low": 5.5, "high": 6.5})
+    values = {"property": "ph", "low": 5.5, "high": 6.5}
+    return run_sql(spark, Snapshot(spark, data_dir), READS_PER_PHYLUM_IN_RANGE, values)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

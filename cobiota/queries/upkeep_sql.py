@@ -17,6 +17,7 @@ _IN_SAMPLES = """(study_id IS NULL OR sample_id IS NULL
     OR EXISTS (FROM good_samples p WHERE p.study_id = c.study_id AND p.sample_id = c.sample_id))"""
 _IN_TAXONOMY = """(study_id IS NULL OR taxon IS NULL
     OR EXISTS (FROM good_taxonomy p WHERE p.study_id = c.study_id AND p.taxon = c.taxon))"""
+_OFFERED_AND_ACCEPTED = [f"SELECT '{t}', count(*), (SELECT count(*) FROM good_{t}) FROM {t}" for t in TABLE_SCHEMAS]
 
 APPEND_ROWS = f"""
 WITH good_studies AS (FROM studies),
@@ -27,7 +28,7 @@ good_sample_meta AS (FROM sample_meta c WHERE {_IN_STUDIES} AND {_IN_SAMPLES}),
 good_counts AS (FROM counts c WHERE {_IN_STUDIES} AND {_IN_SAMPLES} AND {_IN_TAXONOMY}),
 good_edges AS (FROM edges WHERE network_id IS NULL OR network_id IN (SELECT network_id FROM good_networks)),
 tallies(table_name, offered, accepted) AS (
-    {_UNION.join(f"SELECT '{name}', count(*), (SELECT count(*) FROM good_{name}) FROM {name}" for name in TABLE_SCHEMAS)}
+    {_UNION.join(_OFFERED_AND_ACCEPTED)}
 )
 SELECT *, offered - accepted AS quarantined FROM tallies
 """
@@ -74,6 +75,7 @@ GROUP BY ALL
 _DOOMED_ROWS = dict.fromkeys(TABLE_SCHEMAS, "study_id IN (FROM doomed)") | {
     "edges": "network_id IN (SELECT network_id FROM networks SEMI JOIN doomed USING (study_id))"
 }
+_HELD_AND_DOOMED = [f"SELECT '{t}', count(*), count(*) FILTER ({rows}) FROM {t}" for t, rows in _DOOMED_ROWS.items()]
 
 DELETE_STUDIES = f"""
 WITH doomed AS (
@@ -81,7 +83,7 @@ WITH doomed AS (
     WHERE property = 'qc_status' AND text_value = 'contaminated'
 ),
 tallies(table_name, rows_before, rows_deleted) AS (
-    {_UNION.join(f"SELECT '{name}', count(*), count(*) FILTER ({rows}) FROM {name}" for name, rows in _DOOMED_ROWS.items())}
+    {_UNION.join(_HELD_AND_DOOMED)}
 )
 SELECT *, rows_before - rows_deleted AS rows_after FROM tallies
 """
@@ -102,8 +104,8 @@ WHERE abundance > 0 AND isfinite(abundance) GROUP BY ALL
 
 CHECK_FOREIGN_KEYS = _UNION.join(
     f"""
-SELECT '{child}' AS child_table, '{parent}' AS parent_table, {study}::VARCHAR AS study_id, {item}::VARCHAR AS item_id,
-       count(*) AS n_rows
+SELECT '{child}' AS child_table, '{parent}' AS parent_table, {study}::VARCHAR AS study_id,
+       {item}::VARCHAR AS item_id, count(*) AS n_rows
 FROM (FROM (SELECT {key} FROM {child}) WHERE COLUMNS(*) IS NOT NULL) ANTI JOIN {parent} USING ({key}) GROUP BY {key}
 """
     for children, parent, key, study, item in [
@@ -118,7 +120,8 @@ FROM (FROM (SELECT {key} FROM {child}) WHERE COLUMNS(*) IS NOT NULL) ANTI JOIN {
 CHECK_KEYS = _UNION.join(
     f"""
 SELECT '{name}' AS table_name, coalesce(sum(n), 0)::BIGINT AS n_rows,
-       coalesce(sum(n) FILTER (NOT whole), 0)::BIGINT AS null_key_rows, count(*) FILTER (whole AND n > 1) AS repeated_keys,
+       coalesce(sum(n) FILTER (NOT whole), 0)::BIGINT AS null_key_rows,
+       count(*) FILTER (whole AND n > 1) AS repeated_keys,
        coalesce(sum(n - 1) FILTER (whole), 0)::BIGINT AS surplus_rows
 FROM (SELECT [{key}] AS key, count(*) AS n, list_count(key) = len(key) AS whole FROM {name} GROUP BY key)
 """
@@ -137,6 +140,6 @@ STUDY_SUMMARY = """
 SELECT study_id,
        (SELECT count(*) FROM taxonomy t WHERE t.study_id = s.study_id) AS tax_num,
        (SELECT count(*) FROM samples m WHERE m.study_id = s.study_id) AS sample_num,
-       coalesce((SELECT list(network_id ORDER BY network_id) FROM networks n WHERE n.study_id = s.study_id), []) AS network_ids
+       array(SELECT network_id FROM networks n WHERE n.study_id = s.study_id ORDER BY network_id) AS network_ids
 FROM studies s
 """

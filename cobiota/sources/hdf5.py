@@ -6,7 +6,6 @@ numbers or strings that are contiguous or in gzipped chunks. Anything else is a
 
 from __future__ import annotations
 
-import math
 import struct
 import zlib
 from collections.abc import Iterator
@@ -104,15 +103,15 @@ class Hdf5File:
             raise ValueError("unsupported storage or compression")
         values = np.zeros(shape, dtype)
         if storage == 1:
-            return values if address == _NOWHERE else np.frombuffer(self._content, dtype, values.size, address).reshape(shape)
+            return values if address == _NOWHERE else np.ndarray(shape, dtype, self._content, address)
 
         tree, *chunk_shape = self._read(f"3xQ{len(shape)}I", messages[_LAYOUT])
         for key, chunk in self._leaves(tree, 16 + 8 * len(shape)) if tree != _NOWHERE else []:
             size, left_plain, *corner = self._read(f"II{len(shape)}Q", key)
             raw = self._content[chunk : chunk + size]
-            block = np.frombuffer(zlib.decompress(raw) if gzipped and not left_plain else raw, dtype, math.prod(chunk_shape))
+            block = np.ndarray(chunk_shape, dtype, zlib.decompress(raw) if gzipped and not left_plain else raw)
             window = values[tuple(slice(start, start + length) for start, length in zip(corner, chunk_shape))]
-            window[...] = block.reshape(chunk_shape)[tuple(map(slice, window.shape))]
+            window[...] = block[tuple(map(slice, window.shape))]
         return values
 
     def _heap(self, collection: int) -> dict[int, bytes]:

@@ -10,8 +10,9 @@ from functools import partial
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cobiota.plans.combine import side_by_side
+from cobiota.plans.combine import side_by_side, union_all
 from cobiota.plans.paths import HadoopPath
 from cobiota.plans.scratch import at_end_of_scope, scratch_folder
 from cobiota.schema import INPUT_SCHEMAS, TABLE_SCHEMAS, Tables
@@ -108,6 +109,17 @@ class Store:
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def inventory(self) -> DataFrame:
+        """For each of the seven tables, whether it is ``present`` and, if so, its ``n_rows``."""
+
+        def entry(name: str) -> DataFrame:
+            present = self.table(name).exists()
+            n_rows = F.when(F.lit(present), F.count("*")).alias("n_rows")
+            rows = self[name] if present else self.spark.range(0)
+            return rows.agg(F.lit(name).alias("table_name"), F.lit(present).alias("present"), n_rows)
+
+        return union_all(map(entry, TABLE_SCHEMAS))
+
     def restore(self, source: Tables, names: Iterable[str] = TABLE_SCHEMAS) -> Store:
         """Copy in every row of the named tables of a snapshot or of another store, unchecked."""
         side_by_side(self.spark, *[partial(self.table(name).append, source[name]) for name in names])
@@ -117,5 +129,5 @@ class Store:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_string(self.location)}")
 
     def _recorded_buckets(self) -> int | None:
-        names = (entry.name for entry in self.location.children())
-        return next((int(name.removeprefix(_BUCKETS_MARKER)) for name in names if name.startswith(_BUCKETS_MARKER)), None)
+        markers = [entry.name for entry in self.location.children() if entry.name.startswith(_BUCKETS_MARKER)]
+        return int(markers[0].removeprefix(_BUCKETS_MARKER)) if markers else None

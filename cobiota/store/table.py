@@ -108,10 +108,8 @@ class Table:
         return hash_slot(self._buckets, *self._spread_by).alias("bucket")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        columns = [
-            f"CAST({field.name if field.name in rows.columns else 'NULL'} AS {field.dataType.simpleString()}) {field.name}"
-            for field in StructType.fromDDL(self._schema)
-        ]
+        types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self._schema)}
+        columns = [f"CAST({name if name in rows.columns else 'NULL'} AS {types[name]}) AS {name}" for name in types]
         return rows.selectExpr(*columns).select("*", self._bucket())
 
     def _clustered(self, rows: DataFrame) -> DataFrame:

@@ -89,7 +89,8 @@ def stream_difference(store: Store, feed: DataFrame, tables: Tables, interval: s
     stored = tally(sightings(select_networks(tables["edges"], tables["networks"]), "stored"))
     fed = sightings(_accepted(feed, tables).dropDuplicates(["feed_id"]), "feed")
     tallies = tally(_fixed_at_first_start(store, "live_difference_baseline", stored).unionByName(fed))
-    return _keep_totals(store, "live_difference", tallies.withColumn("deleted", F.col("n") > 1).drop("n"), key, interval)
+    changes = tallies.withColumn("deleted", F.col("n") > 1).drop("n")
+    return _keep_totals(store, "live_difference", changes, key, interval)
 
 
 def _fixed_at_first_start(store: Store, name: str, rows: DataFrame) -> DataFrame:

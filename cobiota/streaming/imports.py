@@ -15,7 +15,9 @@ from cobiota.store import Store
 from cobiota.streaming.runner import stage_batch, start
 
 
-def stream_studies(store: Store, files: DataFrame, names: Renames = None, interval: str | None = None) -> StreamingQuery:
+def stream_studies(
+    store: Store, files: DataFrame, names: Renames = None, interval: str | None = None
+) -> StreamingQuery:
     """Keep the five study tables current. A newer matrix replaces its study whole."""
 
     def load(rows: DataFrame, _batch: int) -> None:

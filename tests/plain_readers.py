@@ -24,7 +24,9 @@ class Matrix(NamedTuple):
         return [label if label and not label.endswith("_") else None for label in labels]
 
     def grid(self):
-        return [(taxon, sample, float(self.cells[taxon, sample])) for taxon in self.lineages for sample in self.metadata]
+        return [
+            (taxon, sample, float(self.cells[taxon, sample])) for taxon in self.lineages for sample in self.metadata
+        ]
 
 
 class Graph(NamedTuple):
@@ -56,8 +58,11 @@ def sound_matrices(data_dir, keep=lambda text: True):
 
 
 def sound_graphs(data_dir, extensions=(".txt", ".graphml", ".gml")):
-    files = [row for row in duck(data_dir, "SELECT file_name, content FROM network_files") if row[0].endswith(extensions)]
-    return _sound(files, lambda name, text: {"txt": _edge_list, "graphml": _graphml, "gml": _gml}[name.split(".")[-1]](text))
+    files = [
+        row for row in duck(data_dir, "SELECT file_name, content FROM network_files") if row[0].endswith(extensions)
+    ]
+    readers = {"txt": _edge_list, "graphml": _graphml, "gml": _gml}
+    return _sound(files, lambda name, text: readers[name.split(".")[-1]](text))
 
 
 def _sound(files, read):
@@ -118,20 +123,33 @@ def _edge_list(text):
         if len(fields) >= 2:
             pair = tuple(sorted(fields[:2]))
             weights[pair] = _number(fields[2]) if fields[2:] else weights.get(pair)
-    return Graph({node: None for pair in weights for node in pair}, [(*pair, weight) for pair, weight in weights.items()])
+    return Graph(
+        {node: None for pair in weights for node in pair}, [(*pair, weight) for pair, weight in weights.items()]
+    )
 
 
 def _graphml(text):
     document = minidom.parseString(text)
-    keys = {key.getAttribute("id"): key.getAttribute("attr.name") for key in document.getElementsByTagNameNS("*", "key")}
+    keys = {
+        key.getAttribute("id"): key.getAttribute("attr.name") for key in document.getElementsByTagNameNS("*", "key")
+    }
+
+    def text_of(element):
+        return "".join(part.data for part in element.childNodes if isinstance(part, minidom.Text))
 
     def data(element):
         return {
-            keys.get(child.getAttribute("key")): "".join(part.data for part in child.childNodes if isinstance(part, minidom.Text))
+            keys.get(child.getAttribute("key")): text_of(child)
             for child in element.getElementsByTagNameNS("*", "data")
         }
 
-    graph = Graph({node.getAttribute("id"): data(node).get("name") or None for node in document.getElementsByTagNameNS("*", "node")}, [])
+    graph = Graph(
+        {
+            node.getAttribute("id"): data(node).get("name") or None
+            for node in document.getElementsByTagNameNS("*", "node")
+        },
+        [],
+    )
     for edge in document.getElementsByTagNameNS("*", "edge"):
         ends = [edge.attributes[end].value for end in ("source", "target")]
         graph.edges.append((*ends, _number(data(edge)["weight"]) if "weight" in data(edge) else None))
@@ -140,7 +158,9 @@ def _graphml(text):
 
 
 def _gml(text):
-    tokens = (token for token in re.findall(r'"[^"]*"|#.*|[\[\]]|[^\s\[\]]+', text + "\n]") if not token.startswith("#"))
+    tokens = (
+        token for token in re.findall(r'"[^"]*"|#.*|[\[\]]|[^\s\[\]]+', text + "\n]") if not token.startswith("#")
+    )
 
     def block():
         entries = []

@@ -8,7 +8,9 @@ def biom(taxa, samples, data, matrix_type="sparse"):
     taxa, samples = (axis.items() if isinstance(axis, dict) else axis for axis in (taxa, samples))
     return json.dumps(
         {
-            "rows": [{"id": taxon, "metadata": None if lineage is None else {"taxonomy": lineage}} for taxon, lineage in taxa],
+            "rows": [
+                {"id": taxon, "metadata": None if lineage is None else {"taxonomy": lineage}} for taxon, lineage in taxa
+            ],
             "columns": [{"id": sample, "metadata": metadata} for sample, metadata in samples],
             "matrix_type": matrix_type,
             "shape": [99, 99],
@@ -18,8 +20,13 @@ def biom(taxa, samples, data, matrix_type="sparse"):
 
 
 def graphml(body, root="<graphml>"):
-    keys = '<key id="a" for="node" attr.name="name"/><key id="b" for="edge" attr.name="weight"/><key id="weight" attr.name="p"/>'
-    return f'<?xml version="1.0" encoding="UTF-8"?>\n{root}{keys}<graph edgedefault="undirected">{body}</graph></graphml>\n'
+    return f"""<?xml version="1.0" encoding="UTF-8"?>
+        {root}
+          <key id="a" for="node" attr.name="name"/>
+          <key id="b" for="edge" attr.name="weight"/>
+          <key id="weight" for="edge" attr.name="p_value"/>
+          <graph edgedefault="undirected">{body}</graph>
+        </graphml>\n"""
 
 
 _TAXA = {
@@ -40,7 +47,10 @@ SOUND_MATRICES = {
     "dense.tsv": "\n  " + biom(_TAXA, {"A": None, "B": None}, [[1, 0], [0, 0], [2e0, 0.25]], "dense"),
     "nothing.json": biom({}, {}, []),
     "twice.json": _ONE_CELL.replace('"s", "metadata": null', '"s", "metadata": {"a": 1, "a": "later"}'),
-    "lineages.biom": '# note\r\n#OTU ID\tS1\t"S2"\ttaxonomy\r\n001\t1\t0.0\t k__A ;p__;c__C\r\n\r\n#OTU ID\tx\r\n t2\t-2.5e1\t.5\t\r\n',
+    "lineages.biom": (
+        '# note\r\n#OTU ID\tS1\t"S2"\ttaxonomy\r\n'
+        "001\t1\t0.0\t k__A ;p__;c__C\r\n\r\n#OTU ID\tx\r\n t2\t-2.5e1\t.5\t\r\n"
+    ),
     "plain.txt": "early\t7\t0\n#OTU ID\ttaxonomy\tB\nt1\t1\t2",
     "header only.tsv": "#OTU ID\tS1\n",
     "no samples.tsv": "#OTU ID\ttaxonomy\nt1\tk__A\n",
@@ -90,18 +100,21 @@ SOUND_NETWORKS = {
         '<node id="n0"><data key="a">t1</data></node><node id="n1"><data key="a">t1</data></node>'
         '<node id="n2"><data key="a">µ &quot;2&quot;</data></node><node id="n3"><data key="a"></data></node>'
         '<node id="n4"><data key="a">n0</data></node><node id="alone"/><!-- <edge source="n0" target="alone"/> -->'
-        '<edge source="n2" target="n0"><data key="b">0.5</data></edge><edge target="n2" source="n1"><data key="b"> -2 </data></edge>'
+        '<edge source="n2" target="n0"><data key="b">0.5</data></edge>'
+        '<edge target="n2" source="n1"><data key="b"> -2 </data></edge>'
         '<edge source="n0" target="n1"/><edge source="n3" target="n4"><data key="weight">0.01</data></edge>'
         '<edge source="n3" target="n4"/><edge source="undeclared" target="n2"><data key="b">1E2</data></edge>',
         '<graphml xmlns="urn:example:graphml">',
     ),
     "prefixed.graphml": (
-        '<g:graphml xmlns:g="urn:x"><g:graph><g:node id="a"><g:data key="k"> x<![CDATA[<y>]]><!-- -->z </g:data></g:node>'
+        '<g:graphml xmlns:g="urn:x"><g:graph>'
+        '<g:node id="a"><g:data key="k"> x<![CDATA[<y>]]><!-- -->z </g:data></g:node>'
         "<g:edge source='a' target='b'/></g:graph><g:key id='k' attr.name='name'/></g:graphml>"
     ),
     "bare.graphml": graphml(""),
     "nested.gml": """Creator "tool [1]" # edge [ source 0 target 1 ]
-        graph [ comment "node [ id 9 ] # kept" edge [ source 2 target 0 graphics [ weight 9 node [ id 7 ] ] weight -1.5e0 ]
+        graph [ comment "node [ id 9 ] # kept"
+          edge [ source 2 target 0 graphics [ weight 9 node [ id 7 ] ] weight -1.5e0 ]
           node [ id 0 graphics [ label "no" ] label "a&#38;&#x3C;&amp;&nope;" ] node [ id 1 label "b" name "t1" ]
           node [ id 2 label "t1" name "" ] node[id 3 label 4]
           edge [ source 1 target 0 ] edge [ source 3 target 3 weight 2 ] edge [ source 3 target 3 weight 2 ] ]""",

@@ -16,7 +16,15 @@ def taxon(name, clade, genus, species=None):
     return name, "s", "K", f"P{clade}", f"C{clade}", f"O{clade}", f"F{clade}", genus, species
 
 
-TAXA = [taxon("1", "a", "Ga"), taxon("5", "a", "Ga"), taxon("2", "b", "Gb"), taxon("3", "c", "G3"), taxon("4", "c", "G4"), taxon("6", "c", "G6"), taxon("x", "b", None)]
+TAXA = [
+    taxon("1", "a", "Ga"),
+    taxon("5", "a", "Ga"),
+    taxon("2", "b", "Gb"),
+    taxon("3", "c", "G3"),
+    taxon("4", "c", "G4"),
+    taxon("6", "c", "G6"),
+    taxon("x", "b", None),
+]
 EDGES = [("1", "3", 1.0), ("2", "5", 1.0), ("4", "5", -1.0), ("2", "6", -1.0)]
 A, B, C = "Family:Fa", "Family:Fb", "Family:Fc"
 
@@ -39,22 +47,36 @@ def test_rank_names():
 
 def test_mergeable_groups(edges, taxonomy):
     assert merging.mergeable_edges(edges, taxonomy, "family").isEmpty()
-    assert rows_of(merging.mergeable_edges(edges, taxonomy, "family", signed=False)) == [("g", "Fa", "Fc", 2, ["1", "4"], ["3", "5"])]
-    assert rows_of(merging.mergeable_taxa(edges, taxonomy, "family")) == [("g", "Fa", 2, ["1", "5"]), ("g", "Fc", 3, ["3", "4", "6"])]
+    assert rows_of(merging.mergeable_edges(edges, taxonomy, "family", signed=False)) == [
+        ("g", "Fa", "Fc", 2, ["1", "4"], ["3", "5"])
+    ]
+    assert rows_of(merging.mergeable_taxa(edges, taxonomy, "family")) == [
+        ("g", "Fa", 2, ["1", "5"]),
+        ("g", "Fc", 3, ["3", "4", "6"]),
+    ]
 
 
 def test_any_two_edges_can_be_merged(spark, edges, taxonomy):
     schema = "network_id string, study_id string, sources array<string>, targets array<string>, weight double"
-    merge = merging.merge_edge_pairs(edges, frame(spark, schema, [("g", "s", ["2", "1"], ["5", "3"], 1.0)]), taxonomy, "family")
+    merge = merging.merge_edge_pairs(
+        edges, frame(spark, schema, [("g", "s", ["2", "1"], ["5", "3"], 1.0)]), taxonomy, "family"
+    )
     first, second = (f"Family:{md5(members).hexdigest()}" for members in (b"1|2", b"3|5"))
-    assert_same_rows(merge.edges, [("g", *sorted([first, second]), 1.0, True), ("g", "4", "5", -1.0, False), ("g", "2", "6", -1.0, False)])
+    assert_same_rows(
+        merge.edges,
+        [("g", *sorted([first, second]), 1.0, True), ("g", "4", "5", -1.0, False), ("g", "2", "6", -1.0, False)],
+    )
     assert_same_rows(merge.taxa, [taxon(first, "b", None), taxon(second, "a", None)])
 
 
 def test_any_nodes_can_be_merged(spark, edges, taxonomy):
-    groups = frame(spark, "network_id string, study_id string, node string, new_node string", [("g", "s", n, "new") for n in "12"])
+    groups = frame(
+        spark, "network_id string, study_id string, node string, new_node string", [("g", "s", n, "new") for n in "12"]
+    )
     merge = merging.merge_taxa(edges, groups, taxonomy, "class")
-    assert_same_rows(merge.edges.drop("network_id"), [("3", "new", 1.0), ("5", "new", 1.0), ("6", "new", -1.0), ("4", "5", -1.0)])
+    assert_same_rows(
+        merge.edges.drop("network_id"), [("3", "new", 1.0), ("5", "new", 1.0), ("6", "new", -1.0), ("4", "5", -1.0)]
+    )
     assert rows_of(merge.taxa) == [("new", "s", "K", "Pa", "Ca", None, None, None, None)]
 
 
@@ -89,7 +111,11 @@ def test_a_cascade_differs_from_a_direct_step(spark, taxonomy):
     assert [rows_of(step.edges) for step in steps] == [[], [("g", "Genus_g", "Genus:Ga", "x", 0.5)], []]
     assert_same_rows(
         network_lineage(frame(spark, "networks", [("g", "s")]), steps).drop("base_id"),
-        [("Species", "g", True, None, None, None), ("Genus", "g", False, "Genus_g", 2, 1), ("Family", "Genus_g", True, None, None, None)],
+        [
+            ("Species", "g", True, None, None, None),
+            ("Genus", "g", False, "Genus_g", 2, 1),
+            ("Family", "Genus_g", True, None, None, None),
+        ],
     )
 
 

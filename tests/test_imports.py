@@ -21,7 +21,9 @@ STUDY = biom(
     [[i, j, value] for i, row in enumerate(COUNTS) for j, value in enumerate(row) if value],
 )
 EDGES = [("t1", "t2", 1.0), ("t2", "t5", 1.0), ("t3", "t4", -1.0)]
-NETWORK = graphml("".join(f'<edge source="{b}" target="{a}"><data key="b">{w}</data></edge>' for a, b, w in EDGES) + '<node id="t9"/>')
+NETWORK = graphml(
+    "".join(f'<edge source="{b}" target="{a}"><data key="b">{w}</data></edge>' for a, b, w in EDGES) + '<node id="t9"/>'
+)
 
 
 @pytest.fixture
@@ -40,7 +42,15 @@ def test_folders_load_under_their_file_stems(store, inbox):
         ("network", "test.txt", "test", "duplicate", None, None, None, None),
     ]
     sizes = {name: len(rows) for name, rows in contents(store).items()}
-    assert sizes == {"studies": 1, "networks": 1, "taxonomy": 5, "samples": 6, "sample_meta": 24, "counts": 30, "edges": 3}
+    assert sizes == {
+        "studies": 1,
+        "networks": 1,
+        "taxonomy": 5,
+        "samples": 6,
+        "sample_meta": 24,
+        "counts": 30,
+        "edges": 3,
+    }
     assert store["counts"].where("abundance != 0").count() == 15
     assert rows_of(store["taxonomy"].dropna(subset="species").select("taxon")) == [("t4",)]
     assert rows_of(store["edges"].select("source", "target", "weight")) == EDGES
@@ -83,7 +93,9 @@ class Expected:
         self.parsed = {"matrix": sound_matrices(data_dir)}
         self.parsed["network"] = {name: graph.relabelled() for name, graph in sound_graphs(data_dir).items()}
         self.names, self.sources = dict(duck(data_dir, "FROM name_map")), dict(duck(data_dir, "FROM source_map"))
-        self.studies, self.networks = ({row[0] for row in duck(data_dir, f"FROM {name}")} for name in ("studies", "networks"))
+        self.studies, self.networks = (
+            {row[0] for row in duck(data_dir, f"FROM {name}")} for name in ("studies", "networks")
+        )
 
     def admit(self, kind, taken=(), studies=None, order="file_name"):
         """The name and status of every file, and the file and content loaded under each name."""

@@ -30,7 +30,13 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize(
-    "query", [sets.intersection_signed, sets.intersection_unsigned, sets.difference_signed, sets.difference_unsigned, sets.network_union]
+    "query", [
+        sets.intersection_signed,
+        sets.intersection_unsigned,
+        sets.difference_signed,
+        sets.difference_unsigned,
+        sets.network_union,
+    ]
 )
 def test_a_set_operation_shuffles_once(spark, small_dir, plan_of, query):
     assert plan_of(query(spark, small_dir)).count("Exchange hashpartitioning") == 1
@@ -52,7 +58,9 @@ def test_a_set_operation_shuffles_once(spark, small_dir, plan_of, query):
 )
 def test_no_python_no_cross_join_and_no_forced_broadcast(spark, small_dir, plan_of, query):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop|Broadcast", plan_of(query(spark, small_dir)))
+        assert not re.search(
+            "EvalPython|InArrow|InPandas|Cartesian|NestedLoop|Broadcast", plan_of(query(spark, small_dir))
+        )
 
 
 def test_scans_are_pruned_and_filtered(spark, small_dir, plan_of):

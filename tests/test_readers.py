@@ -32,18 +32,30 @@ def test_only_sound_matrices_are_read(spark):
     read = read_matrices(raw_files(spark, sample_files.MATRICES))
     assert {row.file_name for row in read.headers.collect()} == set(sample_files.SOUND_MATRICES)
     assert_same_rows(of_file(read.cells, "sparse.v1.biom"), [("t1", "S1", 3.5), ('µ "2"', "S4", 4.0)])
-    assert_same_rows(of_file(read.cells, "lineages.biom"), [("001", "S1", 1.0), (" t2", "S1", -25.0), (" t2", '"S2"', 0.5)])
-    assert ("t1", "k__A", "p__B", None, None, None, "g__X ", None) in rows_of(matrices.split_taxonomy(read).drop("file_name"))
+    assert_same_rows(
+        of_file(read.cells, "lineages.biom"), [("001", "S1", 1.0), (" t2", "S1", -25.0), (" t2", '"S2"', 0.5)]
+    )
+    assert ("t1", "k__A", "p__B", None, None, None, "g__X ", None) in rows_of(
+        matrices.split_taxonomy(read).drop("file_name")
+    )
 
 
 def test_only_sound_networks_are_read(spark):
     read = read_networks(raw_files(spark, sample_files.NETWORKS))
     assert {row.file_name for row in read.files.collect()} == set(sample_files.SOUND_NETWORKS)
-    assert_same_rows(of_file(read.edges, "list.v2.txt"), [("a", "b", -0.1), ("c", "c", None), ("c", "d", None), ("01", "1", 0.5)])
+    assert_same_rows(
+        of_file(read.edges, "list.v2.txt"), [("a", "b", -0.1), ("c", "c", None), ("c", "d", None), ("01", "1", 0.5)]
+    )
     assert_same_rows(of_file(read.edges, "nested.gml"), [("a&<&&nope;", "t1", -1.5), ("4", "4", 2.0), ("4", "4", 2.0)])
     assert_same_rows(
         of_file(read.edges, "named.graphml"),
-        [("t1", 'µ "2"', 0.5), ("t1", "t1", None), ("n0", "n3", None), ("n0", "n3", None), ("undeclared", 'µ "2"', 100.0)],
+        [
+            ("t1", 'µ "2"', 0.5),
+            ("t1", "t1", None),
+            ("n0", "n3", None),
+            ("n0", "n3", None),
+            ("undeclared", 'µ "2"', 100.0),
+        ],
     )
     assert_same_rows(of_file(read.sizes(), "named.graphml"), [(6, 5)])
 
@@ -59,8 +71,12 @@ def test_tab_separated_cells(spark, data_dir):
 
 def test_axes_and_full_grid(spark, data_dir):
     parsed = sound_matrices(data_dir).items()
-    assert_same_rows(queries.split_taxonomy(spark, data_dir), [(f, t, *m.ranks(t)) for f, m in parsed for t in m.lineages])
-    assert_same_rows(queries.extract_samples(spark, data_dir), [(f, sample) for f, m in parsed for sample in m.metadata])
+    assert_same_rows(
+        queries.split_taxonomy(spark, data_dir), [(f, t, *m.ranks(t)) for f, m in parsed for t in m.lineages]
+    )
+    assert_same_rows(
+        queries.extract_samples(spark, data_dir), [(f, sample) for f, m in parsed for sample in m.metadata]
+    )
     assert_same_rows(queries.long_counts(spark, data_dir), [(f, *cell) for f, m in parsed for cell in m.grid()])
 
 
@@ -116,7 +132,9 @@ def test_large_line_based_files_are_read_in_splits(spark, tmp_path):
     edge_list = "".join(f"n{i % 7} n{i % 5} {i}\r\n" for i in range(3000))
     matrix = "#OTU ID\tA\tB\n" + "".join(f"t{i}\t{i}\t0\n" for i in range(3000))
     contents = {"big.txt": edge_list, "big.tsv": matrix, "small.txt": "a b 1"}
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8192", "spark.sql.sources.binaryFile.maxLength": "1000"}):
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "8192", "spark.sql.sources.binaryFile.maxLength": "1000"}
+    ):
         files = read_files(spark, write_files(tmp_path, contents), whole_file_bytes=1000)
         assert files.whole.count() == 1 and files.split.rdd.getNumPartitions() > 4
         assert_same_rows(read_networks(files).edges, read_networks(raw_files(spark, contents)).edges)

@@ -28,7 +28,9 @@ from tests.sample_files import biom
     ],
     ids=["intersection", "difference", "label_links", "upload_days", "sample_totals"],
 )
-def test_shuffled_batches_and_a_stop(spark, store, untidy_dir, tmp_path, monkeypatch, source, job, arguments, statement):
+def test_shuffled_batches_and_a_stop(
+    spark, store, untidy_dir, tmp_path, monkeypatch, source, job, arguments, statement
+):
     rows = pq.read_table(f"{untidy_dir}/{source}.parquet")
     order = random.Random(0).sample(range(len(rows)), len(rows))
     (tmp_path / f"{source}.parquet").mkdir()
@@ -69,7 +71,7 @@ def test_a_newer_matrix_replaces_its_study_whole(spark, store, tmp_path):
     deliver(tmp_path / "in", "gut.v2.biom", biom({"old": ["k__K"]}, {"S1": {"ph": 7}}, [[0, 0, 1]]), modified=2)
     work_off()
     deliver(tmp_path / "in", "gut.v3.tsv", "#OTU ID\tS2\nnew\t5\n", modified=3)
-    with failing(Table, "replace", lambda table: table.name.endswith("studies")), pytest.raises(StreamingQueryException):
+    with failing(Table, "replace", lambda t: t.name.endswith("studies")), pytest.raises(StreamingQueryException):
         work_off()
     deliver(tmp_path / "in", "gut.v1.tsv", "#OTU ID\tS0\noldest\t9\n", modified=1)
     deliver(tmp_path / "in", "gut.v4.tsv", "#OTU ID\tS3\nnewest\n", modified=4)
@@ -85,4 +87,6 @@ def test_a_newer_network_file_leaves_no_old_edges(spark, store, tmp_path):
     deliver(tmp_path / "in", "net.gml", 'graph [ node [ id 0 label "a" ] ]', modified=2)
     imports.stream_networks(store, watch_files(spark, tmp_path / "in", files_per_batch=1)).awaitTermination()
     assert store["edges"].isEmpty()
-    assert rows_of(store["networks"].select("network_id", "file_name", "node_num", "edge_num")) == [("net", "net.gml", 1, 0)]
+    assert rows_of(store["networks"].select("network_id", "file_name", "node_num", "edge_num")) == [
+        ("net", "net.gml", 1, 0)
+    ]

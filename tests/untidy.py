@@ -18,7 +18,12 @@ STUDIES = ["s1", "S1", "007", "o'neil, (b)", "bare"]
 TAXA = ["t1", "T1", "t10", "t2", "t2 ", 'a&<b>"', "µ", "Ａ", "\U0001f9a0", "", "x,y", "t3", "t4", "t5"]
 SAMPLES = ["S1", "S2", "s2", "3", "S 4", "S5"]
 WEIGHTS = [0.5, 0.5, -0.5, 1.0, -1.0, 0.05, 0.25, 0.0, -0.0, None, None, NAN, INF, -INF]
-_ARROW_TYPES = {"string": pa.string(), "double": pa.float64(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "double": pa.float64(),
+    "bigint": pa.int64(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 
 def write_snapshot(folder, tables):
@@ -38,11 +43,18 @@ def write_untidy_snapshot(folder, seed=1):
         return rows + rng.choices(rows, k=len(rows) // 5)
 
     def lineage():
-        return [pick([None, f"{prefix}__A", f"{prefix}__a", *[f"{prefix}__{i}" for i in range(width)]]) for prefix, width in zip("kpcofgs", [0, 1, 1, 2, 2, 3, 12])]
+        return [
+            pick([None, f"{prefix}__A", f"{prefix}__a", *[f"{prefix}__{i}" for i in range(width)]])
+            for prefix, width in zip("kpcofgs", [0, 1, 1, 2, 2, 3, 12])
+        ]
 
     def stated():
         name = pick(["habitat", "habitat", "ph", "pH", "depth_m", "temperature_c", "qc_status", None])
-        texts = ["soil", " Soil ", "SOIL", "soil", "gut", "", "\tsoil", None] if name == "habitat" else ["pass", "6.0", None]
+        texts = ["soil", " Soil ", "SOIL", "soil", "gut", "", "\tsoil", None] if name == "habitat" else [
+            "pass",
+            "6.0",
+            None,
+        ]
         return name, pick(texts), pick([5.5, 6.0, 6.5, 7.25, 4.0, None, NAN, INF])
 
     def fed(feed_id):
@@ -58,7 +70,9 @@ def write_untidy_snapshot(folder, seed=1):
     metadata = [(pick([*SAMPLES, None]), pick([*owners, None]), *stated()) for _ in range(260)]
     metadata += [("S1", "007", "qc_status", "contaminated", None), ("S1", "unknown", "qc_status", "contaminated", None)]
     abundances = [0.0, 1.0, 2.5, 40.0, 300.0, 0.25, -3.0, None, NAN, INF]
-    counts = [(pick([*owners, None]), pick([*nodes, None]), pick([*SAMPLES, None]), pick(abundances)) for _ in range(900)]
+    counts = [
+        (pick([*owners, None]), pick([*nodes, None]), pick([*SAMPLES, None]), pick(abundances)) for _ in range(900)
+    ]
 
     def files(contents):
         return [(name, start + timedelta(days=rng.randrange(2)), text) for name, text in contents.items()]
@@ -77,7 +91,13 @@ def write_untidy_snapshot(folder, seed=1):
             "edge_feed": with_repeats([fed(i) for i in range(400)]),
             "matrix_files": files(sample_files.MATRICES),
             "network_files": files(sample_files.NETWORKS),
-            "name_map": [(stem, {"dense": "sparse", "plain": "s1", "empty": None, "pairs": "n1"}.get(stem, stem)) for stem in stems[1:]],
-            "source_map": [(stem, {"named": "sparse", "nested": "s1", "prefixed": None, "bare": "lost"}.get(stem, "007")) for stem in [*stems, "n1"]],
+            "name_map": [
+                (stem, {"dense": "sparse", "plain": "s1", "empty": None, "pairs": "n1"}.get(stem, stem))
+                for stem in stems[1:]
+            ],
+            "source_map": [
+                (stem, {"named": "sparse", "nested": "s1", "prefixed": None, "bare": "lost"}.get(stem, "007"))
+                for stem in [*stems, "n1"]
+            ],
         },
     )
