@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from cobiota.plans.scratch import stage
 from cobiota.plans.skew import spread
 
 # Line-based files larger than this are read in splits by many tasks instead of whole by one.
@@ -82,29 +84,47 @@ def _literal_path(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(location))
 
 
+def _unescaped(name_in_uri: Column) -> Column:
+    return F.url_decode(F.replace(name_in_uri, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def _identity() -> list[Column]:
     """The name and UTC modification time of the file that a scanned row comes from."""
-    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    since_epoch = F.col("_metadata.file_modification_time") - F.timestamp_micros(F.lit(0))
-    return [
-        F.url_decode(escaped_name).alias("file_name"),
-        (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("modified_at"),
-    ]
+    since_epoch = F.expr("unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND")
+    modified_at = F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch
+    return [_unescaped(F.col("_metadata.file_name")), modified_at.alias("modified_at")]
 
 
 def read_files(spark: SparkSession, location: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> RawFiles:
     """One file, or the files directly inside a folder.
 
-    Like every Spark reader, this passes over empty files and names that start with ``_`` or ``.``.
+    Like every Spark reader, this passes over hidden files, whose names start with ``_`` or ``.``.
     """
     path = _literal_path(location)
     too_large = F.col("_metadata.file_size") > whole_file_bytes
     in_splits = too_large & file_extension("_metadata.file_name").isin(LINE_BASED_EXTENSIONS)
-    whole = spark.read.format("binaryFile").load(path).where(~in_splits)
+    scanned = spark.read.format("binaryFile").load(path)
+    n_scanned, any_in_splits = scanned.agg(F.count("*"), F.bool_or(in_splits)).first()
+
+    whole = scanned.where(~in_splits).select(*_identity(), "content")
+    if (empty := _empty_files(scanned, n_scanned)) is not None:
+        whole = whole.unionByName(empty, allowMissingColumns=True)
+    if not any_in_splits:
+        return RawFiles(whole)
     lines = spark.read.text(path, lineSep="\n").where(in_splits)
     position = _position(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
     line = F.regexp_replace("value", _BYTE_ORDER_MARK, "").alias("line")
-    return RawFiles(whole.select(*_identity(), "content"), lines.select(*_identity(), position, line))
+    return RawFiles(whole, lines.select(*_identity(), position, line))
+
+
+def _empty_files(scanned: DataFrame, n_scanned: int) -> DataFrame | None:
+    """Spark lists empty files but scans no row for them, so their names are taken from its listing."""
+    paths = scanned.inputFiles()
+    if len(paths) == n_scanned:
+        return None
+    listed = scanned.sparkSession.createDataFrame(pa.table({"path": paths}))
+    names = listed.select(_unescaped(F.substring_index("path", "/", -1)), F.lit(b"").alias("content"))
+    return stage(names.join(scanned.select(*_identity()), "file_name", "left_anti"))
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

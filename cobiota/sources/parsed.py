@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobiota.plans.skew import lookup
+
 
 class Matrices(NamedTuple):
     """Abundance matrices. Every DataFrame starts with ``file_name``.
@@ -27,7 +29,19 @@ class Matrices(NamedTuple):
 
     def samples(self) -> DataFrame:
         """``sample_id`` and ``metadata``, one row per file and sample."""
-        return self.headers.select("file_name", F.inline("samples"))
+        return self.headers.select(*self.file_columns, F.inline("samples"))
+
+    @property
+    def file_columns(self) -> list[str]:
+        """``file_name`` and whatever :meth:`only` has added."""
+        return [name for name in self.headers.columns if name not in ("tax_num", "samples")]
+
+    def only(self, files: DataFrame) -> Matrices:
+        """Narrow the headers and the taxa to the given files, and add the other columns of ``files`` to them.
+
+        Whatever is then unfolded from the headers covers only those files and needs no join of its own.
+        """
+        return self._replace(headers=self.headers.join(files, "file_name"), taxa=lookup(self.taxa, files, "file_name"))
 
 
 class Graphs(NamedTuple):

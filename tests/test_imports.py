@@ -28,7 +28,7 @@ NETWORK = graphml(
 
 @pytest.fixture
 def inbox(tmp_path):
-    matrices = write_files(tmp_path / "matrices", {"test.v1.biom": STUDY, "notes.md": "not a matrix"})
+    matrices = write_files(tmp_path / "matrices", {"test.v1.biom": STUDY, "notes.md": ""})
     networks = write_files(tmp_path / "networks", {"test.graphml": NETWORK, "test.txt": "a b", "stray.txt": "a b"})
     return matrices, networks
 

@@ -143,8 +143,8 @@ def test_large_line_based_files_are_read_in_splits(spark, tmp_path):
 
 def test_files_on_disk_keep_their_names_and_utc_times(spark, tmp_path):
     name = "50% a+b [1].txt"
-    folder = write_files(tmp_path / "in {box}", {name: "﻿a b 1", "latin.txt": b"\xe9 b 1"})
-    os.utime(f"{folder}/{name}", (0, 86400))
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        assert rows_of(read_files(spark, f"{folder}/{name}").listing()) == [(name, datetime(1970, 1, 2))]
+    folder = write_files(tmp_path / "in {box}", {name: "\ufeffa b 1", "latin.txt": b"\xe9 b 1"})
+    os.utime(f"{folder}/{name}", (0, 181 * 86400))
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert rows_of(read_files(spark, f"{folder}/{name}").listing()) == [(name, datetime(1970, 7, 1))]
     assert rows_of(read_networks(read_files(spark, folder)).edges) == [(name, "a", "b", 1.0)]
