@@ -77,12 +77,17 @@ def export_networks(tables: Tables, folder: str, networks: Sequence[str] | None
     """Write each network as a simple weighted graph to ``<folder>/<network>.graphml`` and return the edges."""
     chosen = choose_networks(tables["networks"], networks)
     edges = stage(to_simple_graph(select_networks(named(tables["edges"], networks), chosen)))
-    name = F.col("network_id")
-    graphs = chosen.withColumns({"graph": name, "stem": file_safe(name), "title": name})
-    write_graphml(graphs, edges.withColumn("graph", name), {"weight": F.col("weight")}, folder)
+    write_networks(chosen, edges, folder)
     return edges
 
 
+def write_networks(networks: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
+    """Write any networks as they are, parallel edges included, and return the ``graph`` and ``path`` of each file."""
+    name = F.col("network_id")
+    graphs = networks.withColumns({"graph": name, "stem": file_safe(name), "title": name})
+    return write_graphml(graphs, edges.withColumn("graph", name), {"weight": F.col("weight")}, folder)
+
+
 def run_sql(spark: SparkSession, tables: Tables, statement: str, values: Mapping | Sequence | None = None) -> DataFrame:
     """Run Spark SQL with the seven tables as temporary views under their own names.
 

@@ -59,6 +59,12 @@ def extract_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared.drop("support", "threshold")
 
 
+def extract_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study, the pairs that half of its networks link with any sign, also written as GraphML."""
+    tables, folder = Snapshot(spark, data_dir), _graphml_folder(spark)
+    return extraction.extract_set(tables, folder, "intersection", size=0.5, signed=False, per_study=True)
+
+
 def extract_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signed associations that occur once in the whole store, also written as one GraphML graph."""
     return extraction.extract_set(Snapshot(spark, data_dir), _graphml_folder(spark), "difference").drop("weight")

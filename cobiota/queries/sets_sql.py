@@ -60,6 +60,11 @@ kept AS (
 SELECT * FROM kept QUALIFY row_number() OVER (PARTITION BY study_id, source, target ORDER BY sign DESC NULLS LAST) = 1
 """
 
+EXTRACT_SETS = f"""
+SELECT pairs.*, n // 2 AS threshold FROM ({NETWORK_UNION}) pairs JOIN {_STUDY_SIZES} USING (study_id)
+WHERE support >= threshold
+"""
+
 EXTRACT_DIFFERENCE = f"""
 WITH {LISTED},
 kept AS (

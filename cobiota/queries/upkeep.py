@@ -15,6 +15,8 @@ from cobiota.schema import TABLE_SCHEMAS, Tables
 from cobiota.sources.snapshot import Snapshot
 from cobiota.store import Store
 
+FEWEST_SAMPLES = 20
+
 READS_PER_PHYLUM_IN_RANGE = """
     SELECT study_id, phylum, count(DISTINCT sample_id) AS n_samples, sum(abundance) AS total
     FROM counts
@@ -82,14 +84,26 @@ def refresh_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.refresh_network_summary(Store.trial(spark).restore(Snapshot(spark, data_dir), ["networks", "edges"]))
 
 
+def _losses(given: Tables, store: Store) -> DataFrame:
+    counts = _row_counts(given, "rows_before").join(_row_counts(store, "rows_after"), "table_name")
+    return counts.selectExpr("table_name", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after")
+
+
 def delete_studies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdraw the studies with a contaminated sample and count what each table loses."""
     given = Snapshot(spark, data_dir)
     store = Store.trial(spark).restore(given)
     is_contaminated = (F.col("property") == "qc_status") & (F.col("text_value") == "contaminated")
     deletions.delete_studies(store, store["sample_meta"].where(is_contaminated))
-    counts = _row_counts(given, "rows_before").join(_row_counts(store, "rows_after"), "table_name")
-    return counts.selectExpr("table_name", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after")
+    return _losses(given, store)
+
+
+def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the studies with too few samples to infer a network from, and count what each table loses."""
+    given = Snapshot(spark, data_dir)
+    store = Store.trial(spark).restore(given)
+    deletions.delete_studies(store, integrity.study_summary(store).where(F.col("sample_num") < FEWEST_SAMPLES))
+    return _losses(given, store)
 
 
 def delete_networks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,17 +76,21 @@ _DOOMED_ROWS = dict.fromkeys(TABLE_SCHEMAS, "study_id IN (FROM doomed)") | {
     "edges": "network_id IN (SELECT network_id FROM networks SEMI JOIN doomed USING (study_id))"
 }
 _HELD_AND_DOOMED = [f"SELECT '{t}', count(*), count(*) FILTER ({rows}) FROM {t}" for t, rows in _DOOMED_ROWS.items()]
+_LOSSES = f"""
+tallies(table_name, rows_before, rows_deleted) AS ({_UNION.join(_HELD_AND_DOOMED)})
+SELECT *, rows_before - rows_deleted AS rows_after FROM tallies
+"""
 
 DELETE_STUDIES = f"""
 WITH doomed AS (
     SELECT study_id FROM sample_meta SEMI JOIN studies USING (study_id)
     WHERE property = 'qc_status' AND text_value = 'contaminated'
-),
-tallies(table_name, rows_before, rows_deleted) AS (
-    {_UNION.join(_HELD_AND_DOOMED)}
-)
-SELECT *, rows_before - rows_deleted AS rows_after FROM tallies
-"""
+), {_LOSSES}"""
+
+CASCADE_DELETE = f"""
+WITH doomed AS (
+    SELECT study_id FROM studies LEFT JOIN samples USING (study_id) GROUP BY study_id HAVING count(sample_id) < 20
+), {_LOSSES}"""
 
 DELETE_NETWORKS = """
 SELECT network_id, count(*) FILTER (isfinite(weight) AND weight <> 0) = 0 AS deleted,
