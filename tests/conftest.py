@@ -12,7 +12,7 @@ from tests.untidy import write_untidy_snapshot
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "2m",
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "4",
