@@ -37,25 +37,17 @@ def suggest_links(links: DataFrame, top: int = 10, hub_degree: int = HUB_DEGREE)
     degrees = stage(arcs.groupBy("network_id", "node").agg(F.count("*").alias("degree")))
     arcs = lookup(arcs, degrees, ["network_id", "node"]).withColumn("credit", F.expr(f"{_UNIT} div degree"))
     at_hubs = stage(arcs.where(F.col("degree") > hub_degree))
+    # The reach of a node is what it would score with a partner that shared all its hubs.
     reach = at_hubs.groupBy("network_id", "partner").agg(F.sum("credit").alias("reach"))
     near_hubs = stage(lookup(at_hubs, reach, ["network_id", "partner"]))
-
-    def best(scored: DataFrame) -> DataFrame:
-        order = [F.desc("score"), *ENDS]
-        return top_per_group(scored.select(*EDGE_KEY, "score"), ["network_id"], order, top, "link_rank")
-
-    def unlinked(pairs: DataFrame) -> DataFrame:
-        once = pairs.groupBy(*EDGE_KEY).agg(F.zeroifnull(F.max("score")).alias("score"))
-        return once.join(links, EDGE_KEY, "left_anti")
-
     partial = stage(_scores_through(arcs.where(F.col("degree") <= hub_degree), links))
-    seeds = [
-        best(partial),
-        _hub_pairs(top_per_group(near_hubs, ["network_id", "node"], [F.desc("reach"), "partner"], top + 1)),
-        _loneliest_pairs(degrees, partial, top),
-    ]
-    first_choice = stage(best(_with_hub_credit(unlinked(union_all(seeds)), at_hubs)))
 
+    # A first choice: the best pairs without hubs, the likeliest around each hub, and enough to fill the list.
+    likeliest = top_per_group(near_hubs, ["network_id", "node"], [F.desc("reach"), "partner"], top + 1)
+    seeds = [_best(partial, top), _hub_pairs(likeliest), _loneliest_pairs(degrees, partial, top)]
+    first_choice = stage(_best(_full_scores(union_all(seeds), links, at_hubs), top))
+
+    # Hubs can add no more to a pair than the smaller reach of its two ends.
     bars = first_choice.groupBy("network_id").agg(F.min("score").alias("bar"))
     hopeful = lookup(partial, bars, "network_id")
     for end in ENDS:
@@ -64,8 +56,12 @@ def suggest_links(links: DataFrame, top: int = 10, hub_degree: int = HUB_DEGREE)
         hopeful.where(F.col("score") + F.least("source_reach", "target_reach") > F.col("bar")),
         _hub_pairs(lookup(near_hubs, bars, "network_id").where(F.col("reach") > F.col("bar"))),
     ]
-    rescored = _with_hub_credit(unlinked(union_all(challengers)), at_hubs)
-    return best(rescored.union(first_choice.drop("link_rank")).distinct()).select("network_id", "link_rank", *ENDS)
+    contenders = _full_scores(union_all(challengers), links, at_hubs).union(first_choice.drop("link_rank"))
+    return _best(contenders.distinct(), top).select("network_id", "link_rank", *ENDS)
+
+
+def _best(scored: DataFrame, top: int) -> DataFrame:
+    return top_per_group(scored.select(*EDGE_KEY, "score"), ["network_id"], [F.desc("score"), *ENDS], top, "link_rank")
 
 
 def _scores_through(arcs: DataFrame, links: DataFrame) -> DataFrame:
@@ -99,9 +95,10 @@ def _loneliest_pairs(degrees: DataFrame, scored: DataFrame, top: int) -> DataFra
     return without_loops(pairs).withColumns(ordered_pair())
 
 
-def _with_hub_credit(pairs: DataFrame, at_hubs: DataFrame) -> DataFrame:
-    """Complete the ``score`` of the pairs with what they get from the hubs they share."""
-    pairs = stage(pairs)
+def _full_scores(candidates: DataFrame, links: DataFrame, at_hubs: DataFrame) -> DataFrame:
+    """Each unlinked candidate once, with what it gets from the hubs it shares added to its ``score``."""
+    once = candidates.groupBy(*EDGE_KEY).agg(F.zeroifnull(F.max("score")).alias("score"))
+    pairs = stage(once.join(links, EDGE_KEY, "left_anti"))
     walks = lookup(pairs, at_hubs.withColumnRenamed("partner", "source"), ["network_id", "source"])
     to_targets = at_hubs.withColumnRenamed("partner", "target")
     closed = lookup(walks, to_targets, ["network_id", "node", "target"], "left_semi")

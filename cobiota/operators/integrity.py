@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobiota.functions.numbers import is_finite
 from cobiota.functions.pairs import ordered_pair
 from cobiota.plans.combine import union_all
-from cobiota.plans.skew import lookup
+from cobiota.plans.skew import lookup, salted_lookup
 from cobiota.schema import NATURAL_KEYS, PARENTS, PRIMARY_KEYS, Tables
 
 
@@ -88,7 +90,8 @@ def screen_feed(feed: DataFrame, networks: DataFrame) -> DataFrame:
         .when(F.col("listed").isNull(), "unknown_network")
         .when(~is_finite("weight"), "bad_weight")
     )
-    return lookup(feed, listed, "network_id", "left").withColumn("reason", reason).drop("listed")
+    join = partial(salted_lookup, salt_by="feed_id") if feed.isStreaming else lookup
+    return join(feed, listed, "network_id", "left").withColumn("reason", reason).drop("listed")
 
 
 def study_summary(tables: Tables) -> DataFrame:

@@ -27,6 +27,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(complete.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: str, how: str, salt_by: str, salts: int = 16) -> DataFrame:
+    """A :func:`lookup` for stateful streams, where Spark does not adapt plans and so splits no partition.
+
+    Each key of ``rows`` is dealt over ``salts`` tasks by the column ``salt_by``, and ``table`` is repeated for
+    each. The repeated table is never broadcast, since Spark's estimate of its size ignores the repeats.
+    """
+    repeated = table.withColumn("_salt", each_slot(salts)).hint("merge")
+    return lookup(rows.withColumn("_salt", hash_slot(salts, salt_by)), repeated, [on, "_salt"], how).drop("_salt")
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
 ) -> DataFrame:

@@ -128,9 +128,14 @@ def _empty_files(scanned: DataFrame, n_scanned: int) -> DataFrame | None:
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader that takes every arriving file. By default Spark skips those a week older than the newest."""
+    """A reader that takes every arriving file, where Spark would skip those a week older than the newest.
+
+    Unless ``files_per_batch`` says otherwise, a backlog is worked off in batches of one full task per core.
+    """
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", WHOLE_FILE_BYTES * spark.sparkContext.defaultParallelism)
+    return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

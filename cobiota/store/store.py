@@ -86,7 +86,7 @@ class Store:
         return self.create()
 
     def drop(self) -> None:
-        """Drop the seven tables and the logs, with their rows. Children go before their parents."""
+        """Drop the seven tables and the logs, with their rows. The results and progress of streams stay."""
         if self._recorded_buckets() is not None:
             self._create_database()
             for name in [*_LOGS, *reversed(TABLE_SCHEMAS)]:

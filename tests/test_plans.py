@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cobiota.plans.scratch import Rolling, checkpoint_folder, scratch_scope, stage
-from cobiota.plans.skew import lookup, repeat_rows, tiled_pairs, top_per_group
+from cobiota.plans.skew import lookup, repeat_rows, salted_lookup, tiled_pairs, top_per_group
 from cobiota.queries import abundance, agglomeration, edges, sets, topology, upkeep
 from tests.helpers import assert_same_rows, frame, rows_of, settings
 
@@ -81,6 +81,7 @@ def test_a_lookup_treats_nulls_like_a_plain_join(spark, how):
     rows = frame(spark, "a string, b string", [("x", "y"), ("x", None), (None, None), ("", ""), ("z", "z")])
     table = frame(spark, "a string, b string, c int", [("x", "y", 1), ("x", None, 2), (None, None, 3)])
     assert_same_rows(lookup(rows, table, ["a", "b"], how), rows.join(table, ["a", "b"], how))
+    assert_same_rows(salted_lookup(rows, table, "a", how, salt_by="b"), rows.join(table, "a", how))
 
 
 def test_a_ranking_is_cut_before_the_shuffle(spark, plan_of):
