@@ -37,16 +37,17 @@ _TAXA = {
 _SAMPLES = {
     "S1": {"ph": 6.5, "pH": "2.0", "depth": 3, "big": 1e300, "ok": True, "none": None, "note": " é\n", "": "unnamed"},
     "s1": {"tags": [1, "b", {"z": 1, "a": None}], "site": {"y": 2, "x": [True]}},
+    "S2": {"escapes": '1"\\' * 20_000, "after": 5},
     "S 3": {},
     "S4": None,
 }
 _ONE_CELL = biom({"t": None}, {"s": None}, [[0, 0, 1]])
 
 SOUND_MATRICES = {
-    "sparse.v1.biom": biom(_TAXA, _SAMPLES, [[0, 0, 2], [0, 0, 1.5], [1, 3, 4], [2, 1, 1], [2, 1, -1], [1, 0, 0]]),
+    "sparse.v1.biom": biom(_TAXA, _SAMPLES, [[0, 0, 2], [0, 0, 1.5], [1, 4, 4], [2, 1, 1], [2, 1, -1], [1, 0, 0]]),
     "dense.tsv": "\n  " + biom(_TAXA, {"A": None, "B": None}, [[1, 0], [0, 0], [2e0, 0.25]], "dense"),
     "nothing.json": biom({}, {}, []),
-    "twice.json": _ONE_CELL.replace('"s", "metadata": null', '"s", "metadata": {"a": 1, "a": "later"}'),
+    "twice.json": _ONE_CELL.replace('"s", "metadata": null', '"s", "metadata": {"a": {"b": 1, "b": 2}, "a": -2}'),
     "lineages.biom": (
         '# note\r\n#OTU ID\tS1\t"S2"\ttaxonomy\r\n'
         "001\t1\t0.0\t k__A ;p__;c__C\r\n\r\n#OTU ID\tx\r\n t2\t-2.5e1\t.5\t\r\n"
