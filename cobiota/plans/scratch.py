@@ -6,28 +6,22 @@ the true size of the result, so that later broadcasts rest on a measured size an
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cobiota.plans.paths import HadoopPath
 
 
 def checkpoint_folder(spark: SparkSession) -> HadoopPath:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cobiota-"))
-        folder = context.getCheckpointDir()
-    return HadoopPath(spark, folder)
+    """The folder named by ``spark.checkpoint.dir``, or else one in the session's warehouse, which is shared too."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return HadoopPath(spark, folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/cobiota-checkpoints")
 
 
 class OwnFolder(HadoopPath):
@@ -84,6 +78,20 @@ def stage(rows: DataFrame) -> DataFrame:
     return write_and_reread(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
+def measuring(write: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Stage ``rows`` with ``write``, and take the aggregate ``measure`` from that same pass over them."""
+    observation = Observation()
+    staged = write(rows.observe(observation, measure.alias("value")))
+    return staged, observation.get["value"]
+
+
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the result of a job with many steps, and then remove whatever those steps staged."""
+    folder = scratch_folder(spark, "stage")
+    with scratch_scope():
+        return write_and_reread(compute(), folder)
+
+
 def stage_numbered(rows: DataFrame, key: Sequence[str], number: str) -> DataFrame:
     """Stage shuffled rows with a unique ``number``. Sorting by their key makes a retried task count the same way."""
     return stage(rows.sortWithinPartitions(*key).withColumn(number, F.monotonically_increasing_id()))
