@@ -19,7 +19,6 @@ from cobiota.plans.scratch import measuring, stage
 from cobiota.plans.skew import lookup
 
 STRIDE = 4
-MIN_HALF_WINDOW = 12
 MARGIN = 8
 
 
@@ -38,12 +37,12 @@ class LeakSearch:
     index_entries: int = 4_000_000
 
     def __post_init__(self):
-        if self.shingle_words < STRIDE or not STRIDE <= self.max_window <= simhash.MAX_WINDOW:
-            raise ValueError(f"shingles need {STRIDE} words or more, and windows {STRIDE} to {simhash.MAX_WINDOW}")
+        if self.shingle_words <= STRIDE or not STRIDE <= self.max_window <= simhash.MAX_WINDOW:
+            raise ValueError(f"shingles need over {STRIDE} words, and windows {STRIDE} to {simhash.MAX_WINDOW}")
 
     def window_for(self, n_words: Column) -> Column:
         """A window size that fits into ``n_words`` words wherever they lie relative to the stride."""
-        room = F.least(n_words - (STRIDE - 1), F.lit(self.max_window))
+        room = F.least(n_words - STRIDE, F.lit(self.max_window))
         return F.when(room < 2 * STRIDE, room).otherwise(room - room % STRIDE).cast("int")
 
 
@@ -70,11 +69,9 @@ def find_leaks(
 
     # Copies of a document have the same passages, so each distinct passage is compared once.
     passages = candidates.select("item", "passage_key", "passage").dropDuplicates(["item", "passage_key"])
-    compared = lookup(passages, items.drop("words"), "item").withColumn(
-        "found", _shingles(F.col("passage"), search.shingle_words)
-    )
-    held = F.filter("shingles", lambda each: F.array_contains("found", each["shingle"]))
-    scored = compared.select("item", "passage_key", "item_id", F.round(_weight(held) / F.col("weight"), 9).alias("similarity"))
+    held = F.array_intersect(F.map_keys("weights"), _shingles(F.col("passage"), search.shingle_words))
+    similarity = F.round(_total(F.transform(held, lambda shingle: F.col("weights")[shingle])) / F.col("weight"), 9)
+    scored = lookup(passages, items, "item").select("item", "passage_key", "item_id", similarity.alias("similarity"))
     quoting = lookup(candidates.drop("passage"), scored.where(F.col("similarity") >= search.threshold), ["item", "passage_key"])
     return stage(quoting.groupBy("doc_id", "text_key", "item_id").agg(F.max("similarity").alias("similarity")))
 
@@ -113,22 +110,22 @@ def drop_contaminated(
 
 
 def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
-    """Per distinct ``item``: ``item_id``, ``words``, its distinct ``shingles`` with their weights, and their sum."""
+    """Per distinct ``item``: ``item_id``, ``words``, the ``weights`` of its shingles and their sum."""
     items = benchmark.select("item_id", _words(whole_text("text")).alias("words")).where(F.size("words") >= width)
     items = items.groupBy("words").agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("words"))
     items, n_items = measuring(stage, items, F.count("*"))
     shingles = items.select("item", F.explode(_shingles(F.col("words"), width)).alias("shingle"))
     weights = shingles.groupBy("shingle").agg(F.log1p(n_items / F.count("*")).alias("weight"))
     weighted = lookup(shingles, weights, "shingle").groupBy("item")
-    weighted = weighted.agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("shingles"))
-    return stage(items.join(weighted, "item").withColumn("weight", _weight(F.col("shingles"))))
+    weighted = weighted.agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("shingle", "weight")))).alias("weights"))
+    return stage(items.join(weighted, "item").withColumn("weight", _total(F.map_values("weights"))))
 
 
 def _candidate_passages(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """The ``passage`` of a document that may quote ``item``: as long as the item, with a margin on both sides."""
     n_words = F.size("words")
     half = search.window_for(F.ceil(n_words / 2))
-    own_sizes = F.array_distinct(F.array_compact(F.array(search.window_for(n_words), F.when(half >= MIN_HALF_WINDOW, half))))
+    own_sizes = F.array_distinct(F.array_compact(F.array(search.window_for(n_words), F.when(half >= STRIDE, half))))
     items = items.select("item", "words", own_sizes.alias("sizes"))
     sizes = sorted(items.select(F.explode("sizes").alias("size")).agg(F.collect_set("size")).first()[0]) or [STRIDE]
 
@@ -161,5 +158,5 @@ def _shingles(words: Column, width: int) -> Column:
     return F.array_distinct(F.transform(starts, lambda at: F.concat_ws(" ", *(F.get(words, at + k) for k in range(width)))))
 
 
-def _weight(shingles: Column) -> Column:
-    return F.aggregate(shingles, F.lit(0.0), lambda total, each: total + each["weight"])
+def _total(weights: Column) -> Column:
+    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)

@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobiota.llm import classifier, decontamination, line_rules, secrets, sharding
+from cobiota.llm import (
+    bpe,
+    classifier,
+    decontamination,
+    licenses,
+    line_rules,
+    near_duplicates,
+    page_templates,
+    secrets,
+    sharding,
+)
+from cobiota.llm.minhash import MinHash
 from cobiota.llm.texts import whole_text
 
 SHARDS = 16
 QUALITY_THRESHOLD = 0.3
+TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +35,11 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where(~_held_out())
 
 
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The vocabulary in ``tokenizer_dir``, or else in the folder that the variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 16 shards of near-equal bytes, shuffled by a hash of the text."""
     text = whole_text("text")
@@ -35,6 +54,11 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, at 80% of four-word shingles."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"), MinHash(shingle_words=4))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, and whether it is worth keeping once its source's boilerplate is gone."""
     judged = line_rules.judge_documents(read_table(spark, folder, "documents"))
@@ -50,6 +74,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document declares, and its notices with their wording differences as JSON."""
+    return licenses.find_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_join(F.sort_array(F.array_distinct("notices.license")), ",").alias("licenses"),
+        F.to_json("notices").alias("notices"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document quotes the benchmark, and which items."""
     flags = decontamination.flag_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -75,5 +109,22 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
+    encoded = bpe.encode_documents(read_table(spark, folder, "documents"), tokenizer_file(tokenizer_dir), decode=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = page_templates.extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0

@@ -16,25 +16,27 @@ MAX_WINDOW = 126
 _LANES = range(8)
 _LOW_BITS = 0x0101010101010101
 _MAJORITY_BIT = 6
-_WORDS_PER_STEP = 4
+_FEATURES_PER_STEP = 4
 
 
 def with_fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
     """One row for every ``stride``-th ``start`` in the array ``words``, with a column ``print_<size>`` per size.
 
-    A bit of a fingerprint is set if it is set in the hashes of most of the window's words. Windows that share a
-    start share their counters, so all sizes together cost as much as the largest. Words past the end hash to 0.
+    A window's features are the ``size`` pairs of neighbouring words from its start on; single words would make all
+    windows with many stop words look alike. A bit of the fingerprint is set if it is set in most features' hashes.
+    Windows that share a start share their counters, so all sizes together cost as much as the largest.
     """
     longest = max(sizes)
-    hashes = F.concat(F.transform("words", lambda word: F.xxhash64(word)), F.array_repeat(F.lit(0).cast("long"), longest))
+    pairs = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1)))
+    hashes = F.concat(pairs, F.array_repeat(F.lit(0).cast("long"), longest))
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - min(sizes), F.lit(0)), F.lit(stride))
     windows = texts.withColumn("hashes", hashes).withColumn("start", F.explode(starts))
     windows = windows.withColumns({f"lane_{lane}": F.lit(0).cast("long") for lane in _LANES})
 
     carried, counted = [*texts.columns, "start"], 0
-    for size in sorted({*sizes, *range(_WORDS_PER_STEP, longest, _WORDS_PER_STEP)}):
+    for size in sorted({*sizes, *range(_FEATURES_PER_STEP, longest, _FEATURES_PER_STEP)}):
         entering = range(counted, size)
-        windows = windows.selectExpr("*", *(f"coalesce(get(hashes, start + {k}), 0L) AS word_{k}" for k in entering))
+        windows = windows.selectExpr("*", *(f"coalesce(get(hashes, start + {k}), 0L) AS feature_{k}" for k in entering))
         windows = windows.selectExpr(*carried, "hashes", *(_advanced(lane, entering) for lane in _LANES))
         # A generator starts a new method in the generated code. As one method it would be too long for the JIT.
         windows = windows.selectExpr("*", f"explode(array({_majority(size)})) AS print_{size}")
@@ -77,12 +79,12 @@ def within_radius(windows: DataFrame, sizes: Sequence[int], index: DataFrame, ra
 
 
 def _advanced(lane: int, entering: range) -> str:
-    added = " + ".join(f"(shiftright(word_{k}, {lane}) & {_LOW_BITS}L)" for k in entering)
+    added = " + ".join(f"(shiftright(feature_{k}, {lane}) & {_LOW_BITS}L)" for k in entering)
     return f"lane_{lane} + {added} AS lane_{lane}"
 
 
 def _majority(size: int) -> str:
-    """The fingerprint of the counted words: the bias carries a counter into its majority bit once it is over half."""
+    """The fingerprint of the counted features: the bias carries a counter into its majority bit once it is over half."""
     bias = ((1 << _MAJORITY_BIT) - size // 2 - 1) * _LOW_BITS
     return " | ".join(
         f"shiftleft(shiftright(lane_{lane} + {bias}L, {_MAJORITY_BIT}) & {_LOW_BITS}L, {lane})" for lane in _LANES
