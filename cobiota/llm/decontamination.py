@@ -1,7 +1,8 @@
 """Finding the documents that quote a benchmark item. No Python runs on the executors.
 
-Every fourth word of a document starts one window for each size of item. A window whose SimHash lies within a
-Hamming radius of an item's makes the passage around it a candidate, which is then compared with the item exactly.
+Every fourth word of a document starts one window for each size of item, in steps of eight words. An item is indexed
+by all its windows of its own size and of half its size. A window whose SimHash lies within a Hamming radius of one of
+those makes the passage around it a candidate, which is then compared with the item exactly.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from cobiota.plans.scratch import measuring, stage
 from cobiota.plans.skew import lookup
 
 STRIDE = 4
+SIZE_STEP = 8
 MARGIN = 8
 
 
@@ -43,7 +45,7 @@ class LeakSearch:
     def window_for(self, n_words: Column) -> Column:
         """A window size that fits into ``n_words`` words wherever they lie relative to the stride."""
         room = F.least(n_words - STRIDE, F.lit(self.max_window))
-        return F.when(room < 2 * STRIDE, room).otherwise(room - room % STRIDE).cast("int")
+        return F.when(room < SIZE_STEP, F.least(room, F.lit(STRIDE))).otherwise(room - room % SIZE_STEP).cast("int")
 
 
 def find_leaks(

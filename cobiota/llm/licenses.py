@@ -6,7 +6,6 @@ The templates are ranked by how much they save, and the winners are confirmed by
 
 from __future__ import annotations
 
-import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,24 +25,24 @@ NOTICE_TYPE = (
     "missing: array<string>, added: array<string>>"
 )
 
+# From this level on zstandard parses short inputs optimally. Faster levels overlook some matches in a dictionary.
+COMPRESSION_LEVEL = 12
+
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
-# Random letters that stand for the text around a notice, in which a letter costs less than a byte.
-_FILLER = bytes(random.Random(0).choices(b"etaoinshrdlcumgp  ", k=512))
 
 
 @dataclass(frozen=True)
 class LicenseCatalogue:
     """Pairs of license and wording, and a pattern, case aside, that each wording matches somewhere.
 
-    A template's reduction is what it saves a block, as a share of what it saves an exact quotation. Up to ``winners``
-    templates with ``min_reduction`` are compared word by word, and one needs ``min_similarity`` to be confirmed.
-    The rest of the block is then ranked afresh, so a block may hold any number of notices.
+    A template's reduction is what it saves a block, as a share of what it saves an exact quotation. The best
+    ``winners`` are compared word by word, and one needs ``min_similarity`` to be confirmed. The rest of the block
+    is then ranked afresh, so a block may hold any number of notices.
     """
 
     templates: tuple[tuple[str, str], ...] = TEMPLATES
     cues: str = CUES
     winners: int = 8
-    min_reduction: float = 0.3
     min_similarity: float = 0.8
 
 
@@ -84,6 +83,7 @@ class LicenseScanner:
     def __init__(self, catalogue: LicenseCatalogue = LicenseCatalogue()):
         self._catalogue = catalogue
         self._words = [_normalised(_WORD.findall(wording)) for _, wording in catalogue.templates]
+        self._vocabulary = {word for words in self._words for word in words}
         self._cues = re.compile(catalogue.cues, re.IGNORECASE)
         self._reach = 2 * max(len(gap) for _, wording in catalogue.templates for gap in self._cues.split(wording))
         self._block_words = 3 * max(map(len, self._words))
@@ -91,8 +91,7 @@ class LicenseScanner:
         texts = [f" {' '.join(words)} ".encode() for words in self._words]
         self._primed = [_compressor(text) for text in texts]
         self._best_saving = [
-            max(_size(self._plain, _FILLER + text) - _size(primed, _FILLER + text), 1)
-            for primed, text in zip(self._primed, texts)
+            max(_size(self._plain, text) - _size(primed, text), 1) for primed, text in zip(self._primed, texts)
         ]
 
     def notices(self, text: str) -> list[Notice]:
@@ -104,12 +103,15 @@ class LicenseScanner:
         return sorted(found, key=lambda notice: notice.start)
 
     def ranked(self, block: list[str]) -> list[tuple[float, int]]:
-        """The reduction and the number of the winning templates, best first."""
-        text = f" {' '.join(block)} ".encode()
+        """The reduction and the number of the winning templates, best first.
+
+        Words that no template has are left out of the block, since they would only add noise to the sizes.
+        """
+        text = f" {' '.join(word for word in block if word in self._vocabulary)} ".encode()
         alone = _size(self._plain, text)
         reductions = [(alone - _size(primed, text)) / best for primed, best in zip(self._primed, self._best_saving)]
         order = sorted(range(len(reductions)), key=lambda number: -reductions[number])[: self._catalogue.winners]
-        return [(reductions[number], number) for number in order if reductions[number] >= self._catalogue.min_reduction]
+        return [(reductions[number], number) for number in order if reductions[number] > 0]
 
     def _regions(self, text: str) -> list[list[int]]:
         """The stretches of text around cues, wide enough to bridge any template from one cue to the next."""
@@ -172,7 +174,7 @@ def _normalised(words: list[str]) -> list[str]:
 def _compressor(template: bytes) -> zstandard.ZstdCompressor:
     # zstandard finds no match in the last bytes of a dictionary or of its input, so both are padded.
     dictionary = zstandard.ZstdCompressionDict(template + bytes(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=3, dict_data=dictionary)
+    return zstandard.ZstdCompressor(level=COMPRESSION_LEVEL, dict_data=dictionary)
 
 
 def _size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:

@@ -16,7 +16,7 @@ MAX_WINDOW = 126
 _LANES = range(8)
 _LOW_BITS = 0x0101010101010101
 _MAJORITY_BIT = 6
-_FEATURES_PER_STEP = 4
+_FEATURES_PER_STEP = 8
 
 
 def with_fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
