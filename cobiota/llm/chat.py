@@ -76,9 +76,9 @@ def render_transcripts(
     """Render the messages of :func:`fold_events`: ``conv_id``, ``part``, ``text`` and ``loss_spans``.
 
     The spans, with ``start`` and exclusive ``end`` in code points, cover the texts of the trained role. Messages
-    are in order of position, nulls last, and then of id. A conversation is one row unless it passes ``part_chars``
-    characters or a multiple of ``part_positions``. Then it goes on, at the next turn, in a row with a greater
-    ``part``; so a huge conversation is rendered by many tasks and nothing is cut off.
+    are in order of position and then of id. A conversation is one row unless it passes ``part_chars`` characters
+    or a multiple of ``part_positions``. Then it goes on, at the next turn, in a row with a greater ``part``; so a
+    huge conversation is rendered by many tasks and nothing is cut off. Null positions make up the last part.
     """
     stretch = F.coalesce(F.expr(f"position DIV {part_positions}"), F.lit((1 << 63) - 1))
     turns = messages.select(
