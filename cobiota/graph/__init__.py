@@ -1,7 +1,5 @@
 """The topology of every network at once: hubs, components, cores, modules and centrality.
 
-A store holds very many small networks and a few giant ones, and an iterative measure suits them differently.
-:mod:`cobiota.graph.dispatch` therefore checks each network's size. Small ones are shuffled once and solved
-inside tasks (:mod:`cobiota.graph.packed`); large ones are spread over the cluster and solved by repeated
-joins (:mod:`cobiota.graph.spread`).
+The iterative measures treat all networks as one graph spread over the cluster (:mod:`cobiota.graph.spread`), and
+pass values along its links until nothing changes. No network has to fit into a task.
 """

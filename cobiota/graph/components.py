@@ -2,48 +2,38 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobiota.functions.pairs import both_directions, ordered_pair
-from cobiota.graph.dispatch import TASK_LIMIT, measure_nodes
-from cobiota.graph.packed import PackedGraph
 from cobiota.graph.spread import SpreadGraph
 from cobiota.operators.edges import ENDS, without_loops
-from cobiota.plans.scratch import Rolling, stage
+from cobiota.plans.scratch import Rolling, measuring, stage
 from cobiota.plans.skew import lookup
 
 
-def connected_components(edges: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Per node, the smallest id it can reach as ``component``, and ``component_size``."""
-    return measure_nodes(edges, "component string, component_size bigint", _packed, _spread, task_limit)
+    graph = SpreadGraph(edges)
+    return with_components(graph.nodes, graph.links).select("network_id", "node", "component", "component_size")
 
 
-def packed_roots(size: int, tail: np.ndarray, head: np.ndarray) -> np.ndarray:
-    """The smallest node that each node can reach: hook trees onto smaller roots, then flatten them."""
-    root = np.arange(size)
-    while (root[tail] != root[head]).any():
-        np.minimum.at(root, root[tail], root[head])
-        while (root != root[root]).any():
-            root = root[root]
-    return root
-
-
-def spread_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``nodes`` with their ``component`` and ``component_size`` under ``links``, by random contraction.
 
     Every node joins the member of its neighbourhood, itself included, with the lowest hash. That shrinks the
     graph by a constant factor each time, so even a long chain takes a logarithmic number of steps.
     """
     contractions, remaining = [], Rolling()
-    while not links.isEmpty():
+    links, n_links = measuring(remaining.stage, links, F.count("*"))
+    while n_links:
         own, other = (F.xxhash64(F.lit(len(contractions)), end) for end in ("node", "partner"))
         leader = F.when(F.min(other) < own, F.min_by("partner", other)).otherwise(F.col("node"))
         leaders = stage(links.select(both_directions()).groupBy("node").agg(leader.alias("leader")))
         for end in ENDS:
             links = _follow(links, end, leaders)
-        links = remaining.stage(without_loops(links).withColumns(ordered_pair()).distinct())
+        contracted = without_loops(links).withColumns(ordered_pair()).distinct()
+        links, n_links = measuring(remaining.stage, contracted, F.count("*"))
         contractions.append(leaders)
 
     # Composed from the last contraction backwards, each join is no larger than the step it undoes.
@@ -58,12 +48,3 @@ def spread_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     moves = leaders.select(F.col("node").alias(column), F.col("leader").alias("moved_to"))
     return lookup(rows, moves, column, "left").withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")
-
-
-def _packed(graph: PackedGraph) -> list:
-    root = packed_roots(graph.size, graph.tail, graph.head)
-    return [graph.names.take(root), np.bincount(root)[root]]
-
-
-def _spread(graph: SpreadGraph) -> DataFrame:
-    return spread_components(graph.nodes, graph.links)

@@ -2,58 +2,40 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobiota.graph.dispatch import TASK_LIMIT, measure_nodes
-from cobiota.graph.packed import PackedGraph
 from cobiota.graph.spread import SpreadGraph
 from cobiota.operators.edges import without_loops
-from cobiota.plans.scratch import Rolling
-from cobiota.plans.skew import lookup
+from cobiota.plans.combine import union_all
+from cobiota.plans.scratch import Rolling, measuring
 
+_H_INDEX = """aggregate(around, named_struct('seen', 0L, 'h', 0L), (so_far, next) -> named_struct(
+    'seen', so_far.seen + next.n, 'h', greatest(so_far.h, least(next.estimate, so_far.seen + next.n)))).h"""
+_CORRECTION = "inline(array(named_struct('estimate', before, 'n', -1L), named_struct('estimate', core, 'n', 1L)))"
 
-def core_numbers(edges: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
+
+def core_numbers(edges: DataFrame) -> DataFrame:
     """Per linked node, its ``degree`` and ``core``.
 
     The core is the largest k for which the node is in a set whose members all have k neighbours inside it.
+    Estimates start at the degrees and drop to the h-index of the neighbours' estimates (Montresor et al.). Each
+    node keeps a tally of those, so only a node that has just dropped needs to send anything.
     """
-    return measure_nodes(without_loops(edges), "degree bigint, core int", _packed, _spread, task_limit)
-
-
-def _packed(graph: PackedGraph) -> list:
-    """Peel off the nodes with the fewest neighbours left, and those that this drags down with them."""
-    left, core = graph.degree.copy(), np.zeros(graph.size, np.int32)
-    while (core == 0).any():
-        k = left[core == 0].min()
-        peeled = np.flatnonzero((core == 0) & (left <= k))
-        while peeled.size:
-            core[peeled] = k
-            touched, lost = np.unique(graph.head[graph.arcs_from(peeled)], return_counts=True)
-            left[touched] -= lost
-            peeled = touched[(core[touched] == 0) & (left[touched] <= k)]
-    return [graph.degree, core]
-
-
-def _spread(graph: SpreadGraph) -> DataFrame:
-    """Start from the degrees and lower each estimate to the h-index of the neighbours' (Montresor et al.).
-
-    Only the neighbours of nodes that have just dropped are looked at again.
-    """
-    state, states = graph.nodes.select("id", F.col("degree").alias("core"), F.lit(True).alias("dropped")), Rolling()
-    while not state.where("dropped").isEmpty():
-        asking = graph.send(state.where("dropped").select("id")).distinct()
-        answers = lookup(graph.send(asking.withColumn("asker", F.col("id"))), state.drop("dropped"), "id")
-        # A node has a row per different estimate around it, so even a hub's window stays short.
-        at_least = F.sum("count").over(Window.partitionBy("asker").orderBy(F.desc("core")))
-        h_indices = (
-            answers.groupBy("asker", "core")
-            .count()
-            .select(F.col("asker").alias("id"), F.least("core", at_least).alias("h"))
-            .groupBy("id")
-            .agg(F.max("h").alias("h"))
-        )
-        lowered = [F.least("core", "h").alias("core"), (F.col("h") < F.col("core")).alias("dropped")]
-        state = states.stage(state.join(h_indices, "id", "left").select("id", *lowered))
-    return graph.nodes.join(state, "id")
+    with SpreadGraph(without_loops(edges)) as graph:
+        news = graph.send(graph.nodes.selectExpr("id", "degree AS estimate", "1L AS n"))
+        tallies, states = graph.nodes.selectExpr("id", "degree AS core"), Rolling()
+        while True:
+            state, dropped = measuring(states.stage, _lowered(tallies, news), F.expr("count_if(core < before)"))
+            if not dropped:
+                return graph.nodes.join(state, "id").select("network_id", "node", "degree", F.col("core").cast("int"))
+            news = graph.send(state.where("core < before").drop("around")).selectExpr("id", _CORRECTION)
+            tallies = state.select("id", "core", F.inline("around"))
+
+
+def _lowered(tallies: DataFrame, news: DataFrame) -> DataFrame:
+    """A node's list has an entry per different estimate ``around`` it, so even a hub's stays short."""
+    counted = union_all([tallies, news]).groupBy("id", "estimate").agg(F.sum("n").alias("n"), F.max("core").alias("core"))
+    around = F.sort_array(F.collect_list(F.when(F.col("n") > 0, F.struct("estimate", "n"))), asc=False)
+    gathered = counted.groupBy("id").agg(around.alias("around"), F.max("core").alias("before"))
+    return gathered.withColumn("core", F.expr(_H_INDEX))

@@ -1,102 +1,73 @@
 """Modules of co-occurring taxa, by a parallel form of the Louvain method (Blondel et al.).
 
 In each sweep every node finds the neighbouring module that would raise the modularity most, and a random
-half of the nodes move; if all moved at once, neighbours would swap places for ever. After some sweeps each
-module becomes a single node and the next level begins. At the end, a module that has fallen apart is split
-into its connected pieces, which can only raise the modularity.
+part of the nodes move; if all moved at once, neighbours would swap places for ever. When no gain is left each
+module becomes a single node and the next level begins, until a level finds no gain either. At the end, a module
+that has fallen apart is split into its connected pieces, which can only raise the modularity.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from itertools import count
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobiota.functions.hashing import hash_slot
 from cobiota.functions.pairs import both_directions
-from cobiota.graph.components import packed_roots, spread_components
-from cobiota.graph.dispatch import TASK_LIMIT, measure_nodes
-from cobiota.graph.packed import PackedGraph
+from cobiota.graph.components import with_components
 from cobiota.graph.spread import SpreadGraph
 from cobiota.operators.edges import ENDS, without_loops
-from cobiota.plans.scratch import Rolling, stage
+from cobiota.plans.scratch import Rolling, measuring, stage
 from cobiota.plans.skew import lookup
 
+# Half of the nodes move at first, then a third, a quarter and so on, which ends any swinging back and forth.
+SWEEPS_PER_SLOWDOWN = 16
 
-def network_modules(edges: DataFrame, levels: int = 5, sweeps: int = 10, task_limit: int = TASK_LIMIT) -> DataFrame:
-    """Per node with a positive link, its ``module``, named after the module's smallest node."""
-    positive = without_loops(edges).where(F.col("weight") > 0)
-    packed, spread = partial(_packed, levels, sweeps), partial(_spread, levels, sweeps)
-    return measure_nodes(positive, "module string", packed, spread, task_limit)
-
-
-def _packed(levels: int, sweeps: int, graph: PackedGraph) -> list:
-    size, everyone = graph.size, np.arange(graph.size)
-    all_ends = np.bincount(graph.network, graph.degree)[graph.network]
-    membership = everyone
-    for level in range(levels):
-        strength, module = np.bincount(membership, graph.degree, size), everyone
-        tail, head = membership[graph.tail], membership[graph.head]
-        # A weightless arc to itself makes a node's own module one of its choices.
-        weight = np.concatenate([tail != head, np.zeros(size)])
-        tail, head = np.concatenate([tail, everyone]), np.concatenate([head, everyone])
-        for sweep in range(sweeps):
-            choices, arc_choice = np.unique(tail * size + module[head], return_inverse=True)
-            node, choice = np.divmod(choices, size)
-            stays = choice == module[node]
-            others = np.bincount(module, strength, size)[choice] - stays * strength[node]
-            gain = np.bincount(arc_choice, weight) - strength[node] * others / all_ends[node]
-            best = choice[np.lexsort((~stays, -gain, node))[np.searchsorted(node, everyone)]]
-            if (best == module).all():
-                break
-            module = np.where(graph.lots(level * sweeps + sweep) % 2 == 0, best, module)
-        membership = module[membership]
-    inside = membership[graph.tail] == membership[graph.head]
-    return [graph.names.take(packed_roots(size, graph.tail[inside], graph.head[inside]))]
-
-
-def _spread(levels: int, sweeps: int, graph: SpreadGraph) -> DataFrame:
+
+def network_modules(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
+    """Per node with a positive link, its ``module``, named after the module's smallest node.
+
+    A network has no gain left once the best moves of all its nodes add up to under ``min_gain`` in modularity.
+    """
+    graph = SpreadGraph(without_loops(edges).where(F.col("weight") > 0))
+    links = stage(graph.links)
     all_ends = graph.nodes.groupBy("network_id").agg(F.sum("degree").alias("all_ends"))
     # Ties and turns go by a hash of the name, since the numeric ids depend on how the input was partitioned.
     state = lookup(graph.nodes, all_ends, "network_id").select(
-        "id", F.col("degree").alias("strength"), "all_ends", F.xxhash64("node").alias("lot")
+        "id", "network_id", "all_ends", F.col("degree").alias("strength"), F.xxhash64("node").alias("lot")
     )
-    arcs = graph.links.select(both_directions().alias("id", "partner"), F.lit(1).alias("weight"))
-    membership, states, coarse = graph.nodes.select("id", F.col("id").alias("module")), Rolling(), Rolling(keep=2)
-
-    for level in range(levels):
-        state = states.stage(state.withColumn("module", F.col("id")))
-        for sweep in range(sweeps):
-            state = states.stage(_sweep(state, arcs, level * sweeps + sweep))
-            if state.where("restless").isEmpty():
-                break
-        if state.where(F.col("module") != F.col("id")).isEmpty():
-            break
+    arcs = links.select(both_directions().alias("id", "partner"), F.lit(1).alias("weight"))
+    membership, coarse = graph.nodes.select("id", F.col("id").alias("module")), Rolling(keep=2)
+
+    while (state := _settled(state, arcs, min_gain)) is not None:
         membership = coarse.stage(_to_modules(membership, state, "module"))
         between = _to_modules(arcs, state, "id", "partner").where(F.col("id") != F.col("partner"))
         arcs = coarse.stage(between.groupBy("id", "partner").agg(F.sum("weight").alias("weight")))
         state = _modules_as_nodes(state)
 
-    sides = _to_modules(graph.links.withColumns({"a": F.col("source"), "b": F.col("target")}), membership, "a", "b")
-    inside = stage(sides.where(F.col("a") == F.col("b")).select(*ENDS))
-    return spread_components(graph.nodes, inside).withColumnRenamed("component", "module")
-
-
-def _modules_as_nodes(state: DataFrame) -> DataFrame:
-    modules = state.groupBy(F.col("module").alias("id"), "all_ends")
-    return modules.agg(F.sum("strength").alias("strength"), F.min("lot").alias("lot"))
+    sides = _to_modules(links.withColumns({"a": F.col("source"), "b": F.col("target")}), membership, "a", "b")
+    pieces = with_components(graph.nodes, sides.where(F.col("a") == F.col("b")).select(*ENDS))
+    return pieces.select("network_id", "node", F.col("component").alias("module"))
 
 
-def _to_modules(rows: DataFrame, state: DataFrame, *columns: str) -> DataFrame:
-    """Replace the node ids in the given columns by the ids of their modules."""
-    for column in columns:
-        modules = state.select(F.col("id").alias(column), F.col("module").alias("moved_to"))
-        rows = lookup(rows, modules, column).withColumn(column, F.col("moved_to")).drop("moved_to")
-    return rows
+def _settled(nodes: DataFrame, arcs: DataFrame, min_gain: float) -> DataFrame | None:
+    """The ``module`` of each node once no network has any gain left, or None if none had any to begin with."""
+    states = Rolling(keep=2)
+    state = states.stage(nodes.withColumn("module", F.col("id")))
+    for sweep in count():
+        wishes = states.stage(_wishes(state, arcs))
+        restless = wishes.groupBy("network_id").agg((F.round(F.sum("gain"), 9) >= min_gain).alias("restless"))
+        in_turn = hash_slot(2 + sweep // SWEEPS_PER_SLOWDOWN, F.lit(sweep), "lot") == 0
+        moved = F.when(F.col("restless") & in_turn, F.col("best")).otherwise(F.col("module"))
+        state = lookup(wishes, restless, "network_id").withColumn("module", moved).drop("best", "gain")
+        state, any_restless = measuring(states.stage, state, F.bool_or("restless"))
+        if not any_restless:
+            return state if sweep else None
 
 
-def _sweep(state: DataFrame, arcs: DataFrame, seed: int) -> DataFrame:
+def _wishes(state: DataFrame, arcs: DataFrame) -> DataFrame:
+    """``state`` with each node's ``best`` module, and the ``gain`` in modularity if it alone moved there."""
     choices = (
         _to_modules(arcs, state, "partner")
         .union(state.select("id", "module", F.lit(0)))
@@ -105,11 +76,23 @@ def _sweep(state: DataFrame, arcs: DataFrame, seed: int) -> DataFrame:
     )
     modules = _modules_as_nodes(state).select("id", "strength", "lot").toDF("choice", "volume", "tie")
     stays, strength = F.col("choice") == F.col("module"), F.col("strength")
-    gain = F.col("weight") - strength / F.col("all_ends") * (F.col("volume") - F.when(stays, strength).otherwise(0))
-    preferences = (
+    pull = F.col("weight") - strength / F.col("all_ends") * (F.col("volume") - F.when(stays, strength).otherwise(0))
+    gain = 2 * (F.max(pull) - F.max(F.when(stays, pull))) / F.col("all_ends")
+    return (
         lookup(lookup(choices, modules, "choice"), state, "id")
-        .groupBy("id", "strength", "all_ends", "lot", "module")
-        .agg(F.max_by("choice", F.struct(gain, stays, "tie")).alias("best"))
+        .groupBy("id", "network_id", "all_ends", "strength", "lot", "module")
+        .agg(F.max_by("choice", F.struct(pull, stays, "tie")).alias("best"), gain.alias("gain"))
     )
-    moved = F.when(F.xxhash64(F.lit(seed), "lot") > 0, F.col("best")).otherwise(F.col("module"))
-    return preferences.withColumns({"module": moved, "restless": F.col("best") != F.col("module")}).drop("best")
+
+
+def _modules_as_nodes(state: DataFrame) -> DataFrame:
+    modules = state.groupBy(F.col("module").alias("id"), "network_id", "all_ends")
+    return modules.agg(F.sum("strength").alias("strength"), F.min("lot").alias("lot"))
+
+
+def _to_modules(rows: DataFrame, state: DataFrame, *columns: str) -> DataFrame:
+    """Replace the node ids in the given columns by the ids of their modules."""
+    for column in columns:
+        modules = state.select(F.col("id").alias(column), F.col("module").alias("moved_to"))
+        rows = lookup(rows, modules, column).withColumn(column, F.col("moved_to")).drop("moved_to")
+    return rows

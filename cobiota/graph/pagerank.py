@@ -1,44 +1,48 @@
 """PageRank, a score for candidate keystone taxa.
 
-Both methods work on scores scaled to an average of 1 and stop on the same certificate: once a further step
-would move no score by more than ``tolerance * (1 - DAMPING)``, each is within ``tolerance`` of its exact
-value, relative to that value.
+The iteration works on scores scaled to an average of 1 and stops on a certificate: once a further step would move
+no score by more than ``tolerance * (1 - DAMPING)``, each is within ``tolerance`` of its exact value, relative to it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from itertools import islice
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobiota.graph.dispatch import TASK_LIMIT, measure_nodes
-from cobiota.graph.packed import PackedGraph
 from cobiota.graph.spread import SpreadGraph
 from cobiota.operators.edges import without_loops
-from cobiota.plans.scratch import Rolling
+from cobiota.plans.scratch import Rolling, measuring
 from cobiota.plans.skew import lookup
 
 DAMPING = 0.85
+STEPS_PER_WRITE = 4
 
 
-def pagerank(edges: DataFrame, tolerance: float = 0.002, task_limit: int = TASK_LIMIT) -> DataFrame:
+def pagerank(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """Per linked node, its ``degree`` and ``score``. The scores of a network add up to 1."""
-    settled = tolerance * (1 - DAMPING)
-    packed, spread = partial(_packed, settled), partial(_spread, settled)
-    return measure_nodes(without_loops(edges), "degree bigint, score double", packed, spread, task_limit)
+    moving = F.count_if(F.abs(F.col("stepped") - F.col("before")) > tolerance * (1 - DAMPING))
+    with SpreadGraph(without_loops(edges)) as graph:
+        state = graph.nodes.selectExpr("id", "degree", "1D AS score", "1D AS before")
+        states, weights, unsettled = Rolling(), _chebyshev_weights(), True
+        while unsettled:
+            for weight in islice(weights, STEPS_PER_WRITE):
+                state = _step(graph, state, weight)
+            state, unsettled = measuring(states.stage, state, moving)
+    scored = lookup(graph.nodes.join(state.select("id", "stepped"), "id"), graph.network_sizes(), "network_id")
+    return scored.select("network_id", "node", "degree", (F.col("stepped") / F.col("n")).alias("score"))
 
 
-def _packed(settled: float, graph: PackedGraph) -> list:
-    score = np.ones(graph.size)
-    moving = np.ones(graph.size, bool)
-    while moving.any():
-        stepped = 1 - DAMPING + DAMPING * np.bincount(graph.tail, (score / graph.degree)[graph.head])
-        moving = (np.bincount(graph.network, np.abs(stepped - score) > settled) > 0)[graph.network]
-        score = np.where(moving, stepped, score)
-    return [graph.degree, score / graph.network_size]
+def _step(graph: SpreadGraph, state: DataFrame, weight: float) -> DataFrame:
+    received = graph.send(state.select("id", "degree", "score", "before"), echo=True).groupBy("id")
+    gathered = received.agg(
+        F.expr(f"{1 - DAMPING}D + {DAMPING}D * sum(if(own, 0D, score / degree))").alias("stepped"),
+        *[F.expr(f"max(if(own, {name}, NULL))").alias(name) for name in ("degree", "score", "before")],
+    )
+    extrapolated = f"before + {weight}D * (stepped - before) AS score"
+    return gathered.selectExpr("id", "degree", "stepped", "score AS before", extrapolated)
 
 
 def _chebyshev_weights() -> Iterator[float]:
@@ -48,18 +52,3 @@ def _chebyshev_weights() -> Iterator[float]:
     while True:
         weight = 1 / (1 - DAMPING**2 * weight / 4)
         yield weight
-
-
-def _spread(settled: float, graph: SpreadGraph) -> DataFrame:
-    states = Rolling()
-    state = graph.nodes.select("id", "degree", F.lit(1.0).alias("score"), F.lit(1.0).alias("before"))
-    for weight in _chebyshev_weights():
-        shares = graph.send(state.select("id", (F.col("score") / F.col("degree")).alias("share")))
-        stepped = shares.groupBy("id").agg((1 - DAMPING + DAMPING * F.sum("share")).alias("stepped"))
-        extrapolated = F.col("before") + weight * (F.col("stepped") - F.col("before"))
-        state = state.drop("stepped").join(stepped, "id")
-        state = states.stage(state.withColumns({"score": extrapolated, "before": F.col("score")}))
-        if state.where(F.abs(F.col("stepped") - F.col("before")) > settled).isEmpty():
-            break
-    scored = lookup(graph.nodes.join(state.select("id", "stepped"), "id"), graph.network_sizes(), "network_id")
-    return scored.withColumn("score", F.col("stepped") / F.col("n"))
