@@ -9,33 +9,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cobiota.functions.hashing import hash_slot
 from cobiota.operators.abundance import cells
 from cobiota.operators.metadata import SAMPLE_KEY
-from cobiota.plans.scratch import stage
+from cobiota.plans.scratch import measuring, stage
+from cobiota.plans.skew import lookup
 from cobiota.schema import Rank
 
-MAX_VOCABULARY = 4096
 
-
-def vocabulary(rows: DataFrame, column: str) -> list[str]:
-    """The column's distinct non-null values in order. More than a model can hold is an error."""
-    values = [value for (value,) in rows.select(column).dropna().distinct().limit(MAX_VOCABULARY + 1).collect()]
-    if len(values) > MAX_VOCABULARY:
-        raise ValueError(f"{column} has over {MAX_VOCABULARY} different values, too many to model one by one")
-    return sorted(values)
+def vocabulary(rows: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """The column's distinct non-null values, each with its ``index`` from 0 in sorted order, and their number."""
+    ordered = rows.select(column).dropna().distinct().orderBy(column).withColumn("run", F.spark_partition_id())
+    values, size = measuring(stage, ordered, F.count("*"))
+    # One row per sorted run goes through this window, however many values there are.
+    earlier = F.sum("count").over(Window.partitionBy(F.col("run") >= 0).orderBy("run")) - F.col("count")
+    starts = values.groupBy("run").count().select("run", earlier.alias("start"))
+    index = F.col("start") + F.row_number().over(Window.partitionBy("run").orderBy(column)) - 1
+    return stage(values.join(starts, "run").select(column, index.cast("int").alias("index"))), size
 
 
 def label_vectors(reads: DataFrame, rank: Rank | str) -> DataFrame:
     """``features`` per sample with an entry for each label at the rank, and one for unassigned taxa."""
     totals = stage(cells(reads.withColumnRenamed(Rank.of(rank).column, "label"), ["label"]))
-    labels = vocabulary(totals, "label")
-    index = F.zeroifnull(F.array_position(F.lit(labels).cast("array<string>"), F.col("label"))).cast("int")
-    return _as_vectors(totals.withColumn("index", index), max(len(labels) + 1, 2))
+    labels, size = vocabulary(totals, "label")
+    indexed = lookup(totals, labels, "label", "left").withColumn("index", F.zeroifnull(F.col("index") + 1))
+    return _as_vectors(indexed, max(size + 1, 2))
 
 
 def hashed_vectors(reads: DataFrame, ranks: Sequence[Rank], size: int) -> DataFrame:
@@ -46,7 +48,7 @@ def hashed_vectors(reads: DataFrame, ranks: Sequence[Rank], size: int) -> DataFr
 
 
 def _as_vectors(entries: DataFrame, size: int) -> DataFrame:
-    """A sample has at most ``size`` entries, so its list is bounded."""
+    """Each vector as MLlib's ``features`` and as a plain ``sparse`` struct. A sample has at most ``size`` entries."""
     samples = entries.groupBy(*SAMPLE_KEY).agg(
         F.sort_array(F.collect_list(F.struct("index", "abundance"))).alias("entries"), F.sum("abundance").alias("depth")
     )
@@ -56,4 +58,4 @@ def _as_vectors(entries: DataFrame, size: int) -> DataFrame:
     sparse = F.struct(*[value.alias(name) for name, value in fields.items()])
     # JSON is the one route from columns to a sparse vector that stays in the JVM.
     parsed = F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType([StructField("vector", VectorUDT())]))
-    return samples.select(*SAMPLE_KEY, parsed.vector.alias("features"))
+    return samples.select(*SAMPLE_KEY, parsed.vector.alias("features"), sparse.dropFields("type").alias("sparse"))

@@ -4,7 +4,8 @@ One sample in 32 is a pivot, one pivot in 32 is a pivot of the next level, and s
 few hundred. Every sample descends these levels. At each it is compared with the children of the pivots
 nearest to it so far, where a pivot's children are those of the next level that lie nearest to it. The work
 per sample therefore grows with the logarithm of their number. Dissimilarities are exact; the search may miss
-a true neighbour and return a slightly more distant one.
+a true neighbour and return a slightly more distant one. A sample that has met too few samples of other studies
+descends again, following ever more pivots, until it has as many as there can be.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 from cobiota.functions.hashing import each_slot, hash_slot, slots_for
 from cobiota.operators.abundance import cells
 from cobiota.operators.metadata import SAMPLE_KEY
-from cobiota.plans.scratch import stage, stage_numbered
+from cobiota.plans.combine import union_all
+from cobiota.plans.scratch import measuring, stage, stage_numbered
 from cobiota.plans.skew import fan_out, lookup, top_per_group
 from cobiota.schema import Rank
 
 BRANCHING = 32
+WIDENING = 8
 _ROOT = -1
 _TILE_KEY = ["cell", "seeker_tile", "member_tile"]
 
@@ -34,19 +37,35 @@ def nearest_samples(reads: DataFrame, rank: Rank | str, k: int = 5, probes: int
     A task compares about ``tile`` samples with ``tile`` others at most.
     """
     profiles = stage_numbered(_profiles(reads, Rank.of(rank)), SAMPLE_KEY, "id")
-    top_level, pivots = 0, profiles.count()
-    while pivots > tile:
-        top_level, pivots = top_level + 1, pivots / BRANCHING
-
-    seekers = homes = profiles.select("id", F.lit(_ROOT).cast("long").alias("cell"))
-    for level in range(top_level, 0, -1):
-        members = homes.join(profiles.where(F.pmod("lot", BRANCHING**level) == 0), "id", "left_semi")
-        found = stage(_search(profiles, seekers, members, probes, tile))
-        seekers = found.where(F.col("foreign") | (F.col("rank") == 1)).select("id", F.col("near").alias("cell"))
-        homes = top_per_group(found, ["id"], ["dissimilarity", "tie"], 1).select("id", F.col("near").alias("cell"))
-    found = stage(_search(profiles, seekers, homes, k, tile).where("foreign"))
-    if top_level:
-        found = _filled_up(found, profiles, k, tile)
+    top_level, n_samples = 0, profiles.count()
+    while n_samples > tile * BRANCHING**top_level:
+        top_level += 1
+    in_root = profiles.select("id", F.lit(_ROOT).cast("long").alias("cell"))
+    homes = {top_level: in_root}
+
+    def descend(seekers: DataFrame, foreign_pivots: int, own_pivots: int) -> DataFrame:
+        """The first descent, in which all samples take part, also settles their cells on every level."""
+        for level in range(top_level, 0, -1):
+            pivots = homes[level].join(profiles.where(F.pmod("lot", BRANCHING**level) == 0), "id", "left_semi")
+            near = stage(_search(profiles, seekers, pivots, foreign_pivots, own_pivots, tile))
+            # Those whose cells have no pivot on this level stay in them.
+            moved = near.select("id", F.col("near").alias("cell"), "dissimilarity", "tie")
+            moved = stage(union_all([moved, seekers.join(near, "id", "left_anti")]))
+            seekers = moved.select("id", "cell")
+            if level - 1 not in homes:
+                homes[level - 1] = top_per_group(moved, ["id"], ["dissimilarity", "tie"], 1).select("id", "cell")
+        return stage(_search(profiles, seekers, homes[0], k, 0, tile))
+
+    possible = profiles.groupBy("study_id").agg(F.least(n_samples - F.count("*"), F.lit(k)).alias("rank"))
+    due = lookup(profiles.select("id", "study_id"), possible.where(F.col("rank") > 0), "study_id")
+    found = descend(in_root, probes, 1)
+    while True:
+        wanting, n_wanting = measuring(stage, due.join(found, ["id", "rank"], "left_anti"), F.count("*"))
+        if not n_wanting:
+            break
+        probes = min(probes * WIDENING, n_samples)
+        again = descend(in_root.join(wanting, "id", "left_semi"), probes, probes)
+        found = found.join(wanting, "id", "left_anti").unionByName(again)
 
     names = profiles.select("id", *SAMPLE_KEY)
     named = lookup(found.join(names, "id"), names.toDF("near", "near_study_id", "near_sample_id"), "near")
@@ -68,8 +87,8 @@ def _profiles(reads: DataFrame, rank: Rank) -> DataFrame:
     )
 
 
-def _search(profiles: DataFrame, seekers: DataFrame, members: DataFrame, k: int, tile: int) -> DataFrame:
-    """For each seeker, the ``k`` nearest members of the cells it visits, separately for its own study and others.
+def _search(profiles: DataFrame, seekers: DataFrame, members: DataFrame, k: int, own: int, tile: int) -> DataFrame:
+    """For each seeker, the nearest members of the cells it visits: ``k`` of other studies and ``own`` of its own.
 
     A crowded cell is cut into tiles on both sides, so its size never decides that of a task.
     """
@@ -87,16 +106,14 @@ def _search(profiles: DataFrame, seekers: DataFrame, members: DataFrame, k: int,
 
     both = tiled(seekers, "seeker", "member").unionByName(tiled(members, "member", "seeker"))
     compared = fan_out(both, *_TILE_KEY).groupBy(*_TILE_KEY).applyInArrow(
-        lambda rows: _compare_tile(rows, k), "id long, near long, foreign boolean, dissimilarity double, tie double"
+        lambda rows: _compare_tile(rows, k, own),
+        "id long, near long, foreign boolean, dissimilarity double, tie double",
     )
-    return _ranked(compared, k)
+    ranked = top_per_group(compared, ["id", "foreign"], ["dissimilarity", "tie"], max(k, own))
+    return ranked.where(F.col("rank") <= F.when(F.col("foreign"), k).otherwise(own))
 
 
-def _ranked(found: DataFrame, k: int) -> DataFrame:
-    return top_per_group(found, ["id", "foreign"], ["dissimilarity", "tie"], k)
-
-
-def _compare_tile(rows: pa.Table, k: int) -> pa.Table:
+def _compare_tile(rows: pa.Table, k: int, own: int) -> pa.Table:
     ids, lots, seeks = (rows[name].to_numpy() for name in ("id", "lot", "seeks"))
     study = pc.rank(rows["study_id"], tiebreaker="dense").to_numpy()
     labels, label = np.unique(pc.list_flatten(rows["labels"]).to_numpy(), return_inverse=True)
@@ -115,7 +132,8 @@ def _compare_tile(rows: pa.Table, k: int) -> pa.Table:
     foreign = study[members, None] != study[seekers]
     order = np.argsort(distance + tie * 1e-9, axis=0)
     is_foreign = np.take_along_axis(foreign, order, axis=0)
-    place, seeker = np.nonzero(np.where(is_foreign, is_foreign.cumsum(axis=0) <= k, (~is_foreign).cumsum(axis=0) == 1))
+    wanted = np.where(is_foreign, is_foreign.cumsum(axis=0) <= k, (~is_foreign).cumsum(axis=0) <= own)
+    place, seeker = np.nonzero(wanted)
     chosen = order[place, seeker], seeker
     return pa.table(
         {
@@ -126,14 +144,3 @@ def _compare_tile(rows: pa.Table, k: int) -> pa.Table:
             "tie": tie[chosen],
         }
     )
-
-
-def _filled_up(found: DataFrame, profiles: DataFrame, k: int, tile: int) -> DataFrame:
-    """Samples that met too few of other studies also visit a pool of ``2 * k``, at most half from one study."""
-    in_root = ["id", F.lit(_ROOT).cast("long").alias("cell")]
-    wanting = profiles.join(found.where(F.col("rank") == k), "id", "left_anti").select(*in_root)
-    if wanting.isEmpty():
-        return found
-    pool = top_per_group(profiles, ["study_id"], ["lot"], k).orderBy("rank", "lot").limit(2 * k).select(*in_root)
-    extra = _search(profiles, wanting, stage(pool), k, tile).where("foreign")
-    return _ranked(found.union(extra).drop("rank").dropDuplicates(["id", "near"]), k)

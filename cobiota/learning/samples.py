@@ -3,31 +3,33 @@
 from __future__ import annotations
 
 import math
+import warnings
 
-import numpy as np
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobiota.functions.hashing import learning_split
 from cobiota.learning.features import hashed_vectors, label_vectors, vocabulary
+from cobiota.learning.ordination import principal_coordinates
 from cobiota.operators.metadata import SAMPLE_KEY
 from cobiota.plans.scratch import stage
+from cobiota.plans.skew import lookup
 from cobiota.schema import Rank
 
 # Coarse ranks carry over between studies; the family adds detail where there is enough to learn from.
 FEATURE_RANKS = (Rank.Phylum, Rank.Family)
 FEATURE_SIZE = 4096
 SAMPLES_PER_PARTITION = 200_000
+# Fits stop when they have converged. MLlib wants a limit all the same, and a fit that reaches it says so.
+MAX_ITERATIONS = 10_000
 
 
 def _examples(reads: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    examples = hashed_vectors(reads, FEATURE_RANKS, FEATURE_SIZE).join(labels, SAMPLE_KEY, "left")
+    examples = hashed_vectors(reads, FEATURE_RANKS, FEATURE_SIZE).drop("sparse").join(labels, SAMPLE_KEY, "left")
     return stage(examples.withColumn("split", learning_split(F.col(label), F.concat_ws("/", *SAMPLE_KEY))))
 
 
@@ -37,6 +39,14 @@ def _in_fixed_order(samples: DataFrame) -> DataFrame:
     return samples.repartition(partitions, *SAMPLE_KEY).sortWithinPartitions(*SAMPLE_KEY)
 
 
+def _fit(learner: Estimator, samples: DataFrame) -> Model:
+    model = learner.setMaxIter(MAX_ITERATIONS).fit(_in_fixed_order(samples))
+    summary = model.summary
+    if (summary.numIter if isinstance(learner, KMeans) else summary.totalIterations) >= MAX_ITERATIONS:
+        warnings.warn(f"{type(learner).__name__} has not converged after {MAX_ITERATIONS} iterations")
+    return model
+
+
 def _all_alike(vectors: DataFrame) -> bool:
     return vectors.select("features").distinct().limit(2).count() < 2
 
@@ -49,16 +59,14 @@ def classify_habitat(reads: DataFrame, habitats: DataFrame) -> DataFrame:
     """
     examples = _examples(reads, habitats, "habitat")
     training = examples.where(F.col("split") == "train")
-    classes = vocabulary(training, "habitat")
-    names = F.lit(classes).cast("array<string>")
-    if len(classes) > 1:
-        numbered = training.withColumn("label", F.array_position(names, F.col("habitat")) - 1)
-        learner = LogisticRegression(family="multinomial", regParam=0.03, maxIter=15, tol=1e-4)
-        scored = learner.fit(_in_fixed_order(numbered)).transform(examples)
+    classes, n_classes = vocabulary(training, "habitat")
+    if n_classes > 1:
+        learner = LogisticRegression(labelCol="index", family="multinomial", regParam=0.03, tol=1e-3)
+        scored = _fit(learner, lookup(training, classes, "habitat")).transform(examples)
     else:
         scored = examples.withColumn("prediction", F.lit(0))
-    predicted = F.get(names, F.col("prediction").cast("int"))
-    return scored.select(*SAMPLE_KEY, "habitat", "split", predicted.alias("predicted"))
+    named = lookup(scored, classes.toDF("predicted", "prediction"), "prediction", "left")
+    return named.select(*SAMPLE_KEY, "habitat", "split", "predicted")
 
 
 def predict_measurement(reads: DataFrame, measurements: DataFrame) -> DataFrame:
@@ -70,8 +78,8 @@ def predict_measurement(reads: DataFrame, measurements: DataFrame) -> DataFrame:
     training = examples.where(F.col("split") == "train")
     lowest, highest = training.agg(F.min("value"), F.max("value")).first()
     if lowest != highest:
-        learner = LinearRegression(labelCol="value", solver="l-bfgs", regParam=0.2, maxIter=15, tol=1e-4)
-        scored = learner.fit(_in_fixed_order(training)).transform(examples)
+        learner = LinearRegression(labelCol="value", solver="l-bfgs", regParam=0.2, tol=1e-3)
+        scored = _fit(learner, training).transform(examples)
     else:
         scored = examples.withColumn("prediction", F.lit(lowest).cast("double"))
     return scored.select(*SAMPLE_KEY, "value", "split", F.round("prediction", 6).alias("predicted"))
@@ -82,7 +90,7 @@ def cluster_samples(reads: DataFrame, rank: Rank | str, k: int, seed: int = 1) -
     vectors = stage(label_vectors(reads, rank))
     if _all_alike(vectors):
         return vectors.select(*SAMPLE_KEY, F.lit(0).alias("cluster"))
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=2e-3, predictionCol="cluster").fit(_in_fixed_order(vectors))
+    model = _fit(KMeans(k=k, seed=seed, tol=2e-3, predictionCol="cluster"), vectors.drop("sparse"))
     return model.transform(vectors).select(*SAMPLE_KEY, "cluster")
 
 
@@ -94,11 +102,5 @@ def ordinate_samples(reads: DataFrame, rank: Rank | str) -> DataFrame:
     vectors = stage(label_vectors(reads, rank))
     if _all_alike(vectors):
         return vectors.select(*SAMPLE_KEY, F.lit(0.0).alias("pc1"), F.lit(0.0).alias("pc2"))
-    model = PCA(k=2, inputCol="features", outputCol="projected").fit(vectors)
-    axes = model.pc.toArray()
-    directions = np.sign(axes[np.abs(axes).argmax(axis=0), [0, 1]])
-    centre = vectors.agg(Summarizer.mean(F.col("features"))).first()[0].toArray() @ axes
-    projected = vector_to_array("projected")
-    return model.transform(vectors).select(
-        *SAMPLE_KEY, *[((projected[i] - float(centre[i])) * float(directions[i])).alias(f"pc{i + 1}") for i in (0, 1)]
-    )
+    placed = principal_coordinates(vectors.drop("features"), axes=2)
+    return placed.select(*SAMPLE_KEY, *[F.col("coordinates")[i].alias(f"pc{i + 1}") for i in (0, 1)])
