@@ -10,9 +10,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from cobiota import __version__
-from cobiota.jobs import agglomeration, extraction, imports
+from cobiota.jobs import agglomeration, extraction, imports, statements
 from cobiota.operators import integrity
-from cobiota.plans.combine import union_all
 from cobiota.schema import Rank
 from cobiota.session import build_session
 from cobiota.store import Store
@@ -52,7 +51,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("export", parents=[chosen], help="write each network as GraphML").add_argument("folder")
     cascade = commands.add_parser("agglomerate", parents=[chosen, signs], help="contract networks up to a rank")
     cascade.add_argument("top", type=Rank.of, metavar="rank")
-    commands.add_parser("sql", help="run a statement over the tables").add_argument("statement")
+    cascade.add_argument("--replace", action="store_true", help="first delete earlier results of the same names")
+    commands.add_parser("sql", help="query or change the tables").add_argument("statement")
     commands.add_parser("check-keys", help="count null and repeated keys")
     commands.add_parser("check-foreign-keys", help="list missing parents")
     return parser
@@ -61,16 +61,16 @@ def _parser() -> argparse.ArgumentParser:
 def _run(store: Store, command: str, options: dict) -> DataFrame:
     if command == "load":
         return imports.load_store(store, **options)
-    store.open()
+    store.open(complete=command != "sql")
     match command:
         case "extract":
             return extraction.extract_set(store, **options)
         case "export":
             return extraction.export_networks(store, **options)
         case "agglomerate":
-            return union_all(step.networks for step in agglomeration.agglomerate_cascade(store, **options))
+            return agglomeration.agglomerate_cascade(store, **options).networks
         case "sql":
-            return extraction.run_sql(store.spark, store, **options)
+            return statements.run_sql(store.spark, store, **options)
         case "check-keys":
             return integrity.check_keys(store)
         case _:

@@ -1,102 +1,137 @@
 """Agglomerating stored networks and keeping the results next to them.
 
-A stored network is never overwritten: a result whose name is taken is returned but not stored. The columns
-``base_id``, ``tax_rank`` and ``method`` of ``networks`` say how each stored result came about.
+The columns ``base_id``, ``tax_rank`` and ``method`` of ``networks`` say how each stored result came about. A result
+whose name is taken is reported and not stored, unless ``replace`` first deletes the earlier results of that name.
+Networks that are not derived ones are never replaced.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobiota.functions.lineage import derived_network_id
-from cobiota.operators.agglomerate import Agglomeration, agglomerate, cascade
-from cobiota.operators.edges import ENDS, canonicalize_edges, choose_networks, named, select_networks
-from cobiota.plans.combine import side_by_side
-from cobiota.plans.scratch import stage
+from cobiota.jobs.deletions import delete_networks
+from cobiota.operators.agglomerate import Agglomeration, agglomerate, resume_cascade
+from cobiota.operators.edges import ENDS, canonicalize_edges, choose_networks, select_networks
+from cobiota.plans.combine import side_by_side, union_all
+from cobiota.plans.scratch import measuring, stage
 from cobiota.plans.skew import lookup
 from cobiota.schema import Rank
-from cobiota.store import Store
+from cobiota.store import Store, of_networks
+
+
+class Derived(NamedTuple):
+    """``networks`` and their ``edges``, both with ``base_id`` and a ``status``.
+
+    The status is ``stored``, ``stored_earlier`` for a rank that an earlier run finished, or ``name_taken``.
+    """
+
+    networks: DataFrame
+    edges: DataFrame
 
 
 def agglomerate_networks(
-    store: Store, rank: Rank | str, signed: bool = True, networks: Sequence[str] | None = None
-) -> Agglomeration:
+    store: Store, rank: Rank | str, signed: bool = True, networks: Sequence[str] | None = None, replace: bool = False
+) -> Derived:
     """Contract the named networks, or all that are not derived ones, straight to a rank and store the result."""
-    rank, bases = Rank.of(rank), _bases(store.open(), networks)
-    step = agglomerate(select_networks(named(store["edges"], networks), bases), _original_taxa(store), rank, signed)
-    _store_step(store, step, _claim_names(store, bases, [rank]), _method(signed, "step"))
-    return step
+    run = _Run(store, networks, [Rank.of(rank)], _method(signed, "step"), replace)
+    edges = select_networks(of_networks(store, "edges", networks), run.bases)
+    run.keep(agglomerate(edges, _original_taxa(store), rank, signed))
+    return run.outcome(resumed=False)
 
 
 def agglomerate_cascade(
-    store: Store, top: Rank | str, signed: bool = True, networks: Sequence[str] | None = None
-) -> list[Agglomeration]:
+    store: Store, top: Rank | str, signed: bool = True, networks: Sequence[str] | None = None, replace: bool = False
+) -> Derived:
     """Contract networks rank by rank from the species up to ``top``, storing every intermediate network.
 
-    Each network goes on from the highest rank that an earlier cascade of the same kind stored for it. A rank
-    finds nothing to rename in a network that has passed it, so a restart neither repeats nor doubles the
-    finished ranks. Returns what each rank newly derived.
+    Each network joins in after the highest rank that an earlier cascade of the same kind stored for it, so a
+    restart neither repeats nor doubles the finished ranks.
     """
-    bases, method = _bases(store.open(), networks), _method(signed, "cascade")
-    free_names = _claim_names(store, bases, Rank.of(top).from_species())
+    ranks = Rank.of(top).from_species()
+    run = _Run(store, networks, ranks, _method(signed, "cascade"), replace)
+    latest, turns = measuring(stage, _latest_versions(store["networks"], run.bases, run.method), F.collect_set("turn"))
     versions = [f"{prefix}{name}" for name in networks or [] for prefix in ("", *[f"{r.name}_" for r in Rank])]
-    inputs = lookup(named(store["edges"], versions), _latest_versions(store["networks"], bases, method), "network_id")
-    edges = canonicalize_edges(inputs.select(F.col("base_id").alias("network_id"), "study_id", *ENDS, "weight"))
-    remaining = cascade(edges, _original_taxa(store), top, signed)
 
+    def joining(turn: int) -> DataFrame:
+        rows = lookup(of_networks(store, "edges", versions), latest.where(F.col("turn") == turn), "network_id")
+        edges = canonicalize_edges(rows.select(F.col("base_id").alias("network_id"), "study_id", *ENDS, "weight"))
+        # Those that join later are read while the table is being added to.
+        return stage(edges) if turn else edges
+
+    entering = {ranks[turn]: joining(turn) for turn in turns if turn < len(ranks)}
+    remaining = resume_cascade(entering, _original_taxa(store), top, signed)
+    step = next(remaining, None)
     # While one rank is being stored, the next is computed.
-    finished, step = [], next(remaining)
     while step is not None:
-        finished.append(step)
-        store_it = partial(_store_step, store, step, free_names, method)
-        _, step = side_by_side(store.spark, store_it, partial(next, remaining, None))
-    return finished
+        _, step = side_by_side(store.spark, partial(run.keep, step), partial(next, remaining, None))
+    return run.outcome(resumed=True)
+
+
+class _Run:
+    """The names that one job may derive, and what it has stored under them."""
+
+    def __init__(self, store: Store, networks: Sequence[str] | None, ranks: list[Rank], method: str, replace: bool):
+        self._store, self.method, self._steps = store.open(), method, []
+        listed = of_networks(store, "networks", networks)
+        bases = choose_networks(listed, networks) if networks else listed.where(F.col("base_id").isNull())
+        self.bases = stage(bases.select("network_id", "study_id"))
+        names = self.bases.select(F.explode(F.array(*[derived_network_id(r, "network_id") for r in ranks])).alias("network_id"))
+        if replace:
+            delete_networks(store, store["networks"].dropna(subset="base_id").join(names, "network_id", "left_semi"))
+        taken = store["networks"].select("network_id", F.lit(True).alias("taken"))
+        self._names, self._n_taken = measuring(stage, names.join(taken, "network_id", "left").fillna(False), F.count_if("taken"))
+        # A stopped run may have left edges under names that it did not get to list.
+        store.table("edges").delete(self._free)
+
+    @property
+    def _free(self) -> DataFrame:
+        return self._names.where("NOT taken").select("network_id")
+
+    def keep(self, step: Agglomeration) -> None:
+        """Write one rank's taxa, edges and ``networks`` rows together."""
+        store, origin = self._store, {"tax_rank": F.lit(step.rank.name), "method": F.lit(self.method)}
+        rows = {"edges": step.edges, "networks": step.networks.withColumns(origin)}
+        if self._n_taken:
+            rows = {name: lookup(each, self._free, "network_id", "left_semi") for name, each in rows.items()}
+        rows["taxonomy"] = step.taxa.join(store["taxonomy"], ["study_id", "taxon"], "left_anti")
+        with store.change() as change:
+            side_by_side(store.spark, *[partial(store.table(name).append, rows[name], change) for name in rows])
+        self._steps.append(step)
+
+    def outcome(self, resumed: bool) -> Derived:
+        columns = ["base_id", "network_id", "study_id", "node_num", "edge_num"]
+        ours = self._store["networks"].where(F.col("method") == self.method).join(self._names, "network_id")
+        status = F.when(F.col("taken"), "stored_earlier").otherwise("stored").alias("status")
+        networks = [stage((ours if resumed else ours.where("NOT taken")).select(*columns, status))]
+        edges = [lookup(self._store["edges"], networks[0], "network_id").select("base_id", "network_id", *ENDS, "weight", "status")]
+        refused = self._names.where("taken").select("network_id", F.lit("name_taken").alias("status"))
+        for step in self._steps if self._n_taken else []:
+            networks.append(step.networks.join(refused, "network_id"))
+            edges.append(lookup(step.edges, refused, "network_id"))
+        return Derived(union_all(networks), union_all(edges))
 
 
 def _method(signed: bool, kind: str) -> str:
     return f"{'signed' if signed else 'unsigned'} {kind}"
 
 
-def _bases(store: Store, names: Sequence[str] | None) -> DataFrame:
-    networks = store["networks"]
-    return choose_networks(networks, names) if names else networks.where(F.col("base_id").isNull())
-
-
 def _original_taxa(store: Store) -> DataFrame:
     return store["taxonomy"].where(F.col("n_members").isNull())
 
 
 def _latest_versions(networks: DataFrame, bases: DataFrame, method: str) -> DataFrame:
-    """Per ``base_id``, the ``network_id`` to go on from: its highest stored rank, or the base itself."""
-    depth = F.array_position(F.lit([rank.name for rank in Rank]), F.col("tax_rank"))
+    """Per ``base_id``, the ``network_id`` to go on from, and its ``turn``: the number of ranks that it has passed."""
+    turn = F.array_position(F.lit([rank.name for rank in reversed(Rank)]), F.col("tax_rank"))
     earlier = networks.where(F.col("method") == method)
-    highest = earlier.groupBy("base_id").agg(F.min_by("network_id", depth).alias("highest"))
+    highest = earlier.groupBy("base_id").agg(F.max_by("network_id", turn).alias("highest"), F.max(turn).alias("turn"))
     return (
         bases.select(F.col("network_id").alias("base_id"), "study_id")
         .join(highest, "base_id", "left")
-        .select("base_id", "study_id", F.coalesce("highest", "base_id").alias("network_id"))
-    )
-
-
-def _claim_names(store: Store, bases: DataFrame, ranks: Sequence[Rank]) -> DataFrame:
-    """The derived names that no stored network has, cleared of any edges that a stopped run left under them."""
-    names = F.explode(F.array(*[derived_network_id(rank, "network_id") for rank in ranks])).alias("network_id")
-    free = stage(bases.select(names).join(store["networks"], "network_id", "left_anti"))
-    store.table("edges").delete(free)
-    return free
-
-
-def _store_step(store: Store, step: Agglomeration, free_names: DataFrame, method: str) -> None:
-    """Write one rank's taxa and edges, and then the ``networks`` rows that mark it as finished."""
-    new_taxa = step.taxa.join(store["taxonomy"], ["study_id", "taxon"], "left_anti")
-    side_by_side(
-        store.spark,
-        partial(store.table("taxonomy").append, new_taxa),
-        partial(store.table("edges").append, lookup(step.edges, free_names, "network_id", "left_semi")),
+        .select("base_id", "study_id", F.coalesce("highest", "base_id").alias("network_id"), F.zeroifnull("turn").alias("turn"))
     )
-    origin = {"tax_rank": F.lit(step.rank.name), "method": F.lit(method)}
-    store.table("networks").append(step.networks.join(free_names, "network_id", "left_semi").withColumns(origin))

@@ -1,6 +1,6 @@
 """Removing studies and networks together with everything that hangs on them.
 
-Children go before their parents, so a stop at any point leaves no row without its parent.
+All tables change together, children before their parents, so a stop at any point leaves no row without its parent.
 """
 
 from __future__ import annotations
@@ -12,32 +12,33 @@ from pyspark.sql import DataFrame
 from cobiota.plans.combine import side_by_side
 from cobiota.plans.scratch import stage
 from cobiota.plans.skew import lookup
-from cobiota.schema import GENERATIONS
+from cobiota.schema import TABLE_SCHEMAS
 from cobiota.store import Store
 
 
 def delete_networks(store: Store, unwanted: DataFrame) -> None:
     """Delete the stored networks named in the column ``network_id``, with their edges."""
     names = unwanted.select("network_id").distinct()
-    doomed = stage(names.join(store.open()["networks"], "network_id", "left_semi"))
-    store.table("edges").delete(doomed)
-    store.table("networks").delete(doomed)
+    delete_everywhere(store, cascading_keys(store, names.join(store.open()["networks"], "network_id", "left_semi")))
 
 
 def delete_studies(store: Store, unwanted: DataFrame) -> None:
-    """Delete the stored studies named in the column ``study_id``, with all their rows in all seven tables.
-
-    The rows that singled a study out, such as its metadata, go before the study does. The choice is therefore
-    noted in ``pending_deletions`` first, and any later call also finishes the deletions noted there.
-    """
-    pending = store.open().table("pending_deletions").create()
-    pending.append(unwanted.select("study_id").distinct().join(store["studies"], "study_id", "left_semi"))
-    studies = stage(pending.read().distinct())
-    networks = stage(lookup(store["networks"], studies, "study_id", "left_semi").select("network_id"))
-
-    def delete_from(name: str) -> None:
-        store.table(name).delete(networks if name in ("networks", "edges") else studies)
-
-    for generation in reversed(GENERATIONS):
-        side_by_side(store.spark, *[partial(delete_from, name) for name in generation])
-    pending.drop()
+    """Delete the stored studies named in the column ``study_id``, with all their rows in all seven tables."""
+    names = unwanted.select("study_id").distinct()
+    delete_everywhere(store, cascading_keys(store, names.join(store.open()["studies"], "study_id", "left_semi")))
+
+
+def cascading_keys(store: Store, parents: DataFrame) -> dict[str, DataFrame]:
+    """By table, the keys of the rows that go with ``parents``, a column of either ``study_id`` or ``network_id``."""
+    networks, keys = stage(parents), {}
+    if parents.columns == ["study_id"]:
+        keys = dict.fromkeys(TABLE_SCHEMAS, networks)
+        networks = stage(lookup(store.read_or_empty("networks"), networks, "study_id", "left_semi").select("network_id"))
+    keys |= {"networks": networks, "edges": networks}
+    return {name: rows for name, rows in keys.items() if store.table(name).exists()}
+
+
+def delete_everywhere(store: Store, keys: dict[str, DataFrame]) -> None:
+    """Delete the rows with the given keys from their tables, in one change."""
+    with store.change() as change:
+        side_by_side(store.spark, *[partial(store.table(name).delete, rows, change) for name, rows in keys.items()])

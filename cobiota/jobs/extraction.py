@@ -1,18 +1,21 @@
-"""Getting results out of the store: GraphML files for network viewers, and the user's own SQL."""
+"""Getting results out of the store: GraphML files for network viewers."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import warnings
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobiota.functions.numbers import format_decimal
 from cobiota.operators import sets
-from cobiota.operators.edges import choose_networks, named, select_networks, to_simple_graph
+from cobiota.operators.edges import choose_networks, select_networks, to_simple_graph
 from cobiota.plans.scratch import stage
-from cobiota.schema import TABLE_SCHEMAS, Tables
-from cobiota.sinks.graphml import file_safe, write_graphml
+from cobiota.plans.skew import lookup
+from cobiota.schema import Tables
+from cobiota.sinks.graphml import Written, file_safe, write_graphml
+from cobiota.store import of_networks
 
 SET_NAMES = ("intersection", "difference", "union")
 
@@ -30,13 +33,14 @@ def extract_set(
 
     ``name`` is ``intersection``, ``difference`` or ``union``. ``size`` is the share of the networks that an
     intersection needs, all by default. A union has no signed form. The graph goes to
-    ``<folder>/<name>.graphml``, or with ``per_study`` to ``<folder>/<study>/<name>.graphml``.
+    ``<folder>/<name>.graphml``, or with ``per_study`` to ``<folder>/<study>/<name>.graphml``. A graph that
+    XML cannot hold is neither written nor returned, with a warning.
     """
     if name not in SET_NAMES:
         raise ValueError(f"unknown set {name!r}; choose from {', '.join(SET_NAMES)}")
     within = ["study_id"] if per_study else []
-    chosen = choose_networks(tables["networks"], networks).dropna(subset=["network_id", *within])
-    edges = select_networks(named(tables["edges"], networks), chosen)
+    chosen = choose_networks(of_networks(tables, "networks", networks), networks).dropna(subset=["network_id", *within])
+    edges = select_networks(of_networks(tables, "edges", networks), chosen)
 
     if name == "intersection":
         pairs = sets.consensus(edges, chosen, size, signed, within)
@@ -45,15 +49,15 @@ def extract_set(
     else:
         pairs = sets.union(edges, within)
     pairs = stage(sets.highest_sign(pairs, within) if "sign" in pairs.columns else pairs)
-    write_set(pairs, folder, name, chosen if per_study else None)
-    return pairs
+    written = write_set(pairs, folder, name, chosen if per_study else None)
+    return as_written(pairs, F.col("study_id") if per_study else F.lit(name), written)
 
 
-def write_set(pairs: DataFrame, folder: str, name: str, studies: DataFrame | None = None) -> DataFrame:
+def write_set(pairs: DataFrame, folder: str, name: str, studies: DataFrame | None = None) -> Written:
     """Write a set with one row per pair as one graph, or as one for each ``study_id`` in ``studies``.
 
     An edge's ``source`` attribute joins the names of its networks with commas. Its ``weight`` is the sign for
-    a signed set, and otherwise joins its non-null weights. Returns the paths written.
+    a signed set, and otherwise joins its non-null weights.
     """
     if studies is None:
         graphs, graph, stem = pairs.sparkSession.range(1, numPartitions=1), F.lit(name), F.lit(name)
@@ -74,25 +78,26 @@ def _provenance(pairs: DataFrame) -> dict[str, Column]:
 
 
 def export_networks(tables: Tables, folder: str, networks: Sequence[str] | None = None) -> DataFrame:
-    """Write each network as a simple weighted graph to ``<folder>/<network>.graphml`` and return the edges."""
-    chosen = choose_networks(tables["networks"], networks)
-    edges = stage(to_simple_graph(select_networks(named(tables["edges"], networks), chosen)))
-    write_networks(chosen, edges, folder)
-    return edges
+    """Write each network as a simple weighted graph to ``<folder>/<network>.graphml`` and return the edges.
+
+    A network that XML cannot hold is neither written nor returned, with a warning.
+    """
+    chosen = choose_networks(of_networks(tables, "networks", networks), networks)
+    edges = stage(to_simple_graph(select_networks(of_networks(tables, "edges", networks), chosen)))
+    return as_written(edges, F.col("network_id"), write_networks(chosen, edges, folder))
 
 
-def write_networks(networks: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
-    """Write any networks as they are, parallel edges included, and return the ``graph`` and ``path`` of each file."""
+def write_networks(networks: DataFrame, edges: DataFrame, folder: str) -> Written:
+    """Write any networks as they are, parallel edges included."""
     name = F.col("network_id")
     graphs = networks.withColumns({"graph": name, "stem": file_safe(name), "title": name})
     return write_graphml(graphs, edges.withColumn("graph", name), {"weight": F.col("weight")}, folder)
 
 
-def run_sql(spark: SparkSession, tables: Tables, statement: str, values: Mapping | Sequence | None = None) -> DataFrame:
-    """Run Spark SQL with the seven tables as temporary views under their own names.
-
-    ``values`` are bound to ``:name`` or ``?`` markers as data and never become part of the statement.
-    """
-    for name in TABLE_SCHEMAS:
-        tables[name].createOrReplaceTempView(name)
-    return spark.sql(statement, args=dict(values) if isinstance(values, Mapping) else list(values or []))
+def as_written(rows: DataFrame, graph: Column, written: Written) -> DataFrame:
+    """``rows`` without those whose ``graph`` was refused, of which a warning names some."""
+    if written.refused is None:
+        return rows
+    examples = ", ".join(f"{row.graph!r} for {row.text!r}" for row in written.refused.orderBy("graph").head(10))
+    warnings.warn(f"{written.refused.count()} graphs hold characters that XML cannot and were not written: {examples}")
+    return lookup(rows.withColumn("graph", graph), written.refused, "graph", "left_anti").drop("graph")

@@ -21,7 +21,7 @@ def append_rows(store: Store, offered: Mapping[str, DataFrame]) -> DataFrame:
     """Append rows to any of the seven tables, parents first, and count per table what became of them.
 
     A row that breaks a primary key, lacks an edge end or names no accepted parent goes, as JSON and with the
-    reason, to ``row_quarantine``. So do its children, in their turn.
+    reason, to ``row_quarantine``. So do its children, in their turn. Networks that gain edges are recounted.
     """
     if unknown := set(offered) - set(TABLE_SCHEMAS):
         raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
@@ -30,6 +30,8 @@ def append_rows(store: Store, offered: Mapping[str, DataFrame]) -> DataFrame:
     def append(name: str) -> DataFrame:
         screened = stage(screen_rows(name, offered[name], store))
         store.table(name).append(screened.where(F.col("reason").isNull()))
+        if name == "edges":
+            recount(store, screened.where(F.col("reason").isNull()))
         content = F.to_json(F.struct(*offered[name].columns))
         return screened.select(F.lit(name).alias("table_name"), "reason", content.alias("content"))
 
@@ -53,7 +55,7 @@ def append_edges(store: Store, feed: DataFrame) -> DataFrame:
     """Append the good rows of an edge feed with sorted ends; the others go to ``feed_quarantine`` as given.
 
     Stored and quarantined rows keep their ``feed_id``, so neither a replayed row nor a rerun adds one twice.
-    Returns each feed row's ``status`` and, if that is ``appended``, the edge as stored.
+    The networks concerned are recounted. Returns each feed row's ``status`` and, if that is ``appended``, the edge.
     """
     screened = stage(screen_feed(feed.distinct(), store.open()["networks"]))
     is_good = F.col("reason").isNull()
@@ -62,6 +64,7 @@ def append_edges(store: Store, feed: DataFrame) -> DataFrame:
         partial(store.table("edges").append_new, canonicalize_edges(screened.where(is_good)), "feed_id"),
         partial(store.table("feed_quarantine").create().append_new, screened.where(~is_good), "feed_id"),
     )
+    recount(store, screened.where(is_good))
     return canonicalize_edges(screened).select(
         "feed_id",
         "network_id",
@@ -88,12 +91,22 @@ def upsert_edges(store: Store, feed: DataFrame) -> DataFrame:
     kept = lookup(stored, winners, EDGE_KEY, "left_anti").withColumn("origin", F.lit("kept"))
     merged = stage(kept.unionByName(written))
 
-    store.table("edges").replace(changed, merged)
     networks = store.table("networks")
-    networks.replace(changed, stage(recount_networks(networks.matching(changed), merged)))
+    with store.change() as change:
+        side_by_side(
+            store.spark,
+            partial(store.table("edges").replace, changed, merged, change),
+            partial(networks.replace, changed, recount_networks(networks.matching(changed), merged), change),
+        )
     return merged.drop("feed_id")
 
 
+def recount(store: Store, concerned: DataFrame) -> None:
+    """Recount ``node_num`` and ``edge_num`` of the stored networks named in the column ``network_id``."""
+    names, networks = stage(concerned.select("network_id").distinct()), store.table("networks")
+    networks.replace(names, recount_networks(networks.matching(names), store.table("edges").matching(names)))
+
+
 def refresh_network_summary(store: Store) -> DataFrame:
     """Recount ``node_num`` and ``edge_num`` of every stored network. Nodes without an edge drop out."""
     recounted = stage(recount_networks(store.open()["networks"], store["edges"]))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobiota.jobs.agglomeration import agglomerate_networks
-from cobiota.jobs.extraction import write_set
+from cobiota.jobs.extraction import as_written, write_set
 from cobiota.jobs.imports import Location, Renames, import_networks, load_store
 from cobiota.operators import sets
 from cobiota.operators.edges import select_networks
@@ -27,8 +27,8 @@ def files_to_consensus(
     loaded = report.where(F.col("status") == "loaded").select(F.col("name").alias("network_id"))
     imported = store["networks"].join(loaded, "network_id", "left_semi")
     shared = stage(sets.intersection(select_networks(store["edges"], imported), at_least, within=["study_id"]))
-    write_set(sets.highest_sign(shared, ["study_id"]), folder, "intersection", imported)
-    return shared
+    written = write_set(sets.highest_sign(shared, ["study_id"]), folder, "intersection", imported)
+    return as_written(shared, F.col("study_id"), written)
 
 
 def files_to_rank_networks(

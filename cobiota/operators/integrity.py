@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from cobiota.functions.numbers import is_finite
 from cobiota.functions.pairs import ordered_pair
 from cobiota.plans.combine import union_all
-from cobiota.plans.skew import lookup, salted_lookup
+from cobiota.plans.skew import lookup, repeat_rows
 from cobiota.schema import NATURAL_KEYS, PARENTS, PRIMARY_KEYS, Tables
 
+KEY_IN_USE = "primary key in use"
+
 
 def _is_complete(key: list[str]) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
@@ -57,25 +59,41 @@ def check_keys(tables: Tables) -> DataFrame:
     return union_all(audit(name, key) for name, key in (PRIMARY_KEYS | NATURAL_KEYS).items())
 
 
-def screen_rows(name: str, offered: DataFrame, stored: Tables) -> DataFrame:
+def screen_rows(name: str, offered: DataFrame, stored: Tables, columns: Collection[str] | None = None) -> DataFrame:
     """The rows offered to a table, each with the first ``reason`` it cannot go in, or null if it can.
 
-    Rows that share a primary key but differ otherwise are all refused, since nothing says which is meant.
-    Exact repeats within the offer contradict nothing and pass; :func:`check_keys` reports them.
+    Of the otherwise good rows that share a primary key, even exact copies, only the smallest can go in. If
+    ``columns`` are given, only the rules that involve one of them are checked.
     """
-    rows, reasons = offered, []
-    if name == "edges":
+
+    def concerns(key: list[str]) -> bool:
+        return columns is None or not set(key).isdisjoint(columns)
+
+    rows, reasons = offered, [F.lit(None).cast("string")]
+    if name == "edges" and concerns(["source", "target"]):
         reasons.append(F.when(~_is_complete(["source", "target"]), "null edge end"))
-    if key := PRIMARY_KEYS.get(name):
-        claims = offered.distinct().select(*key).union(stored[name].select(*key))
-        contested = claims.groupBy(*key).agg((F.count("*") > 1).alias("_contested")).where("_contested")
-        rows = lookup(rows, contested, key, "left")
-        reasons += [F.when(~_is_complete(key), "null primary key"), F.when(F.col("_contested"), "primary key in use")]
+    if checks_key := name in PRIMARY_KEYS and concerns(own := PRIMARY_KEYS[name]):
+        rows = lookup(rows, stored[name].select(*own, F.lit(True).alias("_stored")).distinct(), own, "left")
+        reasons += [F.when(~_is_complete(own), "null primary key"), F.when(F.col("_stored"), KEY_IN_USE)]
     for parent in PARENTS[name]:
-        key, found = PRIMARY_KEYS[parent], f"_in_{parent}"
-        rows = lookup(rows, stored[parent].select(*key, F.lit(True).alias(found)).distinct(), key, "left")
-        reasons.append(F.when(_is_complete(key) & F.col(found).isNull(), f"({', '.join(key)}) not in {parent}"))
-    return rows.select(*offered.columns, F.coalesce(*reasons).alias("reason"))
+        if concerns(key := PRIMARY_KEYS[parent]):
+            rows = lookup(rows, stored[parent].select(*key, F.lit(True).alias(f"_in_{parent}")).distinct(), key, "left")
+            dangles = _is_complete(key) & F.col(f"_in_{parent}").isNull()
+            reasons.append(F.when(dangles, f"({', '.join(key)}) not in {parent}"))
+    screened = rows.select(*offered.columns, F.coalesce(*reasons).alias("reason"))
+    return _refuse_surplus(screened, own) if checks_key else screened
+
+
+def _refuse_surplus(screened: DataFrame, key: list[str]) -> DataFrame:
+    """Equal rows are counted and not ranked, so no task has to sort all the rows that claim one key."""
+    row, is_good = F.struct(*screened.columns), F.col("reason").isNull()
+    versions = screened.groupBy(*screened.columns).agg(F.count("*").alias("_copies"))
+    winners = versions.where(is_good).groupBy(*key).agg(F.min(row).alias("_winner"))
+    wins = (is_good & (row == F.col("_winner"))).cast("long")
+    surplus = lookup(versions, winners, key, "left").withColumns(
+        {"_copies": F.col("_copies") - wins, "reason": F.coalesce("reason", F.lit(KEY_IN_USE))}
+    )
+    return winners.select("_winner.*").unionByName(repeat_rows(surplus.where("_copies > 0").drop("_winner"), "_copies"))
 
 
 def screen_feed(feed: DataFrame, networks: DataFrame) -> DataFrame:
@@ -90,8 +108,7 @@ def screen_feed(feed: DataFrame, networks: DataFrame) -> DataFrame:
         .when(F.col("listed").isNull(), "unknown_network")
         .when(~is_finite("weight"), "bad_weight")
     )
-    join = partial(salted_lookup, salt_by="feed_id") if feed.isStreaming else lookup
-    return join(feed, listed, "network_id", "left").withColumn("reason", reason).drop("listed")
+    return lookup(feed, listed, "network_id", "left").withColumn("reason", reason).drop("listed")
 
 
 def study_summary(tables: Tables) -> DataFrame:

@@ -9,8 +9,9 @@ class HadoopPath:
     """A fully qualified path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._spark = spark
+        self._jvm = spark._jvm
+        self._java_path = self._jvm.org.apache.hadoop.fs.Path
+        given = self._java_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self._text = self._path.toString()
@@ -19,11 +20,15 @@ class HadoopPath:
         return self._text
 
     def __truediv__(self, child: str) -> HadoopPath:
-        return HadoopPath(self._spark, f"{self._text}/{child}")
+        return self._sibling(self._java_path(f"{self._text}/{child}"))
 
     @property
     def name(self) -> str:
-        return self._path.getName()
+        return self._text.rpartition("/")[2]
+
+    @property
+    def parent(self) -> HadoopPath:
+        return self._sibling(self._path.getParent())
 
     @property
     def uri(self) -> str:
@@ -35,8 +40,29 @@ class HadoopPath:
     def children(self) -> list[HadoopPath]:
         """The entries of this folder; none if it does not exist."""
         entries = self._fs.listStatus(self._path) if self.exists() else []
-        return [HadoopPath(self._spark, entry.getPath().toString()) for entry in entries]
+        return [self._sibling(entry.getPath()) for entry in entries]
+
+    def listing(self) -> object:
+        """The path of this file, or those of this folder's entries, as a Java array."""
+        return self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
 
     def touch(self) -> None:
         """Create an empty marker file here, and the folders above it."""
         self._fs.createNewFile(self._path)
+
+    def size(self) -> int:
+        """The bytes of all files in and below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def move_files_to(self, folder: HadoopPath) -> None:
+        """Move the files of this folder into another on the same file system."""
+        self._fs.mkdirs(folder._path)
+        for file in self.children():
+            if not self._fs.rename(file._path, (folder / file.name)._path):
+                raise OSError(f"could not move {file} to {folder}")
+
+    def _sibling(self, java_path: object) -> HadoopPath:
+        """Another path on the same file system, without looking that up again."""
+        other = HadoopPath.__new__(HadoopPath)
+        vars(other).update(vars(self), _path=java_path, _text=java_path.toString())
+        return other

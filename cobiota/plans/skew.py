@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cobiota.functions.hashing import each_slot, hash_slot, slots_for
 
+STREAM_SALTS = 16
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows`` to ``table`` such that a hot key of ``rows`` can be split over many tasks.
@@ -19,24 +21,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     before or after the join shares the join's partitioning, and a giant network then lands in one task.
     Null-safe equality partitions on derived expressions that no aggregation shares, so the split always
     applies and the next aggregation spreads by its own, finer, key.
+
+    Spark does not adapt the plan of a stateful stream. So there each key of ``rows`` is dealt over ``STREAM_SALTS``
+    tasks, and ``table`` is repeated for each. It is then never broadcast, since its estimated size ignores that.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if rows.isStreaming and "_salt" not in keys:
+        repeated = table.withColumn("_salt", each_slot(STREAM_SALTS)).hint("merge")
+        salted = rows.withColumn("_salt", hash_slot(STREAM_SALTS, *rows.columns))
+        return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
     aliases = {key: f"_lookup_{key}" for key in keys}
     complete = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     matches = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(complete.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: str, how: str, salt_by: str, salts: int = 16) -> DataFrame:
-    """A :func:`lookup` for stateful streams, where Spark does not adapt plans and so splits no partition.
-
-    Each key of ``rows`` is dealt over ``salts`` tasks by the column ``salt_by``, and ``table`` is repeated for
-    each. The repeated table is never broadcast, since Spark's estimate of its size ignores the repeats.
-    """
-    repeated = table.withColumn("_salt", each_slot(salts)).hint("merge")
-    return lookup(rows.withColumn("_salt", hash_slot(salts, salt_by)), repeated, [on, "_salt"], how).drop("_salt")
-
-
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
 ) -> DataFrame:

@@ -27,7 +27,8 @@ FROM (SELECT DISTINCT * FROM samples) LEFT JOIN shares USING (study_id, sample_i
 CORE_TAXA = f"""
 WITH {CELLS}, {LINKS},
 core AS (
-    SELECT study_id, taxon, count(*) / (SELECT count(*) FROM samples s WHERE s.study_id = c.study_id) AS prevalence
+    SELECT study_id, taxon,
+           count(*) / (SELECT count(DISTINCT s.sample_id) FROM samples s WHERE s.study_id = c.study_id) AS prevalence
     FROM cells c GROUP BY study_id, taxon
 )
 SELECT c.study_id, taxon, prevalence, count(DISTINCT network_id) AS n_networks, count(DISTINCT partner) AS n_partners

@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from cobiota.operators import edges
 from cobiota.operators.metadata import habitat_term
-from cobiota.queries.inputs import listed_edges
+from cobiota.queries.inputs import listed_edges, weak_pairs
 from cobiota.schema import Rank
 from cobiota.sources.snapshot import Snapshot
 
-WEAK_WEIGHT = 0.1
-
 
 def list_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The networks that set operations and agglomeration take when given no list."""
@@ -66,5 +64,4 @@ def match_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The networks without the pairs that some feed row found too weak."""
     tables = Snapshot(spark, data_dir)
-    weak = tables["edge_feed"].where(F.abs("weight") < WEAK_WEIGHT)
-    return edges.remove_edges(listed_edges(tables), weak).drop("study_id")
+    return edges.remove_edges(listed_edges(tables), weak_pairs(tables)).drop("study_id")

@@ -1,4 +1,4 @@
-"""Looking into raw files without importing them. Unsound files give no rows."""
+"""Looking into raw files without importing them. The readers give no rows for unsound files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cobiota.operators import admission, matrices, relabel
 from cobiota.sources import abundance_tsv, biom, edge_list, graph_documents
 from cobiota.sources.files import RawFiles
-from cobiota.sources.formats import read_matrices, read_networks
+from cobiota.sources.formats import explain_files, read_matrices, read_networks
 from cobiota.sources.snapshot import Snapshot
 
 
@@ -75,6 +75,11 @@ def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_networks(_network_files(spark, data_dir)).sizes()
 
 
+def explain_unsound_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each unsound matrix or network file is refused, so that it can be repaired and handed in again."""
+    return explain_files(_matrix_files(spark, data_dir), _network_files(spark, data_dir))
+
+
 def name_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study name that the name map gives each matrix file, to check the map before an import."""
     tables = Snapshot(spark, data_dir)

@@ -1,11 +1,14 @@
 """The starting points that many queries share."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cobiota.operators.abundance import valid_reads
 from cobiota.operators.edges import select_networks
 from cobiota.schema import Tables
 
+WEAK_WEIGHT = 0.1
+
 
 def listed_edges(tables: Tables) -> DataFrame:
     """The canonical edges of all listed networks."""
@@ -22,6 +25,11 @@ def study_edges(tables: Tables) -> DataFrame:
     return select_networks(tables["edges"], study_networks(tables))
 
 
+def weak_pairs(tables: Tables) -> DataFrame:
+    """The rows of the edge feed whose re-estimated weight is too close to zero."""
+    return tables["edge_feed"].where(F.abs("weight") < WEAK_WEIGHT)
+
+
 def count_tables(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The counts, and the two tables that say which of them belong to a study."""
     return tables["counts"], tables["samples"], tables["taxonomy"]

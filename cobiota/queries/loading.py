@@ -18,7 +18,8 @@ def load_store(spark: SparkSession, data_dir: str) -> DataFrame:
     given = Snapshot(spark, data_dir)
     store = Store.trial(spark).restore(given, ["studies", "networks"])
     matrices, networks = RawFiles(given["matrix_files"]), RawFiles(given["network_files"])
-    return imports.load_store(store, matrices, networks, given["name_map"], given["source_map"])
+    report = imports.load_store(store, matrices, networks, given["name_map"], given["source_map"])
+    return report.drop("reason", "detail")
 
 
 def import_studies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,4 +54,4 @@ def files_to_genus_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = workflows.files_to_rank_networks(
         Store.trial(spark), matrices, networks, Rank.Genus, given["name_map"], given["source_map"]
     )
-    return edges.drop("base_id")
+    return edges.drop("base_id", "status")

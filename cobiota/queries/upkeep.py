@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobiota.functions.numbers import finite
-from cobiota.jobs import deletions, updates
-from cobiota.jobs.extraction import run_sql
-from cobiota.operators import integrity
+from cobiota.jobs import curation, deletions, updates
+from cobiota.jobs.statements import Refused, modify, run_sql
+from cobiota.operators import integrity, merging
+from cobiota.operators.edges import annotate_edges
 from cobiota.plans.combine import union_all
 from cobiota.plans.scratch import stage
 from cobiota.plans.skew import lookup
-from cobiota.queries.inputs import listed_edges
-from cobiota.schema import TABLE_SCHEMAS, Tables
+from cobiota.queries.inputs import listed_edges, weak_pairs
+from cobiota.schema import TABLE_SCHEMAS, Rank, Tables
 from cobiota.sources.snapshot import Snapshot
 from cobiota.store import Store
 
@@ -29,6 +30,18 @@ READS_PER_PHYLUM_IN_RANGE = """
     GROUP BY study_id, phylum
 """
 
+CLEAN_UP = [
+    """INSERT INTO studies
+       SELECT DISTINCT study_id FROM networks LEFT ANTI JOIN studies USING (study_id) WHERE study_id IS NOT NULL""",
+    "INSERT INTO edges SELECT network_id, source, target, weight FROM (SELECT DISTINCT * FROM edge_feed)",
+    """INSERT INTO edges SELECT network_id, source, target, weight FROM (SELECT DISTINCT * FROM edge_feed)
+       WHERE source IS NOT NULL AND target IS NOT NULL AND network_id IN (SELECT network_id FROM networks)""",
+    "UPDATE counts SET abundance = 0 WHERE abundance IS NULL OR abundance < 0",
+    "DELETE FROM counts WHERE abundance = 0",
+    "DELETE FROM networks WHERE study_id IS NULL",
+    "DROP TABLE sample_meta",
+]
+
 
 def _row_counts(tables: Tables, column: str) -> DataFrame:
     rows = F.count("*").alias(column)
@@ -127,6 +140,38 @@ def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sql(spark, Snapshot(spark, data_dir), READS_PER_PHYLUM_IN_RANGE, values)
 
 
+def sql_modify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the statements of ``CLEAN_UP`` and note, after each, whether it was refused and what each table holds."""
+    given = Snapshot(spark, data_dir)
+    store = Store.trial(spark).restore(given)
+    given["edge_feed"].createOrReplaceTempView("edge_feed")
+    observed = []
+    for step, statement in enumerate(CLEAN_UP, 1):
+        try:
+            changed, refused = modify(store, statement), False
+        except Refused:
+            changed, refused = {}, True
+        by_table = F.map_from_arrays(F.lit(list(TABLE_SCHEMAS)), F.lit([changed.get(name, 0) for name in TABLE_SCHEMAS]))
+        facts = [F.lit(step), "table_name", F.lit(refused), by_table[F.col("table_name")].cast("long"), "n_rows"]
+        observed.append(stage(store.inventory()).select(*facts).toDF("step", "table_name", "refused", "n_changed", "n_rows"))
+    return union_all(observed)
+
+
+def curate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove weak pairs, merge edges between genera, then merge each genus; return the networks as stored."""
+    given = Snapshot(spark, data_dir)
+    store = Store.trial(spark).restore(given, ["networks", "edges", "taxonomy"])
+    curation.remove_pairs(store, weak_pairs(given))
+    curation.merge_edges(store, merging.first_edge_pairs(listed_edges(store), store["taxonomy"], Rank.Genus), Rank.Genus)
+    curation.merge_nodes(store, merging.label_groups(listed_edges(store), store["taxonomy"], Rank.Genus), Rank.Genus)
+
+    updates.recount(store, store["networks"].where(F.col("edge_num").isNull()))
+    networks = store["networks"].select("network_id", "node_num", "edge_num")
+    edges = annotate_edges(listed_edges(store), store["taxonomy"], Rank.Genus, "left").drop("study_id")
+    edges = edges.withColumnsRenamed({"source_label": "source_genus", "target_label": "target_genus"})
+    return union_all([networks.where(F.col("edge_num") == 0), lookup(edges, networks, "network_id")])
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing parents under the nine foreign keys."""
     return integrity.check_foreign_keys(Snapshot(spark, data_dir))

@@ -22,8 +22,8 @@ _OFFERED_AND_ACCEPTED = [f"SELECT '{t}', count(*), (SELECT count(*) FROM good_{t
 APPEND_ROWS = f"""
 WITH good_studies AS (FROM studies),
 good_networks AS (FROM networks WHERE {_IN_STUDIES}),
-good_taxonomy AS (FROM taxonomy WHERE {_IN_STUDIES}),
-good_samples AS (FROM samples WHERE {_IN_STUDIES}),
+good_taxonomy AS (SELECT DISTINCT * FROM taxonomy WHERE {_IN_STUDIES}),
+good_samples AS (SELECT DISTINCT * FROM samples WHERE {_IN_STUDIES}),
 good_sample_meta AS (FROM sample_meta c WHERE {_IN_STUDIES} AND {_IN_SAMPLES}),
 good_counts AS (FROM counts c WHERE {_IN_STUDIES} AND {_IN_SAMPLES} AND {_IN_TAXONOMY}),
 good_edges AS (FROM edges WHERE network_id IS NULL OR network_id IN (SELECT network_id FROM good_networks)),
@@ -33,6 +33,33 @@ tallies(table_name, offered, accepted) AS (
 SELECT *, offered - accepted AS quarantined FROM tallies
 """
 
+SQL_MODIFY = f"""
+WITH feed AS (
+    SELECT *, source IS NOT NULL AND target IS NOT NULL AS has_ends,
+           network_id IN (SELECT network_id FROM networks) AS listed
+    FROM (SELECT DISTINCT * FROM edge_feed)
+),
+added AS (SELECT network_id FROM feed WHERE has_ends AND listed),
+all_at_once AS (SELECT network_id FROM feed WHERE NOT EXISTS (FROM feed WHERE NOT has_ends OR NOT listed)),
+all_edges AS (SELECT network_id FROM edges UNION ALL FROM added UNION ALL FROM all_at_once),
+changes(step, table_name, n, growth) AS (
+    SELECT 1, 'studies', count(DISTINCT study_id), 1 FROM networks ANTI JOIN studies USING (study_id)
+    UNION ALL SELECT 2, 'edges', count(*), 1 FROM all_at_once
+    UNION ALL SELECT 3, 'edges', count(*), 1 FROM added
+    UNION ALL SELECT 4, 'counts', count(*), 0 FROM counts WHERE abundance IS NULL OR abundance < 0
+    UNION ALL SELECT 5, 'counts', count(*), -1 FROM counts WHERE abundance IS NULL OR abundance <= 0
+    UNION ALL SELECT 6, 'networks', count(*), -1 FROM networks WHERE study_id IS NULL
+    UNION ALL SELECT 6, 'edges', count(*), -1 FROM all_edges JOIN networks USING (network_id) WHERE study_id IS NULL
+    UNION ALL SELECT 7, 'sample_meta', count(*), -1 FROM sample_meta
+),
+sizes AS ({_UNION.join(f"SELECT '{name}' AS table_name, count(*) AS size FROM {name}" for name in TABLE_SCHEMAS)})
+SELECT step::INT AS step, table_name, step = 2 AND EXISTS (FROM feed WHERE NOT has_ends OR NOT listed) AS refused,
+       coalesce(n, 0) AS n_changed,
+       CASE WHEN (step, table_name) <> (7, 'sample_meta')
+            THEN size + sum(coalesce(n * growth, 0)) OVER (PARTITION BY table_name ORDER BY step) END::BIGINT AS n_rows
+FROM (SELECT *, unnest(range(1, 8)) AS step FROM sizes) LEFT JOIN changes USING (step, table_name)
+"""
+
 APPEND_EDGES = f"""
 WITH {GOOD_FEED}
 SELECT feed_id, f.network_id,

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import codecs
 import re
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from cobiota.plans.scratch import stage
-from cobiota.plans.skew import spread
+from cobiota.plans.combine import union_all
+from cobiota.plans.paths import HadoopPath
+from cobiota.plans.scratch import measuring, stage
+from cobiota.plans.skew import lookup, spread
+from cobiota.sources.parsed import faults_of, first_fault
 
-# Line-based files larger than this are read in splits by many tasks instead of whole by one.
-WHOLE_FILE_BYTES = 128 * 1024 * 1024
-LINE_BASED_EXTENSIONS = ["txt", "tsv"]
+# Files larger than this are read in splits by many tasks instead of whole by one, with the same result.
+WHOLE_FILE_BYTES = 128 << 20
+# The longest text that a task takes in one piece: a line, or a JSON, GraphML or GML document.
+MAX_TEXT_BYTES = 1 << 30
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
+_JSON_START = r"^\s*\{"
+_NOT_TEXT = "unknown_format", "the file is binary, or text in another encoding than UTF-8"
+_TOO_LARGE = "too_large", "a line, or a document that can only be read whole, is too long for one task"
 
 
 def file_stem(file_name: Column | str = "file_name") -> Column:
@@ -33,47 +40,60 @@ def file_extension(file_name: Column | str = "file_name") -> Column:
 
 @dataclass(frozen=True)
 class RawFiles:
-    """A set of files with distinct names.
+    """A set of files with distinct names. Each is in one of three parts, which have ``file_name`` and ``modified_at``.
 
-    ``whole`` has a row of ``file_name``, ``modified_at`` and ``content`` (text or bytes) per file. Files too
-    large for that are in ``split`` instead, with ``position`` and ``line`` in place of ``content``.
+    ``whole`` has a file's ``content`` as text or bytes, or null if it was too large to take. ``split`` has a large
+    file's ``line`` at each ``position``, and whether the file ``is_json``. ``unread`` has a file's ``fault``.
     """
 
     whole: DataFrame
     split: DataFrame | None = None
-
-    @property
-    def holds_bytes(self) -> bool:
-        return dict(self.whole.dtypes)["content"] == "binary"
+    unread: DataFrame | None = None
 
     def listing(self) -> DataFrame:
         """``file_name`` and ``modified_at`` of every file."""
-        listed = self.whole.select("file_name", "modified_at")
-        return listed if self.split is None else listed.union(self.split.select(*listed.columns).distinct())
+        parts = [part.select("file_name", "modified_at") for part in vars(self).values() if part is not None]
+        return union_all(parts) if self.split is None else union_all(parts).distinct()
 
     def named(self, condition: Column) -> RawFiles:
         """The files whose ``file_name`` meets the condition."""
-        return RawFiles(self.whole.where(condition), None if self.split is None else self.split.where(condition))
-
-    def texts(self, condition: Column | None = None) -> DataFrame:
-        """``file_name`` and ``content`` of the whole files that are UTF-8 text and meet the condition."""
-        content = F.col("content")
-        if self.holds_bytes:
-            content = F.regexp_replace(F.try_validate_utf8(content.cast("string")), _BYTE_ORDER_MARK, "")
-        texts = self.whole.select("file_name", content.alias("content")).where(F.col("content").isNotNull())
-        return spread(texts if condition is None else texts.where(condition), "file_name")
-
-    def lines(self, condition: Column | None = None) -> DataFrame:
-        """``file_name``, a sortable ``position`` and ``line``, without its LF or CRLF.
-
-        Covers the split files and those whole texts that meet the condition. An empty text has one line.
-        """
-        numbered = self.texts(condition).select("file_name", F.posexplode(F.split("content", "\n")))
+        return RawFiles(*(None if part is None else part.where(condition) for part in vars(self).values()))
+
+    def faults(self) -> DataFrame:
+        """``file_name``, ``reason`` and ``detail`` of the files that give neither a text nor lines."""
+        fault = first_fault((F.col("content").isNotNull(), *_TOO_LARGE), (self._text().isNotNull(), *_NOT_TEXT))
+        whole = (self.whole if self._holds_bytes() else self.whole.limit(0)).withColumn("fault", fault)
+        return union_all(faults_of(part) for part in (whole, self.unread) if part is not None)
+
+    def texts(self, json_only: bool = False) -> DataFrame:
+        """``file_name`` and ``content`` of every text, or of those whose first character, blanks aside, is a brace."""
+        texts = self._whole_texts(F.col("content").rlike(_JSON_START) if json_only else F.lit(True))
+        if self.split is None:
+            return texts
+        in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
+        lines = self.split.where("is_json") if json_only else self.split
+        return texts.union(lines.groupBy("file_name").agg(F.array_join(in_order, "\n")))
+
+    def lines(self, but_json: bool = False) -> DataFrame:
+        """``file_name``, a sortable ``position`` and ``line``, without its LF or CRLF. An empty text has one line."""
+        texts = self._whole_texts(~F.col("content").rlike(_JSON_START) if but_json else F.lit(True))
+        numbered = texts.select("file_name", F.posexplode(F.split("content", "\n")))
         lines = numbered.select("file_name", _position(F.lit(0), F.col("pos")), F.col("col").alias("line"))
         if self.split is not None:
-            lines = lines.union(self.split.select(*lines.columns))
+            lines = lines.union((self.split.where("NOT is_json") if but_json else self.split).select(*lines.columns))
         return lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
 
+    def _holds_bytes(self) -> bool:
+        return dict(self.whole.dtypes)["content"] == "binary"
+
+    def _text(self) -> Column:
+        decoded = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), _BYTE_ORDER_MARK, "")
+        return decoded if self._holds_bytes() else F.col("content")
+
+    def _whole_texts(self, condition: Column) -> DataFrame:
+        texts = self.whole.select("file_name", self._text().alias("content"))
+        return spread(texts.where(F.col("content").isNotNull() & condition), "file_name")
+
 
 def _position(block: Column, line: Column) -> Column:
     return F.struct(block.cast("long").alias("block"), line.cast("long").alias("line")).alias("position")
@@ -95,36 +115,58 @@ def _identity() -> list[Column]:
     return [_unescaped(F.col("_metadata.file_name")), modified_at.alias("modified_at")]
 
 
-def read_files(spark: SparkSession, location: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> RawFiles:
+def read_files(
+    spark: SparkSession, location: str, whole_file_bytes: int = WHOLE_FILE_BYTES, max_text_bytes: int = MAX_TEXT_BYTES
+) -> RawFiles:
     """One file, or the files directly inside a folder.
 
-    Like every Spark reader, this passes over hidden files, whose names start with ``_`` or ``.``.
+    Spark's readers pass over hidden files, whose names start with ``_`` or ``.``; those are listed as unread.
     """
-    path = _literal_path(location)
-    too_large = F.col("_metadata.file_size") > whole_file_bytes
-    in_splits = too_large & file_extension("_metadata.file_name").isin(LINE_BASED_EXTENSIONS)
+    path, is_large = _literal_path(location), F.col("_metadata.file_size") > whole_file_bytes
     scanned = spark.read.format("binaryFile").load(path)
-    n_scanned, any_in_splits = scanned.agg(F.count("*"), F.bool_or(in_splits)).first()
-
-    whole = scanned.where(~in_splits).select(*_identity(), "content")
-    if (empty := _empty_files(scanned, n_scanned)) is not None:
-        whole = whole.unionByName(empty, allowMissingColumns=True)
-    if not any_in_splits:
-        return RawFiles(whole)
-    lines = spark.read.text(path, lineSep="\n").where(in_splits)
+    seen, any_large = measuring(stage, scanned.select(*_identity(), "length"), F.max("length") > whole_file_bytes)
+
+    # Spark lists empty files but scans no row for them.
+    listed = _as_frame(spark, scanned._jdf.inputFiles()).select(_unescaped(F.col("name")), F.lit(b"").alias("content"))
+    whole = union_all([scanned.where(~is_large).select(*_identity(), "content"), stage(listed.join(seen, "file_name", "anti"))])
+    entries = _as_frame(spark, HadoopPath(spark, location).listing()).toDF("file_name")
+    is_visible = first_fault((~F.col("file_name").rlike("^[._]"), "hidden", "the name starts with a dot or an underscore"))
+    unread = entries.withColumns({"modified_at": F.lit(None).cast("timestamp_ntz"), "fault": is_visible})
+    unread = stage(unread.dropna(subset="fault").join(listed, "file_name", "anti"))
+    if not any_large:
+        return RawFiles(whole, unread=unread)
+
+    reader = spark.read.option("mapreduce.input.linerecordreader.line.maxlength", max_text_bytes)
     position = _position(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    line = F.regexp_replace("value", _BYTE_ORDER_MARK, "").alias("line")
-    return RawFiles(whole, lines.select(*_identity(), position, line))
-
-
-def _empty_files(scanned: DataFrame, n_scanned: int) -> DataFrame | None:
-    """Spark lists empty files but scans no row for them, so their names are taken from its listing."""
-    paths = scanned.inputFiles()
-    if len(paths) == n_scanned:
-        return None
-    listed = scanned.sparkSession.createDataFrame(pa.table({"path": paths}))
-    names = listed.select(_unescaped(F.substring_index("path", "/", -1)), F.lit(b"").alias("content"))
-    return stage(names.join(scanned.select(*_identity()), "file_name", "left_anti"))
+    lines = stage(reader.text(path, lineSep="\n").where(is_large).select(_identity()[0], position, F.col("value").alias("line")))
+    large = stage(_inspected(seen.where(F.col("length") > whole_file_bytes), lines, max_text_bytes))
+    split = lookup(lines, large.where(F.col("fault").isNull()).drop("fault"), "file_name")
+    return RawFiles(whole, split, union_all([unread, large.dropna(subset="fault").drop("is_json")]))
+
+
+def _inspected(files: DataFrame, lines: DataFrame, max_text_bytes: int) -> DataFrame:
+    """Whether each split file ``is_json``, and its ``fault`` if it cannot be read as text."""
+    line, length = F.col("line"), F.col("length")
+    facts = lines.groupBy("file_name").agg(
+        F.min_by(line.rlike(_JSON_START), F.when(line.rlike(r"\S"), F.col("position"))).alias("is_json"),
+        F.bool_and(F.is_valid_utf8(line)).alias("is_text"),
+        F.sum(F.octet_length(line) + 1).alias("bytes"),
+    )
+    # The reader drops a byte order mark, and any line that is too long.
+    all_lines_read = F.col("bytes") + len(codecs.BOM_UTF8) >= length
+    is_document = F.col("is_json") | file_extension().isin("graphml", "gml")
+    fault = first_fault((all_lines_read & ~(is_document & (length > max_text_bytes)), *_TOO_LARGE), (F.col("is_text"), *_NOT_TEXT))
+    inspected = files.join(facts, "file_name", "left").fillna(False, "is_json")
+    return inspected.select("file_name", "modified_at", "is_json", fault.alias("fault"))
+
+
+def _as_frame(spark: SparkSession, paths: object) -> DataFrame:
+    """The last ``name`` of each path in a Java array, which never leaves the JVM."""
+    jvm = spark._jvm
+    entries = jvm.scala.jdk.javaapi.CollectionConverters.asJava(jvm.scala.Predef.genericWrapArray(paths).toVector())
+    texts = jvm.com.google.common.collect.Lists.transform(entries, jvm.com.google.common.base.Functions.toStringFunction())
+    listed = spark._jsparkSession.createDataset(texts, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(listed, spark).select(F.substring_index("value", "/", -1).alias("name"))
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -138,7 +180,13 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
     return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in a folder, as a stream of ``file_name``, ``modified_at`` and ``content``."""
-    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return reader.load(str(folder)).select(*_identity(), "content")
+def watch_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, max_text_bytes: int = MAX_TEXT_BYTES
+) -> DataFrame:
+    """The files that arrive in a folder, as a stream of ``file_name``, ``modified_at`` and ``content``.
+
+    A stream takes each file in one piece. One that is too large for that has no content, and is reported so.
+    """
+    arriving = file_stream(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(str(folder))
+    fits = F.col("length") <= max_text_bytes
+    return union_all([arriving.where(fits).select(*_identity(), "content"), arriving.where(~fits).select(*_identity())])

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from cobiota.operators.relabel import relabel_nodes
 from cobiota.plans.combine import side_by_side, union_all
 from cobiota.plans.scratch import stage
-from cobiota.sources.abundance_tsv import read_abundance_tsv
+from cobiota.sources.abundance_tsv import HEADER_START, read_abundance_tsv
 from cobiota.sources.biom import read_biom_json
-from cobiota.sources.biom_hdf5 import read_biom_hdf5
 from cobiota.sources.edge_list import read_edge_lists
 from cobiota.sources.files import RawFiles
 from cobiota.sources.graph_documents import read_graph_documents
@@ -17,18 +19,39 @@ from cobiota.sources.parsed import Graphs, Matrices
 
 
 def read_matrices(files: RawFiles) -> Matrices:
-    """All sound abundance matrices. The content of a file decides its format."""
-    readers = [read_biom_json, read_abundance_tsv, *([read_biom_hdf5] if files.holds_bytes else [])]
+    """All abundance matrices. The content of a file decides its format."""
+    readers = [read_biom_json, read_abundance_tsv]
     formats = side_by_side(files.whole.sparkSession, *[partial(read, files) for read in readers])
-    return Matrices(*(union_all(parts) for parts in zip(*formats)))
+    matrices = Matrices(*(union_all(parts) for parts in zip(*formats)))
+    unknown = f"the text is not JSON and has no header line that starts with {HEADER_START}"
+    return matrices._replace(faults=_all_faults(files, matrices.headers, matrices.faults, unknown))
 
 
 def read_networks(files: RawFiles) -> Graphs:
-    """All sound networks, relabelled and with ``source <= target``. The extension decides the format."""
+    """All networks, relabelled and with ``source <= target``. The extension decides the format."""
 
     def documents() -> Graphs:
         graphs = relabel_nodes(read_graph_documents(files))
         return graphs._replace(edges=stage(graphs.edges))
 
     formats = side_by_side(files.whole.sparkSession, documents, lambda: read_edge_lists(files))
-    return Graphs(*(union_all(parts) for parts in zip(*formats)))
+    graphs = Graphs(*(union_all(parts) for parts in zip(*formats)))
+    unknown = "the extension is none of txt, graphml and gml"
+    return graphs._replace(faults=_all_faults(files, graphs.files, graphs.faults, unknown))
+
+
+def explain_files(matrices: RawFiles | None = None, networks: RawFiles | None = None) -> DataFrame:
+    """Why an import would refuse each unsound file: its ``kind``, ``file_name``, ``reason`` and ``detail``.
+
+    The reason is the first that applies of ``hidden``, ``too_large``, ``unknown_format``, ``syntax``, ``bad_length``,
+    ``bad_id``, ``bad_reference``, ``bad_number`` and ``long_lineage``.
+    """
+    kinds = [("matrix", read_matrices, matrices), ("network", read_networks, networks)]
+    return union_all(read(files).faults.select(F.lit(kind).alias("kind"), "*") for kind, read, files in kinds if files)
+
+
+def _all_faults(files: RawFiles, sound: DataFrame, faults: DataFrame, unknown: str) -> DataFrame:
+    """A row for every file that is not sound. One that no reader has taken up is of an unknown format."""
+    unsound = files.listing().select("file_name").join(sound, "file_name", "left_anti")
+    explained = unsound.join(faults.union(files.faults()), "file_name", "left")
+    return explained.fillna({"reason": "unknown_format", "detail": unknown})

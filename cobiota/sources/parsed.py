@@ -1,14 +1,31 @@
-"""What the readers deliver, whatever the file format. Unsound files appear in none of it."""
+"""What the readers deliver, whatever the file format. Unsound files appear only among the ``faults``."""
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobiota.plans.skew import lookup
 
+# A document is staged in rows of at most this many taxa, cells, nodes or edges.
+ENTRIES_PER_ROW = 50_000
+
+
+def first_fault(*rules: tuple[Column, str, Column | str]) -> Column:
+    """The ``reason`` and ``detail`` of the first rule whose condition is not true, or null if all are."""
+    faults = [
+        F.when(~holds.eqNullSafe(True), F.struct(F.lit(reason).alias("reason"), F.lit(detail).alias("detail")))
+        for holds, reason, detail in rules
+    ]
+    return F.coalesce(*faults)
+
+
+def faults_of(files: DataFrame) -> DataFrame:
+    """``file_name``, ``reason`` and ``detail`` of the rows that have a ``fault``."""
+    return files.where(F.col("fault").isNotNull()).select("file_name", "fault.*")
+
 
 class Matrices(NamedTuple):
     """Abundance matrices. Every DataFrame starts with ``file_name``.
@@ -17,11 +34,13 @@ class Matrices(NamedTuple):
     (a JSON object as text, or null).
     ``taxa``: ``taxon`` and its raw ``lineage``.
     ``cells``: ``taxon``, ``sample_id`` and ``abundance`` of each cell that is not zero.
+    ``faults``: the ``reason`` and ``detail`` of each unsound file.
     """
 
     headers: DataFrame
     taxa: DataFrame
     cells: DataFrame
+    faults: DataFrame
 
     def sizes(self) -> DataFrame:
         """``tax_num`` and ``sample_num`` per file, all-zero taxa and samples included."""
@@ -50,11 +69,13 @@ class Graphs(NamedTuple):
     ``files``: one row per file, also for a graph without nodes.
     ``nodes``: each ``node`` once, isolated ones included, with its non-empty ``name`` or null.
     ``edges``: ``source``, ``target`` and ``weight``.
+    ``faults``: the ``reason`` and ``detail`` of each unsound file.
     """
 
     files: DataFrame
     nodes: DataFrame
     edges: DataFrame
+    faults: DataFrame
 
     def sizes(self) -> DataFrame:
         """``node_num``, isolated nodes included, and ``edge_num`` per file."""

@@ -1,0 +1,66 @@
+"""How the rows of a table are dealt over folders."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cobiota.functions.hashing import hash_slot
+
+BUCKET_BYTES = 1 << 30
+ROW_BYTES = 16
+MOST_BUCKETS = 1 << 29
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Hash buckets of the ``key`` columns, in levels: ``fewest`` buckets on the first, and twice as many on each next.
+
+    Rows are written to the level whose buckets hold about ``bucket_bytes`` at the table's present size, so a bucket
+    that has outgrown that splits when it is next rewritten. A key that would fill a quarter of a bucket goes to the
+    last level, where it is alone. Wherever its rows have gone, a key can only be in one bucket of each level.
+    """
+
+    key: list[str]
+    fewest: int
+    bucket_bytes: int = BUCKET_BYTES
+
+    def place(self, rows: DataFrame, table_bytes: int) -> DataFrame:
+        """``rows`` with the ``bucket`` that each is to be written to."""
+        alone, large = self._bucket((MOST_BUCKETS // self.fewest).bit_length() - 1), []
+        if 4 * _bytes_read(rows) >= self.bucket_bytes:
+            is_large = 4 * ROW_BYTES * F.col("count") >= self.bucket_bytes
+            sizes = rows.groupBy(alone.alias("bucket")).count()
+            n_rows, large = sizes.agg(F.sum("count"), F.collect_list(F.when(is_large, F.col("bucket")))).first()
+            table_bytes += ROW_BYTES * (n_rows or 0)
+        shared = self._bucket((table_bytes // (self.fewest * self.bucket_bytes)).bit_length())
+        return rows.withColumn("bucket", F.when(alone.isin(large), alone).otherwise(shared) if large else shared)
+
+    def possible(self, keys: DataFrame, existing: Iterable[int]) -> list[int]:
+        """Those of the ``existing`` buckets that may hold one of ``keys``."""
+        existing = list(existing)
+        levels = {(bucket // self.fewest + 1).bit_length() - 1 for bucket in existing}
+        if not levels:
+            return []
+        candidates = keys.select(F.explode(F.array(*map(self._bucket, levels))).alias("bucket"))
+        return buckets_of(candidates.where(F.col("bucket").isin(existing)))
+
+    def _bucket(self, level: int) -> Column:
+        width = self.fewest << level
+        return hash_slot(width, *self.key) + (width - self.fewest)
+
+
+def buckets_of(rows: DataFrame) -> list[int]:
+    """At most one value per bucket of the table is collected."""
+    return [row.bucket for row in rows.select("bucket").distinct().collect()]
+
+
+def _bytes_read(rows: DataFrame) -> int:
+    """Spark's own estimate of the result or, since that of a join is far too high, of all that goes into it."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    inputs = sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    return min(inputs, int(str(plan.stats().sizeInBytes())))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import atexit
 import hashlib
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark import SparkContext
@@ -16,6 +16,8 @@ from cobiota.plans.combine import side_by_side, union_all
 from cobiota.plans.paths import HadoopPath
 from cobiota.plans.scratch import at_end_of_scope, scratch_folder
 from cobiota.schema import INPUT_SCHEMAS, TABLE_SCHEMAS, Tables
+from cobiota.store.buckets import BUCKET_BYTES, Buckets
+from cobiota.store.change import CHANGES_FOLDER, Change
 from cobiota.store.table import Table, sql_string
 
 # What the jobs record on top of the data model. A null means that no job has filled the column in.
@@ -31,10 +33,12 @@ _BOOKKEEPING = {
 
 # Tables that appear once a job has something to put in them: schema and the columns they are spread by.
 _LOGS = {
-    "file_log": ("kind string, file_name string, name string, status string", ["file_name"]),
+    "file_log": (
+        "kind string, file_name string, name string, status string, reason string, detail string",
+        ["file_name"],
+    ),
     "row_quarantine": ("table_name string, reason string, content string", ["content"]),
     "feed_quarantine": (f"{INPUT_SCHEMAS['edge_feed']}, reason string", ["feed_id"]),
-    "pending_deletions": ("study_id string", ["study_id"]),
 }
 
 _BUCKETS_MARKER = "_buckets="
@@ -43,17 +47,26 @@ _BUCKETS_MARKER = "_buckets="
 class Store:
     """Read a table with ``store["edges"]`` and change it through ``store.table("edges")``.
 
-    ``buckets`` is fixed when the store is first created, and is the cluster's number of cores by default. The
-    tables are in the catalog under ``database``, which is derived from the location by default.
+    A table starts with ``buckets`` buckets, by default as many as the cluster has cores when the store is created,
+    and gets more as it grows, of about ``bucket_bytes`` each. The tables are in the catalog under ``database``,
+    which is derived from the location by default.
     """
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None, buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        database: str | None = None,
+        buckets: int | None = None,
+        bucket_bytes: int = BUCKET_BYTES,
+    ):
         self.spark = spark
         self.location = HadoopPath(spark, location)
         self.database = database or f"cobiota_{hashlib.sha256(str(self.location).encode()).hexdigest()[:16]}"
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"a database name has only letters, digits and underscores: {self.database!r}")
         self.buckets = self._recorded_buckets() or buckets or spark.sparkContext.defaultParallelism
+        self._bucket_bytes = bucket_bytes
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -79,11 +92,19 @@ class Store:
             self.table(name).create()
         return self
 
-    def open(self) -> Store:
-        """Like :meth:`create`, but absent tables are an error. Every job that writes starts with this."""
-        if not all((self.location / name).exists() for name in TABLE_SCHEMAS):
-            raise FileNotFoundError(f"there is no store at {self.location}; create it first")
-        return self.create()
+    def open(self, complete: bool = True) -> Store:
+        """Make the tables ready to write; every job that writes starts with this. ``complete`` demands all seven."""
+        present = [name for name in TABLE_SCHEMAS if self.table(name).has_folder()]
+        if self._recorded_buckets() is None or (complete and len(present) < len(TABLE_SCHEMAS)):
+            raise FileNotFoundError(f"there is no store with all its tables at {self.location}; create it first")
+        self._create_database()
+        for name in present:
+            self.table(name).create()
+        return self
+
+    def change(self) -> Change:
+        """A ``with`` block in which each table may be written once, and all those writes take effect together."""
+        return Change(self.spark, self.location / CHANGES_FOLDER)
 
     def drop(self) -> None:
         """Drop the seven tables and the logs, with their rows. The results and progress of streams stay."""
@@ -103,12 +124,17 @@ class Store:
         """A further table next to the seven, for results that a job keeps current."""
         if name not in self._tables:
             qualified, folder = f"{self.database}.{name}", self.location / name
-            self._tables[name] = Table(self.spark, qualified, folder, schema, spread_by, self.buckets)
+            buckets = Buckets(spread_by, self.buckets, self._bucket_bytes)
+            self._tables[name] = Table(self.spark, qualified, folder, schema, buckets)
         return self._tables[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def read_or_empty(self, name: str) -> DataFrame:
+        """The rows of one of the seven tables; none if it has been dropped."""
+        return self[name] if self.table(name).exists() else self.spark.createDataFrame([], TABLE_SCHEMAS[name]).limit(0)
+
     def inventory(self) -> DataFrame:
         """For each of the seven tables, whether it is ``present`` and, if so, its ``n_rows``."""
 
@@ -131,3 +157,14 @@ class Store:
     def _recorded_buckets(self) -> int | None:
         markers = [entry.name for entry in self.location.children() if entry.name.startswith(_BUCKETS_MARKER)]
         return int(markers[0].removeprefix(_BUCKETS_MARKER)) if markers else None
+
+
+def of_networks(tables: Tables, name: str, networks: Sequence[str] | None) -> DataFrame:
+    """The rows that ``networks`` or ``edges`` has for the named networks, or all. A store reads only their buckets."""
+    if not networks:
+        return tables[name]
+    rows = tables[name]
+    if isinstance(tables, Store):
+        names = tables.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(networks))).alias("network_id"))
+        rows = tables.table(name).around(names)
+    return rows.where(F.col("network_id").isin(list(networks)))

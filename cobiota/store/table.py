@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Callable
-from functools import reduce
+from contextlib import nullcontext
+from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cobiota.functions.hashing import hash_slot
 from cobiota.plans.paths import HadoopPath
-from cobiota.plans.scratch import OwnFolder, write_and_reread
+from cobiota.store.buckets import Buckets, buckets_of
+from cobiota.store.change import CHANGES_FOLDER, Change, committed_changes
+
+_PARTITION = "bucket="
 
 
 def sql_string(text: object) -> str:
@@ -22,57 +25,61 @@ def sql_string(text: object) -> str:
 
 
 class Table:
-    """Partitioned into a fixed number of buckets by the hash of the ``spread_by`` columns.
-
-    Hash buckets keep the number of folders independent of the number of studies and networks, and still let
-    a change to a few of them read and rewrite only their buckets. A hot bucket is written by many tasks.
+    """Partitioned into hash buckets, so that a change to a few keys reads and rewrites only their buckets, once.
 
-    A table has one writer at a time. The DataFrames given to :meth:`replace` are read more than once, so
-    stage any that are costly or that are themselves derived from this table.
+    A table has one writer at a time. The DataFrames given to it may be read more than once, so stage any that are
+    costly. Methods that take a ``change`` leave it to that to put their files in place.
     """
 
-    def __init__(
-        self, spark: SparkSession, name: str, folder: HadoopPath, schema: str, spread_by: list[str], buckets: int
-    ):
+    def __init__(self, spark: SparkSession, name: str, folder: HadoopPath, schema: str, buckets: Buckets):
         self.name = name
+        self.key = buckets.key
         self._spark = spark
         self._folder = folder
-        self._rewrites = HadoopPath(spark, f"{folder}.rewrites")
+        self._changes = folder.parent / CHANGES_FOLDER
         self._schema = schema
-        self._spread_by = spread_by
         self._buckets = buckets
         self._attached = False
 
     def exists(self) -> bool:
         return self._spark.catalog.tableExists(self.name)
 
+    def has_folder(self) -> bool:
+        """Whether the table is on disk, even if the catalog of this session does not know it yet."""
+        return self._folder.exists()
+
     def create(self) -> Table:
         """Create the table if it is absent; otherwise keep its rows and finish what a stopped run began."""
         if not (self._attached and self.exists()):
             self._attach()
-        for folder in self._rewrites.children():
-            if (folder / "_SUCCESS").exists() and not (folder / "_APPLIED").exists():
-                self._swap_in(self._spark.read.schema(self._stored().schema).parquet(str(folder)), folder)
+        for change in committed_changes(self._changes):
+            if (files := change / self._folder.name).exists() and not (files / "_APPLIED").exists():
+                self._swap_in(files)
         return self
 
     def drop(self) -> None:
         """Drop the table and its rows, if there are any."""
-        if self._folder.exists():
-            self.create()
-            if self._spark.catalog.getTable(self.name).tableType == "EXTERNAL":
-                self._set_option("partitionOverwriteMode", "static")
-                self._conformed(self._spark.range(0)).write.insertInto(self.name, overwrite=True)
+        if self._folder.exists() and self.create()._is_external():
+            self._set_option("partitionOverwriteMode", "static")
+            self._nothing().withColumn("bucket", F.lit(0)).write.insertInto(self.name, overwrite=True)
         self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
     def read(self) -> DataFrame:
         return self._stored().drop("bucket")
 
+    def around(self, keys: DataFrame) -> DataFrame:
+        """All rows of the buckets that may hold ``keys``, whose columns include the table's ``key``."""
+        return self._stored(self._buckets.possible(keys, self._existing())).drop("bucket")
+
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that equal a row of ``keys`` in all its columns, which include ``spread_by``."""
-        return self._matching(keys).drop("bucket")
+        """The rows that equal a row of ``keys`` in all its columns, which include the table's ``key``."""
+        return _join_keys(self.around(keys), keys, "left_semi")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, change: Change | None = None) -> None:
         """Add rows unchecked. Columns that ``rows`` lacks are null and columns the table lacks are ignored."""
+        if change:
+            self._write(self._conformed(rows), [], change)
+            return
         # Under the attempt id of a write that was killed, this commit would adopt that write's task output.
         self._set_option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         self._clustered(self._conformed(rows)).write.insertInto(self.name)
@@ -81,75 +88,82 @@ class Table:
         """Add the rows whose ``key`` the table does not hold yet."""
         self.append(rows.join(self.read().dropna(subset=key), key, "left_anti"))
 
-    def delete(self, keys: DataFrame) -> None:
+    def delete(self, keys: DataFrame, change: Change | None = None) -> None:
         """Remove the rows that :meth:`matching` finds."""
-        self._rewrite(self._buckets_holding(keys), keys)
+        if held := self._buckets_holding(keys):
+            self._write(_join_keys(self._stored(held), keys, "left_anti"), held, change)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace(self, keys: DataFrame, rows: DataFrame, change: Change | None = None) -> None:
         """Remove the rows that match ``keys`` and add ``rows``.
 
         If ``keys`` covers ``rows``, doing this twice is the same as doing it once, which makes every job
-        built on it safe to restart. Buckets with nothing to remove are appended to and not rewritten.
+        built on it safe to restart. Buckets with nothing to remove are added to and not rewritten.
         """
-        held = self._buckets_holding(keys)
-        self._rewrite(held, keys, rows)
-        if len(held) < self._buckets:
-            self.append(rows.where(~self._bucket().isin(held)) if held else rows)
+        rows = self._conformed(rows)
+        if held := self._buckets_holding(keys):
+            rows = rows.union(_join_keys(self._stored(held), keys, "left_anti").drop("bucket"))
+        self._write(rows, held, change)
 
     def compact(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Merge the small files that many appends leave behind, optionally thinning out the rows as well."""
-        self._overwrite(keep(self._stored()), _buckets_of(self._stored()))
+        self._write(keep(self.read()), self._existing(), None)
 
     def _stored(self, buckets: list[int] | None = None) -> DataFrame:
         stored = self._spark.table(self.name)
         return stored if buckets is None else stored.where(F.col("bucket").isin(buckets))
 
-    def _bucket(self) -> Column:
-        return hash_slot(self._buckets, *self._spread_by).alias("bucket")
+    def _existing(self) -> list[int]:
+        return [int(row[0].removeprefix(_PARTITION)) for row in self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+
+    def _buckets_holding(self, keys: DataFrame) -> list[int]:
+        possible = self._buckets.possible(keys, self._existing())
+        return buckets_of(_join_keys(self._stored(possible), keys, "left_semi")) if possible else []
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self._schema)}
-        columns = [f"CAST({name if name in rows.columns else 'NULL'} AS {types[name]}) AS {name}" for name in types]
-        return rows.selectExpr(*columns).select("*", self._bucket())
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self._spread_by)
-
-    def _matching(self, keys: DataFrame) -> DataFrame:
-        return _join_keys(self._stored(_buckets_of(keys.select(self._bucket()))), keys, "left_semi")
+        given = set(rows.columns)
+        return rows.selectExpr(*[f"CAST({name if name in given else 'NULL'} AS {types[name]}) AS {name}" for name in types])
 
-    def _buckets_holding(self, keys: DataFrame) -> list[int]:
-        if not self._spark.sql(f"SHOW PARTITIONS {self.name}").head():
-            return []
-        return _buckets_of(self._matching(keys))
+    def _nothing(self) -> DataFrame:
+        return self._conformed(self._spark.range(0)).limit(0)
 
-    def _rewrite(self, buckets: list[int], keys: DataFrame, rows: DataFrame | None = None) -> None:
-        if not buckets:
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        placed = self._buckets.place(rows, self._folder.size())
+        return placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.key)
+
+    def _write(self, rows: DataFrame, outdated: list[int], change: Change | None) -> None:
+        """Write ``rows`` beside the table, to be added to it once the ``outdated`` buckets are emptied."""
+        with nullcontext(change) if change else Change(self._spark, self._changes) as change:
+            files = change.folder / self._folder.name
+            self._clustered(rows).write.partitionBy("bucket").parquet(str(files))
+            for bucket in outdated:
+                (files / f"_outdated/{bucket}").touch()
+            change.swaps[self._folder.name] = partial(self._swap_in, files)
+
+    def _swap_in(self, files: HadoopPath) -> None:
+        """Every step can be repeated after a stop."""
+        if not (files / "_EMPTIED").exists():
+            self._empty([entry.name for entry in (files / "_outdated").children()])
+            (files / "_EMPTIED").touch()
+        if buckets := [entry for entry in files.children() if entry.name.startswith(_PARTITION)]:
+            partitions = " ".join(f"PARTITION ({bucket.name})" for bucket in buckets)
+            self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        for bucket in buckets:
+            bucket.move_files_to(self._folder / bucket.name)
+        self._spark.catalog.refreshTable(self.name)
+        (files / "_APPLIED").touch()
+
+    def _empty(self, buckets: list[str]) -> None:
+        partitions = [f"PARTITION ({_PARTITION}{bucket})" for bucket in buckets]
+        if partitions and not self._is_external():
+            self._spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(partitions)}")
             return
-        content = _join_keys(self._stored(buckets), keys, "left_anti")
-        if rows is not None:
-            content = content.union(self._conformed(rows).where(F.col("bucket").isin(buckets)))
-        self._overwrite(content, buckets)
+        # Dropping a partition of an external table would leave its rows on disk.
+        for partition in partitions:
+            self._spark.sql(f"INSERT OVERWRITE {self.name} {partition} TABLE {{rows}}", rows=self._nothing())
 
-    def _overwrite(self, content: DataFrame, buckets: list[int]) -> None:
-        """Swap in new content for the given buckets.
-
-        Spark removes an old bucket before it moves the new one in. A full copy is therefore kept until the
-        swap is through, and :meth:`create` repeats the swap from that copy after a stop.
-        """
-        folder = OwnFolder(self._spark, self._rewrites, "rewrite")
-        copy = write_and_reread(content, folder)
-        emptied = set(buckets) - set(_buckets_of(copy))
-        self._swap_in(copy, folder)
-        folder.remove()
-        # A dynamic overwrite leaves alone the buckets it has no rows for.
-        for bucket in emptied:
-            nothing = self._conformed(self._spark.range(0)).drop("bucket").limit(0)
-            self._spark.sql(f"INSERT OVERWRITE {self.name} PARTITION (bucket = {bucket}) TABLE {{rows}}", rows=nothing)
-
-    def _swap_in(self, copy: DataFrame, folder: HadoopPath) -> None:
-        self._clustered(copy).write.insertInto(self.name, overwrite=True)
-        (folder / "_APPLIED").touch()
+    def _is_external(self) -> bool:
+        return self._spark.catalog.getTable(self.name).tableType == "EXTERNAL"
 
     def _attach(self) -> None:
         has_files = self._folder.exists()
@@ -157,7 +171,7 @@ class Table:
         location = f"LOCATION {sql_string(self._folder)}" if has_files else ""
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema}, bucket int) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (bucket) {location}"
+            f"PARTITIONED BY (bucket) {location}"
         )
         if has_files:
             self._spark.catalog.recoverPartitions(self.name)
@@ -167,11 +181,6 @@ class Table:
         self._spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ({sql_string(key)} = {sql_string(value)})")
 
 
-def _buckets_of(rows: DataFrame) -> list[int]:
-    """At most one value per bucket of the table is collected."""
-    return [row.bucket for row in rows.select("bucket").distinct().collect()]
-
-
 def _join_keys(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
     return stored.alias("stored").join(keys.alias("keys"), reduce(and_, same), how)

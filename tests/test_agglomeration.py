@@ -4,6 +4,7 @@ from hashlib import md5
 
 import pytest
 
+from cobiota.jobs import agglomeration as jobs
 from cobiota.jobs.agglomeration import agglomerate_cascade, agglomerate_networks
 from cobiota.operators import merging
 from cobiota.operators.agglomerate import agglomerate, cascade, network_lineage
@@ -124,7 +125,7 @@ def holding_the_network(store):
     return store.restore({name: frame(store.spark, name, rows) for name, rows in given.items()}, given)
 
 
-def test_a_cascade_is_stored_once_however_often_it_stops(spark, store, tmp_path):
+def test_a_cascade_is_stored_once_however_often_it_stops(spark, store, tmp_path, monkeypatch):
     agglomerate_cascade(holding_the_network(store), "family", signed=False, networks=["g"])
     sizes = store["networks"].select("network_id", "study_id", "node_num", "edge_num")
     assert rows_of(sizes) == [("Family_g", "s", 3, 3), ("Genus_g", "s", 5, 4), ("g", "s", None, None)]
@@ -135,13 +136,23 @@ def test_a_cascade_is_stored_once_however_often_it_stops(spark, store, tmp_path)
     with failing(Table, "append", lambda table: table.name.endswith("networks") and table.read().count() == 2):
         with pytest.raises(Stopped):
             agglomerate_cascade(stopped, "family", signed=False)
+    kept, keep = [], jobs._Run.keep
+    monkeypatch.setattr(jobs._Run, "keep", lambda run, step: kept.append(step.rank.name) or keep(run, step))
     resumed = agglomerate_cascade(stopped, "family", signed=False)
-    assert [step.rank for step in resumed if not step.networks.isEmpty()] == [Rank.Family]
+    assert kept == ["Family"]
+    assert rows_of(resumed.networks.select("network_id", "status")) == [("Family_g", "stored"), ("Genus_g", "stored_earlier")]
+    assert rows_of(resumed.edges.groupBy("network_id").count()) == [("Family_g", 3), ("Genus_g", 4)]
     assert contents(stopped) == contents(store)
 
 
-def test_a_stored_network_is_never_overwritten(store):
+def test_a_taken_name_is_reported_and_replaced_only_on_request(store):
     agglomerate_networks(holding_the_network(store), "family", signed=False)
     before = contents(store)
-    agglomerate_networks(store, "family", signed=True)
+    refused = agglomerate_networks(store, "family", signed=True)
+    assert rows_of(refused.networks.select("network_id", "status")) == [("Family_g", "name_taken")]
     assert contents(store) == before
+
+    signed = rows_of(refused.edges.select("network_id", "source", "target", "weight"))
+    replaced = agglomerate_networks(store, "family", signed=True, replace=True)
+    assert rows_of(replaced.networks.select("status")) == [("stored",)]
+    assert rows_of(store["edges"].where("network_id != 'g'").drop("feed_id")) == signed

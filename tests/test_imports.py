@@ -7,6 +7,8 @@ import pytest
 from cobiota.jobs.imports import import_networks, import_studies, load_store
 from cobiota.queries import loading, streams
 from cobiota.queries.agglomeration_sql import AGGLOMERATE_SIGNED
+from cobiota.sources.files import read_files
+from cobiota.sources.formats import explain_files
 from cobiota.store import Store, Table
 from tests.helpers import Stopped, assert_same_rows, contents, duck, failing, rows_of, write_files
 from tests.plain_readers import sound_graphs, sound_matrices
@@ -34,7 +36,7 @@ def inbox(tmp_path):
 
 
 def test_folders_load_under_their_file_stems(store, inbox):
-    assert rows_of(load_store(store, *inbox)) == [
+    assert rows_of(load_store(store, *inbox).drop("reason", "detail")) == [
         ("matrix", "notes.md", "notes", "unsound", None, None, None, None),
         ("matrix", "test.v1.biom", "test", "loaded", 5, 6, None, None),
         ("network", "stray.txt", "stray", "unknown_study", None, None, None, None),
@@ -55,6 +57,8 @@ def test_folders_load_under_their_file_stems(store, inbox):
     assert rows_of(store["taxonomy"].dropna(subset="species").select("taxon")) == [("t4",)]
     assert rows_of(store["edges"].select("source", "target", "weight")) == EDGES
     assert store["file_log"].count() == 5
+    refused = store["file_log"].dropna(subset="reason").select("kind", "file_name", "reason", "detail")
+    assert rows_of(refused) == rows_of(explain_files(*(read_files(store.spark, folder) for folder in inbox))) != []
 
 
 def test_single_files_are_renamed_and_linked_by_dictionaries(store, inbox):
@@ -67,8 +71,8 @@ def test_single_files_are_renamed_and_linked_by_dictionaries(store, inbox):
 def test_restarts_end_like_an_unbroken_run(spark, store, inbox, tmp_path):
     report = rows_of(load_store(store, *inbox))
     location = str(tmp_path / "restarted")
-    for table in ("counts", "studies", "networks"):
-        with failing(Table, "append", lambda t, table=table: t.name.endswith(table)), pytest.raises(Stopped):
+    for step, table in [("replace", "counts"), ("_swap_in", "studies"), ("_swap_in", "networks")]:
+        with failing(Table, step, lambda t, table=table: t.name.endswith(table)), pytest.raises(Stopped):
             load_store(Store(spark, location), *inbox)
     for _ in range(2):
         assert rows_of(load_store(Store(spark, location), *inbox)) == report

@@ -6,9 +6,13 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from cobiota.operators.abundance import valid_reads
+from cobiota.operators.edges import lift_edges
+from cobiota.operators.integrity import screen_feed
 from cobiota.plans.scratch import Rolling, checkpoint_folder, scratch_scope, stage
-from cobiota.plans.skew import lookup, repeat_rows, salted_lookup, tiled_pairs, top_per_group
+from cobiota.plans.skew import lookup, repeat_rows, tiled_pairs, top_per_group
 from cobiota.queries import abundance, agglomeration, edges, sets, topology, upkeep
+from cobiota.sources.snapshot import Snapshot
 from tests.helpers import assert_same_rows, frame, rows_of, settings
 
 AS_IF_HUGE = {
@@ -81,7 +85,14 @@ def test_a_lookup_treats_nulls_like_a_plain_join(spark, how):
     rows = frame(spark, "a string, b string", [("x", "y"), ("x", None), (None, None), ("", ""), ("z", "z")])
     table = frame(spark, "a string, b string, c int", [("x", "y", 1), ("x", None, 2), (None, None, 3)])
     assert_same_rows(lookup(rows, table, ["a", "b"], how), rows.join(table, ["a", "b"], how))
-    assert_same_rows(salted_lookup(rows, table, "a", how, salt_by="b"), rows.join(table, "a", how))
+
+
+def test_every_join_of_a_stream_is_salted(spark, small_dir, plan_of):
+    given = Snapshot(spark, small_dir)
+    links = lift_edges(screen_feed(given.stream("edge_feed"), given["networks"]), given["taxonomy"], "genus")
+    reads = valid_reads(given.stream("counts"), given["samples"], given["taxonomy"])
+    joins = re.findall(r".*Join .*", plan_of(links) + plan_of(reads))
+    assert len(joins) == 5 and all("_salt" in join for join in joins)
 
 
 def test_a_ranking_is_cut_before_the_shuffle(spark, plan_of):

@@ -8,10 +8,10 @@ import pytest
 
 from cobiota.operators import matrices
 from cobiota.queries import files as queries
-from cobiota.sources.files import read_files
-from cobiota.sources.formats import read_matrices, read_networks
+from cobiota.sources.files import RawFiles, read_files, watch_files
+from cobiota.sources.formats import explain_files, read_matrices, read_networks
 from tests import sample_files
-from tests.helpers import assert_same_rows, raw_files, rows_of, settings, write_files
+from tests.helpers import assert_same_rows, duck, raw_files, rows_of, settings, write_files
 from tests.plain_readers import is_json, sound_graphs, sound_matrices
 
 
@@ -141,6 +141,98 @@ def test_large_line_based_files_are_read_in_splits(spark, tmp_path):
         assert_same_rows(read_matrices(files).cells, [("big.tsv", f"t{i}", "A", float(i)) for i in range(1, 3000)])
 
 
+REASONS = {
+    "unknown_format": "empty.tsv, notes.md, upper.GML, txt",
+    "syntax": (
+        "cut.biom, trailing.biom, closed twice.biom, single quotes.biom, no data.biom, no type.biom, nan value.biom, "
+        "short cell.biom, null cell.biom, cut.graphml, trailing.graphml, blank.graphml, endless.graphml, cut.gml, "
+        "unbalanced.gml, valueless.gml, blank.gml"
+    ),
+    "bad_length": "missing row.biom, wide row.biom, short line.tsv, long line.tsv, wide.txt",
+    "bad_id": (
+        "repeated taxon.biom, repeated sample.biom, numeric id.biom, null id.biom, same taxon.tsv, same sample.tsv, "
+        "same label.gml, same id.gml, unlabelled.gml"
+    ),
+    "bad_reference": "off axis.biom, far off axis.biom, negative index.biom, half index.biom, dangling.gml",
+    "bad_number": (
+        "quoted value.biom, null value.biom, huge value.biom, text value.tsv, java value.tsv, infinite.tsv, "
+        "worded.txt, nan.txt, infinite.graphml, nan.gml"
+    ),
+    "long_lineage": "long lineage.biom, deep.tsv",
+}
+
+
+def test_each_unsound_file_gets_the_first_reason_that_applies(spark):
+    # Broken on purpose in several ways, with the fault that counts coming last.
+    several_matrices = {
+        "1.tsv": "#OTU ID\tA\nt\tn/a\nt\t1\nu\n",
+        "2.biom": sample_files.biom({"t": list("abcdefgh")}, {"s": None}, [[0, 0, "n/a"], [0, 9, 1]]),
+    }
+    several_networks = {"3.txt": "a b strong\na b 1 2"}
+    explained = explain_files(
+        raw_files(spark, sample_files.MATRICES | several_matrices), raw_files(spark, sample_files.NETWORKS | several_networks)
+    ).collect()
+    expected = [(name, reason) for reason, names in REASONS.items() for name in names.split(", ")]
+    expected += [("1.tsv", "bad_length"), ("2.biom", "bad_reference"), ("3.txt", "bad_length")]
+    assert_same_rows([(row.file_name, row.reason) for row in explained], expected)
+    assert all(row.detail for row in explained)
+
+
+def test_exactly_the_unsound_files_are_explained(spark, medium_dir):
+    expected = [
+        (kind, name)
+        for kind, sound in [("matrix", sound_matrices(medium_dir)), ("network", sound_graphs(medium_dir))]
+        for (name,) in duck(medium_dir, f"SELECT file_name FROM {kind}_files")
+        if name not in sound
+    ]
+    assert_same_rows(queries.explain_unsound_files(spark, medium_dir).select("kind", "file_name"), expected)
+
+
+# Made up and corrupted for the tests: misleading extensions, byte order marks, Latin-1, and binary data.
+AWKWARD_FILES = {
+    "json.txt": "\ufeff\r\n" + json.dumps(json.loads(sample_files.MATRICES["dense.tsv"]), indent=1),
+    "table.biom": "\ufeff#OTU ID\tA\n\ufefft\t1\n",
+    "latin.txt": b"\xe9 b 1\n\xe8 b 1\n",
+    "binary.biom": b"\x89HDF\r\n\x1a\n",
+    "_hidden.txt": "a b",
+    ".hidden.txt": "a b",
+}
+
+
+@pytest.mark.parametrize(("read", "contents"), [(read_matrices, sample_files.MATRICES), (read_networks, sample_files.NETWORKS)])
+def test_a_file_reads_the_same_whole_and_in_splits(spark, tmp_path, read, contents):
+    folder = write_files(tmp_path, contents | AWKWARD_FILES)
+    (tmp_path / "subfolder").mkdir()
+    whole = [rows_of(part) for part in read(read_files(spark, folder))]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k", "spark.sql.files.openCostInBytes": "1k"}):
+        assert [rows_of(part) for part in read(read_files(spark, folder, whole_file_bytes=0))] == whole
+
+    sound, reasons = {row[0] for row in whole[0]}, {name: reason for name, reason, _ in whole[-1]}
+    assert sorted([*sound, *reasons]) == sorted(contents | AWKWARD_FILES)
+    assert [reasons[name] for name in list(AWKWARD_FILES)[2:]] == ["unknown_format"] * 2 + ["hidden"] * 2
+    assert read is read_networks or {"json.txt", "table.biom"} <= sound
+
+
+def test_an_oversized_file_is_reported_and_the_others_are_read(spark, tmp_path):
+    contents = {
+        "long line.tsv": "#OTU ID\tA\nt\t1\n" + "u" * 900 + "\t1\n",
+        "long document.biom": sample_files.biom({}, {}, []) + "\n" * 900,
+        "many lines.biom": "#OTU ID\tA\n" + "".join(f"t{i}\t1\n" for i in range(300)),
+    }
+    read = read_matrices(read_files(spark, write_files(tmp_path, contents), whole_file_bytes=100, max_text_bytes=500))
+    assert rows_of(read.faults.drop("detail")) == [("long document.biom", "too_large"), ("long line.tsv", "too_large")]
+    assert rows_of(read.sizes()) == [("many lines.biom", 300, 1)]
+
+
+def test_a_watched_folder_reports_an_oversized_file(spark, tmp_path):
+    folder, faults = write_files(tmp_path / "inbox", {"big.txt": "a b\n" * 200, "small.txt": "a b"}), []
+    writer = watch_files(spark, folder, max_text_bytes=500).writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda rows, _: faults.extend(rows_of(RawFiles(rows).faults().drop("detail"))))
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "500"}):
+        writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert faults == [("big.txt", "too_large")]
+
+
 def test_files_on_disk_keep_their_names_and_utc_times(spark, tmp_path):
     name = "50% a+b [1].txt"
     folder = write_files(tmp_path / "in {box}", {name: "\ufeffa b 1", "latin.txt": b"\xe9 b 1"})

@@ -1,15 +1,17 @@
 """The store's tables, and the jobs that change them, including what happens after a stop."""
 
+import re
 import shutil
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from cobiota.jobs import deletions, updates
-from cobiota.jobs.extraction import run_sql
+from cobiota.jobs.statements import run_sql
 from cobiota.operators.integrity import check_foreign_keys
 from cobiota.sources.snapshot import Snapshot
-from cobiota.store import Store, Table
+from cobiota.store import Store, Table, of_networks
 from tests.helpers import Stopped, assert_same_rows, contents, failing, frame, rows_of, write_files
 
 NOON = datetime(2025, 1, 1, 12)
@@ -51,6 +53,36 @@ def test_a_change_rewrites_only_its_bucket(spark, filled, tmp_path):
     assert len(before - set((tmp_path / "store/edges").glob("*/*.parquet"))) == 1 < len(before)
 
 
+def test_buckets_follow_the_data_and_a_large_study_is_left_alone(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "grown"), bucket_bytes=16_000).create()
+    counts = spark.range(12_000).selectExpr("if(id < 4000, 'large', concat('s', id % 100)) AS study_id", "id AS taxon")
+    store.restore({"studies": counts.select("study_id").distinct(), "counts": counts}, ["studies", "counts"])
+    files = store["counts"].selectExpr("input_file_name() AS file", "study_id = 'large' AS large").distinct()
+    before = set(rows_of(files))
+    assert len(before) > 4 * store.buckets
+
+    deletions.delete_studies(store, frame(spark, "studies", [("s7",)]))
+    rewritten = {large for file, large in before if not Path(file.removeprefix("file://")).exists()}
+    assert rewritten == {False} and store["counts"].count() == 12_000 - 80
+    deletions.delete_studies(store, frame(spark, "studies", [("large",)]))
+    assert store["counts"].count() == 8000 - 80
+
+
+def test_a_named_network_is_read_from_its_bucket_only(filled, capsys):
+    edges = of_networks(filled, "edges", ["n3"])
+    edges.explain()
+    assert re.search(r"PartitionFilters: \[.*\(bucket#\d+ = \d+\)", capsys.readouterr().out)
+    assert rows_of(edges.drop("feed_id")) == [EDGES[3]]
+
+
+def test_a_stopped_deletion_of_networks_leaves_no_orphans_and_is_finished(spark, filled):
+    with failing(Table, "_swap_in", lambda table: table.name.endswith("networks")), pytest.raises(Stopped):
+        deletions.delete_networks(filled, names(spark, "n0", "n1"))
+    assert check_foreign_keys(filled).where("child_table = 'edges'").isEmpty()
+    deletions.delete_networks(filled, names(spark, "n0", "n1"))
+    assert stored_edges(filled) == EDGES[2:] and filled["networks"].count() == len(EDGES) - 2
+
+
 def test_compaction_keeps_the_rows(spark, filled, tmp_path):
     filled.table("edges").append(frame(spark, "edges", EDGES))
     filled.table("edges").compact()
@@ -115,10 +147,12 @@ def test_refused_rows_are_quarantined_with_the_reason(spark, store):
             ("edges", "null edge end", 1),
             ("networks", "(study_id) not in studies", 1),
             ("studies", "null primary key", 1),
-            ("studies", "primary key in use", 1),
-            ("networks", "primary key in use", 2),
+            ("studies", "primary key in use", 2),
+            ("networks", "primary key in use", 1),
         ],
     )
+    assert rows_of(store["studies"].select("study_id")) == [("old",), ("s",), ("twice",)]
+    assert rows_of(store["networks"].select("network_id", "study_id")) == [("torn", "old")]
 
 
 def test_appending_a_feed_again_adds_nothing(spark, filled):
@@ -127,6 +161,7 @@ def test_appending_a_feed_again_adds_nothing(spark, filled):
         updates.append_edges(filled, frame(spark, "edge_feed", [good, good, bad]))
         assert stored_edges(filled) == rows_of([*EDGES, ("n0", "y", "z", 0.5)])
         assert rows_of(filled["feed_quarantine"]) == [(*bad, "bad_weight")]
+        assert rows_of(filled["networks"].select("network_id", "node_num", "edge_num").dropna()) == [("n0", 4, 2)]
 
 
 def test_upsert_survives_a_stop_and_recounts(spark, filled):
