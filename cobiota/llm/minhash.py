@@ -1,9 +1,9 @@
-"""Shingle sets, their MinHash signatures and their band keys, for a slice of texts at a time."""
+"""Shingle sets, their MinHash signatures and band keys, and their comparison: the work done inside tasks."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -25,6 +25,7 @@ class MinHash:
 
     Words are the runs between ASCII white space, with A-Z in lower case. A text with fewer than ``shingle_words``
     words is one shingle. With the default bands, a pair at exactly 80% shares none three times in a million.
+    It has ``min_agreement`` minima in common all but ``VERIFICATION_MISS_RATE`` of the time.
     """
 
     shingle_words: int = 5
@@ -32,13 +33,12 @@ class MinHash:
     bands: int = 32
     rows: int = 5
     seed: int = 0
+    min_agreement: int = field(init=False)
 
-    @property
-    def min_agreement(self) -> int:
-        """How many minima two near duplicates have in common, all but ``VERIFICATION_MISS_RATE`` of the time."""
+    def __post_init__(self):
         n, p = self.bands * self.rows, self.percent / 100
         at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
-        return sum(chance <= VERIFICATION_MISS_RATE for chance in at_most)
+        object.__setattr__(self, "min_agreement", sum(chance <= VERIFICATION_MISS_RATE for chance in at_most))
 
     def sketch(self, batch: pa.RecordBatch) -> dict:
         """``SKETCH_COLUMNS``: a digest and the size of each text's set, and a key for each band of its signature."""
@@ -59,6 +59,24 @@ class MinHash:
             "shingles": pa.ListArray.from_arrays(offsets, shingles.view(np.int64)),
         }
 
+    def links(self, tile: pa.Table) -> pa.Table:
+        """Enough pairs of ``root`` values to join each ``pivot`` of a tile to all its near duplicates there."""
+        signatures = pc.list_flatten(tile["signature"]).to_numpy().reshape(len(tile), -1)
+        sets = [shingles.view(np.uint64) for shingles in tile["shingles"].to_numpy()]
+        roots, links = tile["root"].to_numpy().copy(), []
+        for pivot in np.flatnonzero(tile["pivot"].to_numpy()):
+            agreement = (signatures == signatures[pivot]).sum(axis=1)
+            verified = np.flatnonzero((agreement >= self.min_agreement) & (roots != roots[pivot]))
+            for other in verified[np.argsort(-agreement[verified])]:
+                if roots[other] != roots[pivot] and self._similar(sets[pivot], sets[other]):
+                    links.append((roots[pivot], roots[other]))
+                    roots[roots == max(links[-1])] = min(links[-1])
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
+
+    def _similar(self, first: np.ndarray, second: np.ndarray) -> bool:
+        overlap = np.count_nonzero(first.take(np.searchsorted(first, second), mode="clip") == second)
+        return 100 * overlap >= self.percent * (len(first) + len(second) - overlap)
+
     def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted distinct shingle hashes of all texts end to end, and their offsets."""
         words = Words(pc.ascii_lower(texts))

@@ -2,10 +2,12 @@
 
 Equal shingle sets become one node, and nodes that share a band lie in one bucket. The members of a bucket are not
 paired up. Each first meets a single pivot, which settles a group of near copies of any size in linear work. Where
-a bucket still spans several components, more and more of its members take a turn as pivot and then leave, until
-it spans one. So the components are those that comparing all pairs of every bucket would give.
+a bucket still spans several components, an exact bound rules out most of its members. Of the rest, those outside
+its largest component take turns as pivots and then leave, ever more at a time, until it spans one component. So no
+link that comparing all pairs of every bucket would find is lost.
 
-A pair must pass its signatures before the full sets are brought together to confirm it.
+Members meet pivots in tiles of bounded size, where a pair must pass its signatures before the full sets confirm
+it. Only links that join two components leave a tile.
 """
 
 from __future__ import annotations
@@ -13,14 +15,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobiota.functions.hashing import hash_slot, slots_for
 from cobiota.llm.minhash import EVIDENCE_COLUMNS, SKETCH_COLUMNS, MinHash
 from cobiota.llm.sieve import Sieve
 from cobiota.llm.stars import star_components
 from cobiota.llm.texts import attach, column, identified, map_slices
-from cobiota.plans.scratch import Rolling, measuring, stage, stage_outcome
-from cobiota.plans.skew import lookup, top_per_group
+from cobiota.plans.scratch import measuring, stage, stage_outcome
+from cobiota.plans.skew import fan_out, lookup, top_per_group
 
+FIRST_PIVOTS = 256
 PIVOT_GROWTH = 16
+TILE_SETS = 128
+TILE_SHINGLES = 1 << 20
 
 
 def near_duplicate_classes(
@@ -71,23 +77,26 @@ def _link(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
     evidence = _evidence(texts, candidates, minhash)
 
     nodes = candidates.select("node", F.col("node").alias("root"), "n_shingles", "centrality")
-    nodes = _merge(nodes, _confirmed(_central_pivots(members, nodes), evidence, minhash))
-    rounds = Rolling()
-    members, contested = measuring(rounds.stage, _contested(members, nodes), F.count("*"))
+    nodes = _merge(nodes, _confirmed(_around_central_pivots(members, nodes), evidence, minhash))
+    members, contested = measuring(stage, _contested(members, nodes), F.count("*"))
     if not contested:
         return nodes
 
     reach = _reach(members.select("node", "root", "n_shingles").distinct(), evidence, minhash.percent)
-    n_pivots = PIVOT_GROWTH
+    able = _contested(members, nodes.join(reach, "node")).where("reach >= smallest")
+    # Buckets around one component hold much the same nodes, which then travel once and not once for every band.
+    members, n_pivots = able.select(F.col("anchor").alias("bucket"), "node").distinct(), FIRST_PIVOTS
     while True:
-        able = _contested(members, nodes.join(reach, "node")).where("reach >= smallest")
-        members, contested = measuring(rounds.stage, able, F.count("*"))
-        if not contested:
+        members, waiting = measuring(stage, _contested(members, nodes), F.max("outsiders"))
+        if not waiting:
             return nodes
-        pivots = _next_pivots(members, nodes, n_pivots)
-        nodes = _merge(nodes, _confirmed(_meetings(members, pivots), evidence, minhash))
-        members = members.join(pivots, ["bucket", "node"], "anti")
-        n_pivots *= PIVOT_GROWTH
+        pivots = top_per_group(members.where("root != anchor"), ["bucket"], [F.desc("centrality"), "node"], n_pivots)
+        seats = members.join(pivots.select("bucket", "node", "rank"), ["bucket", "node"], "left")
+        seats = stage(seats.withColumn("pivot", F.col("rank").isNotNull()))
+        nodes = _merge(nodes, _confirmed(seats, evidence, minhash))
+        if waiting <= n_pivots:
+            return nodes
+        members, n_pivots = seats.where("NOT pivot"), n_pivots * PIVOT_GROWTH
 
 
 def _evidence(texts: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
@@ -98,19 +107,27 @@ def _evidence(texts: DataFrame, candidates: DataFrame, minhash: MinHash) -> Data
     return stage(map_slices(found.select("node", "text").distinct(), minhash.evidence, EVIDENCE_COLUMNS, keep=["node"]))
 
 
-def _central_pivots(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pair each node with one ``pivot``: of all that share a bucket with it, the one in the most crowded buckets."""
+def _around_central_pivots(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Seat each node with one ``pivot``: of all that share a bucket with it, the one in the most crowded buckets."""
     best = lookup(members, nodes, "node").groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("best"))
-    chosen = lookup(members, best, "bucket").groupBy("node").agg(F.max("best")["node"].alias("pivot"))
-    return chosen.where("node != pivot").selectExpr("node", "node AS root", "pivot", "pivot AS pivot_root")
+    chosen = lookup(members, best, "bucket").groupBy("node").agg(F.max("best")["node"].alias("bucket"))
+    seats = chosen.where("node != bucket").select("bucket", F.explode(F.array("node", "bucket")).alias("node"))
+    return stage(seats.distinct().join(nodes, "node").withColumn("pivot", F.col("node") == F.col("bucket")))
 
 
 def _contested(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components, with the size of the bucket's ``smallest`` set."""
+    """The members of the buckets that span several components.
+
+    Each has its bucket's largest component as ``anchor``, the number of ``outsiders`` and the ``smallest`` set size.
+    """
     seated = lookup(members.select("bucket", "node"), nodes, "node")
-    mixed = (F.min("root") < F.max("root")).alias("mixed")
-    buckets = seated.groupBy("bucket").agg(mixed, F.min("n_shingles").alias("smallest"))
-    return lookup(seated, buckets.where("mixed").drop("mixed"), "bucket")
+    parts = seated.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.min("n_shingles").alias("smallest"))
+    buckets = parts.groupBy("bucket").agg(
+        F.min_by("root", F.struct(-F.col("size"), "root")).alias("anchor"),
+        (F.sum("size") - F.max("size")).alias("outsiders"),
+        F.min("smallest").alias("smallest"),
+    )
+    return lookup(seated, buckets.where("outsiders > 0"), "bucket")
 
 
 def _reach(nodes: DataFrame, evidence: DataFrame, percent: int) -> DataFrame:
@@ -126,29 +143,21 @@ def _reach(nodes: DataFrame, evidence: DataFrame, percent: int) -> DataFrame:
     return stage(counted.where(f"100 * count >= {percent} * n_shingles").select("node", reach))
 
 
-def _next_pivots(members: DataFrame, nodes: DataFrame, n_pivots: int) -> DataFrame:
-    """Small components go first, because once they have left, what remains of a bucket needs no comparisons."""
-    sized = lookup(members, nodes.groupBy("root").agg(F.count("*").alias("component_size")), "root")
-    return stage(top_per_group(sized, ["bucket"], ["component_size", F.desc("centrality"), "node"], n_pivots))
-
-
-def _meetings(members: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Each member with those pivots of its buckets that lie in another component and within mutual reach."""
-    other = F.struct("node", "root", "n_shingles", "reach").alias("other")
-    met = lookup(members, pivots.select("bucket", other), "bucket")
-    possible = met.where("root != other.root AND reach >= other.n_shingles AND other.reach >= n_shingles")
-    return possible.selectExpr("node", "root", "other.node AS pivot", "other.root AS pivot_root").distinct()
-
-
-def _confirmed(pairs: DataFrame, evidence: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ``root`` and ``pivot_root`` of the pairs that are near duplicates."""
-    theirs = evidence.selectExpr("node AS pivot", "signature AS pivot_signature", "shingles AS pivot_shingles")
-    signed = lookup(lookup(pairs, theirs.drop("pivot_shingles"), "pivot"), evidence, "node")
-    agreement = F.size(F.array_remove(F.zip_with("signature", "pivot_signature", lambda a, b: a == b), False))
-    verified = lookup(signed.where(agreement >= minhash.min_agreement), theirs.drop("pivot_signature"), "pivot")
-    overlap = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-    both = F.size("shingles").cast("long") + F.size("pivot_shingles")
-    return verified.where((100 + minhash.percent) * overlap >= minhash.percent * both).select("root", "pivot_root")
+def _confirmed(seats: DataFrame, evidence: DataFrame, minhash: MinHash) -> DataFrame:
+    """Links between components, from comparing each ``pivot`` with all that are seated in its ``bucket``."""
+    weight = F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_SETS))
+    grids = seats.groupBy("bucket").agg(
+        slots_for(F.sum(weight), TILE_SHINGLES).alias("height"),
+        slots_for(F.sum(F.when(F.col("pivot"), weight)), TILE_SHINGLES).alias("width"),
+    )
+    # Every node lies along one row of its bucket's grid of tiles, and a pivot also down one column.
+    height, width = F.col("height").cast("long"), F.col("width").cast("long")
+    row, column_number = hash_slot(height, "node"), hash_slot(width, "node")
+    along, down = F.sequence(row * width, (row + 1) * width - 1), F.sequence(column_number, height * width - 1, width)
+    tiles = F.when(F.col("pivot"), F.array_union(along, down)).otherwise(along)
+    placed = lookup(lookup(seats, grids, "bucket"), evidence, "node").withColumn("tile", F.explode(tiles))
+    placed = fan_out(placed.select("bucket", "tile", "root", "pivot", "signature", "shingles"), "bucket", "tile")
+    return placed.groupBy("bucket", "tile").applyInArrow(lambda tile: minhash.links(tile), "a bigint, b bigint")
 
 
 def _merge(nodes: DataFrame, links: DataFrame) -> DataFrame:

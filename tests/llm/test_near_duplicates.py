@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cobiota.llm import near_duplicates, queries
 from cobiota.llm.minhash import MinHash
@@ -49,9 +50,10 @@ def compared(monkeypatch):
     """The number of pairs that each round brings together."""
     sizes, confirm = [], near_duplicates._confirmed
 
-    def counting(pairs, *rest):
-        sizes.append(pairs.count())
-        return confirm(pairs, *rest)
+    def counting(seats, *rest):
+        buckets = seats.groupBy("bucket").agg(F.count_if("pivot") * (F.count("*") - 1))
+        sizes.append(sum(pairs for _, pairs in buckets.collect()))
+        return confirm(seats, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
     return sizes
@@ -63,7 +65,8 @@ def test_stored_documents(spark, medium_dir, table):
 
 
 def test_chains_clouds_and_borderline_pairs_lose_no_link(spark, compared, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "PIVOT_GROWTH", 6)
+    monkeypatch.setattr(near_duplicates, "FIRST_PIVOTS", 3)
+    monkeypatch.setattr(near_duplicates, "TILE_SETS", 8)
     rng, long, base = random.Random(1), prose("chain", 400).split(), prose("cloud", 120)
     border = [f"w{n}" for n in range(53)]
     texts = [
