@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -27,6 +28,7 @@ from cobiota.plans.skew import lookup
 CHUNK_BYTES = 1024
 HASH_WINDOW = 16
 
+_SHARED_COLUMN = "shared array<struct<n: int, start: int, length: int, digest: binary>>"
 _GEAR = np.random.PCG64(0).random_raw(256).astype(np.uint16)
 
 
@@ -44,50 +46,22 @@ def encode_documents(
     tokens are added, and nothing is truncated or padded. Null and empty texts give no tokens; null and repeated
     ids pass through. ``chunk_bytes``, the usual length of a chunk, affects the speed but not the result.
     """
-    codec = _shared_codec(docs.sparkSession, tokenizer_file)
     texts = identified(docs, id_column, text_column).drop("text_key")
     sieve = Sieve(_shared_hashes(texts, chunk_bytes))
+    encoder = _ChunkEncoder(_shared_codec(docs.sparkSession, tokenizer_file), sieve, chunk_bytes, decode)
     returns = "ids array<int>, decoded string" if decode else "ids array<int>"
 
-    def assemble(documents: list[list[bytes]], reused: list[dict[int, bytes]]) -> dict:
-        own = [chunk for chunks, known in zip(documents, reused) for n, chunk in enumerate(chunks) if n not in known]
-        encoded = iter(codec().encode(own))
-        filled = [
-            [Chunk(chunk, known[n] if n in known else next(encoded)) for n, chunk in enumerate(chunks)]
-            for chunks, known in zip(documents, reused)
-        ]
-        ids = codec().unpack(codec().stitch(filled))
-        return {"ids": ids, "decoded": codec().decode(ids)} if decode else {"ids": ids}
-
-    def locate_shared(batch: pa.RecordBatch) -> dict:
-        documents = content_chunks(batch["text"], chunk_bytes)
-        return {"shared": [_locate(chunks, flags) for chunks, flags in zip(documents, _sift(documents, sieve))]}
-
-    def encode_chunks(batch: pa.RecordBatch) -> dict:
-        return {"packed": codec().encode(batch["chunk"].to_pylist())}
-
-    def encode_sharing(batch: pa.RecordBatch) -> dict:
-        return assemble(content_chunks(batch["text"], chunk_bytes), [dict(each) for each in batch["reused"].to_pylist()])
-
-    def encode_alone(batch: pa.RecordBatch) -> dict:
-        documents = content_chunks(batch["text"], chunk_bytes)
-        alone = [not any(flags) for flags in _sift(documents, sieve)]
-        return {"alone": alone} | assemble([chunks if flag else [] for chunks, flag in zip(documents, alone)], [{}] * len(alone))
-
-    sharing = map_slices(texts, locate_shared, "shared array<struct<n: int, start: int, length: int, digest: binary>>", texts.columns)
-    sharing = stage(sharing.where(F.size("shared") > 0).withColumn("row", F.monotonically_increasing_id()))
-    uses = sharing.select("row", F.col("text").cast("binary").alias("bytes"), "shared").select("row", "bytes", F.inline("shared"))
-    chunks = uses.selectExpr("digest", "substring(bytes, start + 1, length) AS chunk").distinct()
-    encoded = map_slices(chunks, encode_chunks, "packed binary", keep=["digest"], by="chunk")
-    reused = lookup(uses.select("row", "n", "digest"), encoded, "digest").groupBy("row")
-    reused = reused.agg(F.map_from_entries(F.collect_list(F.struct("n", "packed"))).alias("reused"))
-
-    with_reuse = map_slices(sharing.drop("shared").join(reused, "row"), encode_sharing, returns, keep=["doc_id"])
-    without = map_slices(texts, encode_alone, f"alone boolean, {returns}", keep=["doc_id"])
+    located = map_slices(texts, encoder.locate_shared, _SHARED_COLUMN, keep=texts.columns)
+    sharing = stage(located.where(F.size("shared") > 0).withColumn("row", F.monotonically_increasing_id()))
+    supplied = sharing.drop("shared").join(_reused_ids(sharing, encoder), "row")
+    with_reuse = map_slices(supplied, encoder.encode_sharing, returns, keep=["doc_id"])
+    without = map_slices(texts, encoder.encode_alone, f"alone boolean, {returns}", keep=["doc_id"])
     return without.where("alone").drop("alone").unionByName(with_reuse)
 
 
-def decode_documents(encoded: DataFrame, tokenizer_file: str, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
+def decode_documents(
+    encoded: DataFrame, tokenizer_file: str, id_column: str = "doc_id", ids_column: str = "ids"
+) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``text`` of its token ids, special ones included. Null gives ``""``."""
     codec = _shared_codec(encoded.sparkSession, tokenizer_file)
 
@@ -120,6 +94,59 @@ def content_chunks(texts: pa.Array, chunk_bytes: int) -> list[list[bytes]]:
     return documents
 
 
+@dataclass(frozen=True)
+class _ChunkEncoder:
+    """What tasks do with a slice of texts. The ``sieve`` passes the chunks that documents share."""
+
+    codec: Callable[[], Codec]
+    sieve: Sieve
+    chunk_bytes: int
+    decode: bool
+
+    def locate_shared(self, batch: pa.RecordBatch) -> dict:
+        documents = content_chunks(batch["text"], self.chunk_bytes)
+        return {"shared": list(map(_locate, documents, self._sift(documents)))}
+
+    def encode_chunks(self, batch: pa.RecordBatch) -> dict:
+        return {"packed": self.codec().encode(batch["chunk"].to_pylist())}
+
+    def encode_sharing(self, batch: pa.RecordBatch) -> dict:
+        reused = [dict(entries) for entries in batch["reused"].to_pylist()]
+        return self._assemble(content_chunks(batch["text"], self.chunk_bytes), reused)
+
+    def encode_alone(self, batch: pa.RecordBatch) -> dict:
+        """Encode the documents without a shared chunk, and mark them as ``alone``."""
+        documents = content_chunks(batch["text"], self.chunk_bytes)
+        alone = [not any(flags) for flags in self._sift(documents)]
+        wanted = [chunks if is_alone else [] for chunks, is_alone in zip(documents, alone)]
+        return {"alone": alone} | self._assemble(wanted, [{}] * len(wanted))
+
+    def _sift(self, documents: list[list[bytes]]) -> list[list[bool]]:
+        """For each chunk of each document, whether it may be shared."""
+        flags = self.sieve.passing(_hashes([chunk for chunks in documents for chunk in chunks])).tolist()
+        return [flags[start:end] for start, end in pairwise(offsets_of(list(map(len, documents))).tolist())]
+
+    def _assemble(self, documents: list[list[bytes]], reused: list[dict[int, bytes]]) -> dict:
+        codec = self.codec()
+        own = [chunk for chunks, known in zip(documents, reused) for n, chunk in enumerate(chunks) if n not in known]
+        encoded = iter(codec.encode(own))
+        filled = [
+            [Chunk(chunk, known[n] if n in known else next(encoded)) for n, chunk in enumerate(chunks)]
+            for chunks, known in zip(documents, reused)
+        ]
+        ids = codec.unpack(codec.stitch(filled))
+        return {"ids": ids, "decoded": codec.decode(ids)} if self.decode else {"ids": ids}
+
+
+def _reused_ids(sharing: DataFrame, encoder: _ChunkEncoder) -> DataFrame:
+    """Encode each shared chunk once, and give every ``row`` a map ``reused`` from its chunks' numbers to their ids."""
+    uses = sharing.withColumn("bytes", F.col("text").cast("binary")).select("row", "bytes", F.inline("shared"))
+    chunks = uses.selectExpr("digest", "substring(bytes, start + 1, length) AS chunk").distinct()
+    encoded = map_slices(chunks, encoder.encode_chunks, "packed binary", keep=["digest"], by="chunk")
+    supplied = lookup(uses.select("row", "n", "digest"), encoded, "digest").groupBy("row")
+    return supplied.agg(F.map_from_entries(F.collect_list(F.struct("n", "packed"))).alias("reused"))
+
+
 def _shared_codec(spark: SparkSession, tokenizer_file: str) -> Callable[[], Codec]:
     """A function that gives a task its worker's codec, which lives and keeps its words as long as the broadcast."""
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -135,7 +162,11 @@ def _shared_codec(spark: SparkSession, tokenizer_file: str) -> Callable[[], Code
 
 def _shared_hashes(texts: DataFrame, chunk_bytes: int) -> DataFrame:
     """The hashes of the chunks that two or more documents have."""
-    hashes = text_function(lambda batch: [_hashes(set(chunks)) for chunks in content_chunks(batch, chunk_bytes)], "array<bigint>")
+
+    def distinct_hashes(batch: pa.Array) -> list[np.ndarray]:
+        return [_hashes(set(chunks)) for chunks in content_chunks(batch, chunk_bytes)]
+
+    hashes = text_function(distinct_hashes, "array<bigint>")
     counts = texts.select(F.explode_outer(hashes("text")).alias("hash")).groupBy("hash").count()
     return stage(counts.where("count > 1").select("hash").dropna())
 
@@ -144,12 +175,6 @@ def _hashes(chunks: set[bytes] | list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64, len(chunks)).view(np.int64)
 
 
-def _sift(documents: list[list[bytes]], sieve: Sieve) -> list[list[bool]]:
-    """For each chunk of each document, whether it may be shared."""
-    flags = sieve.passing(_hashes([chunk for chunks in documents for chunk in chunks])).tolist()
-    return [flags[start:end] for start, end in pairwise(offsets_of([len(chunks) for chunks in documents]).tolist())]
-
-
 def _locate(chunks: list[bytes], flags: list[bool]) -> list[tuple[int, int, int, bytes]]:
     located, start = [], 0
     for n, (chunk, flag) in enumerate(zip(chunks, flags)):

@@ -64,14 +64,19 @@ def fold_events(events: DataFrame) -> DataFrame:
     or null kind are ignored.
     """
     known = events.where(F.col("kind").isin(*EVENT_KINDS))
-    log = known.select("conv_id", "message_id", F.col("seq").cast("long"), "kind", whole_text("role"), whole_text("text"))
+    contents = whole_text("role"), whole_text("text")
+    log = known.select("conv_id", "message_id", F.col("seq").cast("long"), "kind", *contents)
     log = log.toDF("conv_id", "message_id", "seq", "kind", "role", "text")
     order = [F.asc_nulls_last("seq"), F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind")), "text", "role"]
-    return _fold_groups(log, ["conv_id", "message_id"], order, _final_message, "position bigint, role string, text string")
+    returns = "position bigint, role string, text string"
+    return _fold_groups(log, ["conv_id", "message_id"], order, _final_message, returns)
 
 
 def render_transcripts(
-    messages: DataFrame, template: ChatTemplate = ChatTemplate(), part_chars: int = 1 << 22, part_positions: int = 1 << 20
+    messages: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    part_chars: int = 1 << 22,
+    part_positions: int = 1 << 20,
 ) -> DataFrame:
     """Render the messages of :func:`fold_events`: ``conv_id``, ``part``, ``text`` and ``loss_spans``.
 
@@ -130,7 +135,8 @@ def audit_transcripts(transcripts: DataFrame, template: ChatTemplate = ChatTempl
         yield n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
     returns = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-    return _fold_groups(transcripts.select("conv_id", "part", "text", "loss_spans"), ["conv_id"], ["part"], audit, returns)
+    rendered = transcripts.select("conv_id", "part", "text", "loss_spans")
+    return _fold_groups(rendered, ["conv_id"], ["part"], audit, returns)
 
 
 def _final_message(events: Iterator[tuple]) -> Iterator[tuple]:

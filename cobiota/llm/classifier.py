@@ -97,7 +97,9 @@ def fit_quality_model(
     return QualityModel(projection, _unit_rows(terms @ projection), sample["label"].to_numpy()[order], neighbours)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """One row per input row, null and repeated ids included: ``doc_id`` and a ``score`` that the text alone decides.
 
     A null or wordless text resembles no example and gets the mean label.
@@ -119,7 +121,8 @@ def term_vectors(texts: pa.Array) -> np.ndarray:
     """
     words = Words(texts)
     data, offsets = bytes_of(words.vocabulary)
-    lower, upper = (test(words.vocabulary).to_numpy(zero_copy_only=False) for test in (pc.utf8_is_lower, pc.utf8_is_upper))
+    lower = pc.utf8_is_lower(words.vocabulary).to_numpy(zero_copy_only=False)
+    upper = pc.utf8_is_upper(words.vocabulary).to_numpy(zero_copy_only=False)
     length = np.searchsorted([3, 7, 15], pc.utf8_length(words.vocabulary).to_numpy())
     traits = (lower, upper, length, _KIND_OF_BYTE[data[offsets[1:] - 1]], _KIND_OF_BYTE[data[offsets[:-1]]] > 0)
     shapes = 2 * np.ravel_multi_index(traits, (2, 2, 4, 8, 2))[words.codes] + words.repeated(4)

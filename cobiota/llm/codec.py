@@ -73,7 +73,7 @@ class Codec:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(ids.flatten())), " ")
 
     def stitch(self, documents: Sequence[Sequence[Chunk]]) -> list[bytes]:
-        """The packed ids of each document, from those of its chunks. A join that never agrees costs one whole encoding."""
+        """The packed ids of each document, from its chunks'. One with a join that never agrees is encoded whole."""
         patches = iter(self._repair([join for chunks in documents for join in pairwise(chunks)]))
         stitched, no_patch = [], Patch(0, b"", 0)
         for chunks in documents:
@@ -81,7 +81,10 @@ class Codec:
             if None in own:
                 stitched += self.encode([b"".join(chunk.text for chunk in chunks)])
                 continue
-            parts = (chunk.ids[before.right : len(chunk.ids) - after.left] + after.ids for chunk, (before, after) in zip(chunks, pairwise(own)))
+            parts = (
+                chunk.ids[before.right : len(chunk.ids) - after.left] + after.ids
+                for chunk, (before, after) in zip(chunks, pairwise(own))
+            )
             stitched.append(b"".join(parts))
         return stitched
 
@@ -91,7 +94,8 @@ class Codec:
         pending, width, token = range(len(joins)), FIRST_CONTEXT_BYTES, self._id_type.itemsize
         while pending := [n for n in pending if not patches[n] and 2 * width <= min(len(c.text) for c in joins[n])]:
             contexts = {n: context for n in pending if (context := _context(*joins[n], width))}
-            encoded = iter(self.encode([text for tail, head in contexts.values() for text in (tail, head, tail + head)]))
+            texts = [text for tail, head in contexts.values() for text in (tail, head, tail + head)]
+            encoded = iter(self.encode(texts))
             for n, tail, head, across in zip(contexts, encoded, encoded, encoded):
                 left, right = joins[n]
                 aligned = tail and head and left.ids.endswith(tail) and right.ids.startswith(head)

@@ -74,7 +74,8 @@ def find_leaks(
     held = F.array_intersect(F.map_keys("weights"), _shingles(F.col("passage"), search.shingle_words))
     similarity = F.round(_total(F.transform(held, lambda shingle: F.col("weights")[shingle])) / F.col("weight"), 9)
     scored = lookup(passages, items, "item").select("item", "passage_key", "item_id", similarity.alias("similarity"))
-    quoting = lookup(candidates.drop("passage"), scored.where(F.col("similarity") >= search.threshold), ["item", "passage_key"])
+    verified = scored.where(F.col("similarity") >= search.threshold)
+    quoting = lookup(candidates.drop("passage"), verified, ["item", "passage_key"])
     return stage(quoting.groupBy("doc_id", "text_key", "item_id").agg(F.max("similarity").alias("similarity")))
 
 
@@ -119,7 +120,8 @@ def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
     shingles = items.select("item", F.explode(_shingles(F.col("words"), width)).alias("shingle"))
     weights = shingles.groupBy("shingle").agg(F.log1p(n_items / F.count("*")).alias("weight"))
     weighted = lookup(shingles, weights, "shingle").groupBy("item")
-    weighted = weighted.agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("shingle", "weight")))).alias("weights"))
+    entries = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
+    weighted = weighted.agg(F.map_from_entries(entries).alias("weights"))
     return stage(items.join(weighted, "item").withColumn("weight", _total(F.map_values("weights"))))
 
 
@@ -134,7 +136,11 @@ def _candidate_passages(texts: DataFrame, items: DataFrame, search: LeakSearch)
     prints = F.create_map(*(part for size in sizes for part in (F.lit(size), F.col(f"print_{size}"))))
     known = simhash.with_fingerprints(items, sizes, stride=1).withColumn("size", F.explode("sizes"))
     known = known.where(F.col("start") + F.col("size") <= n_words).select(
-        "item", "size", prints[F.col("size")].alias("fingerprint"), F.col("start").alias("offset"), n_words.alias("n_words")
+        "item",
+        "size",
+        prints[F.col("size")].alias("fingerprint"),
+        F.col("start").alias("offset"),
+        n_words.alias("n_words"),
     )
     known, n_known = measuring(stage, known, F.count("*"))
     scans = n_known * simhash.BLOCKS * len(simhash.flips_for(search.radius)) // search.index_entries + 1
@@ -157,7 +163,8 @@ def _words(text: Column) -> Column:
 
 def _shingles(words: Column, width: int) -> Column:
     starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
-    return F.array_distinct(F.transform(starts, lambda at: F.concat_ws(" ", *(F.get(words, at + k) for k in range(width)))))
+    shingles = F.transform(starts, lambda at: F.concat_ws(" ", *(F.get(words, at + k) for k in range(width))))
+    return F.array_distinct(shingles)
 
 
 def _total(weights: Column) -> Column:

@@ -59,7 +59,10 @@ class Notice(NamedTuple):
 
 
 def find_licenses(
-    docs: DataFrame, catalogue: LicenseCatalogue = LicenseCatalogue(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    catalogue: LicenseCatalogue = LicenseCatalogue(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and its ``notices`` in text order, placed in code points, end exclusive.
 
@@ -156,7 +159,8 @@ class LicenseScanner:
         if not runs:
             return None
         start, end = runs[0].a, runs[-1].a + runs[-1].size
-        in_text, in_template = ({at + step for run in runs for at in [run[side]] for step in range(run.size)} for side in (0, 1))
+        in_text = {at for run in runs for at in range(run.a, run.a + run.size)}
+        in_template = {at for run in runs for at in range(run.b, run.b + run.size)}
         added = [near[at] for at in range(start, end) if at not in in_text]
         missing = [word for at, word in enumerate(wanted) if at not in in_template]
         similarity = len(in_text) / max(len(wanted), end - start)

@@ -65,7 +65,8 @@ def judge_documents(
         whole_text(text_column).alias("text"),
     )
     keyed = spread(texts).withColumn("text_key", F.xxhash64("text"))
-    returns = ", ".join(f"{name} bigint" for name in MEASURES) + ", lines array<struct<line: bigint, number: int, words: int>>"
+    counts = ", ".join(f"{name} bigint" for name in MEASURES)
+    returns = f"{counts}, lines array<struct<line: bigint, number: int, words: int>>"
     measured = stage(map_slices(keyed, _measure, returns, keep=["doc_id", "text_key", "host_key"]))
 
     judged = lookup(measured.drop("lines"), _removals(measured, limits), ["host_key", "text_key"], "left")
@@ -108,10 +109,13 @@ def _removals(measured: DataFrame, limits: LineLimits) -> DataFrame:
     document = ["host_key", "text_key"]
     distinct = stage(measured.select(*document, "lines").dropDuplicates(document))
     hosts = distinct.groupBy("host_key").agg(F.count("*").alias("host_documents"))
-    counts = distinct.select("host_key", F.explode(F.array_distinct("lines.line")).alias("line")).groupBy("host_key", "line").count()
+    hosted_line = ["host_key", "line"]
+    held = distinct.select("host_key", F.explode(F.array_distinct("lines.line")).alias("line"))
+    counts = held.groupBy(*hosted_line).count()
     frequent = lookup(counts.where(F.col("count") > limits.max_documents), hosts, "host_key")
     frequent = frequent.where(F.col("count") > limits.max_share * F.col("host_documents"))
-    removed = lookup(distinct.select(*document, F.inline("lines")), stage(frequent.select("host_key", "line")), ["host_key", "line"], "semi")
+    lines = distinct.select(*document, F.inline("lines"))
+    removed = lookup(lines, stage(frequent.select(*hosted_line)), hosted_line, "semi")
     return removed.groupBy(*document).agg(
         F.sort_array(F.collect_list("number")).alias("removed_lines"), F.sum("words").alias("n_removed_words")
     )

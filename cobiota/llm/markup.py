@@ -21,7 +21,14 @@ BLOCKS = CONTAINERS | CHROME | frozenset(
 )
 BREAKS = frozenset({"br", "hr"})
 # The open elements that a start tag closes, besides a paragraph.
-IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+IMPLIED_ENDS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 # Words in a class, id or role that mark furniture.
 CHROME_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
@@ -117,7 +124,8 @@ class _Page:
             return
         if text := " ".join("".join(map(unescape, self.texts)).split()):
             prose = self.prose // CHROME_DISCOUNT if self._chrome_depth else self.prose
-            self.tokens.append(Token(xxhash.xxh3_64_intdigest(text.encode(), self._open[-1].key) >> 1, TEXT, text, prose))
+            key = xxhash.xxh3_64_intdigest(text.encode(), seed=self._open[-1].key) >> 1
+            self.tokens.append(Token(key, TEXT, text, prose))
         self.texts, self.prose = [], 0
 
     def _pop(self) -> str:

@@ -19,7 +19,7 @@ from cobiota.functions.hashing import hash_slot, slots_for
 from cobiota.llm.minhash import EVIDENCE_COLUMNS, SKETCH_COLUMNS, MinHash
 from cobiota.llm.sieve import Sieve
 from cobiota.llm.stars import star_components
-from cobiota.llm.texts import attach, column, identified, map_slices
+from cobiota.llm.texts import column, identified, map_slices, unused_name, whole_text
 from cobiota.plans.scratch import measuring, stage, stage_outcome
 from cobiota.plans.skew import fan_out, lookup, top_per_group
 
@@ -48,9 +48,11 @@ def drop_near_duplicates(
     """Exactly one row of ``docs`` for each class: one with its smallest id. A repeated row stays once."""
     classes = _classes(identified(docs, id_column, text_column), minhash)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
-    keepers = classes.groupBy("root").agg(first).select("first.doc_id", "first.text_key").distinct()
-    joined, name = attach(docs, keepers, column(id_column), text_column)
-    return joined.where(F.col(name).isNotNull()).dropDuplicates([name]).drop(name)
+    name = unused_name(docs, "identity")
+    keepers = classes.groupBy("root").agg(first).select(F.struct("first.doc_id", "first.text_key").alias(name))
+    identity = F.struct(column(id_column).alias("doc_id"), F.xxhash64(whole_text(text_column)).alias("text_key"))
+    # Dropping repeated rows and joining share one shuffle of the texts.
+    return docs.withColumn(name, identity).dropDuplicates([name]).join(keepers, name, "semi").drop(name)
 
 
 def _classes(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -62,7 +64,8 @@ def _classes(texts: DataFrame, minhash: MinHash) -> DataFrame:
         sets = stage(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node")))
         distinct = sketches.withColumnRenamed("row", "node").join(sets.select("node"), "node", "semi")
         roots = _link(texts, distinct, minhash).select("node", "root")
-        rooted = lookup(lookup(sketches, sets, "digest", "left").withColumn("node", F.coalesce("node", "row")), roots, "node", "left")
+        placed = lookup(sketches, sets, "digest", "left").withColumn("node", F.coalesce("node", "row"))
+        rooted = lookup(placed, roots, "node", "left")
         return rooted.select("doc_id", "text_key", "n_shingles", F.coalesce("root", "node").alias("root"))
 
     return stage_outcome(texts.sparkSession, compute)
@@ -166,4 +169,5 @@ def _merge(nodes: DataFrame, links: DataFrame) -> DataFrame:
     if not n_links:
         return nodes
     moves = star_components(links).selectExpr("node AS root", "root AS new_root")
-    return stage(lookup(nodes, moves, "root", "left").withColumn("root", F.coalesce("new_root", "root")).drop("new_root"))
+    moved = lookup(nodes, moves, "root", "left")
+    return stage(moved.withColumn("root", F.coalesce("new_root", "root")).drop("new_root"))

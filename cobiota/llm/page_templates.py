@@ -87,7 +87,8 @@ def extract_main_text(
         pages = zip(own, map(tokenize, batch["html"].to_pylist()))
         return {"text": [template.main_text(tokens, rules.article_share) for template, tokens in pages]}
 
-    return map_slices(lookup(spread(sources), templates, "host", "left"), extract, "text string", ["page_id", "url"], by="html")
+    with_templates = lookup(spread(sources), templates, "host", "left")
+    return map_slices(with_templates, extract, "text string", ["page_id", "url"], by="html")
 
 
 class Template:
@@ -119,7 +120,8 @@ class Template:
             return Template().main_text(tokens, article_share)
         # Each slot weighs what it usually holds, so a short article is still found beside a long sidebar.
         scale = {slot: self._usual_prose.get(slot, prose) / prose for slot, prose in own_prose.items()}
-        start, end = _article(tokens, [token.prose * scale.get(slot, 0) for token, slot in zip(tokens, slots)], article_share)
+        weights = [token.prose * scale.get(slot, 0) for token, slot in zip(tokens, slots)]
+        start, end = _article(tokens, weights, article_share)
         blocks, chrome_depth = [], 0
         for token, slot in zip(tokens[start + 1 : end], slots[start + 1 : end]):
             if token.chrome:
@@ -131,14 +133,16 @@ class Template:
 
 def _frequent_classes(outlines: DataFrame, rules: TemplateRules) -> DataFrame:
     """Per host, as ``frequent``, the classes of frequent tokens that hold markup, each with its number of ``pages``."""
-    occurrences = map_slices(outlines, _occurrences, "seen array<struct<key: bigint, times: int, is_tag: boolean>>", ["host", "page"], by="host")
+    returns = "seen array<struct<key: bigint, times: int, is_tag: boolean>>"
+    occurrences = map_slices(outlines, _occurrences, returns, ["host", "page"], by="host")
     # An occurrence vector has an entry per page. The XOR of their hashes stands for it, and adds up in any order.
     tokens = occurrences.select("host", "page", F.inline("seen")).groupBy("host", "key", "is_tag")
     tokens = tokens.agg(F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages"))
     tokens = tokens.where(F.col("pages") >= F.when(F.col("is_tag"), rules.tag_pages).otherwise(rules.text_pages))
     share = F.when(F.col("is_tag"), rules.tag_share).otherwise(rules.text_share)
     frequent = lookup(tokens, outlines.groupBy("host").count(), "host").where(F.col("pages") >= share * F.col("count"))
-    classes = frequent.groupBy("host", "vector", "pages").agg(F.collect_list("key").alias("keys"), F.max("is_tag").alias("has_tags"))
+    classes = frequent.groupBy("host", "vector", "pages")
+    classes = classes.agg(F.collect_list("key").alias("keys"), F.max("is_tag").alias("has_tags"))
     listed = F.sort_array(F.collect_list(F.struct("pages", F.size("keys"), "vector", "keys")), asc=False)
     return stage(classes.where("has_tags").groupBy("host").agg(listed.alias("frequent")))
 
@@ -159,7 +163,8 @@ def _valid_classes(outlines: DataFrame, frequent: DataFrame, valid_share: float)
         }
 
     returns = "valid array<struct<tokens: array<bigint>, parent: bigint, pages: bigint>>"
-    votes = map_slices(lookup(outlines.select("host", "keys"), frequent, "host"), validate, returns, ["host"], by="host")
+    with_classes = lookup(outlines.select("host", "keys"), frequent, "host")
+    votes = map_slices(with_classes, validate, returns, ["host"], by="host")
     counted = votes.select("host", F.inline("valid")).groupBy("host", "tokens", "parent", "pages").count()
     valid = counted.where(F.col("count") >= valid_share * F.col("pages")).groupBy("host")
     return stage(valid.agg(F.sort_array(F.collect_list(F.struct("tokens", "parent"))).alias("classes")))
@@ -196,7 +201,8 @@ def nest_classes(keys: list[int], rank_of: dict[int, int]) -> list[tuple[int, li
 def _weighed_slots(outlines: DataFrame, classes: DataFrame) -> DataFrame:
     def weigh(batch: pa.RecordBatch) -> dict:
         pages = zip(_per_host(batch, Template, "classes"), _lists(batch["keys"]), _lists(batch["prose"]))
-        return {"filled": [list(_prose_by_slot(template.slots(keys), prose).items()) for template, keys, prose in pages]}
+        filled = (_prose_by_slot(template.slots(keys), prose) for template, keys, prose in pages)
+        return {"filled": [list(slots.items()) for slots in filled]}
 
     returns = "filled array<struct<slot: bigint, prose: bigint>>"
     filled = map_slices(lookup(outlines, classes, "host"), weigh, returns, ["host"], by="host")

@@ -86,7 +86,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document quotes the benchmark, and which items."""
-    flags = decontamination.flag_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    flags = decontamination.flag_contamination(docs, benchmark)
     n_items, item_ids = F.size("item_ids").cast("long"), F.array_join(F.col("item_ids").cast("array<string>"), ",")
     return flags.select("doc_id", "contaminated", n_items.alias("n_items"), item_ids.alias("items"), "similarity")
 
@@ -99,7 +100,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return secrets.find_secrets(read_table(spark, folder, "documents")).select(
         "doc_id",

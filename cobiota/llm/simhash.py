@@ -84,7 +84,7 @@ def _advanced(lane: int, entering: range) -> str:
 
 
 def _majority(size: int) -> str:
-    """The fingerprint of the counted features: the bias carries a counter into its majority bit once it is over half."""
+    """The fingerprint of the counted features. The bias carries a counter over half into its majority bit."""
     bias = ((1 << _MAJORITY_BIT) - size // 2 - 1) * _LOW_BITS
     return " | ".join(
         f"shiftleft(shiftright(lane_{lane} + {bias}L, {_MAJORITY_BIT}) & {_LOW_BITS}L, {lane})" for lane in _LANES

@@ -104,5 +104,6 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value for each run of ``values`` between two neighbouring ``offsets``."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))]
+    byte_offsets = offsets.astype(np.int64) * values.itemsize
+    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

@@ -24,7 +24,8 @@ def finished(spark, conversations):
 def digests(turns):
     """What an audit of the given roles and texts must find, but for the formatted length."""
     spoken, learnt = "".join(f"{r}\n{t}\n" for r, t in turns), "".join(t for r, t in turns if r == "assistant")
-    return len(turns), hashlib.sha256(spoken.encode()).hexdigest(), len(learnt), hashlib.sha256(learnt.encode()).hexdigest()
+    spoken_digest, learnt_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (spoken, learnt))
+    return len(turns), spoken_digest, len(learnt), learnt_digest
 
 
 def test_deltas_edits_regenerations_and_deletions_fold_in_any_order_of_arrival(spark):

@@ -14,7 +14,7 @@ from cobiota.llm.page_templates import Template, deduce_templates, extract_main_
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.corpus import prose
 
-FRAGMENTS = [*"<p> </p> <div> </div> <li> <td> <tr> <nav> <a </a> <!-- --> <script> </script> < > \" = & x".split(), " "]
+FRAGMENTS = '<p>|</p>|<div>|</div>|<li>|<td>|<tr>|<nav>|<a|</a>|<!--|-->|<script>|</script>|<|>|"|=|&|x| '.split("|")
 
 
 def pages(spark, rows):
