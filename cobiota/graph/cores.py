@@ -35,7 +35,8 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
 def _lowered(tallies: DataFrame, news: DataFrame) -> DataFrame:
     """A node's list has an entry per different estimate ``around`` it, so even a hub's stays short."""
-    counted = union_all([tallies, news]).groupBy("id", "estimate").agg(F.sum("n").alias("n"), F.max("core").alias("core"))
+    counted = union_all([tallies, news]).groupBy("id", "estimate")
+    counted = counted.agg(F.sum("n").alias("n"), F.max("core").alias("core"))
     around = F.sort_array(F.collect_list(F.when(F.col("n") > 0, F.struct("estimate", "n"))), asc=False)
     gathered = counted.groupBy("id").agg(around.alias("around"), F.max("core").alias("before"))
     return gathered.withColumn("core", F.expr(_H_INDEX))

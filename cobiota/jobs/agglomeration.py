@@ -81,11 +81,13 @@ class _Run:
         listed = of_networks(store, "networks", networks)
         bases = choose_networks(listed, networks) if networks else listed.where(F.col("base_id").isNull())
         self.bases = stage(bases.select("network_id", "study_id"))
-        names = self.bases.select(F.explode(F.array(*[derived_network_id(r, "network_id") for r in ranks])).alias("network_id"))
+        derived = F.array(*[derived_network_id(rank, "network_id") for rank in ranks])
+        names = self.bases.select(F.explode(derived).alias("network_id"))
         if replace:
             delete_networks(store, store["networks"].dropna(subset="base_id").join(names, "network_id", "left_semi"))
         taken = store["networks"].select("network_id", F.lit(True).alias("taken"))
-        self._names, self._n_taken = measuring(stage, names.join(taken, "network_id", "left").fillna(False), F.count_if("taken"))
+        names = names.join(taken, "network_id", "left").fillna(False)
+        self._names, self._n_taken = measuring(stage, names, F.count_if("taken"))
         # A stopped run may have left edges under names that it did not get to list.
         store.table("edges").delete(self._free)
 
@@ -109,7 +111,8 @@ class _Run:
         ours = self._store["networks"].where(F.col("method") == self.method).join(self._names, "network_id")
         status = F.when(F.col("taken"), "stored_earlier").otherwise("stored").alias("status")
         networks = [stage((ours if resumed else ours.where("NOT taken")).select(*columns, status))]
-        edges = [lookup(self._store["edges"], networks[0], "network_id").select("base_id", "network_id", *ENDS, "weight", "status")]
+        stored = lookup(self._store["edges"], networks[0], "network_id")
+        edges = [stored.select("base_id", "network_id", *ENDS, "weight", "status")]
         refused = self._names.where("taken").select("network_id", F.lit("name_taken").alias("status"))
         for step in self._steps if self._n_taken else []:
             networks.append(step.networks.join(refused, "network_id"))
@@ -133,5 +136,5 @@ def _latest_versions(networks: DataFrame, bases: DataFrame, method: str) -> Data
     return (
         bases.select(F.col("network_id").alias("base_id"), "study_id")
         .join(highest, "base_id", "left")
-        .select("base_id", "study_id", F.coalesce("highest", "base_id").alias("network_id"), F.zeroifnull("turn").alias("turn"))
+        .selectExpr("base_id", "study_id", "coalesce(highest, base_id) AS network_id", "zeroifnull(turn) AS turn")
     )

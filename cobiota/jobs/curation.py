@@ -60,6 +60,7 @@ def _store(store: Store, networks: DataFrame, edges: DataFrame, taxa: DataFrame
             partial(store.table("networks").replace, names, recount_networks(networks, edges), change),
         ]
         if taxa is not None:
-            new_taxa = taxa.dropna(subset="study_id").join(_taxonomy(store, networks), ["study_id", "taxon"], "left_anti")
+            known = _taxonomy(store, networks)
+            new_taxa = taxa.dropna(subset="study_id").join(known, ["study_id", "taxon"], "left_anti")
             writes.append(partial(store.table("taxonomy").append, new_taxa, change))
         side_by_side(store.spark, *writes)

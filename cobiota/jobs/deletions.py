@@ -33,7 +33,8 @@ def cascading_keys(store: Store, parents: DataFrame) -> dict[str, DataFrame]:
     networks, keys = stage(parents), {}
     if parents.columns == ["study_id"]:
         keys = dict.fromkeys(TABLE_SCHEMAS, networks)
-        networks = stage(lookup(store.read_or_empty("networks"), networks, "study_id", "left_semi").select("network_id"))
+        of_studies = lookup(store.read_or_empty("networks"), keys["studies"], "study_id", "left_semi")
+        networks = stage(of_studies.select("network_id"))
     keys |= {"networks": networks, "edges": networks}
     return {name: rows for name, rows in keys.items() if store.table(name).exists()}
 

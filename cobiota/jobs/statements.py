@@ -77,14 +77,15 @@ def modify(store: Store, statement: str, rows: Sequence[Values] = (None,)) -> di
         return {}
     with scratch_scope():
         _offer(store)
-        return {"insert": _insert, "update": _update, "delete": _delete, "drop": _drop}[verb](store, name, rows, **parts)
+        run = {"insert": _insert, "update": _update, "delete": _delete, "drop": _drop}[verb]
+        return run(store, name, rows, **parts)
 
 
 def _insert(store: Store, name: str, rows: Sequence[Values], columns: str, query: str) -> dict[str, int]:
     types, declared = dict(store[name].dtypes), [field.split()[0] for field in TABLE_SCHEMAS[name].split(",")]
     names = _known_columns(store, name, re.findall(r"\w+", columns)) or declared
     offered = union_all(store.spark.sql(query, args=_arguments(values)).toDF(*names) for values in rows)
-    typed = [(F.col(column) if column in names else F.lit(None)).cast(kind).alias(column) for column, kind in types.items()]
+    typed = [F.expr(column if column in names else "NULL").cast(kind).alias(column) for column, kind in types.items()]
     new, n_new = measuring(stage, offered.select(*typed), F.count("*"))
     _check(screen_rows(name, new, _all_tables(store)))
     with store.change() as change:
@@ -95,9 +96,12 @@ def _insert(store: Store, name: str, rows: Sequence[Values], columns: str, query
     return {name: n_new}
 
 
-def _update(store: Store, name: str, rows: Sequence[Values], alias: str, assignments: str, where: str) -> dict[str, int]:
+def _update(
+    store: Store, name: str, rows: Sequence[Values], alias: str, assignments: str, where: str
+) -> dict[str, int]:
     pairs = [assignments[slice(*each.span())].partition("=") for each in re.finditer("[^,]+", _outline(assignments))]
-    targets = _known_columns(store, name, [re.findall(r"\w+|$", target.rpartition(".")[2])[0] for target, _, _ in pairs])
+    unqualified = [re.search(r"\w+|$", target.rpartition(".")[2])[0] for target, _, _ in pairs]
+    targets = _known_columns(store, name, unqualified)
     computed = ", ".join(f"({value}\n) AS _new_{target}" for target, (_, _, value) in zip(targets, pairs))
     types, state = dict(store[name].dtypes), _with_history(store, name)
     for turn, values in enumerate(rows):

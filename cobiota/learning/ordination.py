@@ -53,7 +53,8 @@ class _Sparse:
         self._columns, self._values = (vectors.field(name).flatten().to_numpy() for name in ("indices", "values"))
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(self._rows, self._values * each[self._columns], self._n_rows) for each in matrix.T], 1)
+        sums = [np.bincount(self._rows, self._values * each[self._columns], self._n_rows) for each in matrix.T]
+        return np.stack(sums, 1)
 
     def transposed_times(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The columns that are not empty, and their rows of the product."""

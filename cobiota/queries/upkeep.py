@@ -151,9 +151,11 @@ def sql_modify(spark: SparkSession, data_dir: str) -> DataFrame:
             changed, refused = modify(store, statement), False
         except Refused:
             changed, refused = {}, True
-        by_table = F.map_from_arrays(F.lit(list(TABLE_SCHEMAS)), F.lit([changed.get(name, 0) for name in TABLE_SCHEMAS]))
+        counts = [changed.get(name, 0) for name in TABLE_SCHEMAS]
+        by_table = F.map_from_arrays(F.lit(list(TABLE_SCHEMAS)), F.lit(counts))
         facts = [F.lit(step), "table_name", F.lit(refused), by_table[F.col("table_name")].cast("long"), "n_rows"]
-        observed.append(stage(store.inventory()).select(*facts).toDF("step", "table_name", "refused", "n_changed", "n_rows"))
+        noted = stage(store.inventory()).select(*facts)
+        observed.append(noted.toDF("step", "table_name", "refused", "n_changed", "n_rows"))
     return union_all(observed)
 
 
@@ -162,7 +164,8 @@ def curate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     given = Snapshot(spark, data_dir)
     store = Store.trial(spark).restore(given, ["networks", "edges", "taxonomy"])
     curation.remove_pairs(store, weak_pairs(given))
-    curation.merge_edges(store, merging.first_edge_pairs(listed_edges(store), store["taxonomy"], Rank.Genus), Rank.Genus)
+    pairs = merging.first_edge_pairs(listed_edges(store), store["taxonomy"], Rank.Genus)
+    curation.merge_edges(store, pairs, Rank.Genus)
     curation.merge_nodes(store, merging.label_groups(listed_edges(store), store["taxonomy"], Rank.Genus), Rank.Genus)
 
     updates.recount(store, store["networks"].where(F.col("edge_num").isNull()))

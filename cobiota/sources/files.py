@@ -128,17 +128,19 @@ def read_files(
 
     # Spark lists empty files but scans no row for them.
     listed = _as_frame(spark, scanned._jdf.inputFiles()).select(_unescaped(F.col("name")), F.lit(b"").alias("content"))
-    whole = union_all([scanned.where(~is_large).select(*_identity(), "content"), stage(listed.join(seen, "file_name", "anti"))])
+    empty = stage(listed.join(seen, "file_name", "anti"))
+    whole = union_all([scanned.where(~is_large).select(*_identity(), "content"), empty])
     entries = _as_frame(spark, HadoopPath(spark, location).listing()).toDF("file_name")
-    is_visible = first_fault((~F.col("file_name").rlike("^[._]"), "hidden", "the name starts with a dot or an underscore"))
-    unread = entries.withColumns({"modified_at": F.lit(None).cast("timestamp_ntz"), "fault": is_visible})
+    hidden = first_fault((~F.col("file_name").rlike("^[._]"), "hidden", "the name starts with . or _"))
+    unread = entries.withColumns({"modified_at": F.lit(None).cast("timestamp_ntz"), "fault": hidden})
     unread = stage(unread.dropna(subset="fault").join(listed, "file_name", "anti"))
     if not any_large:
         return RawFiles(whole, unread=unread)
 
     reader = spark.read.option("mapreduce.input.linerecordreader.line.maxlength", max_text_bytes)
     position = _position(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    lines = stage(reader.text(path, lineSep="\n").where(is_large).select(_identity()[0], position, F.col("value").alias("line")))
+    lines = reader.text(path, lineSep="\n").where(is_large)
+    lines = stage(lines.select(_identity()[0], position, F.col("value").alias("line")))
     large = stage(_inspected(seen.where(F.col("length") > whole_file_bytes), lines, max_text_bytes))
     split = lookup(lines, large.where(F.col("fault").isNull()).drop("fault"), "file_name")
     return RawFiles(whole, split, union_all([unread, large.dropna(subset="fault").drop("is_json")]))
@@ -155,7 +157,8 @@ def _inspected(files: DataFrame, lines: DataFrame, max_text_bytes: int) -> DataF
     # The reader drops a byte order mark, and any line that is too long.
     all_lines_read = F.col("bytes") + len(codecs.BOM_UTF8) >= length
     is_document = F.col("is_json") | file_extension().isin("graphml", "gml")
-    fault = first_fault((all_lines_read & ~(is_document & (length > max_text_bytes)), *_TOO_LARGE), (F.col("is_text"), *_NOT_TEXT))
+    fits = all_lines_read & ~(is_document & (length > max_text_bytes))
+    fault = first_fault((fits, *_TOO_LARGE), (F.col("is_text"), *_NOT_TEXT))
     inspected = files.join(facts, "file_name", "left").fillna(False, "is_json")
     return inspected.select("file_name", "modified_at", "is_json", fault.alias("fault"))
 
@@ -164,7 +167,8 @@ def _as_frame(spark: SparkSession, paths: object) -> DataFrame:
     """The last ``name`` of each path in a Java array, which never leaves the JVM."""
     jvm = spark._jvm
     entries = jvm.scala.jdk.javaapi.CollectionConverters.asJava(jvm.scala.Predef.genericWrapArray(paths).toVector())
-    texts = jvm.com.google.common.collect.Lists.transform(entries, jvm.com.google.common.base.Functions.toStringFunction())
+    guava = jvm.com.google.common
+    texts = guava.collect.Lists.transform(entries, guava.base.Functions.toStringFunction())
     listed = spark._jsparkSession.createDataset(texts, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
     return DataFrame(listed, spark).select(F.substring_index("value", "/", -1).alias("name"))
 

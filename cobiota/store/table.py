@@ -113,7 +113,8 @@ class Table:
         return stored if buckets is None else stored.where(F.col("bucket").isin(buckets))
 
     def _existing(self) -> list[int]:
-        return [int(row[0].removeprefix(_PARTITION)) for row in self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+        partitions = self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return [int(name.removeprefix(_PARTITION)) for (name,) in partitions]
 
     def _buckets_holding(self, keys: DataFrame) -> list[int]:
         possible = self._buckets.possible(keys, self._existing())
@@ -122,7 +123,8 @@ class Table:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self._schema)}
         given = set(rows.columns)
-        return rows.selectExpr(*[f"CAST({name if name in given else 'NULL'} AS {types[name]}) AS {name}" for name in types])
+        columns = [f"CAST({name if name in given else 'NULL'} AS {types[name]}) AS {name}" for name in types]
+        return rows.selectExpr(*columns)
 
     def _nothing(self) -> DataFrame:
         return self._conformed(self._spark.range(0)).limit(0)

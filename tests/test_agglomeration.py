@@ -140,7 +140,8 @@ def test_a_cascade_is_stored_once_however_often_it_stops(spark, store, tmp_path,
     monkeypatch.setattr(jobs._Run, "keep", lambda run, step: kept.append(step.rank.name) or keep(run, step))
     resumed = agglomerate_cascade(stopped, "family", signed=False)
     assert kept == ["Family"]
-    assert rows_of(resumed.networks.select("network_id", "status")) == [("Family_g", "stored"), ("Genus_g", "stored_earlier")]
+    statuses = dict(rows_of(resumed.networks.select("network_id", "status")))
+    assert statuses == {"Family_g": "stored", "Genus_g": "stored_earlier"}
     assert rows_of(resumed.edges.groupBy("network_id").count()) == [("Family_g", 3), ("Genus_g", 4)]
     assert contents(stopped) == contents(store)
 

@@ -170,7 +170,8 @@ def test_each_unsound_file_gets_the_first_reason_that_applies(spark):
     }
     several_networks = {"3.txt": "a b strong\na b 1 2"}
     explained = explain_files(
-        raw_files(spark, sample_files.MATRICES | several_matrices), raw_files(spark, sample_files.NETWORKS | several_networks)
+        raw_files(spark, sample_files.MATRICES | several_matrices),
+        raw_files(spark, sample_files.NETWORKS | several_networks),
     ).collect()
     expected = [(name, reason) for reason, names in REASONS.items() for name in names.split(", ")]
     expected += [("1.tsv", "bad_length"), ("2.biom", "bad_reference"), ("3.txt", "bad_length")]
@@ -199,7 +200,9 @@ AWKWARD_FILES = {
 }
 
 
-@pytest.mark.parametrize(("read", "contents"), [(read_matrices, sample_files.MATRICES), (read_networks, sample_files.NETWORKS)])
+@pytest.mark.parametrize(
+    ("read", "contents"), [(read_matrices, sample_files.MATRICES), (read_networks, sample_files.NETWORKS)]
+)
 def test_a_file_reads_the_same_whole_and_in_splits(spark, tmp_path, read, contents):
     folder = write_files(tmp_path, contents | AWKWARD_FILES)
     (tmp_path / "subfolder").mkdir()

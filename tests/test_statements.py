@@ -19,7 +19,11 @@ GIVEN = {
     "samples": [("x", "s"), ("unused", "s")],
     "sample_meta": [("x", "s", "note", "old", None)],
     "counts": [("s", "a", "x", 1.0), ("s", "ghost", "x", -1.0), (None, None, None, -2.0)],
-    "edges": [("g", "a", "c", 0.5), ("g", "d", "b", 0.7), ("g", "a", "b", None), ("h", "p", "q", 1.0), ("lost", "z", "y", 1.0)],
+    "edges": [
+        *(("g", *edge) for edge in [("a", "c", 0.5), ("d", "b", 0.7), ("a", "b", None)]),
+        ("h", "p", "q", 1.0),
+        ("lost", "z", "y", 1.0),
+    ],
 }
 
 
@@ -47,7 +51,8 @@ def test_inserts_take_many_rows_of_values_as_data(spark, store):
 
 
 def test_updates_see_the_old_row_and_may_move_it(store):
-    assert modify(filled(store), "UPDATE counts SET abundance = greatest(abundance, 0) WHERE abundance < 0") == {"counts": 2}
+    no_negatives = "UPDATE counts SET abundance = greatest(abundance, 0) WHERE abundance < 0"
+    assert modify(filled(store), no_negatives) == {"counts": 2}
     assert rows_of(store["counts"].select("abundance")) == [(0.0,), (0.0,), (1.0,)]
     swap = "UPDATE edges e SET e.source = target, target = source || ', where', network_id = ? WHERE e.weight = ?"
     assert modify(store, swap, [("h", 0.5), ("h", 0.7)]) == {"edges": 2}
@@ -120,7 +125,8 @@ def test_a_curators_own_edits_are_stored_with_their_taxa_and_sizes(spark, store)
     assert edges_of(store, "g") == [("m", "m", 1.0)] and edges_of(store, "lost") == [("z", "y", 1.0)]
     assert sizes(store) == [("g", 1, 1), ("h", None, None)]
     merged = [(node, "s", "K", "P", "C", "O", "F", genus, None) for node, genus in [(first, "Ga"), (second, "Gc")]]
-    assert_same_rows(store["taxonomy"].drop("n_members"), [*GIVEN["taxonomy"], *merged, ("m", "s", "K", "P", "C", *[None] * 4)])
+    merged.append(("m", "s", "K", "P", "C", None, None, None, None))
+    assert_same_rows(store["taxonomy"].drop("n_members"), GIVEN["taxonomy"] + merged)
 
 
 def curated(rows, study, genus):
@@ -143,14 +149,17 @@ def curated(rows, study, genus):
     renamed = {node: f"Genus:{label}" for label, nodes in members.items() if label and len(nodes) > 1 for node in nodes}
     for node, new_node in renamed.items():
         genus.setdefault((study, new_node), genus[study, node])
-    moved = [((*sorted(renamed.get(e, e) for e in ends), w), w is not None and renamed.keys() & ends) for *ends, w in rows]
+    moved = [
+        ((*sorted(renamed.get(end, end) for end in ends), weight), weight is not None and renamed.keys() & ends)
+        for *ends, weight in rows
+    ]
     return [row for row, collapses in moved if not collapses] + list({row for row, collapses in moved if collapses})
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "untidy_dir"])
 def test_curating_every_network(spark, folder, request):
     data_dir, expected = request.getfixturevalue(folder), []
-    genus = {(study, taxon): label for study, taxon, label in duck(data_dir, "SELECT study_id, taxon, genus FROM taxonomy")}
+    genus = {row[:2]: row[2] for row in duck(data_dir, "SELECT study_id, taxon, genus FROM taxonomy")}
     remaining = duck(data_dir, REMOVE_EDGES)
     for name, study in duck(data_dir, "FROM networks"):
         rows = curated([row[1:] for row in remaining if row[0] == name], study, genus)
