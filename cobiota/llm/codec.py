@@ -21,9 +21,6 @@ from cobiota.llm.texts import binaries, bytes_of, offsets_of
 REMEMBERED_WORDS = 800_000
 FIRST_CONTEXT_BYTES = 24
 
-# A space or line feed before a byte that cannot start white space. Most tokenizers never merge across it.
-_WORD_START = re.compile(rb"[ \n](?=[^\x00-\x20\xc2\xe1-\xe3])")
-_STARTS_WORD = np.array([bool(_WORD_START.match(bytes([0x20, byte]))) for byte in range(256)])
 _PROBE = "The cat's  of the 1024 a b,\n\nin the\nÉté (it is) é ́x \t y  z.\n1 2 ".encode()
 
 
@@ -53,8 +50,16 @@ class Codec:
         self._tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 1)], pa.string())
         self._id_type = np.min_scalar_type(max(by_id))
         self._words: dict[bytes, bytes] = {}
+
+        # A word starts at a space or line feed before a byte that can begin neither white space nor an added token.
+        # Most tokenizers never merge across that place, and a probe shows whether this one does.
+        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        initials = re.escape(bytes({token[0] for token in added}))
+        self._word_start = re.compile(rb"[ \n](?=[^\x00-\x20\xc2\xe1-\xe3" + initials + b"])")
+        self._starts_word = np.array([bool(self._word_start.match(bytes([0x20, byte]))) for byte in range(256)])
+        probes = [_PROBE, *(b"a\n\n" + token + b" b" for token in added)]
         splits = self._tokenizer.pre_tokenizer is not None
-        self._words_are_independent = splits and self._by_word([_PROBE]) == self._whole([_PROBE])
+        self._words_are_independent = splits and self._by_word(probes) == self._whole(probes)
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The packed ids of each text."""
@@ -93,7 +98,7 @@ class Codec:
         patches: list[Patch | None] = [None] * len(joins)
         pending, width, token = range(len(joins)), FIRST_CONTEXT_BYTES, self._id_type.itemsize
         while pending := [n for n in pending if not patches[n] and 2 * width <= min(len(c.text) for c in joins[n])]:
-            contexts = {n: context for n in pending if (context := _context(*joins[n], width))}
+            contexts = {n: context for n in pending if (context := self._context(*joins[n], width))}
             texts = [text for tail, head in contexts.values() for text in (tail, head, tail + head)]
             encoded = iter(self.encode(texts))
             for n, tail, head, across in zip(contexts, encoded, encoded, encoded):
@@ -104,6 +109,12 @@ class Codec:
             width *= 2
         return patches
 
+    def _context(self, left: Chunk, right: Chunk, width: int) -> tuple[bytes, bytes] | None:
+        """Up to ``width`` bytes on either side of a join, from the start of a word to the start of a word."""
+        first = self._word_start.search(left.text, len(left.text) - width)
+        last = self._word_start.search(right.text, width // 4, width)
+        return (left.text[first.start() :], right.text[: last.start()]) if first and last else None
+
     def _whole(self, texts: Sequence[bytes]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
         return [np.array(encoding.ids, self._id_type).tobytes() for encoding in encodings]
@@ -111,7 +122,7 @@ class Codec:
     def _by_word(self, texts: Sequence[bytes]) -> list[bytes]:
         data, offsets = bytes_of(pa.array(texts, pa.large_binary()))
         is_start = np.zeros(len(data) + 1, bool)
-        is_start[: len(data[1:])] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & _STARTS_WORD[data[1:]]
+        is_start[: len(data[1:])] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & self._starts_word[data[1:]]
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
         words = binaries(data, starts).dictionary_encode()
@@ -123,10 +134,3 @@ class Codec:
         self._words.update(zip(unknown, self._whole(unknown)))
         ids, ends = bytes_of(pa.array([self._words[word] for word in distinct], pa.large_binary()).take(words.indices))
         return [ids[start:end].tobytes() for start, end in pairwise(ends[np.searchsorted(starts, offsets)].tolist())]
-
-
-def _context(left: Chunk, right: Chunk, width: int) -> tuple[bytes, bytes] | None:
-    """Up to ``width`` bytes on either side of a join, from the start of a word to the start of a word."""
-    first = _WORD_START.search(left.text, len(left.text) - width)
-    last = _WORD_START.search(right.text, width // 4, width)
-    return (left.text[first.start() :], right.text[: last.start()]) if first and last else None

@@ -3,7 +3,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
@@ -48,8 +48,9 @@ def test_stored_documents(spark, medium_dir, table):
     assert_same_rows(queries.token_digests(spark, medium_dir), expected)
 
 
-@settings(deadline=None, max_examples=150)
+@settings(deadline=None, derandomize=True, max_examples=150)
 @given(parts=st.lists(st.sampled_from(FRAGMENTS), min_size=120, max_size=200), step=st.integers(20, 130))
+@example(parts=["the", "\n", "\n", "<|endoftext|>", " b"] * 30, step=100)
 def test_joins_are_repaired_wherever_a_text_is_cut(library_and_codec, parts, step):
     (library, codec), text = library_and_codec, "".join(parts)
     pieces = [text[a:b].encode() for a, b in pairwise([*range(0, max(len(text) - step, 1), step), len(text)])]

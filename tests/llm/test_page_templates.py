@@ -91,7 +91,7 @@ def test_markup(page, text):
     assert alone(page) == text
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join))
 def test_tokens_are_balanced_for_any_string(page):
     assert sum(token.kind for token in tokenize(page)) == 0
