@@ -18,7 +18,7 @@ from cobiota.functions.lineage import derived_network_id
 from cobiota.jobs.deletions import delete_networks
 from cobiota.operators.agglomerate import Agglomeration, agglomerate, resume_cascade
 from cobiota.operators.edges import ENDS, canonicalize_edges, choose_networks, select_networks
-from cobiota.plans.combine import side_by_side, union_all
+from cobiota.plans.combine import consume_behind, side_by_side, union_all
 from cobiota.plans.scratch import measuring, stage
 from cobiota.plans.skew import lookup
 from cobiota.schema import Rank
@@ -41,7 +41,7 @@ def agglomerate_networks(
     """Contract the named networks, or all that are not derived ones, straight to a rank and store the result."""
     run = _Run(store, networks, [Rank.of(rank)], _method(signed, "step"), replace)
     edges = select_networks(of_networks(store, "edges", networks), run.bases)
-    run.keep(agglomerate(edges, _original_taxa(store), rank, signed))
+    run.keep([agglomerate(edges, _original_taxa(store), rank, signed)])
     return run.outcome(resumed=False)
 
 
@@ -65,11 +65,8 @@ def agglomerate_cascade(
         return stage(edges) if turn else edges
 
     entering = {ranks[turn]: joining(turn) for turn in turns if turn < len(ranks)}
-    remaining = resume_cascade(entering, _original_taxa(store), top, signed)
-    step = next(remaining, None)
-    # While one rank is being stored, the next is computed.
-    while step is not None:
-        _, step = side_by_side(store.spark, partial(run.keep, step), partial(next, remaining, None))
+    # While finished ranks are being stored, the next are computed.
+    consume_behind(store.spark, resume_cascade(entering, _original_taxa(store), top, signed), run.keep)
     return run.outcome(resumed=True)
 
 
@@ -95,16 +92,18 @@ class _Run:
     def _free(self) -> DataFrame:
         return self._names.where("NOT taken").select("network_id")
 
-    def keep(self, step: Agglomeration) -> None:
-        """Write one rank's taxa, edges and ``networks`` rows together."""
-        store, origin = self._store, {"tax_rank": F.lit(step.rank.name), "method": F.lit(self.method)}
-        rows = {"edges": step.edges, "networks": step.networks.withColumns(origin)}
+    def keep(self, steps: list[Agglomeration]) -> None:
+        """Write the taxa, edges and ``networks`` rows of finished ranks together."""
+        store, method = self._store, F.lit(self.method)
+        networks = [step.networks.withColumns({"tax_rank": F.lit(step.rank.name), "method": method}) for step in steps]
+        rows = {"edges": union_all(step.edges for step in steps), "networks": union_all(networks)}
         if self._n_taken:
             rows = {name: lookup(each, self._free, "network_id", "left_semi") for name, each in rows.items()}
-        rows["taxonomy"] = step.taxa.join(store["taxonomy"], ["study_id", "taxon"], "left_anti")
+        taxa = union_all(step.taxa for step in steps)
+        rows["taxonomy"] = taxa.join(store["taxonomy"], ["study_id", "taxon"], "left_anti")
         with store.change() as change:
             side_by_side(store.spark, *[partial(store.table(name).append, rows[name], change) for name in rows])
-        self._steps.append(step)
+        self._steps += steps
 
     def outcome(self, resumed: bool) -> Derived:
         columns = ["base_id", "network_id", "study_id", "node_num", "edge_num"]

@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import reduce
+from queue import SimpleQueue
+from threading import Event
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,3 +29,33 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [job.result() for job in running]
+
+
+def consume_behind(spark: SparkSession, items: Iterable[T], consume: Callable[[list[T]], object]) -> None:
+    """Produce ``items`` while ``consume`` takes, in order, all that are ready whenever it is free.
+
+    A failure of either side ends both, but what was produced before a failure to produce is still consumed.
+    """
+    ready, end, consumer_done = SimpleQueue(), object(), Event()
+
+    def produce() -> None:
+        try:
+            for item in items:
+                ready.put(item)
+                if consumer_done.is_set():
+                    break
+        finally:
+            ready.put(end)
+
+    def take() -> None:
+        try:
+            ended = False
+            while not ended:
+                batch = [ready.get() for _ in range(max(ready.qsize(), 1))]
+                ended = batch[-1] is end
+                if batch := [item for item in batch if item is not end]:
+                    consume(batch)
+        finally:
+            consumer_done.set()
+
+    side_by_side(spark, produce, take)

@@ -81,12 +81,17 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def repeat_rows(rows: DataFrame, copies: str, at_once: int = 1_000_000) -> DataFrame:
-    """Each row as many times as its column ``copies`` says. Very many copies are made by several tasks."""
+def repeat_rows(rows: DataFrame, copies: str, at_once: int = 1_000_000, most: int | None = None) -> DataFrame:
+    """Each row as many times as its column ``copies`` says.
+
+    Very many copies are made by several tasks. That takes a shuffle, unless ``most`` says that no row has so many.
+    """
     wanted = F.col(copies)
+    if most is not None and most <= at_once:
+        return rows.withColumn("_copy", each_slot(wanted)).drop("_copy", copies)
     batches = rows.where(wanted > at_once).withColumn(
         "_made", F.explode(F.sequence(F.lit(0).cast("long"), wanted - 1, F.lit(at_once)))
     )
     batches = fan_out(batches, "_made").withColumn(copies, F.least(wanted - F.col("_made"), F.lit(at_once)))
     bounded = rows.where(wanted <= at_once).union(batches.drop("_made"))
-    return bounded.withColumn("_copy", each_slot(wanted)).drop("_copy", copies)
+    return repeat_rows(bounded, copies, at_once, most=at_once)

@@ -1,13 +1,14 @@
 """Merging and agglomerating a six-taxon network, worked out by hand, and storing cascades."""
 
 from hashlib import md5
+from itertools import islice
 
 import pytest
 
 from cobiota.jobs import agglomeration as jobs
 from cobiota.jobs.agglomeration import agglomerate_cascade, agglomerate_networks
 from cobiota.operators import merging
-from cobiota.operators.agglomerate import agglomerate, cascade, network_lineage
+from cobiota.operators.agglomerate import agglomerate, cascade, network_lineage, resume_cascade
 from cobiota.schema import Rank
 from cobiota.store import Store, Table
 from tests.helpers import Stopped, assert_same_rows, contents, failing, frame, network, rows_of
@@ -133,13 +134,20 @@ def test_a_cascade_is_stored_once_however_often_it_stops(spark, store, tmp_path,
     assert_same_rows(merged, [taxon("Genus:Ga", "a", "Ga"), taxon(A, "a", None), taxon(C, "c", None)])
 
     stopped = holding_the_network(Store(spark, str(tmp_path / "stopped")).create())
-    with failing(Table, "append", lambda table: table.name.endswith("networks") and table.read().count() == 2):
-        with pytest.raises(Stopped):
-            agglomerate_cascade(stopped, "family", signed=False)
+    with failing(Table, "append", lambda table: table.name.endswith("networks")), pytest.raises(Stopped):
+        agglomerate_cascade(stopped, "family", signed=False)
+
+    def two_ranks_only(*arguments):
+        yield from islice(resume_cascade(*arguments), 2)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(jobs, "resume_cascade", two_ranks_only)
+        agglomerate_cascade(stopped, "family", signed=False)
     kept, keep = [], jobs._Run.keep
-    monkeypatch.setattr(jobs._Run, "keep", lambda run, step: kept.append(step.rank.name) or keep(run, step))
+    monkeypatch.setattr(jobs._Run, "keep", lambda run, steps: kept.extend(steps) or keep(run, steps))
     resumed = agglomerate_cascade(stopped, "family", signed=False)
-    assert kept == ["Family"]
+    assert [step.rank for step in kept] == [Rank.Family]
     statuses = dict(rows_of(resumed.networks.select("network_id", "status")))
     assert statuses == {"Family_g": "stored", "Genus_g": "stored_earlier"}
     assert rows_of(resumed.edges.groupBy("network_id").count()) == [("Family_g", 3), ("Genus_g", 4)]

@@ -79,7 +79,8 @@ def test_a_newer_matrix_replaces_its_study_whole(spark, store, tmp_path):
 
     assert rows_of(store["counts"]) == [("gut", "new", "S2", 5.0)]
     assert [store[name].count() for name in ("studies", "taxonomy", "samples", "sample_meta")] == [1, 1, 1, 0]
-    assert [status for *_, status in rows_of(store["file_log"])] == ["superseded", "loaded", "loaded", "unsound"]
+    log = [row[1:] for row in rows_of(store["file_log"].select("file_name", "status", "reason"))]
+    assert log == [("superseded", None), ("loaded", None), ("loaded", None), ("unsound", "bad_length")]
 
 
 def test_a_newer_network_file_leaves_no_old_edges(spark, store, tmp_path):
