@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobiota.graph.spread import SpreadGraph
 from cobiota.operators.edges import without_loops
 from cobiota.plans.combine import union_all
-from cobiota.plans.scratch import Rolling, measuring
+from cobiota.plans.scratch import Rolling, measuring, stage
+from cobiota.plans.skew import lookup
+
+# After this round, and whenever their number has doubled since, the networks that have settled are set aside.
+FIRST_RETIREMENT = 8
 
 _H_INDEX = """aggregate(around, named_struct('seen', 0L, 'h', 0L), (so_far, next) -> named_struct(
     'seen', so_far.seen + next.n, 'h', greatest(so_far.h, least(next.estimate, so_far.seen + next.n)))).h"""
@@ -25,12 +31,26 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     with SpreadGraph(without_loops(edges)) as graph:
         news = graph.send(graph.nodes.selectExpr("id", "degree AS estimate", "1L AS n"))
         tallies, states = graph.nodes.selectExpr("id", "degree AS core"), Rolling()
-        while True:
+        settled = []
+        for rounds in count(1):
             state, dropped = measuring(states.stage, _lowered(tallies, news), F.expr("count_if(core < before)"))
             if not dropped:
-                return graph.nodes.join(state, "id").select("network_id", "node", "degree", F.col("core").cast("int"))
+                break
             news = graph.send(state.where("core < before").drop("around")).selectExpr("id", _CORRECTION)
+            if rounds == FIRST_RETIREMENT << len(settled):
+                state, done = _without_settled_networks(state, graph.nodes)
+                settled.append(done)
             tallies = state.select("id", "core", F.inline("around"))
+    cores = graph.nodes.join(union_all([*settled, state.select("id", "core")]), "id")
+    return cores.select("network_id", "node", "degree", F.col("core").cast("int"))
+
+
+def _without_settled_networks(state: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The state of the networks in which an estimate has just dropped, and the final cores of all others."""
+    named = state.join(nodes.select("id", "network_id"), "id")
+    restless = stage(named.where("core < before").select("network_id").distinct())
+    done = stage(lookup(named, restless, "network_id", "left_anti").select("id", "core"))
+    return lookup(named, restless, "network_id", "left_semi"), done
 
 
 def _lowered(tallies: DataFrame, news: DataFrame) -> DataFrame:
