@@ -78,7 +78,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from at most ``max_examples`` labelled documents, chosen by a hash of their id and text.
 
-    That bound fixes the size of all that the driver holds and broadcasts. ``labels`` has the id column and a label
+    That bound fixes the size of all that is collected and broadcast. ``labels`` has the id column and a label
     from 0 (bad) to 1 (good). Null ids, other labels and labels of absent documents are ignored; several labels of
     one id are averaged, and a repeated document counts once. A model without examples scores everything 0.5.
     """

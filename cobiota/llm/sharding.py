@@ -29,7 +29,7 @@ def assign_shards(
     Records are ordered by ``key`` and then by ``tie``, both integers or strings, nulls first. Those with one key
     stay together unless their range is overfull, so even a key that holds most of the data is spread evenly.
     The shards' sums of ``size`` differ from their mean by at most two ranges and the largest record; a null or
-    non-positive size counts as 1. The driver sees about ``SAMPLES_PER_RANGE`` keys for each of at most
+    non-positive size counts as 1. About ``SAMPLES_PER_RANGE`` keys are collected for each of at most
     ``MAX_RANGES`` ranges.
 
     Rows equal in both key and tie count as one record and get neighbouring slots. Columns already named ``shard``
