@@ -6,18 +6,25 @@ import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from cobiota.llm.texts import ROW_BYTES, SLICE_BYTES, whole_text
+from cobiota.plans.scratch import stage
+from cobiota.plans.skew import lookup
 
 REPLACING_KINDS = ("message", "edit", "regenerate")
 EVENT_KINDS = (*REPLACING_KINDS, "delta", "delete")
+PART_CHARS = 1 << 22
+PART_POSITIONS = 1 << 20
+
+_MESSAGE = ["conv_id", "message_id"]
+_AUDIT = "n_turns bigint, turns_sha256 binary, loss_chars bigint, loss_sha256 binary, formatted_chars bigint"
 
 
 @dataclass(frozen=True)
@@ -50,6 +57,26 @@ class ChatTemplate:
         return [(self.unescape(role), self.unescape(text)) for role, text in turns]
 
 
+def format_events(
+    events: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    part_chars: int = PART_CHARS,
+    part_positions: int = PART_POSITIONS,
+) -> DataFrame:
+    """What :func:`render_transcripts` makes of :func:`fold_events`, with a single shuffle of the texts.
+
+    The log is partitioned by conversation, a long one in stretches of ``part_positions`` sequence numbers, and each
+    task folds and renders what it gets. An event that changes a message of an earlier stretch is sent there; such
+    messages are found beforehand from ids and sequence numbers alone.
+    """
+    stretch = _stretch("seq", part_positions)
+    log = _mark_long(_known_events(events), stretch)
+    reach = log.where("is_long").groupBy(*_MESSAGE).agg(F.min(stretch).alias("home"), F.max(stretch).alias("last"))
+    routed = _attach(log, reach.where("home < last").drop("last"), _MESSAGE)
+    messages = _folded(routed.repartition("conv_id", F.coalesce("home", stretch)), [*_MESSAGE, "is_long"])
+    return _rendered(messages, template, part_chars, part_positions)
+
+
 def fold_events(events: DataFrame) -> DataFrame:
     """The final state of every message: ``conv_id``, ``message_id``, ``position``, ``role`` and ``text``.
 
@@ -61,34 +88,106 @@ def fold_events(events: DataFrame) -> DataFrame:
     The log is partitioned by conversation and, so that none is too much for a task, by message. Replayed events
     count once. Events with one ``seq`` apply in the order of ``EVENT_KINDS`` and then of their texts, and those
     with none apply last. Null texts and roles are empty, null ids are ids like any other, and events of unknown
-    or null kind are ignored.
+    or null kind are ignored, as are further columns. An empty log has no messages.
     """
-    known = events.where(F.col("kind").isin(*EVENT_KINDS))
-    contents = whole_text("role"), whole_text("text")
-    log = known.select("conv_id", "message_id", F.col("seq").cast("long"), "kind", *contents)
-    log = log.toDF("conv_id", "message_id", "seq", "kind", "role", "text")
-    order = [F.asc_nulls_last("seq"), F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind")), "text", "role"]
-    returns = "position bigint, role string, text string"
-    return _fold_groups(log, ["conv_id", "message_id"], order, _final_message, returns)
+    return _folded(_known_events(events).repartition(*_MESSAGE), _MESSAGE)
 
 
 def render_transcripts(
     messages: DataFrame,
     template: ChatTemplate = ChatTemplate(),
-    part_chars: int = 1 << 22,
-    part_positions: int = 1 << 20,
+    part_chars: int = PART_CHARS,
+    part_positions: int = PART_POSITIONS,
 ) -> DataFrame:
     """Render the messages of :func:`fold_events`: ``conv_id``, ``part``, ``text`` and ``loss_spans``.
 
     The spans, with ``start`` and exclusive ``end`` in code points, cover the texts of the trained role. Messages
-    are in order of position and then of id. A conversation is one row unless it passes ``part_chars`` characters
-    or a multiple of ``part_positions``. Then it goes on, at the next turn, in a row with a greater ``part``; so a
-    huge conversation is rendered by many tasks and nothing is cut off. Null positions make up the last part.
+    are in order of position and then of id. A conversation is one row, with ``part.only`` set, unless it passes
+    ``part_chars`` characters or a multiple of ``part_positions``. Then it goes on, at the next turn, in a row with
+    a greater ``part``; so a huge conversation is rendered by many tasks and nothing is cut off. Null positions make
+    up the last part, and null roles and texts are empty.
+    """
+    stretch = _stretch("position", part_positions)
+    turns = messages.select(*_MESSAGE, "position", whole_text("role").alias("role"), whole_text("text").alias("text"))
+    return _rendered(_mark_long(turns, stretch).repartition("conv_id", stretch), template, part_chars, part_positions)
+
+
+def audit_transcripts(transcripts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Read rendered conversations back, and give digests that can be held against their source.
+
+    Per ``conv_id``: ``n_turns``; ``turns_sha256`` of each role and text followed by a line feed; ``loss_chars`` and
+    ``loss_sha256`` of the unescaped text under the mask; and ``formatted_chars``. A conversation of one part is read
+    where it lies. A digest is sequential by nature, so the parts of any other stream through one task, one at a time.
     """
-    stretch = F.coalesce(F.expr(f"position DIV {part_positions}"), F.lit((1 << 63) - 1))
+    audit_type = DataType.fromDDL(_AUDIT)
+
+    def read_in_place(contents: pa.Array) -> pa.Array:
+        audits = [_audit(template, [content.as_py()]) if content.is_valid else None for content in contents]
+        return pa.array(audits, to_arrow_type(audit_type))
+
+    def read_in_order(parts: Iterator[tuple]) -> Iterator[tuple]:
+        _, audit, first = next(parts)
+        yield tuple(audit.values()) if audit else _audit(template, chain([first], (content for *_, content in parts)))
+
+    content, only = F.struct("text", "loss_spans"), F.col("part.only")
+    audit = F.arrow_udf(read_in_place, audit_type)(F.when(only, content))
+    parts = transcripts.select("conv_id", "part", audit.alias("audit"), F.when(~only, content).alias("content"))
+    audits = _fold_groups(parts.repartition("conv_id"), ["conv_id"], ["part"], read_in_order, _AUDIT)
+    return audits.withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
+
+
+def _known_events(events: DataFrame) -> DataFrame:
+    """The events of a known kind, which becomes its index in ``EVENT_KINDS``."""
+    return events.where(F.col("kind").isin(*EVENT_KINDS)).select(
+        *_MESSAGE,
+        F.col("seq").cast("long").alias("seq"),
+        (F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind")) - 1).alias("kind"),
+        whole_text("role").alias("role"),
+        whole_text("text").alias("text"),
+    )
+
+
+def _stretch(position: str, part_positions: int) -> Column:
+    return F.coalesce(F.expr(f"{position} DIV {part_positions}"), F.lit((1 << 63) - 1))
+
+
+def _mark_long(rows: DataFrame, stretch: Column) -> DataFrame:
+    """Add ``is_long``: true in the conversations that have several stretches, and null elsewhere."""
+    spans = rows.groupBy("conv_id").agg((F.min(stretch) < F.max(stretch)).alias("is_long"))
+    return _attach(rows, spans.where("is_long"), ["conv_id"])
+
+
+def _attach(rows: DataFrame, exceptions: DataFrame, keys: list[str]) -> DataFrame:
+    """A left join in which null keys match. ``exceptions`` is written first, so that it is broadcast only if small."""
+    key = F.struct(*keys)
+    listed = stage(exceptions.withColumn("key", key).drop(*keys))
+    return lookup(rows.withColumn("key", key), listed, "key", "left").drop("key")
+
+
+def _folded(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The final messages of a log in which each message's events share a partition."""
+    events, order = log.select(*keys, "seq", "kind", "role", "text"), [F.asc_nulls_last("seq"), "kind", "text", "role"]
+    return _fold_groups(events, keys, order, _final_message, "position bigint, role string, text string")
+
+
+def _final_message(events: Iterator[tuple]) -> Iterator[tuple]:
+    position, speaker, pieces, deleted = None, "", [], False
+    for (seq, kind, role, text), _replays in groupby(events):
+        position, speaker = seq if position is None else position, speaker or role
+        if EVENT_KINDS[kind] == "delta":
+            pieces.append(text)
+        else:
+            pieces, deleted = [text], EVENT_KINDS[kind] == "delete"
+    if not deleted:
+        yield position, speaker, "".join(pieces)
+
+
+def _rendered(messages: DataFrame, template: ChatTemplate, part_chars: int, part_positions: int) -> DataFrame:
+    """The transcripts of messages of which each stretch of a conversation shares a partition."""
     turns = messages.select(
         "conv_id",
-        stretch.alias("stretch"),
+        _stretch("position", part_positions).alias("stretch"),
+        "is_long",
         F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator)).alias("header"),
         template.escape(F.col("text")).alias("body"),
         (F.col("role") == template.trained_role).alias("trained"),
@@ -100,61 +199,42 @@ def render_transcripts(
         piece, texts, spans, length = 0, [], [], 0
         for header, body, trained, _, _ in rows:
             if length >= part_chars:
-                yield piece, "".join(texts), spans
+                yield piece, False, "".join(texts), spans
                 piece, texts, spans, length = piece + 1, [], [], 0
             if trained:
                 spans.append((length + len(header), length + len(header) + len(body)))
             texts.append(header + body + template.closing)
             length += len(texts[-1])
-        yield piece, "".join(texts), spans
-
-    returns = "piece int, text string, loss_spans array<struct<start: int, end: int>>"
-    parts = _fold_groups(turns, ["conv_id", "stretch"], [F.asc_nulls_last("position"), "message_id"], render, returns)
-    return parts.select("conv_id", F.struct("stretch", "piece").alias("part"), "text", "loss_spans")
+        yield piece, piece == 0, "".join(texts), spans
 
+    returns = "piece int, uncut boolean, text string, loss_spans array<struct<start: int, end: int>>"
+    order = [F.asc_nulls_last("position"), "message_id"]
+    parts = _fold_groups(turns, ["conv_id", "stretch", "is_long"], order, render, returns)
+    part = F.struct("stretch", "piece", (F.col("uncut") & F.col("is_long").isNull()).alias("only"))
+    return parts.select("conv_id", part.alias("part"), "text", "loss_spans")
 
-def audit_transcripts(transcripts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Read rendered conversations back, and give digests that can be held against their source.
-
-    Per ``conv_id``: ``n_turns``; ``turns_sha256`` of each role and text followed by a line feed; ``loss_chars`` and
-    ``loss_sha256`` of the unescaped text under the mask; and ``formatted_chars``. A digest is sequential by nature,
-    so the parts of a conversation stream through one task, one at a time.
-    """
 
-    def audit(parts: Iterator[tuple]) -> Iterator[tuple]:
-        turns, loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
-        for _, transcript, spans in parts:
-            formatted_chars += len(transcript)
-            for role, text in template.parse(transcript):
-                turns.update(f"{role}\n{text}\n".encode())
-                n_turns += 1
-            for span in spans:
-                masked = template.unescape(transcript[span["start"] : span["end"]])
-                loss.update(masked.encode())
-                loss_chars += len(masked)
-        yield n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
-
-    returns = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-    rendered = transcripts.select("conv_id", "part", "text", "loss_spans")
-    return _fold_groups(rendered, ["conv_id"], ["part"], audit, returns)
-
-
-def _final_message(events: Iterator[tuple]) -> Iterator[tuple]:
-    position, speaker, pieces, deleted = None, "", [], False
-    for (seq, kind, role, text), _replays in groupby(events):
-        position, speaker = seq if position is None else position, speaker or role
-        if kind == "delta":
-            pieces.append(text)
-        else:
-            pieces, deleted = [text], kind == "delete"
-    if not deleted:
-        yield position, speaker, "".join(pieces)
+def _audit(template: ChatTemplate, parts: Iterable[dict]) -> tuple:
+    turns, loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+    for part in parts:
+        formatted_chars += len(part["text"])
+        for role, text in template.parse(part["text"]):
+            turns.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        for span in part["loss_spans"]:
+            masked = template.unescape(part["text"][span["start"] : span["end"]])
+            loss.update(masked.encode())
+            loss_chars += len(masked)
+    return n_turns, turns.digest(), loss_chars, loss.digest(), formatted_chars
 
 
 def _fold_groups(
     rows: DataFrame, keys: list[str], order: list, fold: Callable[[Iterator[tuple]], Iterable[tuple]], returns: str
 ) -> DataFrame:
-    """Stream each group of ``keys``, the leading columns, through ``fold`` in ``order``, without gathering it."""
+    """Stream each group of ``keys``, the leading columns, through ``fold`` in ``order``, without gathering it.
+
+    The rows of a group must already share a partition, and its results stay in that partition.
+    """
     schema = StructType([*rows.select(*keys).schema, *DataType.fromDDL(returns)])
     row_type, n_keys = pa.struct(to_arrow_schema(schema)), len(keys)
 
@@ -171,4 +251,4 @@ def _fold_groups(
         if ready:
             yield pa.RecordBatch.from_struct_array(pa.array(ready, row_type))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
+    return rows.sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)

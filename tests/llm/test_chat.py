@@ -3,7 +3,9 @@
 import hashlib
 import random
 
-from cobiota.llm.chat import ChatTemplate, audit_transcripts, fold_events, render_transcripts
+import pytest
+
+from cobiota.llm.chat import ChatTemplate, audit_transcripts, fold_events, format_events, render_transcripts
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.corpus import ODD_TEXTS
 
@@ -94,5 +96,46 @@ def test_a_huge_conversation_is_rendered_in_bounded_parts(spark):
     assert_same_rows(audit_transcripts(parts), [(1, *digests(turns), sum(lengths))])
 
 
+@pytest.mark.parametrize("sizes", [{}, {"part_chars": 90, "part_positions": 7}])
+def test_one_pass_gives_what_folding_and_then_rendering_give(spark, sizes):
+    rng = random.Random(2)
+    kinds = ["message", "edit", "regenerate", "delta", "delta", "delta", "delete", "typing", None]
+    choices = [[None, *range(30)], [None, *range(-9, 30)], [None, *"abcde"], kinds, [None, "user", "assistant"]]
+    rows = [tuple(map(rng.choice, [*choices, [None, *FRAGMENTS]])) for _ in range(600)]
+    log = events(spark, rows + rows[:100]).repartition(3)
+    at_once, in_steps = format_events(log, **sizes), render_transcripts(fold_events(log), **sizes)
+    content = ["conv_id", "part.stretch", "part.piece", "text", "loss_spans.start", "loss_spans.end"]
+    assert_same_rows(at_once.select(*content), in_steps.select(*content).collect())
+    assert_same_rows(audit_transcripts(at_once), audit_transcripts(in_steps).collect())
+
+
+def test_a_late_edit_reaches_the_part_that_holds_its_message(spark):
+    log = [
+        (1, 0, "q", "message", "user", "draft"),
+        (1, 15, "a", "message", "assistant", "answer"),
+        (1, 27, "q", "edit", None, "question"),
+        (2, 0, "q", "message", "user", "short"),
+    ]
+    parts = sorted(format_events(events(spark, log), part_positions=10).collect())
+    assert [(row.conv_id, row.part.only, ChatTemplate().parse(row.text)) for row in parts] == [
+        (1, False, [("user", "question")]),
+        (1, False, [("assistant", "answer")]),
+        (2, True, [("user", "short")]),
+    ]
+
+
+def test_the_texts_are_shuffled_once(spark, capsys):
+    format_events(events(spark, [(1, 0, "q", "message", "user", "Hello")])).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_finished_messages_may_lack_role_and_text(spark):
+    columns = "conv_id bigint, message_id string, position bigint, role string, text string"
+    messages = frame(spark, columns, [(1, "a", 0, None, "x"), (1, "b", 1, "assistant", None)])
+    audited = audit_transcripts(render_transcripts(messages)).drop("formatted_chars")
+    assert_same_rows(audited, [(1, *digests([("", "x"), ("assistant", "")]))])
+
+
 def test_empty_log(spark):
+    assert rows_of(audit_transcripts(format_events(events(spark, [])))) == []
     assert rows_of(audit_transcripts(render_transcripts(finished(spark, {})))) == []
