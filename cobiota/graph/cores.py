@@ -13,12 +13,14 @@ from cobiota.plans.combine import union_all
 from cobiota.plans.scratch import Rolling, measuring, stage
 from cobiota.plans.skew import lookup
 
-# After this round, and whenever their number has doubled since, the networks that have settled are set aside.
-FIRST_RETIREMENT = 8
+STEPS_PER_WRITE = 4
+
+# After this write, and whenever their number has doubled since, the networks that have settled are set aside.
+FIRST_RETIREMENT = 2
 
 _H_INDEX = """aggregate(around, named_struct('seen', 0L, 'h', 0L), (so_far, next) -> named_struct(
     'seen', so_far.seen + next.n, 'h', greatest(so_far.h, least(next.estimate, so_far.seen + next.n)))).h"""
-_CORRECTION = "inline(array(named_struct('estimate', before, 'n', -1L), named_struct('estimate', core, 'n', 1L)))"
+_CORRECTION = "array(named_struct('estimate', before, 'n', -1L), named_struct('estimate', core, 'n', 1L))"
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -29,18 +31,19 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     node keeps a tally of those, so only a node that has just dropped needs to send anything.
     """
     with SpreadGraph(without_loops(edges)) as graph:
-        news = graph.send(graph.nodes.selectExpr("id", "degree AS estimate", "1L AS n"))
-        tallies, states = graph.nodes.selectExpr("id", "degree AS core"), Rolling()
-        settled = []
-        for rounds in count(1):
-            state, dropped = measuring(states.stage, _lowered(tallies, news), F.expr("count_if(core < before)"))
+        degrees = graph.send(graph.nodes.selectExpr("id", "degree AS core"), echo=True)
+        state = _lowered(degrees, "core AS estimate", "if(own, 0L, 1L) AS n")
+        states, settled = Rolling(), []
+        for writes in count(1):
+            for _ in range(STEPS_PER_WRITE):
+                news = graph.send(state, echo=True, only=F.expr("core < before"))
+                state = _lowered(news, f"inline(if(own, around, {_CORRECTION}))")
+            state, dropped = measuring(states.stage, state, F.expr("count_if(core < before)"))
             if not dropped:
                 break
-            news = graph.send(state.where("core < before").drop("around")).selectExpr("id", _CORRECTION)
-            if rounds == FIRST_RETIREMENT << len(settled):
+            if writes == FIRST_RETIREMENT << len(settled):
                 state, done = _without_settled_networks(state, graph.nodes)
                 settled.append(done)
-            tallies = state.select("id", "core", F.inline("around"))
     cores = graph.nodes.join(union_all([*settled, state.select("id", "core")]), "id")
     return cores.select("network_id", "node", "degree", F.col("core").cast("int"))
 
@@ -50,13 +53,15 @@ def _without_settled_networks(state: DataFrame, nodes: DataFrame) -> tuple[DataF
     named = state.join(nodes.select("id", "network_id"), "id")
     restless = stage(named.where("core < before").select("network_id").distinct())
     done = stage(lookup(named, restless, "network_id", "left_anti").select("id", "core"))
-    return lookup(named, restless, "network_id", "left_semi"), done
+    return lookup(named, restless, "network_id", "left_semi").drop("network_id"), done
+
 
+def _lowered(received: DataFrame, *tally: str) -> DataFrame:
+    """The next state, from the ``estimate`` and ``n`` that the expressions of ``tally`` make of each received row.
 
-def _lowered(tallies: DataFrame, news: DataFrame) -> DataFrame:
-    """A node's list has an entry per different estimate ``around`` it, so even a hub's stays short."""
-    counted = union_all([tallies, news]).groupBy("id", "estimate")
-    counted = counted.agg(F.sum("n").alias("n"), F.max("core").alias("core"))
-    around = F.sort_array(F.collect_list(F.when(F.col("n") > 0, F.struct("estimate", "n"))), asc=False)
-    gathered = counted.groupBy("id").agg(around.alias("around"), F.max("core").alias("before"))
-    return gathered.withColumn("core", F.expr(_H_INDEX))
+    A node's list has an entry per different estimate ``around`` it, so even a hub's stays short.
+    """
+    counted = received.selectExpr("id", "if(own, core, NULL) AS core", *tally).groupBy("id", "estimate")
+    counted = counted.agg(F.expr("sum(n) AS n"), F.expr("max(core) AS core"))
+    around = F.expr("sort_array(collect_list(if(n > 0, struct(estimate, n), NULL)), false) AS around")
+    return counted.groupBy("id").agg(around, F.expr("max(core) AS before")).selectExpr("*", f"{_H_INDEX} AS core")
