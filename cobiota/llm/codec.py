@@ -16,9 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from cobiota.llm.memo import Memo
 from cobiota.llm.texts import binaries, bytes_of, offsets_of
 
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1 << 20
 FIRST_CONTEXT_BYTES = 24
 
 _PROBE = "The cat's  of the 1024 a b,\n\nin the\nÉté (it is) é ́x \t y  z.\n1 2 ".encode()
@@ -49,7 +50,7 @@ class Codec:
         by_id = {number: token for token, number in self._tokenizer.get_vocab().items()}
         self._tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 1)], pa.string())
         self._id_type = np.min_scalar_type(max(by_id))
-        self._words: dict[bytes, bytes] = {}
+        self._memo = Memo(buckets=REMEMBERED_WORDS // 2)
 
         # A word starts at a space or line feed before a byte that can begin neither white space nor an added token.
         # Most tokenizers never merge across that place, and a probe shows whether this one does.
@@ -126,11 +127,5 @@ class Codec:
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
         words = binaries(data, starts).dictionary_encode()
-
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words = dict(islice(self._words.items(), REMEMBERED_WORDS // 2))
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        unknown = [word for word in distinct if word not in self._words]
-        self._words.update(zip(unknown, self._whole(unknown)))
-        ids, ends = bytes_of(pa.array([self._words[word] for word in distinct], pa.large_binary()).take(words.indices))
+        ids, ends = bytes_of(self._memo.results(words.dictionary, self._whole).take(words.indices))
         return [ids[start:end].tobytes() for start, end in pairwise(ends[np.searchsorted(starts, offsets)].tolist())]
