@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -17,6 +17,17 @@ from cobiota.plans.skew import spread
 
 SLICE_BYTES = 1 << 20
 ROW_BYTES = 512
+BATCH_BYTES = 2 * SLICE_BYTES
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python about ``BATCH_BYTES`` at a time, unless its user has chosen a size.
+
+    A task holds several copies of a batch outside the JVM's heap, so Spark's default costs it hundreds of megabytes.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
 def column(name: str) -> Column:
@@ -39,6 +50,7 @@ def unused_name(rows: DataFrame, wish: str) -> str:
 
 def identified(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``doc_id``, ``text`` and ``text_key``, a hash that tells apart documents whose ids are null or repeated."""
+    use_small_batches(docs.sparkSession)
     texts = spread(docs.select(column(id_column).alias("doc_id"), whole_text(text_column).alias("text")))
     return texts.withColumn("text_key", F.xxhash64("text"))
 
@@ -77,6 +89,7 @@ def map_slices(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], returns: str, keep: list[str], by: str = "text"
 ) -> DataFrame:
     """The columns ``keep`` and those that ``compute`` gives, by name and row for row, for each slice of ``rows``."""
+    use_small_batches(rows.sparkSession)
     schema = rows.select(*keep).schema
     for field in DataType.fromDDL(returns):
         schema = schema.add(field)
@@ -86,6 +99,8 @@ def map_slices(
         for batch in batches:
             for part in slices(batch[by]):
                 yield pa.record_batch({name: batch[name][part] for name in keep} | compute(batch[part]), arrow_schema)
+        # The worker may now sit idle beside others that need the memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 
