@@ -26,7 +26,10 @@ _IGNORED = (string.punctuation + string.whitespace.replace("\n", "")).encode()
 
 @dataclass(frozen=True)
 class LineLimits:
-    """A line is boilerplate if it is in over ``max_documents`` and over ``max_share`` of its host's documents.
+    """A line is boilerplate if it is in over ``max_documents`` of its host's documents, however many the host has.
+
+    Lines of under ``short_bytes`` normalised bytes, such as a lone "and", also recur by chance. They must besides be
+    in over ``max_share`` of the host's documents, or in over ``max_short_documents`` of them.
 
     A document needs ``min_words`` words before and after stripping, must keep ``min_kept_percent`` of them, and may
     have ``max_repeat_percent`` of them in passages that it repeats itself.
@@ -37,6 +40,8 @@ class LineLimits:
     min_words: int = 10
     min_kept_percent: int = 30
     max_repeat_percent: int = 20
+    short_bytes: int = 10
+    max_short_documents: int = 20
 
 
 def judge_documents(
@@ -66,7 +71,7 @@ def judge_documents(
     )
     keyed = spread(texts).withColumn("text_key", F.xxhash64("text"))
     counts = ", ".join(f"{name} bigint" for name in MEASURES)
-    returns = f"{counts}, lines array<struct<line: bigint, number: int, words: int>>"
+    returns = f"{counts}, lines array<struct<line: bigint, number: int, words: int, bytes: int>>"
     measured = stage(map_slices(keyed, _measure, returns, keep=["doc_id", "text_key", "host_key"]))
 
     judged = lookup(measured.drop("lines"), _removals(measured, limits), ["host_key", "text_key"], "left")
@@ -113,9 +118,11 @@ def _removals(measured: DataFrame, limits: LineLimits) -> DataFrame:
     held = distinct.select("host_key", F.explode(F.array_distinct("lines.line")).alias("line"))
     counts = held.groupBy(*hosted_line).count()
     frequent = lookup(counts.where(F.col("count") > limits.max_documents), hosts, "host_key")
-    frequent = frequent.where(F.col("count") > limits.max_share * F.col("host_documents"))
+    by_chance = F.least(limits.max_share * F.col("host_documents"), F.lit(limits.max_short_documents))
+    frequent = stage(frequent.select(*hosted_line, (F.col("count") > by_chance).alias("beyond_chance")))
     lines = distinct.select(*document, F.inline("lines"))
-    removed = lookup(lines, stage(frequent.select(*hosted_line)), hosted_line, "semi")
+    is_long = F.col("bytes") >= limits.short_bytes
+    removed = lookup(lines, frequent, hosted_line).where(is_long | F.col("beyond_chance"))
     return removed.groupBy(*document).agg(
         F.sort_array(F.collect_list("number")).alias("removed_lines"), F.sum("words").alias("n_removed_words")
     )
@@ -134,12 +141,12 @@ def _measure(batch: pa.RecordBatch) -> dict:
     }
 
 
-def _lines(text: str) -> tuple[list[tuple[int, int, int]], int]:
-    """The hash, number and word count of each line that can be compared, and how many lines repeat an earlier one."""
+def _lines(text: str) -> tuple[list[tuple[int, int, int, int]], int]:
+    """The hash, number, words and bytes of each comparable line, and how many lines repeat an earlier one."""
     raw = text.encode().split(b"\n")
     normalised = text.lower().encode().translate(_DIGITS_AS_ZERO, _IGNORED).split(b"\n")
     lines = [
-        (xxhash.xxh3_64_intdigest(line) >> 1, number, len(raw[number].split()))
+        (xxhash.xxh3_64_intdigest(line) >> 1, number, len(raw[number].split()), len(line))
         for number, line in enumerate(normalised)
         if line
     ]

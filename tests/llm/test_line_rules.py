@@ -54,6 +54,15 @@ def test_a_line_must_pass_both_limits(spark):
     assert [row[1] for row in rows_of(judged.select("doc_id", "removed_lines"))] == [[2]] * 5 + [[1]] + [[]] * 14
 
 
+def test_the_limits_hold_on_a_large_host(spark):
+    passage = prose("shared", 60)
+    endings = [f"\n{passage}"] * 4 + ["\nRead more"] * 21 + ["\nand"] * 20 + ["\nsaid in three documents only"] * 3
+    endings += [""] * (6000 - len(endings))
+    judged = judge_documents(documents(spark, [(n, prose(n, 12) + end, "large") for n, end in enumerate(endings)]))
+    affected = judged.where("size(removed_lines) > 0 OR NOT kept").select("doc_id", "removed_lines", "kept")
+    assert_same_rows(affected, [(n, [1], n >= 4) for n in range(25)])
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (1, "a b c d e f a b c d e\n \n \nx <&>\nx <&>\r\nx <&>")]
     judged = judge_documents(documents(spark, rows)).select("doc_id", *MEASURES, "base_failed", "kept")
