@@ -50,7 +50,8 @@ class Token(NamedTuple):
     """``key`` hashes the tag or text together with its path, so that equal markup in other roles differs.
 
     ``value`` is the tag's name or the text. ``prose`` counts the characters outside links, heavily discounted
-    within furniture, and ``chrome`` marks the tags of elements that declare themselves furniture.
+    within furniture, and ``chrome`` marks the tags of elements that declare themselves furniture. ``label`` is the
+    first word of a start tag's class, id or role.
     """
 
     key: int
@@ -58,6 +59,7 @@ class Token(NamedTuple):
     value: str
     prose: int = 0
     chrome: bool = False
+    label: str = ""
 
 
 def tokenize(html: str) -> list[Token]:
@@ -105,7 +107,7 @@ class _Page:
             path += str(ordinal)
         headline = self._open_by_name.get("article") and (name == "header" or "header" in labels)
         chrome = not headline and (name in CHROME or not CHROME_WORDS.isdisjoint(labels))
-        token = Token(xxhash.xxh3_64_intdigest(path.encode()) >> 1, OPEN, name, 0, chrome)
+        token = Token(xxhash.xxh3_64_intdigest(path.encode()) >> 1, OPEN, name, 0, chrome, *labels[:1])
         self.tokens.append(token)
         self._open.append(token)
         self._open_by_name[name] = self._open_by_name.get(name, 0) + 1
@@ -129,7 +131,7 @@ class _Page:
         self.texts, self.prose = [], 0
 
     def _pop(self) -> str:
-        key, _, name, _, chrome = self._open.pop()
+        key, _, name, _, chrome, _ = self._open.pop()
         self.tokens.append(Token(~key, CLOSE, name, 0, chrome))
         self._open_by_name[name] -= 1
         self._chrome_depth -= chrome

@@ -3,7 +3,8 @@
 Tokens that occur equally often on every page of a host have the same occurrence vector and form an equivalence
 class. A frequent class is valid if its tokens keep one order and it lies within one gap of another class. The
 valid classes, nested in that way, are the template, and its gaps are the slots that pages fill. The article is
-the element whose slots hold most of the host's prose, and its text is what fills them.
+the element whose slots hold most of the host's prose, with the neighbours that continue it, and its text is what
+fills those slots.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from cobiota.plans.skew import lookup, spread
 class TemplateRules:
     """On how many, and on what share, of a host's distinct pages a tag or a text must be to join its template.
 
-    A class must be valid in the same way on ``valid_share`` of its pages. The article is the innermost container
-    with ``article_share``, over a half, of the prose.
+    A class must be valid in the same way on ``valid_share`` of its pages. The article is sought from the innermost
+    container with ``article_share``, over a half, of the prose.
     """
 
     tag_pages: int = 2
@@ -123,7 +124,7 @@ class Template:
         weights = [token.prose * scale.get(slot, 0) for token, slot in zip(tokens, slots)]
         start, end = _article(tokens, weights, article_share)
         blocks, chrome_depth = [], 0
-        for token, slot in zip(tokens[start + 1 : end], slots[start + 1 : end]):
+        for token, slot in zip(tokens[start : end + 1], slots[start : end + 1]):
             if token.chrome:
                 chrome_depth += token.kind
             elif token.kind == TEXT and slot is not None and not chrome_depth:
@@ -211,7 +212,7 @@ def _weighed_slots(outlines: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _article(tokens: list[Token], weights: list[float], share: float) -> tuple[int, int]:
-    """Where the innermost container with ``share`` of the weight opens and closes; or the ``article`` around it."""
+    """The first and last token of the ``article`` with ``share`` of the weight, or of such a container, widened."""
     needed, passed, opened, heavy = share * sum(weights), 0.0, [], []
     for position, token in enumerate(tokens):
         passed += weights[position]
@@ -221,8 +222,66 @@ def _article(tokens: list[Token], weights: list[float], share: float) -> tuple[i
             start, before = opened.pop()
             if passed - before >= needed > 0 and token.value in CONTAINERS and not token.chrome:
                 heavy.append((token.value != "article", position, start))
-    _, end, start = min(heavy, default=(True, len(tokens) - 1, 0))
-    return start, end
+    untagged, end, start = min(heavy, default=(True, len(tokens) - 1, 0))
+    return _widened(tokens, weights, start, end) if untagged else (start, end)
+
+
+def _widened(tokens: list[Token], weights: list[float], start: int, end: int) -> tuple[int, int]:
+    """The ``main`` around a container, or else the container and all up to the last neighbours that continue it.
+
+    Sections and loose blocks continue an article, and so does all that follows a loose headline. Other containers do
+    if they hold paragraphs or headings, and either the headline is still missing or they are labelled like the
+    article's. Once the article has its headline, any other neighbour with prose belongs to the layout and ends it.
+    A box of bare text and a container with its own headline and paragraphs stay apart, whichever is the heavier.
+    """
+    first, last, ended = start, end, False
+    tags = {token.value for token in tokens[start:end] if token.kind == OPEN}
+    titled, bare = "h1" in tags, tags <= CONTAINERS - {"section"}
+    while start and not tokens[start].chrome:
+        own = tokens[start]
+        if own.value == "main":
+            return start, end
+        start, before = _neighbours(tokens, weights, start, -1)
+        end, after = _neighbours(tokens, weights, end, 1)
+        if ended:
+            continue
+        headed = not titled and any(tokens[opens].value == "h1" for opens, _, _ in before)
+        for opens, closes, holders in before + after:
+            other = tokens[opens]
+            loose = other.kind == TEXT or other.value == "section" or other.value not in CONTAINERS
+            alike = (other.value, other.label) == (own.value, own.label)
+            apart = bare and {"h1", "p"} <= holders
+            if loose or (headed and opens > last) or (holders - CONTAINERS and (alike or not titled) and not apart):
+                first, last = min(first, opens), max(last, closes)
+        titled = titled or any("h1" in holders for _, _, holders in before)
+        ended = titled and any(not first <= opens <= last for opens, _, _ in before + after)
+    return first, last
+
+
+def _neighbours(
+    tokens: list[Token], weights: list[float], position: int, step: int
+) -> tuple[int, list[tuple[int, int, set[str]]]]:
+    """Walk from an element's tag to that of its parent. Return where that is, and the siblings with prose on the way.
+
+    Each has its first and last token and the names of the elements that hold its prose. Furniture holds none.
+    """
+    found, entered, holders, chrome_depth = [], [], set(), 0
+    while True:
+        position += step
+        token = tokens[position]
+        if not entered:
+            if token.kind == -step:
+                return position, found
+            edge, holders = position, set()
+        chrome_depth += token.chrome * token.kind * step
+        if token.kind == step:
+            entered.append(token.value)
+        elif token.kind == -step:
+            entered.pop()
+        elif weights[position] and not chrome_depth:
+            holders.add(entered[-1] if entered else "")
+        if holders and not entered:
+            found.append((min(edge, position), max(edge, position), holders))
 
 
 def _prose_by_slot(slots: Iterable[int | None], prose: Iterable[int]) -> dict[int, int]:

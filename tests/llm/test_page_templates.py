@@ -63,6 +63,30 @@ def test_the_template_removes_furniture_that_no_name_gives_away(spark):
     assert template.host == "news.example" and [len(each.tokens) for each in nested] == [2, 2]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><h1>{}</h1><section>{}</section><section>{}</section><section>{}</section></main>",
+        "<main><div><h1>{}</h1>{}<br>{}</div><div>{}</div></main>",
+        '<div><h1>{}</h1><div>{}</div><div>{}</div><div class="ad"><p>Buy now</p></div><div>{}</div></div>',
+        "<div><section><h1>{}</h1><p>{}</p><div>{}</div></section><section>{}</section></div>",
+        "<div><div><h1>{}</h1></div><div><p>{}</p><div><div>{}</div></div>{}</div></div>",
+        '<div class="text"><h1>{}</h1><p>{}<p>{}</div><div class="text"><p>{}</div><div class="right"><p>Rain</div>',
+    ],
+)
+def test_an_article_of_unequal_parts_is_whole_without_its_tag(layout):
+    parts = ["Title", prose(1, 10), prose(2, 150), prose(3, 40)]
+    assert alone(f"<body><div>Welcome</div>{layout.format(*parts)}<div>Page 1</div></body>") == " ".join(parts)
+
+
+def test_unequal_sections_are_whole_under_a_template(spark):
+    layout = "<nav>Home</nav><div><h1>{}</h1><section><p>{}</section><section><p>{}</section></div><p>Come again"
+    articles = {n: [f"Title {n}", prose(n, 70), prose(f"{n}.2", 30)] for n in range(8)}
+    rows = [(n, f"http://news.example/{n}", layout.format(*parts)) for n, parts in articles.items()]
+    found = extract_main_text(pages(spark, rows)).select("page_id", "text")
+    assert_same_rows(found, [(n, " ".join(parts)) for n, parts in articles.items()])
+
+
 def test_copies_of_an_article_do_not_become_its_template(spark):
     text = prose("copied", 40)
     rows = [(n, "http://mirror.example/", f"<!-- {n % 7} --><article><p>{text}</p></article>") for n in range(14)]
