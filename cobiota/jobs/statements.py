@@ -6,9 +6,9 @@ that it concerns, which are checked against the keys and then written in one :cl
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,23 +18,12 @@ from cobiota.operators.integrity import screen_rows
 from cobiota.plans.combine import side_by_side, union_all
 from cobiota.plans.scratch import measuring, scratch_scope, stage
 from cobiota.plans.skew import lookup
+from cobiota.plans.syntax import statement_parts
 from cobiota.schema import PARENTS, PRIMARY_KEYS, TABLE_SCHEMAS, Tables
 from cobiota.store import Change, Store
 
 Values = Mapping | Sequence | None
 
-_QUOTED_OR_COMMENT = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|(--[^\n]*|/\*.*?\*/)""", re.DOTALL)
-_TABLE = r"`?(?P<table>\w+)`?"
-_ALIAS = r"(?:\s+(?:as\s+)?(?!(?:where|set)\b)(?P<alias>\w+))?"
-_WHERE = r"(?:\s+where\b(?P<where>.+))?"
-_FORMS = {
-    "insert": rf"insert\s+into\s+(?:table\s+)?{_TABLE}\s*(?P<columns>\(#*\)(?=\s*\S))?(?P<query>.+)",
-    "update": rf"update\s+{_TABLE}{_ALIAS}\s+set\b(?P<assignments>.+?){_WHERE}",
-    "delete": rf"delete\s+from\s+{_TABLE}{_ALIAS}{_WHERE}",
-    "drop": rf"drop\s+table\s+(?P<if_exists>if\s+exists\s+)?{_TABLE}",
-}
-_QUERY = re.compile(r"\s*(?:\(|(?:select|with|from|table|values|explain|describe|show)\b)(?!.*\binsert\s)", re.I | re.S)
-
 
 class Refused(ValueError):
     """A statement that has changed nothing, and why."""
@@ -46,7 +35,7 @@ def run_sql(spark: SparkSession, tables: Tables, statement: str, values: Values
     ``values`` are bound to ``:name`` or ``?`` markers as data and never become part of the statement. A query
     returns its rows. Anything else goes through :func:`modify`, and returns ``n_changed`` by ``table_name``.
     """
-    if _QUERY.match(_outline(statement)):
+    if _parsed(spark, statement)[0] == "query":
         _offer(tables)
         return spark.sql(statement, args=_arguments(values))
     if not isinstance(tables, Store):
@@ -62,12 +51,9 @@ def modify(store: Store, statement: str, rows: Sequence[Values] = (None,)) -> di
     edge end. Faults that stored rows have already count against an UPDATE only in the columns that it sets.
     Deleting a study or a network deletes what hangs on it, and networks whose edges change are recounted.
     """
-    outline = _outline(statement).rstrip("; \t\r\n")
-    forms = ((verb, re.fullmatch(rf"\s*{form}", outline, re.I | re.S)) for verb, form in _FORMS.items())
-    verb, match = next((found for found in forms if found[1]), (None, None))
-    if not match:
+    verb, parts = _parsed(store.spark, statement)
+    if verb in (None, "query"):
         raise Refused("expected a query, INSERT INTO, UPDATE, DELETE FROM or DROP TABLE")
-    parts = {part: statement[slice(*match.span(part))] for part in match.groupdict()}
     name = parts.pop("table").lower()
     if name not in TABLE_SCHEMAS or not store.open(complete=False).table(name).exists():
         if parts.get("if_exists"):
@@ -81,9 +67,9 @@ def modify(store: Store, statement: str, rows: Sequence[Values] = (None,)) -> di
         return run(store, name, rows, **parts)
 
 
-def _insert(store: Store, name: str, rows: Sequence[Values], columns: str, query: str) -> dict[str, int]:
+def _insert(store: Store, name: str, rows: Sequence[Values], columns: list[str], query: str) -> dict[str, int]:
     types, declared = dict(store[name].dtypes), [field.split()[0] for field in TABLE_SCHEMAS[name].split(",")]
-    names = _known_columns(store, name, re.findall(r"\w+", columns)) or declared
+    names = _known_columns(store, name, columns) or declared
     offered = union_all(store.spark.sql(query, args=_arguments(values)).toDF(*names) for values in rows)
     typed = [F.expr(column if column in names else "NULL").cast(kind).alias(column) for column, kind in types.items()]
     new, n_new = measuring(stage, offered.select(*typed), F.count("*"))
@@ -97,12 +83,10 @@ def _insert(store: Store, name: str, rows: Sequence[Values], columns: str, query
 
 
 def _update(
-    store: Store, name: str, rows: Sequence[Values], alias: str, assignments: str, where: str
+    store: Store, name: str, rows: Sequence[Values], alias: str, assignments: list[tuple[str, str]], where: str
 ) -> dict[str, int]:
-    pairs = [assignments[slice(*each.span())].partition("=") for each in re.finditer("[^,]+", _outline(assignments))]
-    unqualified = [re.search(r"\w+|$", target.rpartition(".")[2])[0] for target, _, _ in pairs]
-    targets = _known_columns(store, name, unqualified)
-    computed = ", ".join(f"({value}\n) AS _new_{target}" for target, (_, _, value) in zip(targets, pairs))
+    targets = _known_columns(store, name, [target for target, _ in assignments])
+    computed = ", ".join(f"({value}\n) AS _new_{target}" for target, (_, value) in zip(targets, assignments))
     types, state = dict(store[name].dtypes), _with_history(store, name)
     for turn, values in enumerate(rows):
         marked = _marked(stage(state) if turn else state, name, alias, computed, where, values)
@@ -136,7 +120,7 @@ def _delete(store: Store, name: str, rows: Sequence[Values], alias: str, where:
     return {name: n_gone}
 
 
-def _drop(store: Store, name: str, _rows: Sequence[Values], if_exists: str) -> dict[str, int]:
+def _drop(store: Store, name: str, _rows: Sequence[Values], if_exists: bool) -> dict[str, int]:
     _check_unreferenced(store, name, store[name], store[name].limit(0))
     n_rows = store[name].count()
     store.table(name).drop()
@@ -208,12 +192,8 @@ def _arguments(values: Values) -> dict | list:
     return dict(values) if isinstance(values, Mapping) else list(values or [])
 
 
-def _outline(statement: str) -> str:
-    """The statement, place for place, with comments blank and ``#`` for all that is in quotes or brackets."""
-    plain = _QUOTED_OR_COMMENT.sub(lambda found: (" " if found[1] else "#") * len(found[0]), statement)
-    characters, depth = [], 0
-    for character in plain:
-        depth -= character == ")"
-        characters.append("#" if depth else character)
-        depth += character == "("
-    return "".join(characters)
+def _parsed(spark: SparkSession, statement: str) -> tuple[str | None, dict]:
+    try:
+        return statement_parts(spark, statement)
+    except ParseException as error:
+        raise Refused(str(error).strip()) from error

@@ -60,6 +60,13 @@ def test_updates_see_the_old_row_and_may_move_it(store):
     assert sizes(store) == [("g", 2, 1), ("h", 6, 3)]
 
 
+def test_statements_are_read_as_spark_reads_them(spark, store):
+    update = r"""/* a /* nested 🦠 */ comment */ UPDATE sample_meta AS `it's` SET
+        `it's`.`text_value` = r'C:\', num_value = size(map(1, 2)::map<int, int>) WHERE (property) IS NOT NULL"""
+    assert modify(filled(store), update) == {"sample_meta": 1}
+    assert rows_of(run_sql(spark, store, "SELECT text_value AS insert , num_value FROM sample_meta")) == [("C:\\", 1.0)]
+
+
 def test_deletes_cascade_and_go_on_after_a_drop(store, tmp_path):
     assert modify(filled(store), "DELETE FROM samples WHERE sample_id = ?", [["unused"]]) == {"samples": 1}
     assert modify(store, "DROP TABLE sample_meta") == {"sample_meta": 1}
@@ -93,6 +100,11 @@ def untouched(spark, tmp_path_factory):
         ("UPDATE edges SET colour = 1", "columns of edges"),
         ("DELETE FROM file_log", "no table"),
         ("TRUNCATE TABLE edges", "expected a query"),
+        ("INSERT OVERWRITE studies VALUES ('only')", "expected a query"),
+        ("INSERT INTO networks BY NAME SELECT 's' AS study_id, 'u' AS network_id", "expected a query"),
+        ("DELETE FROM edges WHERE weight >", "PARSE_SYNTAX_ERROR"),
+        ("DELETE FROM edges WHERE", "expected a query"),
+        ("DELETE FROM edges; DROP TABLE edges", "PARSE_SYNTAX_ERROR"),
     ],
 )
 def test_a_statement_that_would_break_a_rule_is_refused_whole(untouched, statement, why):
