@@ -61,6 +61,20 @@ class HadoopPath:
             if not self._fs.rename(file._path, (folder / file.name)._path):
                 raise OSError(f"could not move {file} to {folder}")
 
+    def can_concat(self) -> bool:
+        """Whether the file system joins files itself, as HDFS does by relinking their blocks."""
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def concat(self, sources: list[HadoopPath]) -> None:
+        """Have the file system make this new file of ``sources``, which lie beside it and may be used up."""
+        filled = [source._path for source in sources if source.size()]
+        paths = self._jvm.java.lang.reflect.Array.newInstance(self._path.getClass(), len(filled))
+        for position, path in enumerate(filled):
+            paths[position] = path
+        self.touch()
+        if filled:
+            self._fs.concat(self._path, paths)
+
     def _sibling(self, java_path: object) -> HadoopPath:
         """Another path on the same file system, without looking that up again."""
         other = HadoopPath.__new__(HadoopPath)
