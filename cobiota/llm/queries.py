@@ -15,14 +15,17 @@ from cobiota.llm import (
     line_rules,
     near_duplicates,
     page_templates,
+    search,
     secrets,
     sharding,
+    toxicity,
 )
 from cobiota.llm.minhash import MinHash
 from cobiota.llm.texts import whole_text
 
 SHARDS = 16
 QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.7
 TOKENIZER = "word_bpe_49k.json"
 
 
@@ -128,5 +131,20 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by BM25."""
+    index = search.build_index(read_table(spark, folder, "documents"))
+    return search.search(index, read_table(spark, folder, "benchmark"), k=20).withColumnRenamed("query_id", "item_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and the label that it predicts. A third of the labels is held out."""
+    docs, held_out = read_table(spark, folder, "documents"), _held_out(folds=3, fold=1)
+    model = toxicity.fit_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int")
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def _held_out(folds: int = 5, fold: int = 0) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
