@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def arrow_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system and the path behind a Hadoop URI, for use in tasks: mounted disks, HDFS, S3, GCS or Azure."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 class HadoopPath:
     """A fully qualified path on a Hadoop-compatible file system."""
 
@@ -34,6 +42,11 @@ class HadoopPath:
     def uri(self) -> str:
         return self._path.toUri().toASCIIString()
 
+    @property
+    def pattern(self) -> str:
+        """This path for Spark's readers, which take every path as a pattern."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self._text)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -42,10 +55,6 @@ class HadoopPath:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return [self._sibling(entry.getPath()) for entry in entries]
 
-    def listing(self) -> object:
-        """The path of this file, or those of this folder's entries, as a Java array."""
-        return self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
-
     def touch(self) -> None:
         """Create an empty marker file here, and the folders above it."""
         self._fs.createNewFile(self._path)

@@ -35,7 +35,7 @@ def split_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of every matrix, also those without reads."""
-    return read_matrices(_matrix_files(spark, data_dir)).samples().drop("metadata")
+    return read_matrices(_matrix_files(spark, data_dir)).samples.drop("metadata")
 
 
 def unpivot_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

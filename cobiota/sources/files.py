@@ -1,10 +1,10 @@
-"""Raw files as DataFrames, taken from a folder or from a table with one row per file."""
+"""Raw files as DataFrames, taken from a folder, from a watched folder or from a table with one row per file."""
 
 from __future__ import annotations
 
-import codecs
-import re
-from dataclasses import dataclass
+import os
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +12,16 @@ from pyspark.sql.streaming import DataStreamReader
 
 from cobiota.plans.combine import union_all
 from cobiota.plans.paths import HadoopPath
-from cobiota.plans.scratch import measuring, stage
-from cobiota.plans.skew import lookup, spread
-from cobiota.sources.parsed import faults_of, first_fault
+from cobiota.plans.scratch import stage
+from cobiota.plans.skew import fan_out, lookup, spread
+from cobiota.sources.cutting import Sizes, Syntax
+from cobiota.sources.parsed import faults_of
+from cobiota.sources.splits import FAULT, HIDDEN_NAME, Disk, cut_rows
 
-# Files larger than this are read in splits by many tasks instead of whole by one, with the same result.
-WHOLE_FILE_BYTES = 128 << 20
-# The longest text that a task takes in one piece: a line, or a JSON, GraphML or GML document.
-MAX_TEXT_BYTES = 1 << 30
+# A stream works off a backlog in batches of this much for each core.
+BATCH_BYTES_PER_CORE = 128 << 20
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_BYTE_ORDER_MARK = r"^\x{FEFF}"
 _JSON_START = r"^\s*\{"
-_NOT_TEXT = "unknown_format", "the file is binary, or text in another encoding than UTF-8"
-_TOO_LARGE = "too_large", "a line, or a document that can only be read whole, is too long for one task"
 
 
 def file_stem(file_name: Column | str = "file_name") -> Column:
@@ -38,139 +34,87 @@ def file_extension(file_name: Column | str = "file_name") -> Column:
     return F.regexp_extract(file_name, r"\.([^.]*)$", 1)
 
 
-@dataclass(frozen=True)
-class RawFiles:
-    """A set of files with distinct names. Each is in one of three parts, which have ``file_name`` and ``modified_at``.
+class Texts(NamedTuple):
+    """The ``content`` of files, by ``file_name``: small ones ``whole``, and large ones, if any, in ``sections``.
 
-    ``whole`` has a file's ``content`` as text or bytes, or null if it was too large to take. ``split`` has a large
-    file's ``line`` at each ``position``, and whether the file ``is_json``. ``unread`` has a file's ``fault``.
+    A section parses on its own. It has its ``start`` in the file, and the number of entries ``before`` it in the list
+    that it continues. A large file that cannot be cut is among the ``uncut``, with a ``reason`` and ``detail``.
     """
 
     whole: DataFrame
-    split: DataFrame | None = None
-    unread: DataFrame | None = None
-
-    def listing(self) -> DataFrame:
-        """``file_name`` and ``modified_at`` of every file."""
-        parts = [part.select("file_name", "modified_at") for part in vars(self).values() if part is not None]
-        return union_all(parts) if self.split is None else union_all(parts).distinct()
-
-    def named(self, condition: Column) -> RawFiles:
-        """The files whose ``file_name`` meets the condition."""
-        return RawFiles(*(None if part is None else part.where(condition) for part in vars(self).values()))
-
-    def faults(self) -> DataFrame:
-        """``file_name``, ``reason`` and ``detail`` of the files that give neither a text nor lines."""
-        fault = first_fault((F.col("content").isNotNull(), *_TOO_LARGE), (self._text().isNotNull(), *_NOT_TEXT))
-        whole = (self.whole if self._holds_bytes() else self.whole.limit(0)).withColumn("fault", fault)
-        return union_all(faults_of(part) for part in (whole, self.unread) if part is not None)
+    sections: DataFrame | None = None
+    uncut: DataFrame | None = None
 
-    def texts(self, json_only: bool = False) -> DataFrame:
-        """``file_name`` and ``content`` of every text, or of those whose first character, blanks aside, is a brace."""
-        texts = self._whole_texts(F.col("content").rlike(_JSON_START) if json_only else F.lit(True))
-        if self.split is None:
-            return texts
-        in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
-        lines = self.split.where("is_json") if json_only else self.split
-        return texts.union(lines.groupBy("file_name").agg(F.array_join(in_order, "\n")))
+    def lines(self) -> DataFrame:
+        """``file_name``, a sortable ``position`` and ``line``, without its LF or CRLF. Empty lines may be added."""
+        texts = self.whole.withColumn("start", F.lit(0).cast("long"))
+        texts = texts if self.sections is None else texts.union(self.sections.select(*texts.columns))
+        numbered = texts.select("file_name", "start", F.posexplode(F.split("content", "\n")))
+        line = F.regexp_replace("col", r"\r\z", "")
+        return numbered.select("file_name", F.struct("start", "pos").alias("position"), line.alias("line"))
 
-    def lines(self, but_json: bool = False) -> DataFrame:
-        """``file_name``, a sortable ``position`` and ``line``, without its LF or CRLF. An empty text has one line."""
-        texts = self._whole_texts(~F.col("content").rlike(_JSON_START) if but_json else F.lit(True))
-        numbered = texts.select("file_name", F.posexplode(F.split("content", "\n")))
-        lines = numbered.select("file_name", _position(F.lit(0), F.col("pos")), F.col("col").alias("line"))
-        if self.split is not None:
-            lines = lines.union((self.split.where("NOT is_json") if but_json else self.split).select(*lines.columns))
-        return lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    def with_uncut(self, faults: DataFrame) -> DataFrame:
+        """A reader's own faults, and those of the files that never reached it."""
+        return faults if self.uncut is None else faults.union(self.uncut)
 
-    def _holds_bytes(self) -> bool:
-        return dict(self.whole.dtypes)["content"] == "binary"
 
-    def _text(self) -> Column:
-        decoded = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), _BYTE_ORDER_MARK, "")
-        return decoded if self._holds_bytes() else F.col("content")
+@dataclass(frozen=True)
+class RawFiles:
+    """A set of files with distinct names.
 
-    def _whole_texts(self, condition: Column) -> DataFrame:
-        texts = self.whole.select("file_name", self._text().alias("content"))
-        return spread(texts.where(F.col("content").isNotNull() & condition), "file_name")
+    ``entries`` has each ``file_name`` and ``modified_at``, and the ``content`` as text unless the files are on a
+    ``disk``. Whatever their ``sizes``, files give the same rows and the same reasons for refusal.
+    """
 
+    entries: DataFrame
+    sizes: Sizes = Sizes()
+    disk: Disk | None = None
 
-def _position(block: Column, line: Column) -> Column:
-    return F.struct(block.cast("long").alias("block"), line.cast("long").alias("line")).alias("position")
+    def listing(self) -> DataFrame:
+        """``file_name`` and ``modified_at`` of every file."""
+        return self.entries.select("file_name", "modified_at")
 
+    def named(self, condition: Column) -> RawFiles:
+        """The files whose ``file_name`` meets the condition."""
+        return replace(self, entries=self.entries.where(condition))
 
-def _literal_path(location: str) -> str:
-    """Spark takes every path as a pattern; this one should name exactly one file or folder."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(location))
+    def json(self, wanted: bool = True) -> RawFiles:
+        """The files whose first character, blanks aside, is a brace; or the others."""
+        is_json = F.col("is_json") if self.disk else F.col("content").rlike(_JSON_START)
+        return self.named(is_json == wanted)
 
+    def faults(self) -> DataFrame:
+        """``file_name``, ``reason`` and ``detail`` of the files that are hidden or do not start as text."""
+        no_faults = self.entries.limit(0).withColumn("fault", F.lit(None).cast(FAULT.removeprefix("fault ")))
+        return faults_of(self.entries if self.disk else no_faults)
 
-def _unescaped(name_in_uri: Column) -> Column:
-    return F.url_decode(F.replace(name_in_uri, F.lit("+"), F.lit("%2B"))).alias("file_name")
+    def texts(self, syntax: Syntax = Syntax()) -> Texts:
+        """The files without such a fault, the large ones cut where ``syntax`` allows: by default, between lines."""
+        entries = self.entries.where(F.col("fault").isNull()) if self.disk else self.entries
+        is_large = (F.col("length") if self.disk else F.octet_length("content")) > self.sizes.block
+        small, large = entries.where(~is_large), entries.where(is_large)
+        whole = self.disk.read_whole(small) if self.disk else spread(small.select("file_name", "content"), "file_name")
+        if large.isEmpty():
+            return Texts(whole)
 
+        planned = stage(self.disk.plan_sections(large, syntax) if self.disk else cut_rows(large, syntax, self.sizes))
+        usable = lookup(planned, faults_of(planned), "file_name", "left_anti")
+        sections = self.disk.read_sections(usable) if self.disk else fan_out(usable, "file_name", "start")
+        return Texts(whole, sections.select("file_name", "start", "before", "content"), faults_of(planned))
 
-def _identity() -> list[Column]:
-    """The name and UTC modification time of the file that a scanned row comes from."""
-    since_epoch = F.expr("unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND")
-    modified_at = F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch
-    return [_unescaped(F.col("_metadata.file_name")), modified_at.alias("modified_at")]
 
+def read_files(spark: SparkSession, location: str | os.PathLike, sizes: Sizes = Sizes()) -> RawFiles:
+    """One file, or the files directly inside a folder. Those whose names start with ``_`` or ``.`` are ``hidden``."""
+    path = HadoopPath(spark, os.fspath(location))
+    if not path.exists():
+        raise FileNotFoundError(f"there is no file or folder {path}")
+    disk = Disk(path.uri, sizes)
+    return _on_disk(disk, disk.list(spark))
 
-def read_files(
-    spark: SparkSession, location: str, whole_file_bytes: int = WHOLE_FILE_BYTES, max_text_bytes: int = MAX_TEXT_BYTES
-) -> RawFiles:
-    """One file, or the files directly inside a folder.
 
-    Spark's readers pass over hidden files, whose names start with ``_`` or ``.``; those are listed as unread.
-    """
-    path, is_large = _literal_path(location), F.col("_metadata.file_size") > whole_file_bytes
-    scanned = spark.read.format("binaryFile").load(path)
-    seen, any_large = measuring(stage, scanned.select(*_identity(), "length"), F.max("length") > whole_file_bytes)
-
-    # Spark lists empty files but scans no row for them.
-    listed = _as_frame(spark, scanned._jdf.inputFiles()).select(_unescaped(F.col("name")), F.lit(b"").alias("content"))
-    empty = stage(listed.join(seen, "file_name", "anti"))
-    whole = union_all([scanned.where(~is_large).select(*_identity(), "content"), empty])
-    entries = _as_frame(spark, HadoopPath(spark, location).listing()).toDF("file_name")
-    hidden = first_fault((~F.col("file_name").rlike("^[._]"), "hidden", "the name starts with . or _"))
-    unread = entries.withColumns({"modified_at": F.lit(None).cast("timestamp_ntz"), "fault": hidden})
-    unread = stage(unread.dropna(subset="fault").join(listed, "file_name", "anti"))
-    if not any_large:
-        return RawFiles(whole, unread=unread)
-
-    reader = spark.read.option("mapreduce.input.linerecordreader.line.maxlength", max_text_bytes)
-    position = _position(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    lines = reader.text(path, lineSep="\n").where(is_large)
-    lines = stage(lines.select(_identity()[0], position, F.col("value").alias("line")))
-    large = stage(_inspected(seen.where(F.col("length") > whole_file_bytes), lines, max_text_bytes))
-    split = lookup(lines, large.where(F.col("fault").isNull()).drop("fault"), "file_name")
-    return RawFiles(whole, split, union_all([unread, large.dropna(subset="fault").drop("is_json")]))
-
-
-def _inspected(files: DataFrame, lines: DataFrame, max_text_bytes: int) -> DataFrame:
-    """Whether each split file ``is_json``, and its ``fault`` if it cannot be read as text."""
-    line, length = F.col("line"), F.col("length")
-    facts = lines.groupBy("file_name").agg(
-        F.min_by(line.rlike(_JSON_START), F.when(line.rlike(r"\S"), F.col("position"))).alias("is_json"),
-        F.bool_and(F.is_valid_utf8(line)).alias("is_text"),
-        F.sum(F.octet_length(line) + 1).alias("bytes"),
-    )
-    # The reader drops a byte order mark, and any line that is too long.
-    all_lines_read = F.col("bytes") + len(codecs.BOM_UTF8) >= length
-    is_document = F.col("is_json") | file_extension().isin("graphml", "gml")
-    fits = all_lines_read & ~(is_document & (length > max_text_bytes))
-    fault = first_fault((fits, *_TOO_LARGE), (F.col("is_text"), *_NOT_TEXT))
-    inspected = files.join(facts, "file_name", "left").fillna(False, "is_json")
-    return inspected.select("file_name", "modified_at", "is_json", fault.alias("fault"))
-
-
-def _as_frame(spark: SparkSession, paths: object) -> DataFrame:
-    """The last ``name`` of each path in a Java array, which never leaves the JVM."""
-    jvm = spark._jvm
-    entries = jvm.scala.jdk.javaapi.CollectionConverters.asJava(jvm.scala.Predef.genericWrapArray(paths).toVector())
-    guava = jvm.com.google.common
-    texts = guava.collect.Lists.transform(entries, guava.base.Functions.toStringFunction())
-    listed = spark._jsparkSession.createDataset(texts, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-    return DataFrame(listed, spark).select(F.substring_index("value", "/", -1).alias("name"))
+def _on_disk(disk: Disk, listed: DataFrame) -> RawFiles:
+    disk, entries = disk.inspect(listed)
+    return RawFiles(entries, disk.sizes, disk)
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -180,17 +124,35 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
     """
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is None:
-        return reader.option("maxBytesPerTrigger", WHOLE_FILE_BYTES * spark.sparkContext.defaultParallelism)
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
-def watch_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, max_text_bytes: int = MAX_TEXT_BYTES
-) -> DataFrame:
-    """The files that arrive in a folder, as a stream of ``file_name``, ``modified_at`` and ``content``.
+@dataclass(frozen=True)
+class WatchedFolder:
+    """A folder whose ``arrivals`` are a stream of nothing but ``file_name``."""
 
-    A stream takes each file in one piece. One that is too large for that has no content, and is reported so.
-    """
-    arriving = file_stream(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(str(folder))
-    fits = F.col("length") <= max_text_bytes
-    return union_all([arriving.where(fits).select(*_identity(), "content"), arriving.where(~fits).select(*_identity())])
+    arrivals: DataFrame
+    disk: Disk
+
+    def batch(self, arrived: DataFrame, reported: DataFrame) -> RawFiles:
+        """The files of one batch of arrivals, to be read like those of any folder.
+
+        Spark's stream has no rows for empty and hidden files, so those not ``reported`` before are added.
+        """
+        listed = stage(self.disk.list(arrived.sparkSession))
+        is_unannounced = (F.col("length") == 0) | F.col("file_name").rlike(HIDDEN_NAME)
+        announced = listed.where(~is_unannounced).join(arrived, "file_name", "left_semi")
+        others = listed.where(is_unannounced).join(reported, "file_name", "left_anti")
+        return _on_disk(self.disk, union_all([announced, others]))
+
+
+def watch_files(
+    spark: SparkSession, folder: str | os.PathLike, files_per_batch: int | None = None, sizes: Sizes = Sizes()
+) -> WatchedFolder:
+    """Watch a folder for files of any size. Move a file in once it is complete; each name is taken once."""
+    path = HadoopPath(spark, os.fspath(folder))
+    arrivals = file_stream(spark, files_per_batch).format("binaryFile").schema("path string").load(path.pattern)
+    # Spark gives a file's name as it would stand in a URI.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return WatchedFolder(arrivals.select(name.alias("file_name")), Disk(path.uri, sizes))

@@ -21,7 +21,7 @@ from cobiota.sources.parsed import Graphs, Matrices
 def read_matrices(files: RawFiles) -> Matrices:
     """All abundance matrices. The content of a file decides its format."""
     readers = [read_biom_json, read_abundance_tsv]
-    formats = side_by_side(files.whole.sparkSession, *[partial(read, files) for read in readers])
+    formats = side_by_side(files.entries.sparkSession, *[partial(read, files) for read in readers])
     matrices = Matrices(*(union_all(parts) for parts in zip(*formats)))
     unknown = f"the text is not JSON and has no header line that starts with {HEADER_START}"
     return matrices._replace(faults=_all_faults(files, matrices.headers, matrices.faults, unknown))
@@ -34,7 +34,7 @@ def read_networks(files: RawFiles) -> Graphs:
         graphs = relabel_nodes(read_graph_documents(files))
         return graphs._replace(edges=stage(graphs.edges))
 
-    formats = side_by_side(files.whole.sparkSession, documents, lambda: read_edge_lists(files))
+    formats = side_by_side(files.entries.sparkSession, documents, lambda: read_edge_lists(files))
     graphs = Graphs(*(union_all(parts) for parts in zip(*formats)))
     unknown = "the extension is none of txt, graphml and gml"
     return graphs._replace(faults=_all_faults(files, graphs.files, graphs.faults, unknown))

@@ -30,37 +30,31 @@ def faults_of(files: DataFrame) -> DataFrame:
 class Matrices(NamedTuple):
     """Abundance matrices. Every DataFrame starts with ``file_name``.
 
-    ``headers``: one row per file, with ``tax_num`` and ``samples``, a list of ``sample_id`` and ``metadata``
-    (a JSON object as text, or null).
+    ``headers``: one row per file, with ``tax_num`` and ``sample_num``.
     ``taxa``: ``taxon`` and its raw ``lineage``.
+    ``samples``: ``sample_id`` and its ``metadata``, a JSON object as text, or null.
     ``cells``: ``taxon``, ``sample_id`` and ``abundance`` of each cell that is not zero.
     ``faults``: the ``reason`` and ``detail`` of each unsound file.
     """
 
     headers: DataFrame
     taxa: DataFrame
+    samples: DataFrame
     cells: DataFrame
     faults: DataFrame
 
     def sizes(self) -> DataFrame:
         """``tax_num`` and ``sample_num`` per file, all-zero taxa and samples included."""
-        return self.headers.select("file_name", "tax_num", F.size("samples").cast("long").alias("sample_num"))
-
-    def samples(self) -> DataFrame:
-        """``sample_id`` and ``metadata``, one row per file and sample."""
-        return self.headers.select(*self.file_columns, F.inline("samples"))
+        return self.headers.select("file_name", "tax_num", "sample_num")
 
     @property
     def file_columns(self) -> list[str]:
         """``file_name`` and whatever :meth:`only` has added."""
-        return [name for name in self.headers.columns if name not in ("tax_num", "samples")]
+        return [name for name in self.headers.columns if name not in ("tax_num", "sample_num")]
 
     def only(self, files: DataFrame) -> Matrices:
-        """Narrow the headers and the taxa to the given files, and add the other columns of ``files`` to them.
-
-        Whatever is then unfolded from the headers covers only those files and needs no join of its own.
-        """
-        return self._replace(headers=self.headers.join(files, "file_name"), taxa=lookup(self.taxa, files, "file_name"))
+        """Narrow the matrices to the given files, and add the other columns of ``files`` to their rows."""
+        return Matrices(*(lookup(rows, files, "file_name") for rows in self[:-1]), self.faults)
 
 
 class Graphs(NamedTuple):

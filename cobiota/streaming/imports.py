@@ -1,37 +1,50 @@
 """Importing files as they arrive. The file modified last holds a name, whatever the order of arrival.
 
-The input is a stream of ``file_name``, ``modified_at`` and ``content``, such as
-:func:`cobiota.sources.files.watch_files` gives. Refused files are listed in the store's ``file_log``.
+The input is a folder from :func:`cobiota.sources.files.watch_files`, or a stream of ``file_name``, ``modified_at``
+and ``content``. Refused files are listed in the store's ``file_log``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cobiota.jobs.imports import Renames, import_networks, import_studies
-from cobiota.sources.files import RawFiles
+from cobiota.sources.files import RawFiles, WatchedFolder
 from cobiota.store import Store
 from cobiota.streaming.runner import stage_batch, start
 
+Arrivals = WatchedFolder | DataFrame
+
 
 def stream_studies(
-    store: Store, files: DataFrame, names: Renames = None, interval: str | None = None
+    store: Store, files: Arrivals, names: Renames = None, interval: str | None = None, zeros: bool = True
 ) -> StreamingQuery:
     """Keep the five study tables current. A newer matrix replaces its study whole."""
-
-    def load(rows: DataFrame, _batch: int) -> None:
-        import_studies(store, RawFiles(stage_batch(store, rows)), names, replace=True)
-
-    return start(store, "studies", files, load, interval)
+    load = partial(import_studies, store, names=names, replace=True, zeros=zeros)
+    return _watch(store, "studies", "matrix", files, load, interval)
 
 
 def stream_networks(
-    store: Store, files: DataFrame, names: Renames = None, sources: Renames = None, interval: str | None = None
+    store: Store, files: Arrivals, names: Renames = None, sources: Renames = None, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``networks`` and ``edges`` current. A newer file replaces its network; its study may come later."""
+    load = partial(import_networks, store, names=names, sources=sources, replace=True, require_study=False)
+    return _watch(store, "networks", "network", files, load, interval)
+
+
+def _watch(
+    store: Store, name: str, kind: str, files: Arrivals, load: Callable[[RawFiles], object], interval: str | None
+) -> StreamingQuery:
+    if not isinstance(files, WatchedFolder):
+        return start(store, name, files, lambda rows, _batch: load(RawFiles(stage_batch(store, rows))), interval)
 
-    def load(rows: DataFrame, _batch: int) -> None:
-        import_networks(store, RawFiles(stage_batch(store, rows)), names, sources, replace=True, require_study=False)
+    def load_batch(arrived: DataFrame, _batch: int) -> None:
+        reported = store.open().table("file_log").create().read().where(F.col("kind") == kind)
+        load(files.batch(stage_batch(store, arrived), reported))
 
-    return start(store, "networks", files, load, interval)
+    return start(store, name, files.arrivals, load_batch, interval)

@@ -48,6 +48,11 @@ SOUND_MATRICES = {
     "dense.tsv": "\n  " + biom(_TAXA, {"A": None, "B": None}, [[1, 0], [0, 0], [2e0, 0.25]], "dense"),
     "nothing.json": biom({}, {}, []),
     "twice.json": _ONE_CELL.replace('"s", "metadata": null', '"s", "metadata": {"a": {"b": 1, "b": 2}, "a": -2}'),
+    "lists twice.json": (
+        '{"data": [[0, 0, 9], [0, 0, 9], [0, 0, 9]], "rows": [{"id": "x"}, {"id": "y"}, {"id": "z"}], '
+        + '"notes": {"a": "],\\"[", "b": [1, 2], "rows": [], "d": 4}, "tree": [[1, 2], "\\\\", ",", {"data": 1}], '
+        + biom({"a,]": None, 'b\\",': None, "{c": None}, {"s": None}, [[2, 0, 1], [1, 0, 2], [0, 0, 3], [2, 0, 4]])[1:]
+    ).replace('"data": [[2', '"d\\u0061ta" : [[2'),
     "lineages.biom": (
         '# note\r\n#OTU ID\tS1\t"S2"\ttaxonomy\r\n'
         "001\t1\t0.0\t k__A ;p__;c__C\r\n\r\n#OTU ID\tx\r\n t2\t-2.5e1\t.5\t\r\n"
@@ -112,6 +117,13 @@ SOUND_NETWORKS = {
         '<g:node id="a"><g:data key="k"> x<![CDATA[<y>]]><!-- -->z </g:data></g:node>'
         "<g:edge source='a' target='b'/></g:graph><g:key id='k' attr.name='name'/></g:graphml>"
     ),
+    "grouped.graphml": (
+        """<!DOCTYPE graphml [ <!ENTITY lab "lab &#38;#38; co"> <!ENTITY unused '<edge "'> <!-- it's <a> --> ]>"""
+        '<graphml><?tool <edge source="no" target="no"> ?><graph><node id="group"><graph>'
+        '<node id="&lab;"/><desc><![CDATA[</graph><!-- <edge>]]></desc><edge source="a>b" target="&lab;" x="/"/>'
+        '</graph></node><!-- <!- </graph> ]]> --><edge source="group" target="a>b"><data key="w">7</data></edge>'
+        '</graph><key id="w" attr.name="name"/><key id="w" attr.name="weight"><default>1</default></key></graphml>'
+    ),
     "bare.graphml": graphml(""),
     "nested.gml": """Creator "tool [1]" # edge [ source 0 target 1 ]
         graph [ comment "node [ id 9 ] # kept"
@@ -119,6 +131,9 @@ SOUND_NETWORKS = {
           node [ id 0 graphics [ label "no" ] label "a&#38;&#x3C;&amp;&nope;" ] node [ id 1 label "b" name "t1" ]
           node [ id 2 label "t1" name "" ] node[id 3 label 4]
           edge [ source 1 target 0 ] edge [ source 3 target 3 weight 2 ] edge [ source 3 target 3 weight 2 ] ]""",
+    "others.gml": """notes [ node [ id 9 ] node [ id 9 ] ] graph # not ] the end "
+        [ node [ id 0 label "]" ] node [ id 1 label "#" ] edge [ source 1 target 0 ] ]
+        subgraph [ edge [ ] edge [ ] ]""",
     "list.gml": "graph [ ]",
 }
 

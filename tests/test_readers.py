@@ -8,8 +8,10 @@ import pytest
 
 from cobiota.operators import matrices
 from cobiota.queries import files as queries
-from cobiota.sources.files import RawFiles, read_files, watch_files
+from cobiota.sources.cutting import Sizes
+from cobiota.sources.files import RawFiles, read_files
 from cobiota.sources.formats import explain_files, read_matrices, read_networks
+from cobiota.sources.snapshot import Snapshot
 from tests import sample_files
 from tests.helpers import assert_same_rows, duck, raw_files, rows_of, settings, write_files
 from tests.plain_readers import is_json, sound_graphs, sound_matrices
@@ -82,7 +84,7 @@ def test_axes_and_full_grid(spark, data_dir):
 
 def test_striping_does_not_change_the_grid(spark):
     read = read_matrices(raw_files(spark, sample_files.SOUND_MATRICES))
-    assert_same_rows(matrices.long_counts(read, cells_per_stripe=2), matrices.long_counts(read))
+    assert_same_rows(matrices.long_counts(read, cells_per_stripe=2, samples_per_band=2), matrices.long_counts(read))
 
 
 def test_metadata_values_are_typed_one_by_one(spark, data_dir):
@@ -132,13 +134,10 @@ def test_large_line_based_files_are_read_in_splits(spark, tmp_path):
     edge_list = "".join(f"n{i % 7} n{i % 5} {i}\r\n" for i in range(3000))
     matrix = "#OTU ID\tA\tB\n" + "".join(f"t{i}\t{i}\t0\n" for i in range(3000))
     contents = {"big.txt": edge_list, "big.tsv": matrix, "small.txt": "a b 1"}
-    with settings(
-        spark, {"spark.sql.files.maxPartitionBytes": "8192", "spark.sql.sources.binaryFile.maxLength": "1000"}
-    ):
-        files = read_files(spark, write_files(tmp_path, contents), whole_file_bytes=1000)
-        assert files.whole.count() == 1 and files.split.rdd.getNumPartitions() > 4
-        assert_same_rows(read_networks(files).edges, read_networks(raw_files(spark, contents)).edges)
-        assert_same_rows(read_matrices(files).cells, [("big.tsv", f"t{i}", "A", float(i)) for i in range(1, 3000)])
+    files = read_files(spark, write_files(tmp_path, contents), Sizes(block=1000))
+    assert files.texts().whole.count() == 1 and files.texts().sections.count() > 50
+    assert_same_rows(read_networks(files).edges, read_networks(raw_files(spark, contents)).edges)
+    assert_same_rows(read_matrices(files).cells, [("big.tsv", f"t{i}", "A", float(i)) for i in range(1, 3000)])
 
 
 REASONS = {
@@ -207,8 +206,7 @@ def test_a_file_reads_the_same_whole_and_in_splits(spark, tmp_path, read, conten
     folder = write_files(tmp_path, contents | AWKWARD_FILES)
     (tmp_path / "subfolder").mkdir()
     whole = [rows_of(part) for part in read(read_files(spark, folder))]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k", "spark.sql.files.openCostInBytes": "1k"}):
-        assert [rows_of(part) for part in read(read_files(spark, folder, whole_file_bytes=0))] == whole
+    assert [rows_of(part) for part in read(read_files(spark, folder, Sizes(block=7)))] == whole
 
     sound, reasons = {row[0] for row in whole[0]}, {name: reason for name, reason, _ in whole[-1]}
     assert sorted([*sound, *reasons]) == sorted(contents | AWKWARD_FILES)
@@ -216,24 +214,26 @@ def test_a_file_reads_the_same_whole_and_in_splits(spark, tmp_path, read, conten
     assert read is read_networks or {"json.txt", "table.biom"} <= sound
 
 
-def test_an_oversized_file_is_reported_and_the_others_are_read(spark, tmp_path):
+@pytest.mark.parametrize(("read", "table"), [(read_matrices, "matrix_files"), (read_networks, "network_files")])
+def test_a_table_of_files_reads_the_same_whole_and_in_splits(spark, medium_dir, read, table):
+    files = Snapshot(spark, medium_dir)[table]
+    for split, whole in zip(read(RawFiles(files, Sizes(block=700))), read(RawFiles(files))):
+        assert_same_rows(split, whole)
+
+
+def test_only_a_single_oversized_line_or_element_makes_a_file_too_large(spark, tmp_path):
+    many = {f"t{i}": None for i in range(300)}
     contents = {
         "long line.tsv": "#OTU ID\tA\nt\t1\n" + "u" * 900 + "\t1\n",
-        "long document.biom": sample_files.biom({}, {}, []) + "\n" * 900,
-        "many lines.biom": "#OTU ID\tA\n" + "".join(f"t{i}\t1\n" for i in range(300)),
+        "long id.biom": sample_files.biom({"a,b" * 300: None}, {}, []),
+        "many lines.biom": "#OTU ID\tA\n" + "".join(f"{taxon}\t1\n" for taxon in many),
+        "one line.biom": sample_files.biom(many, many, [[i, i, 1] for i in range(300)]),
+        "latin end.tsv": b"#OTU ID\tA\n" + b"\n" * 900 + b"\xe9\t1\n",
     }
-    read = read_matrices(read_files(spark, write_files(tmp_path, contents), whole_file_bytes=100, max_text_bytes=500))
-    assert rows_of(read.faults.drop("detail")) == [("long document.biom", "too_large"), ("long line.tsv", "too_large")]
-    assert rows_of(read.sizes()) == [("many lines.biom", 300, 1)]
-
-
-def test_a_watched_folder_reports_an_oversized_file(spark, tmp_path):
-    folder, faults = write_files(tmp_path / "inbox", {"big.txt": "a b\n" * 200, "small.txt": "a b"}), []
-    writer = watch_files(spark, folder, max_text_bytes=500).writeStream.trigger(availableNow=True)
-    writer = writer.foreachBatch(lambda rows, _: faults.extend(rows_of(RawFiles(rows).faults().drop("detail"))))
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "500"}):
-        writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
-    assert faults == [("big.txt", "too_large")]
+    read = read_matrices(read_files(spark, write_files(tmp_path, contents), Sizes(block=100, section=500)))
+    refused = [("latin end.tsv", "unknown_format"), ("long id.biom", "too_large"), ("long line.tsv", "too_large")]
+    assert rows_of(read.faults.drop("detail")) == refused
+    assert rows_of(read.sizes()) == [("many lines.biom", 300, 1), ("one line.biom", 300, 300)]
 
 
 def test_files_on_disk_keep_their_names_and_utc_times(spark, tmp_path):

@@ -8,13 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cobiota.jobs.imports import import_networks, import_studies
 from cobiota.queries import streams_sql
-from cobiota.sources.files import watch_files
+from cobiota.sources.cutting import Sizes
+from cobiota.sources.files import read_files, watch_files
 from cobiota.sources.snapshot import Snapshot
-from cobiota.store import Table
+from cobiota.store import Store, Table
 from cobiota.streaming import aggregates, changelog, imports
-from tests.helpers import Stopped, assert_same_rows, duck, failing, rows_of, write_files
-from tests.sample_files import biom
+from tests.helpers import Stopped, assert_same_rows, contents, duck, failing, rows_of, write_files
+from tests.sample_files import MATRICES, NETWORKS, biom
 
 
 @pytest.mark.parametrize(
@@ -91,3 +93,23 @@ def test_a_newer_network_file_leaves_no_old_edges(spark, store, tmp_path):
     assert rows_of(store["networks"].select("network_id", "file_name", "node_num", "edge_num")) == [
         ("net", "net.gml", 1, 0)
     ]
+
+
+@pytest.mark.parametrize(
+    ("watch", "load", "options", "files"),
+    [
+        (imports.stream_studies, import_studies, {}, MATRICES),
+        (imports.stream_networks, import_networks, {"require_study": False}, NETWORKS),
+    ],
+    ids=["matrices", "networks"],
+)
+def test_a_watched_folder_gives_the_rows_and_report_of_a_load(spark, store, tmp_path, watch, load, options, files):
+    folder = write_files(tmp_path / "in {box} 1%", files | {"_hidden.txt": "a b", "50% a+b [1].txt": "a b"})
+    watch(store, watch_files(spark, folder, sizes=Sizes(block=100))).awaitTermination()
+    write_files(tmp_path / "in {box} 1%", {"late and empty.txt": ""})
+    watch(store, watch_files(spark, folder, sizes=Sizes(block=100))).awaitTermination()
+
+    loaded = Store(spark, str(tmp_path / "loaded")).create()
+    load(loaded, read_files(spark, folder), replace=True, **options)
+    assert contents(store) == contents(loaded)
+    assert rows_of(store["file_log"]) == rows_of(loaded["file_log"]) and store["file_log"].count() == len(files) + 3
