@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from cobiota.functions.numbers import format_decimal
 from cobiota.operators import sets
 from cobiota.operators.edges import choose_networks, select_networks, to_simple_graph
+from cobiota.plans.paths import HadoopPath
 from cobiota.plans.scratch import stage
 from cobiota.plans.skew import lookup
 from cobiota.schema import Tables
-from cobiota.sinks.graphml import Written, file_safe, write_graphml
+from cobiota.sinks.graphml import OUTDATED_TITLE, Written, file_safe, write_graphml
+from cobiota.sinks.manifest import Manifest
 from cobiota.store import of_networks
 
 SET_NAMES = ("intersection", "difference", "union")
@@ -35,6 +37,9 @@ def extract_set(
     intersection needs, all by default. A union has no signed form. The graph goes to
     ``<folder>/<name>.graphml``, or with ``per_study`` to ``<folder>/<study>/<name>.graphml``. A graph that
     XML cannot hold is neither written nor returned, with a warning.
+
+    A rerun replaces the earlier output of that set: graphs that it does not write again are emptied. The folder's
+    :class:`~cobiota.sinks.manifest.Manifest` of that name lists the studies whose graphs are current.
     """
     if name not in SET_NAMES:
         raise ValueError(f"unknown set {name!r}; choose from {', '.join(SET_NAMES)}")
@@ -65,7 +70,13 @@ def write_set(pairs: DataFrame, folder: str, name: str, studies: DataFrame | Non
         graphs, graph = studies.select("study_id").distinct(), F.col("study_id")
         stem = F.concat(file_safe(graph), F.lit(f"/{name}"))
     graphs = graphs.withColumns({"graph": graph, "stem": stem, "title": F.lit(name)})
-    return write_graphml(graphs, pairs.withColumn("graph", graph), _provenance(pairs), folder)
+    edges, spark = pairs.withColumn("graph", graph), pairs.sparkSession
+    if studies is not None:
+        return write_graphml(graphs, edges, _provenance(pairs), folder, Manifest(spark, folder, name))
+    written = write_graphml(graphs, edges, _provenance(pairs), folder)
+    if written.refused is not None and (HadoopPath(spark, folder) / f"{name}.graphml").exists():
+        write_graphml(graphs.withColumn("title", F.lit(OUTDATED_TITLE)), edges.limit(0), {}, folder)
+    return written
 
 
 def _provenance(pairs: DataFrame) -> dict[str, Column]:
