@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -63,12 +65,20 @@ class HadoopPath:
         """The bytes of all files in and below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def move_files_to(self, folder: HadoopPath) -> None:
-        """Move the files of this folder into another on the same file system."""
-        self._fs.mkdirs(folder._path)
-        for file in self.children():
-            if not self._fs.rename(file._path, (folder / file.name)._path):
-                raise OSError(f"could not move {file} to {folder}")
+    def write_text(self, text: str) -> None:
+        """Make this small file hold ``text``."""
+        with closing(self._fs.create(self._path, True)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The text of this small file; empty if the file is gone."""
+        try:
+            with closing(self._fs.open(self._path)) as stream:
+                return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError:
+            if self.exists():
+                raise
+            return ""
 
     def can_concat(self) -> bool:
         """Whether the file system joins files itself, as HDFS does by relinking their blocks."""

@@ -25,7 +25,7 @@ def checkpoint_folder(spark: SparkSession) -> HadoopPath:
 
 
 class OwnFolder(HadoopPath):
-    """A folder that this run has just made under a random name: the only kind that is ever removed."""
+    """A folder that this run has just made under a random name, and so may remove."""
 
     def __init__(self, spark: SparkSession, parent: HadoopPath, purpose: str):
         super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
@@ -38,6 +38,17 @@ class OwnFolder(HadoopPath):
         self._fs.deleteOnExit(self._path)
 
 
+class OwnFile(HadoopPath):
+    """A file that this run has just made, empty, where there was none, and so may remove."""
+
+    def __init__(self, spark: SparkSession, path: HadoopPath):
+        super().__init__(spark, str(path))
+        self._fs.create(self._path, False).close()
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, False)
+
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 

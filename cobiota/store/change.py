@@ -2,42 +2,55 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 from cobiota.plans.paths import HadoopPath
-from cobiota.plans.scratch import OwnFolder
+from cobiota.plans.scratch import OwnFile, OwnFolder
 from cobiota.schema import TABLE_SCHEMAS
 
-CHANGES_FOLDER = "_changes"
+DATA_FOLDER = "_data"
+_MARKERS_FOLDER = "_changes"
 
-_COMMITTED = "_COMMITTED"
+# A partition of a table is known by the batch that wrote it and by its bucket.
+Partitions = list[tuple[str, int]]
 
 
 class Change:
     """A ``with`` block whose writes take effect when it ends, and not at all if it fails.
 
-    Tables write their new files into the change's ``folder``, and a marker then commits them all. If the run is
-    stopped while the files are being moved into place, opening the store moves the rest.
+    Spark writes the new partitions into the change's ``folder``, where they stay, and the catalog is then switched to
+    them. One marker exists until that is done. It is empty at first; writing into it the partitions that are to be
+    dropped commits the change, so that opening the store can finish the switch of a run that was stopped.
     """
 
-    def __init__(self, spark: SparkSession, changes: HadoopPath):
-        self.folder = OwnFolder(spark, changes, "change")
+    def __init__(self, spark: SparkSession, store_folder: HadoopPath):
+        self.folder = OwnFolder(spark, store_folder / DATA_FOLDER, "batch")
+        self.outdated: dict[str, Partitions] = {}
         self.swaps: dict[str, Callable[[], None]] = {}
+        self._marker = OwnFile(spark, store_folder / _MARKERS_FOLDER / self.folder.name)
 
     def __enter__(self) -> Change:
         return self
 
     def __exit__(self, failure: type | None, *_details: object) -> None:
         if failure is None:
-            (self.folder / _COMMITTED).touch()
+            self._marker.write_text(json.dumps(self.outdated))
             children_first = dict.fromkeys([*reversed(TABLE_SCHEMAS), *self.swaps])
             for swap in filter(None, map(self.swaps.get, children_first)):
                 swap()
-        self.folder.remove()
+        else:
+            self.folder.remove()
+        self._marker.remove()
 
 
-def committed_changes(changes: HadoopPath) -> list[HadoopPath]:
-    """The folders of the changes that were committed by a run that then stopped."""
-    return [folder for folder in changes.children() if (folder / _COMMITTED).exists()]
+def unfinished_changes(store_folder: HadoopPath) -> dict[str, dict[str, Partitions] | None]:
+    """For each batch that still has a marker, the partitions that it outdates by table; None if it is uncommitted."""
+
+    def outdated(marker: HadoopPath) -> dict[str, Partitions] | None:
+        text = marker.read_text()
+        return json.loads(text) if text.endswith("}") else None
+
+    return {marker.name: outdated(marker) for marker in (store_folder / _MARKERS_FOLDER).children()}

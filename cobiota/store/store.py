@@ -16,8 +16,7 @@ from cobiota.plans.combine import side_by_side, union_all
 from cobiota.plans.paths import HadoopPath
 from cobiota.plans.scratch import at_end_of_scope, scratch_folder
 from cobiota.schema import INPUT_SCHEMAS, TABLE_SCHEMAS, Tables
-from cobiota.store.buckets import BUCKET_BYTES, Buckets
-from cobiota.store.change import CHANGES_FOLDER, Change
+from cobiota.store.change import Change
 from cobiota.store.table import Table, sql_string
 
 # What the jobs record on top of the data model. A null means that no job has filled the column in.
@@ -47,26 +46,18 @@ _BUCKETS_MARKER = "_buckets="
 class Store:
     """Read a table with ``store["edges"]`` and change it through ``store.table("edges")``.
 
-    A table starts with ``buckets`` buckets, by default as many as the cluster has cores when the store is created,
-    and gets more as it grows, of about ``bucket_bytes`` each. The tables are in the catalog under ``database``,
-    which is derived from the location by default.
+    Each table has ``buckets`` buckets, by default as many as the cluster has cores when the store is created; allow
+    one for each gigabyte that the largest table will reach. The tables are in the catalog under ``database``, which
+    is derived from the location by default.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        database: str | None = None,
-        buckets: int | None = None,
-        bucket_bytes: int = BUCKET_BYTES,
-    ):
+    def __init__(self, spark: SparkSession, location: str, database: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.location = HadoopPath(spark, location)
         self.database = database or f"cobiota_{hashlib.sha256(str(self.location).encode()).hexdigest()[:16]}"
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"a database name has only letters, digits and underscores: {self.database!r}")
         self.buckets = self._recorded_buckets() or buckets or spark.sparkContext.defaultParallelism
-        self._bucket_bytes = bucket_bytes
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -104,7 +95,7 @@ class Store:
 
     def change(self) -> Change:
         """A ``with`` block in which each table may be written once, and all those writes take effect together."""
-        return Change(self.spark, self.location / CHANGES_FOLDER)
+        return Change(self.spark, self.location)
 
     def drop(self) -> None:
         """Drop the seven tables and the logs, with their rows. The results and progress of streams stay."""
@@ -124,8 +115,7 @@ class Store:
         """A further table next to the seven, for results that a job keeps current."""
         if name not in self._tables:
             qualified, folder = f"{self.database}.{name}", self.location / name
-            buckets = Buckets(spread_by, self.buckets, self._bucket_bytes)
-            self._tables[name] = Table(self.spark, qualified, folder, schema, buckets)
+            self._tables[name] = Table(self.spark, qualified, folder, schema, spread_by, self.buckets)
         return self._tables[name]
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Callable
 from contextlib import nullcontext
 from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cobiota.functions.hashing import hash_slot
 from cobiota.plans.paths import HadoopPath
-from cobiota.store.buckets import Buckets, buckets_of
-from cobiota.store.change import CHANGES_FOLDER, Change, committed_changes
-
-_PARTITION = "bucket="
+from cobiota.store.change import DATA_FOLDER, Change, Partitions, unfinished_changes
 
 
 def sql_string(text: object) -> str:
@@ -25,21 +22,21 @@ def sql_string(text: object) -> str:
 
 
 class Table:
-    """Partitioned into hash buckets, so that a change to a few keys reads and rewrites only their buckets, once.
+    """Partitioned by the batch that wrote the rows and by a hash bucket of their ``key``.
+
+    Adding rows adds partitions. A change to a few keys reads their buckets and writes them again, once.
 
     A table has one writer at a time. The DataFrames given to it may be read more than once, so stage any that are
-    costly. Methods that take a ``change`` leave it to that to put their files in place.
+    costly. Methods that take a ``change`` leave it to that to make their partitions visible.
     """
 
-    def __init__(self, spark: SparkSession, name: str, folder: HadoopPath, schema: str, buckets: Buckets):
+    def __init__(self, spark: SparkSession, name: str, folder: HadoopPath, schema: str, key: list[str], buckets: int):
         self.name = name
-        self.key = buckets.key
+        self.key = key
         self._spark = spark
         self._folder = folder
-        self._changes = folder.parent / CHANGES_FOLDER
         self._schema = schema
         self._buckets = buckets
-        self._attached = False
 
     def exists(self) -> bool:
         return self._spark.catalog.tableExists(self.name)
@@ -50,26 +47,30 @@ class Table:
 
     def create(self) -> Table:
         """Create the table if it is absent; otherwise keep its rows and finish what a stopped run began."""
-        if not (self._attached and self.exists()):
-            self._attach()
-        for change in committed_changes(self._changes):
-            if (files := change / self._folder.name).exists() and not (files / "_APPLIED").exists():
-                self._swap_in(files)
+        unfinished = unfinished_changes(self._folder.parent)
+        committed = {batch: outdated for batch, outdated in unfinished.items() if outdated is not None}
+        batches = [batch for batch, tables in committed.items() if self._folder.name in tables]
+        if not self.exists():
+            columns = f"{self._schema}, _batch string, bucket int"
+            self._sql("CREATE TABLE IF NOT EXISTS", f"({columns}) USING parquet PARTITIONED BY (_batch, bucket)")
+            # Without a metastore the catalog forgets its tables, and a later session finds their partitions on disk.
+            batches += [batch.name for batch in self._data().children() if batch.name not in unfinished]
+        if batches:
+            self._swap_in(batches, [old for tables in committed.values() for old in tables.get(self._folder.name, [])])
         return self
 
     def drop(self) -> None:
         """Drop the table and its rows, if there are any."""
-        if self._folder.exists() and self.create()._is_external():
-            self._set_option("partitionOverwriteMode", "static")
-            self._nothing().withColumn("bucket", F.lit(0)).write.insertInto(self.name, overwrite=True)
-        self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if self.has_folder():
+            self.create().overwrite(self._spark.range(0))
+        self._sql("DROP TABLE IF EXISTS")
 
     def read(self) -> DataFrame:
         return self._stored().drop("bucket")
 
     def around(self, keys: DataFrame) -> DataFrame:
         """All rows of the buckets that may hold ``keys``, whose columns include the table's ``key``."""
-        return self._stored(self._buckets.possible(keys, self._existing())).drop("bucket")
+        return self._stored(self._possible(keys)).drop("bucket")
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of ``keys`` in all its columns, which include the table's ``key``."""
@@ -77,12 +78,7 @@ class Table:
 
     def append(self, rows: DataFrame, change: Change | None = None) -> None:
         """Add rows unchecked. Columns that ``rows`` lacks are null and columns the table lacks are ignored."""
-        if change:
-            self._write(self._conformed(rows), [], change)
-            return
-        # Under the attempt id of a write that was killed, this commit would adopt that write's task output.
-        self._set_option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        self._clustered(self._conformed(rows)).write.insertInto(self.name)
+        self._write(self._conformed(rows), [], change)
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Add the rows whose ``key`` the table does not hold yet."""
@@ -104,21 +100,37 @@ class Table:
             rows = rows.union(_join_keys(self._stored(held), keys, "left_anti").drop("bucket"))
         self._write(rows, held, change)
 
+    def overwrite(self, rows: DataFrame, change: Change | None = None) -> None:
+        """Hold ``rows`` and nothing else."""
+        self._write(self._conformed(rows), list(range(self._buckets)), change)
+
     def compact(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Merge the small files that many appends leave behind, optionally thinning out the rows as well."""
-        self._write(keep(self.read()), self._existing(), None)
+        """Merge the small partitions that many appends leave behind, optionally thinning out the rows as well."""
+        self.overwrite(keep(self.read()))
+
+    def _sql(self, verb: str, rest: str = "") -> DataFrame:
+        return self._spark.sql(f"{verb} {self.name} {rest}")
+
+    def _data(self) -> HadoopPath:
+        return self._folder.parent / DATA_FOLDER
+
+    def _bucket(self) -> Column:
+        return hash_slot(self._buckets, *self.key).alias("bucket")
 
     def _stored(self, buckets: list[int] | None = None) -> DataFrame:
-        stored = self._spark.table(self.name)
+        stored = self._spark.table(self.name).drop("_batch")
         return stored if buckets is None else stored.where(F.col("bucket").isin(buckets))
 
-    def _existing(self) -> list[int]:
-        partitions = self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return [int(name.removeprefix(_PARTITION)) for (name,) in partitions]
+    def _partitions(self) -> Partitions:
+        specs = [name.removeprefix("_batch=").split("/bucket=") for (name,) in self._sql("SHOW PARTITIONS").collect()]
+        return [(batch, int(bucket)) for batch, bucket in specs]
+
+    def _possible(self, keys: DataFrame) -> list[int]:
+        return _buckets_of(keys.select(self._bucket())) if self._partitions() else []
 
     def _buckets_holding(self, keys: DataFrame) -> list[int]:
-        possible = self._buckets.possible(keys, self._existing())
-        return buckets_of(_join_keys(self._stored(possible), keys, "left_semi")) if possible else []
+        possible = self._possible(keys)
+        return _buckets_of(_join_keys(self._stored(possible), keys, "left_semi")) if possible else []
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self._schema)}
@@ -126,61 +138,36 @@ class Table:
         columns = [f"CAST({name if name in given else 'NULL'} AS {types[name]}) AS {name}" for name in types]
         return rows.selectExpr(*columns)
 
-    def _nothing(self) -> DataFrame:
-        return self._conformed(self._spark.range(0)).limit(0)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        placed = self._buckets.place(rows, self._folder.size())
-        return placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.key)
-
-    def _write(self, rows: DataFrame, outdated: list[int], change: Change | None) -> None:
-        """Write ``rows`` beside the table, to be added to it once the ``outdated`` buckets are emptied."""
-        with nullcontext(change) if change else Change(self._spark, self._changes) as change:
-            files = change.folder / self._folder.name
-            self._clustered(rows).write.partitionBy("bucket").parquet(str(files))
-            for bucket in outdated:
-                (files / f"_outdated/{bucket}").touch()
-            change.swaps[self._folder.name] = partial(self._swap_in, files)
-
-    def _swap_in(self, files: HadoopPath) -> None:
-        """Every step can be repeated after a stop."""
-        if not (files / "_EMPTIED").exists():
-            self._empty([entry.name for entry in (files / "_outdated").children()])
-            (files / "_EMPTIED").touch()
-        if buckets := [entry for entry in files.children() if entry.name.startswith(_PARTITION)]:
-            partitions = " ".join(f"PARTITION ({bucket.name})" for bucket in buckets)
-            self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
-        for bucket in buckets:
-            bucket.move_files_to(self._folder / bucket.name)
-        self._spark.catalog.refreshTable(self.name)
-        (files / "_APPLIED").touch()
-
-    def _empty(self, buckets: list[str]) -> None:
-        partitions = [f"PARTITION ({_PARTITION}{bucket})" for bucket in buckets]
-        if partitions and not self._is_external():
-            self._spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(partitions)}")
-            return
-        # Dropping a partition of an external table would leave its rows on disk.
-        for partition in partitions:
-            self._spark.sql(f"INSERT OVERWRITE {self.name} {partition} TABLE {{rows}}", rows=self._nothing())
-
-    def _is_external(self) -> bool:
-        return self._spark.catalog.getTable(self.name).tableType == "EXTERNAL"
-
-    def _attach(self) -> None:
-        has_files = self._folder.exists()
-        # Without a metastore the catalog forgets its tables, and a later session finds them by their folder.
-        location = f"LOCATION {sql_string(self._folder)}" if has_files else ""
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema}, bucket int) USING parquet "
-            f"PARTITIONED BY (bucket) {location}"
-        )
-        if has_files:
-            self._spark.catalog.recoverPartitions(self.name)
-        self._attached = True
-
-    def _set_option(self, key: str, value: object) -> None:
-        self._spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ({sql_string(key)} = {sql_string(value)})")
+    def _write(self, rows: DataFrame, replaced: list[int], change: Change | None) -> None:
+        """Write ``rows`` as new partitions, which outdate all present ones of the ``replaced`` buckets."""
+        placed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        with nullcontext(change) if change else Change(self._spark, self._folder.parent) as change:
+            files, buckets = change.folder / self._folder.name, set(replaced)
+            placed.sortWithinPartitions("bucket", *self.key).write.partitionBy("bucket").parquet(str(files))
+            outdated = change.outdated[files.name] = [old for old in self._partitions() if old[1] in buckets]
+            change.swaps[files.name] = partial(self._swap_in, [change.folder.name], outdated)
+
+    def _swap_in(self, batches: list[str], outdated: Partitions) -> None:
+        """Add the partitions of ``batches`` to the catalog and drop the ``outdated`` ones. This can be repeated."""
+        added = [
+            f"{_spec(batch, folder.name.removeprefix('bucket='))} LOCATION {sql_string(folder)}"
+            for batch in batches
+            for folder in (self._data() / batch / self._folder.name).children()
+            if folder.name.startswith("bucket=")
+        ]
+        if added:
+            self._sql("ALTER TABLE", f"ADD IF NOT EXISTS {' '.join(added)}")
+        if outdated:
+            self._sql("ALTER TABLE", f"DROP IF EXISTS {', '.join(_spec(*old) for old in outdated)}")
+
+
+def _spec(batch: str, bucket: int | str) -> str:
+    return f"PARTITION (_batch = {sql_string(batch)}, bucket = {int(bucket)})"
+
+
+def _buckets_of(rows: DataFrame) -> list[int]:
+    """At most one value per bucket of the table is collected."""
+    return [row.bucket for row in rows.select("bucket").distinct().collect()]
 
 
 def _join_keys(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -1,9 +1,7 @@
 """The store's tables, and the jobs that change them, including what happens after a stop."""
 
 import re
-import shutil
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
@@ -26,6 +24,10 @@ def stored_edges(store):
     return rows_of(store["edges"].drop("feed_id"))
 
 
+def edge_files(tmp_path):
+    return set(tmp_path.glob("store/_data/*/edges/*/*.parquet"))
+
+
 @pytest.fixture
 def filled(spark, store):
     store.table("networks").append(frame(spark, "networks", [(row[0], "s") for row in EDGES]))
@@ -48,24 +50,9 @@ def test_deleting_can_empty_buckets(spark, filled):
 
 
 def test_a_change_rewrites_only_its_bucket(spark, filled, tmp_path):
-    before = set((tmp_path / "store/edges").glob("*/*.parquet"))
+    before = edge_files(tmp_path)
     filled.table("edges").delete(names(spark, "n0"))
-    assert len(before - set((tmp_path / "store/edges").glob("*/*.parquet"))) == 1 < len(before)
-
-
-def test_buckets_follow_the_data_and_a_large_study_is_left_alone(spark, tmp_path):
-    store = Store(spark, str(tmp_path / "grown"), bucket_bytes=16_000).create()
-    counts = spark.range(12_000).selectExpr("if(id < 4000, 'large', concat('s', id % 100)) AS study_id", "id AS taxon")
-    store.restore({"studies": counts.select("study_id").distinct(), "counts": counts}, ["studies", "counts"])
-    files = store["counts"].selectExpr("input_file_name() AS file", "study_id = 'large' AS large").distinct()
-    before = set(rows_of(files))
-    assert len(before) > 4 * store.buckets
-
-    deletions.delete_studies(store, frame(spark, "studies", [("s7",)]))
-    rewritten = {large for file, large in before if not Path(file.removeprefix("file://")).exists()}
-    assert rewritten == {False} and store["counts"].count() == 12_000 - 80
-    deletions.delete_studies(store, frame(spark, "studies", [("large",)]))
-    assert store["counts"].count() == 8000 - 80
+    assert len(before - edge_files(tmp_path)) == 1 < len(before)
 
 
 def test_a_named_network_is_read_from_its_bucket_only(filled, capsys):
@@ -87,7 +74,7 @@ def test_compaction_keeps_the_rows(spark, filled, tmp_path):
     filled.table("edges").append(frame(spark, "edges", EDGES))
     filled.table("edges").compact()
     assert stored_edges(filled) == rows_of(EDGES * 2)
-    assert len(list((tmp_path / "store/edges").glob("*/*.parquet"))) == filled.buckets
+    assert len(edge_files(tmp_path)) == filled.buckets
 
 
 def test_tables_outlast_the_catalog(spark, filled):
@@ -111,20 +98,29 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_rows(spark, filled):
     table, everything = filled.table("edges"), names(spark, *[row[0] for row in EDGES])
     with failing(Table, "_swap_in", lambda _: True), pytest.raises(Stopped):
         table.replace(everything, frame(spark, "edges", EDGES))
-    for bucket in range(filled.buckets):
-        spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (bucket = {bucket})")
+    for batch, bucket in rows_of(spark.table(table.name).select("_batch", "bucket").distinct()):
+        spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (_batch = '{batch}', bucket = {bucket})")
     assert stored_edges(filled.open()) == EDGES
     table.delete(names(spark, "n0"))
     assert stored_edges(filled.open()) == EDGES[1:]
 
 
-def test_output_of_a_killed_write_is_not_adopted(spark, filled, tmp_path):
-    folder = tmp_path / "store/edges"
-    left_behind = folder / "_temporary/0/task_202501010000_0001_m_000000/bucket=0"
-    left_behind.mkdir(parents=True)
-    shutil.copy(next(folder.glob("bucket=0/*.parquet")), left_behind / "part-killed.parquet")
+def test_output_of_a_killed_write_is_not_adopted(spark, filled):
+    filled.table("edges").append(frame(spark, "edges", EDGES), filled.change())
     filled.open().table("edges").append(frame(spark, "edges", EDGES[:1]))
-    assert stored_edges(filled) == rows_of(EDGES + EDGES[:1])
+    later = Store(spark, str(filled.location), database=f"{filled.database}_later").open()
+    assert stored_edges(filled) == stored_edges(later) == rows_of(EDGES + EDGES[:1])
+
+
+def test_a_later_session_finishes_a_stopped_swap_and_no_file_is_moved(spark, filled, tmp_path):
+    old = edge_files(tmp_path)
+    with failing(Table, "_swap_in", lambda _: True), pytest.raises(Stopped):
+        filled.table("edges").overwrite(frame(spark, "edges", EDGES[:3]))
+    new = edge_files(tmp_path) - old
+    later = Store(spark, str(filled.location), database=f"{filled.database}_later").open()
+    assert stored_edges(later) == EDGES[:3] and edge_files(tmp_path) == new
+    later.drop()
+    assert not edge_files(tmp_path) and stored_edges(later.create()) == []
 
 
 def test_refused_rows_are_quarantined_with_the_reason(spark, store):
