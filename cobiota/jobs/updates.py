@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobiota.jobs.constraints import keys_near
 from cobiota.operators.edges import EDGE_KEY, ENDS, canonicalize_edges, recount_networks
 from cobiota.operators.integrity import screen_feed, screen_rows
 from cobiota.plans.combine import side_by_side, union_all
@@ -22,13 +23,14 @@ def append_rows(store: Store, offered: Mapping[str, DataFrame]) -> DataFrame:
 
     A row that breaks a primary key, lacks an edge end or names no accepted parent goes, as JSON and with the
     reason, to ``row_quarantine``. So do its children, in their turn. Networks that gain edges are recounted.
+    The checks read only the stored rows near the offered keys, so a small append stays small.
     """
     if unknown := set(offered) - set(TABLE_SCHEMAS):
         raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
     quarantine = store.open().table("row_quarantine").create()
 
     def append(name: str) -> DataFrame:
-        screened = stage(screen_rows(name, offered[name], store))
+        screened = stage(screen_rows(name, offered[name], keys_near(store, name, offered[name])))
         store.table(name).append(screened.where(F.col("reason").isNull()))
         if name == "edges":
             recount(store, screened.where(F.col("reason").isNull()))
@@ -57,7 +59,7 @@ def append_edges(store: Store, feed: DataFrame) -> DataFrame:
     Stored and quarantined rows keep their ``feed_id``, so neither a replayed row nor a rerun adds one twice.
     The networks concerned are recounted. Returns each feed row's ``status`` and, if that is ``appended``, the edge.
     """
-    screened = stage(screen_feed(feed.distinct(), store.open()["networks"]))
+    screened = stage(screen_feed(feed.distinct(), keys_near(store.open(), "edges", feed)["networks"]))
     is_good = F.col("reason").isNull()
     side_by_side(
         store.spark,

@@ -24,22 +24,30 @@ def check_foreign_keys(tables: Tables) -> DataFrame:
     """Each missing parent key with the number of child rows that name it. A key with a null is not checked.
 
     ``study_id`` and ``item_id`` (a network, sample or taxon) are the parts of the key, null where it has none.
-    Children are counted by key first, so the join handles keys and not rows.
+    One scan of each child counts its rows under all its references, so the join handles keys and not rows.
     """
     nothing = F.lit(None).cast("string")
 
-    def dangling(child: str, parent: str) -> DataFrame:
+    def reference(parent: str) -> Column:
         key = PRIMARY_KEYS[parent]
-        named = tables[child].where(_is_complete(key)).groupBy(*key).agg(F.count("*").alias("n_rows"))
-        return named.join(tables[parent], key, "left_anti").select(
-            F.lit(child).alias("child_table"),
+        return F.struct(
             F.lit(parent).alias("parent_table"),
             (F.col("study_id") if "study_id" in key else nothing).alias("study_id"),
             (nothing if parent == "studies" else F.col(key[-1])).alias("item_id"),
-            "n_rows",
         )
 
-    return union_all(dangling(child, parent) for child, parents in PARENTS.items() for parent in parents)
+    def named_by(child: str) -> DataFrame:
+        keys = {parent: PRIMARY_KEYS[parent] for parent in PARENTS[child]}
+        columns = sorted(set().union(*keys.values()))
+        grouped_by = F.array_compact(F.array(*[F.when(F.grouping(name) == 0, name) for name in columns]))
+        groups = tables[child].groupingSets(list(keys.values()), *columns)
+        counted, by = groups.agg(grouped_by.alias("by"), F.count("*").alias("n")), F.col("by")
+        named = [F.when((by == F.lit(sorted(key))) & _is_complete(key), reference(of)) for of, key in keys.items()]
+        return counted.select(F.lit(child).alias("child_table"), F.coalesce(*named).alias("key"), "n").dropna()
+
+    children = union_all(named_by(child) for child, parents in PARENTS.items() if parents)
+    held = union_all(tables[parent].select(reference(parent).alias("key")) for parent in PRIMARY_KEYS)
+    return children.join(held, "key", "left_anti").select("child_table", "key.*", F.col("n").alias("n_rows"))
 
 
 def check_keys(tables: Tables) -> DataFrame:

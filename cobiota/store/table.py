@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cobiota.functions.hashing import hash_slot
+from cobiota.plans.bloom import may_be_among
 from cobiota.plans.paths import HadoopPath
+from cobiota.plans.scratch import measuring, stage
 from cobiota.store.change import DATA_FOLDER, Change, Partitions, unfinished_changes
 
+PUSHED_VALUES = 100
+
 
 def sql_string(text: object) -> str:
     """A string literal, for the few DDL clauses that take no bound values."""
@@ -72,6 +76,22 @@ class Table:
         """All rows of the buckets that may hold ``keys``, whose columns include the table's ``key``."""
         return self._stored(self._possible(keys)).drop("bucket")
 
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``keys`` without nulls, and few others, found without a shuffle of the table.
+
+        Only the keys' buckets are read. A few values of the table's ``key`` are pushed down to Parquet, which is
+        sorted by it, and a Bloom filter drops nearly all other rows as they are scanned.
+        """
+        if not self._partitions():
+            return self.read()
+        keys = self._conformed(keys).select(*keys.columns).dropna().distinct()
+        facts = F.struct(F.count("*"), F.collect_set(self._bucket()), F.approx_count_distinct(self.key[0]))
+        keys, (n_keys, buckets, n_leading) = measuring(stage, keys, facts)
+        rows = self._stored(buckets).drop("bucket")
+        if n_leading <= PUSHED_VALUES:
+            rows = rows.where(F.col(self.key[0]).isin(keys.agg(F.collect_set(self.key[0])).first()[0]))
+        return rows.where(may_be_among(keys, n_keys))
+
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of ``keys`` in all its columns, which include the table's ``key``."""
         return _join_keys(self.around(keys), keys, "left_semi")
@@ -81,8 +101,9 @@ class Table:
         self._write(self._conformed(rows), [], change)
 
     def append_new(self, rows: DataFrame, key: str) -> None:
-        """Add the rows whose ``key`` the table does not hold yet."""
-        self.append(rows.join(self.read().dropna(subset=key), key, "left_anti"))
+        """Add the rows that are no replays: those whose ``key`` no stored row with the same table key has."""
+        identity = list(dict.fromkeys([*self.key, key]))
+        self.append(rows.join(self.near(self._conformed(rows).select(*identity)), identity, "left_anti"))
 
     def delete(self, keys: DataFrame, change: Change | None = None) -> None:
         """Remove the rows that :meth:`matching` finds."""

@@ -6,8 +6,10 @@ from datetime import datetime
 import pytest
 
 from cobiota.jobs import deletions, updates
+from cobiota.jobs.constraints import keys_near
 from cobiota.jobs.statements import run_sql
 from cobiota.operators.integrity import check_foreign_keys
+from cobiota.plans.bloom import may_be_among
 from cobiota.sources.snapshot import Snapshot
 from cobiota.store import Store, Table, of_networks
 from tests.helpers import Stopped, assert_same_rows, contents, failing, frame, rows_of, write_files
@@ -151,6 +153,30 @@ def test_refused_rows_are_quarantined_with_the_reason(spark, store):
     assert rows_of(store["networks"].select("network_id", "study_id")) == [("torn", "old")]
 
 
+def test_the_checks_of_a_small_append_neither_scan_nor_shuffle_a_whole_table(spark, tmp_path, capsys):
+    store = Store(spark, str(tmp_path / "wide"), buckets=8).create()
+    ids = spark.range(60_000).selectExpr("concat('s', id % 30) AS study_id", "id AS taxon", "id AS sample_id")
+    given = {"studies": ids.limit(30), "taxonomy": ids, "samples": ids}
+    offered = frame(spark, "counts", [("s7", str(7 + 30 * n), str(7 + 15 * n), 1.0) for n in range(10)])
+    for stored in keys_near(store.restore(given, given), "counts", offered).values():
+        stored.explain("formatted")
+        plan = capsys.readouterr().out.partition("===== Subqueries")[0]
+        assert re.search(r"PartitionFilters: \[.*\(bucket#\d+ = \d+\)", plan) and "EqualTo(study_id,s7)" in plan
+        assert "Exchange" not in plan and stored.count() < 60
+    assert rows_of(updates.append_rows(store, {"counts": offered})) == [("counts", 10, 5, 5)]
+
+
+def test_a_bloom_filter_keeps_every_key_and_few_others(spark):
+    kept = spark.range(300_000).where(may_be_among(spark.range(0, 300_000, 3), 100_000))
+    assert kept.where("id % 3 = 0").count() == 100_000 and kept.count() < 102_000
+
+
+def test_auditing_references_scans_each_child_once(spark, small_dir, capsys):
+    check_foreign_keys(Snapshot(spark, small_dir)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert [plan.count(f"/{name}.parquet") for name in ("counts", "sample_meta", "edges")] == [1, 1, 1]
+
+
 def test_appending_a_feed_again_adds_nothing(spark, filled):
     good, bad = (1, "n0", "z", "y", 0.5, NOON, NOON), (2, "n0", "z", "y", float("inf"), NOON, NOON)
     for _ in range(2):
