@@ -2,31 +2,39 @@
 
 Parquet tables take no UPDATE or DELETE and know no keys. So each change is put to Spark as a query for the rows
 that it concerns, which are checked against the keys and then written in one :class:`~cobiota.store.Change`.
+A list of bound rows becomes a table that the statement is joined to; see :mod:`cobiota.operators.bound_rows`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import warnings
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
-from pyspark.errors import ParseException
+import pyarrow as pa
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobiota.jobs.deletions import cascading_keys, delete_everywhere
+from cobiota.jobs import constraints
+from cobiota.jobs.constraints import Refused, keys_near, refuse_faults, refuse_orphaning
+from cobiota.jobs.deletions import cascading_keys
+from cobiota.operators import bound_rows
+from cobiota.operators.bound_rows import BOUND, TURN, Selection
 from cobiota.operators.edges import recount_networks
 from cobiota.operators.integrity import screen_rows
-from cobiota.plans.combine import side_by_side, union_all
+from cobiota.plans.combine import side_by_side
+from cobiota.plans.numbering import number_rows
 from cobiota.plans.scratch import measuring, scratch_scope, stage
-from cobiota.plans.skew import lookup
-from cobiota.plans.syntax import statement_parts
+from cobiota.plans.syntax import Statement
 from cobiota.schema import PARENTS, PRIMARY_KEYS, TABLE_SCHEMAS, Tables
 from cobiota.store import Change, Store
 
 Values = Mapping | Sequence | None
 
-
-class Refused(ValueError):
-    """A statement that has changed nothing, and why."""
+# In the place of one row of values: the statement names the columns of the view of bound rows.
+_ALL_BOUND = object()
 
 
 def run_sql(spark: SparkSession, tables: Tables, statement: str, values: Values = None) -> DataFrame:
@@ -35,7 +43,7 @@ def run_sql(spark: SparkSession, tables: Tables, statement: str, values: Values
     ``values`` are bound to ``:name`` or ``?`` markers as data and never become part of the statement. A query
     returns its rows. Anything else goes through :func:`modify`, and returns ``n_changed`` by ``table_name``.
     """
-    if _parsed(spark, statement)[0] == "query":
+    if _parsed(spark, statement).parts()[0] == "query":
         _offer(tables)
         return spark.sql(statement, args=_arguments(values))
     if not isinstance(tables, Store):
@@ -44,109 +52,217 @@ def run_sql(spark: SparkSession, tables: Tables, statement: str, values: Values
     return spark.createDataFrame(list(changed.items()), "table_name string, n_changed bigint")
 
 
-def modify(store: Store, statement: str, rows: Sequence[Values] = (None,)) -> dict[str, int]:
+def modify(
+    store: Store, statement: str, rows: Sequence[Values] | DataFrame = (None,), order_by: Sequence[str] = ()
+) -> dict[str, int]:
     """Run an INSERT, UPDATE, DELETE or DROP TABLE for each of ``rows`` of bound values; count the changes by table.
 
-    All of it takes effect, or it raises :class:`Refused` because it would break a primary key, a reference or an
+    ``rows`` is a list of any length, or a DataFrame that is taken in the order of its columns ``order_by``; a
+    ``:name`` marker stands for the column of that name and the n-th ``?`` for the n-th. The outcome and the counts are
+    those of running the statement once for each row, a later one seeing what the earlier ones changed. Yet the list
+    is applied by joins and the table is rewritten once. Only a statement that Spark cannot join to the list, or an
+    UPDATE or DELETE with a subquery on a table that it changes, really runs row by row, with a warning.
+
+    All of it takes effect, or it raises :class:`Refused` because a row would break a primary key, a reference or an
     edge end. Faults that stored rows have already count against an UPDATE only in the columns that it sets.
     Deleting a study or a network deletes what hangs on it, and networks whose edges change are recounted.
     """
-    verb, parts = _parsed(store.spark, statement)
+    parsed = _parsed(store.spark, statement)
+    verb, parts = parsed.parts()
     if verb in (None, "query"):
         raise Refused("expected a query, INSERT INTO, UPDATE, DELETE FROM or DROP TABLE")
-    name = parts.pop("table").lower()
+    if isinstance(rows, DataFrame) and not order_by:
+        raise ValueError("the rows of a DataFrame have no order of their own; name one in order_by")
+    name = parts["table"].lower()
     if name not in TABLE_SCHEMAS or not store.open(complete=False).table(name).exists():
         if parts.get("if_exists"):
             return {}
         raise Refused(f"there is no table {name}")
-    if not rows:
-        return {}
+
     with scratch_scope():
         _offer(store)
-        run = {"insert": _insert, "update": _update, "delete": _delete, "drop": _drop}[verb]
-        return run(store, name, rows, **parts)
+        if not isinstance(rows, DataFrame) and len(rows) <= 1:
+            return _run(store, parsed, rows[0]) if rows else {}
+        if verb == "drop":
+            raise Refused("a table can be dropped only once")
+        if (changed := _all_at_once(store, parsed, rows, order_by)) is not None:
+            return changed
+        warnings.warn("this statement cannot be joined to its bound rows, so it runs once for each of them")
+        return _one_by_one(store, parsed, _in_order(parsed, rows, order_by))
+
+
+def _all_at_once(
+    store: Store, parsed: Statement, rows: Sequence[Values] | DataFrame, order_by: Sequence[str]
+) -> dict[str, int] | None:
+    """None, with nothing changed, if the statement cannot be joined to the rows."""
+    (verb, parts), (text, markers) = parsed.parts(), parsed.with_markers(f"({BOUND}._value_{{}})")
+    changing = set() if verb == "insert" else _tables_changed(verb, parts["table"].lower())
+    if parts["table"].lower() == "edges" and bound_rows.words_of(text) & {"node_num", "edge_num"}:
+        changing.add("networks")
+    if changing & parsed.tables_read() or (bound := _bound_table(store.spark, rows, markers, order_by)) is None:
+        return None
+    bound.createOrReplaceTempView(BOUND)
+    try:
+        return _run(store, Statement(store.spark, text), _ALL_BOUND)
+    except AnalysisException:
+        return None
+
+
+def _bound_table(
+    spark: SparkSession, rows: Sequence[Values] | DataFrame, markers: list[str | int], order_by: Sequence[str]
+) -> DataFrame | None:
+    """Each row's turn and its value for each marker. None if the values of a marker have no common type."""
+    names = [f"_value_{n}" for n in range(len(markers))]
+    if isinstance(rows, DataFrame):
+        values = rows.select(F.struct(*order_by), *[rows[marker] for marker in markers]).toDF("_order", *names)
+        return number_rows(values, values.columns, TURN).select(TURN, *names)
+    try:
+        columns = {name: pa.array([row[marker] for row in rows]) for name, marker in zip(names, markers)}
+    except pa.ArrowException:
+        return None
+    except (LookupError, TypeError):
+        raise Refused(f"every bound row needs a value for each of the {len(markers)} markers") from None
+    typed = {name: values for name, values in columns.items() if values.null_count < len(rows)}
+    bound = stage(spark.createDataFrame(pa.table({TURN: range(len(rows)), **typed})))
+    return bound.select(TURN, *[F.expr(name if name in typed else "NULL").alias(name) for name in names])
+
+
+def _in_order(parsed: Statement, rows: Sequence[Values] | DataFrame, order_by: Sequence[str]) -> Iterable[Values]:
+    if not isinstance(rows, DataFrame):
+        return rows
+    markers = parsed.with_markers("")[1]
+    bound = _bound_table(rows.sparkSession, rows, markers, order_by).orderBy(TURN).drop(TURN)
+    return (row if 0 in markers else dict(zip(markers, row)) for row in bound.toLocalIterator())
+
+
+def _one_by_one(store: Store, parsed: Statement, rows: Iterable[Values]) -> dict[str, int]:
+    """Run the statement on a copy of the tables that it concerns, and store the outcome if no row is refused."""
+    verb, parts = parsed.parts()
+    name, totals = parts["table"].lower(), Counter()
+    written = _tables_changed(verb, name) | ({"networks"} if name == "edges" else set())
+    related = {other for other, parents in PARENTS.items() if name in parents or other in PARENTS[name]}
+    present = {table for table in TABLE_SCHEMAS if store.table(table).exists()}
+    copy = Store.trial(store.spark).restore(store, present & (written | related | parsed.tables_read()))
+    try:
+        for values in rows:
+            with scratch_scope():
+                _offer(copy)
+                totals.update(_run(copy, parsed, values))
+    finally:
+        _offer(store)
+    with store.change() as change:
+        for table in present & written:
+            store.table(table).overwrite(copy[table], change)
+    return {table: n_changed for table, n_changed in totals.items() if table in present}
+
+
+def _tables_changed(verb: str, name: str) -> set[str]:
+    cascades = {"studies": set(TABLE_SCHEMAS), "networks": {"networks", "edges"}}
+    return cascades.get(name, {name}) if verb == "delete" else {name}
 
 
-def _insert(store: Store, name: str, rows: Sequence[Values], columns: list[str], query: str) -> dict[str, int]:
+def _run(store: Store, parsed: Statement, values: Values) -> dict[str, int]:
+    verb, parts = parsed.parts()
+    run = {"insert": _insert, "update": _update, "delete": _delete, "drop": _drop}[verb]
+    return run(store, parts.pop("table").lower(), values, **parts)
+
+
+def _insert(store: Store, name: str, values: Values, columns: list[str], query: str) -> dict[str, int]:
     types, declared = dict(store[name].dtypes), [field.split()[0] for field in TABLE_SCHEMAS[name].split(",")]
-    names = _known_columns(store, name, columns) or declared
-    offered = union_all(store.spark.sql(query, args=_arguments(values)).toDF(*names) for values in rows)
+    names, turn = _known_columns(store, name, columns) or declared, [TURN] if values is _ALL_BOUND else []
     typed = [F.expr(column if column in names else "NULL").cast(kind).alias(column) for column, kind in types.items()]
-    new, n_new = measuring(stage, offered.select(*typed), F.count("*"))
-    _check(screen_rows(name, new, _all_tables(store)))
+
+    def conform(rows: DataFrame) -> DataFrame:
+        return rows.toDF(*names, *turn).select(*typed, *turn)
+
+    if values is not _ALL_BOUND:
+        offered = conform(store.spark.sql(query, args=_arguments(values)))
+    elif name in Statement(store.spark, query).tables_read():
+        offered = bound_rows.inserted_in_turn(store[name], name, query, conform)
+    else:
+        offered = bound_rows.inserted_rows(store.spark, query, conform)
+    new, n_new = measuring(stage, offered.drop(TURN), F.count("*"))
+    refuse_faults(screen_rows(name, new, keys_near(store, name, new)))
     with store.change() as change:
         store.table(name).append(new, change)
         if name == "edges":
-            keys = new.select("network_id").distinct()
+            keys = stage(new.select("network_id").distinct())
             _recount(store, keys, store.table(name).matching(keys).unionByName(new), change)
     return {name: n_new}
 
 
 def _update(
-    store: Store, name: str, rows: Sequence[Values], alias: str, assignments: list[tuple[str, str]], where: str
+    store: Store, name: str, values: Values, alias: str, assignments: list[tuple[str, str]], where: str
 ) -> dict[str, int]:
-    targets = _known_columns(store, name, [target for target, _ in assignments])
-    computed = ", ".join(f"({value}\n) AS _new_{target}" for target, (_, value) in zip(targets, assignments))
-    types, state = dict(store[name].dtypes), _with_history(store, name)
-    for turn, values in enumerate(rows):
-        marked = _marked(stage(state) if turn else state, name, alias, computed, where, values)
-        new = {t: F.when(F.col("_hit"), F.col(f"_new_{t}").cast(types[t])).otherwise(F.col(t)) for t in targets}
-        state = marked.withColumns(new | {"_changed": F.expr("_changed OR _hit")}).select(*state.columns)
-
-    changed, n_changed = measuring(stage, state.where("_changed"), F.count("*"))
-    _check(screen_rows(name, changed.select(*types), _all_tables(store) | {name: state.where("NOT _changed")}, targets))
+    table, targets = store[name], _known_columns(store, name, [target for target, _ in assignments])
+    assigned = {target: value for target, (_, value) in zip(targets, assignments)}
+    if values is _ALL_BOUND:
+        constrained = constraints.constrained_columns(name)
+        checked = set() if constrained.isdisjoint(targets) else constrained
+        selection = Selection.of(table, alias or name, where, [*targets, *assigned.values(), *checked])
+        marked, steps = bound_rows.updated_rows(selection, assigned, every_step=bool(checked))
+        if checked:
+            constraints.refuse_faulty_steps(store, name, steps, targets)
+    else:
+        marked = _marked(table, alias or name, where, values, assigned)
+
+    types, is_hit = dict(table.dtypes), F.col("_hits") > 0
+    new = {t: F.when(is_hit, F.col(f"_new_{t}").cast(types[t])).otherwise(F.col(t)) for t in targets}
+    state = marked.withColumns(new | {"_old": F.struct(*types)}).select(*types, "_old", "_hits")
+    changed, n_changed = measuring(stage, state.where(is_hit), F.zeroifnull(F.sum("_hits")))
+    if not constraints.constrained_columns(name).isdisjoint(targets):
+        stored = keys_near(store, name, changed) | {name: state.where(~is_hit)}
+        refuse_faults(screen_rows(name, changed.select(*types), stored, targets))
     if set(targets) & set(PRIMARY_KEYS.get(name, [])):
-        _check_unreferenced(store, name, changed.select("_old.*"), state)
+        refuse_orphaning(store, name, changed.select("_old.*"), state)
     key = store.table(name).key
-    _rewrite(store, name, changed.select(*key).union(changed.select("_old.*").select(*key)), state)
+    with store.change() as change:
+        _rewrite(store, name, changed.select(*key).union(changed.select("_old.*").select(*key)), state, change)
     return {name: n_changed}
 
 
-def _delete(store: Store, name: str, rows: Sequence[Values], alias: str, where: str) -> dict[str, int]:
-    state = _with_history(store, name)
-    for turn, values in enumerate(rows):
-        marked = _marked(stage(state) if turn else state, name, alias, "NULL AS _nothing", where, values)
-        state = marked.withColumn("_changed", F.expr("_changed OR _hit")).select(*state.columns)
-
-    gone, n_gone = measuring(stage, state.where("_changed").drop("_old"), F.count("*"))
-    keys = gone.select(*store.table(name).key).distinct()
+def _delete(store: Store, name: str, values: Values, alias: str, where: str) -> dict[str, int]:
+    if values is _ALL_BOUND:
+        marked = bound_rows.deleted_rows(Selection.of(store[name], alias or name, where))
+    else:
+        marked = _marked(store[name], alias or name, where, values, {})
+    gone, n_gone = measuring(stage, marked.where("_hits > 0"), F.count("*"))
+    keys, remaining, doomed = gone.select(*store.table(name).key), marked.where("_hits = 0"), {}
     if name in ("studies", "networks"):
-        doomed = cascading_keys(store, keys.dropna())
-        counts = side_by_side(store.spark, *[store.table(table).matching(doomed[table]).count for table in doomed])
-        delete_everywhere(store, doomed)
-        return dict(zip(doomed, counts))
-    _check_unreferenced(store, name, gone, state.where("NOT _changed"))
-    _rewrite(store, name, keys, state.where("NOT _changed"))
-    return {name: n_gone}
+        doomed = cascading_keys(store, keys.dropna().distinct())
+        del doomed[name]
+    else:
+        refuse_orphaning(store, name, gone, remaining)
+
+    counts = side_by_side(store.spark, *[store.table(table).matching(doomed[table]).count for table in doomed])
+    with store.change() as change:
+        cascade = [partial(store.table(table).delete, doomed[table], change) for table in doomed]
+        side_by_side(store.spark, partial(_rewrite, store, name, keys, remaining, change), *cascade)
+    return {name: n_gone, **dict(zip(doomed, counts))}
 
 
-def _drop(store: Store, name: str, _rows: Sequence[Values], if_exists: bool) -> dict[str, int]:
-    _check_unreferenced(store, name, store[name], store[name].limit(0))
+def _drop(store: Store, name: str, _values: Values, if_exists: bool) -> dict[str, int]:
+    refuse_orphaning(store, name, store[name])
     n_rows = store[name].count()
     store.table(name).drop()
     store.spark.catalog.dropTempView(name)
     return {name: n_rows}
 
 
-def _with_history(store: Store, name: str) -> DataFrame:
-    return store[name].withColumns({"_old": F.struct(*store[name].columns), "_changed": F.lit(False)})
+def _marked(table: DataFrame, alias: str, where: str, values: Values, assigned: Mapping[str, str]) -> DataFrame:
+    """``table`` with ``_hits`` of 1 where the condition holds and 0 elsewhere, and each assigned ``_new_<column>``."""
+    table.createOrReplaceTempView("_changing")
+    computed = "".join(f"({value}\n) AS _new_{target}, " for target, value in assigned.items())
+    query = f"SELECT *, {computed}int(({where or 'true'}\n) IS TRUE) AS _hits FROM _changing AS {alias}"
+    return table.sparkSession.sql(query, args=_arguments(values))
 
 
-def _marked(state: DataFrame, name: str, alias: str, computed: str, where: str, values: Values) -> DataFrame:
-    """``state`` with the ``computed`` columns, and ``_hit`` for the rows that meet the condition."""
-    state.createOrReplaceTempView("_changing")
-    query = f"SELECT *, {computed}, ({where or 'true'}\n) IS TRUE AS _hit FROM _changing AS {alias or name}"
-    return state.sparkSession.sql(query, args=_arguments(values))
-
-
-def _rewrite(store: Store, name: str, keys: DataFrame, state: DataFrame) -> None:
+def _rewrite(store: Store, name: str, keys: DataFrame, state: DataFrame, change: Change) -> None:
     """Store what ``state`` holds for the studies or networks in ``keys``."""
     keys, (key,) = stage(keys.distinct()), keys.columns
     rows = state.join(keys.toDF("_key"), F.col(key).eqNullSafe(F.col("_key")), "left_semi")
-    with store.change() as change:
-        store.table(name).replace(keys, rows, change)
-        if name == "edges":
-            _recount(store, keys, rows, change)
+    recount = [partial(_recount, store, keys, rows, change)] if name == "edges" else []
+    side_by_side(store.spark, partial(store.table(name).replace, keys, rows, change), *recount)
 
 
 def _recount(store: Store, keys: DataFrame, edges: DataFrame, change: Change) -> None:
@@ -155,20 +271,6 @@ def _recount(store: Store, keys: DataFrame, edges: DataFrame, change: Change) ->
         networks.replace(keys, recount_networks(networks.matching(keys), edges), change)
 
 
-def _check(screened: DataFrame) -> None:
-    if faulty := screened.dropna(subset="reason").head():
-        row = {column: value for column, value in faulty.asDict().items() if value is not None and column != "reason"}
-        raise Refused(f"{faulty.reason}: {row}")
-
-
-def _check_unreferenced(store: Store, name: str, gone: DataFrame, remaining: DataFrame) -> None:
-    key = PRIMARY_KEYS.get(name)
-    for child in (child for child, parents in PARENTS.items() if name in parents):
-        lost = gone.select(*key).join(remaining.select(*key), key, "left_anti")
-        if orphan := lookup(store.read_or_empty(child).select(*key), lost, key, "left_semi").head():
-            raise Refused(f"{child} still refers to {orphan.asDict()}")
-
-
 def _known_columns(store: Store, name: str, columns: list[str]) -> list[str]:
     columns = [column.lower() for column in columns]
     if len(set(columns) & set(store[name].columns)) != len(columns):
@@ -176,10 +278,6 @@ def _known_columns(store: Store, name: str, columns: list[str]) -> list[str]:
     return columns
 
 
-def _all_tables(store: Store) -> dict[str, DataFrame]:
-    return {name: store.read_or_empty(name) for name in TABLE_SCHEMAS}
-
-
 def _offer(tables: Tables) -> None:
     for name in TABLE_SCHEMAS:
         if not isinstance(tables, Store) or tables.table(name).exists():
@@ -192,8 +290,8 @@ def _arguments(values: Values) -> dict | list:
     return dict(values) if isinstance(values, Mapping) else list(values or [])
 
 
-def _parsed(spark: SparkSession, statement: str) -> tuple[str | None, dict]:
+def _parsed(spark: SparkSession, statement: str) -> Statement:
     try:
-        return statement_parts(spark, statement)
+        return Statement(spark, statement)
     except ParseException as error:
         raise Refused(str(error).strip()) from error

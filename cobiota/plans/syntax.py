@@ -1,52 +1,102 @@
-"""The parts of an SQL statement, as Spark's own parser finds them."""
+"""The parts of an SQL statement, as Spark's own parser finds them. Its grammar is that of Spark 4.1."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import count
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def statement_parts(spark: SparkSession, statement: str) -> tuple[str | None, dict]:
-    """The verb, which is ``query``, ``insert``, ``update``, ``delete``, ``drop`` or else None, and its parts.
+class Statement:
+    """A syntax tree. Unlike a logical plan, it keeps the whole text of each expression, with its value markers.
 
-    Tables and columns come by their unquoted names, all else as it was written. Bad syntax raises ``ParseException``.
+    Bad syntax raises ``ParseException``.
     """
-    node = _parse(spark, statement)
-    if _rule(node) == "DmlStatement" and node.ctes() is None:
-        node = node.dmlStatementNoWith()
-    rule = _rule(node)
-    if rule.startswith(("StatementDefault", "Explain", "Describe", "Show")):
-        return "query", {}
-    if rule == "SingleInsertQuery" and _rule(into := node.insertInto()) == "InsertIntoTable":
-        if not any([into.optionsClause(), into.partitionSpec(), into.EXISTS(), into.NAME()]):
-            listed = into.identifierList()
-            columns = [each.getText() for each in listed.identifierSeq().errorCapturingIdentifier()] if listed else []
-            return "insert", {"table": _table(into), "columns": columns, "query": _written(node.query())}
-    if rule in ("UpdateTable", "DeleteFromTable"):
-        # The grammar takes a WHERE without a condition for an alias, which would choose every row.
-        if (alias := node.tableAlias()).identifierList() or alias.getText().lower() == "where":
-            return None, {}
-    if rule == "UpdateTable":
-        assignments = [
-            (list(each.multipartIdentifier().errorCapturingIdentifier())[-1].getText(), _written(each.expression()))
-            for each in node.setClause().assignmentList().assignment()
-        ]
-        return "update", _chosen_rows(node) | {"assignments": assignments}
-    if rule == "DeleteFromTable":
-        return "delete", _chosen_rows(node)
-    if rule == "DropTable":
-        return "drop", {"table": _table(node), "if_exists": node.EXISTS() is not None}
-    return None, {}
-
-
-def _parse(spark: SparkSession, statement: str) -> JavaObject:
-    """The syntax tree. Unlike a logical plan, it keeps the whole text of each expression, with its value markers."""
-    jvm = spark._jvm
-    # Given the identity function, the session hands out its parser, set up but not yet run.
-    parser = spark._jsparkSession.sessionState().sqlParser().parse(statement, getattr(jvm.scala.Predef, "$conforms")())
-    parser.setErrorHandler(jvm.org.apache.spark.sql.catalyst.parser.SparkParserErrorStrategy())
-    parser.getInterpreter().setPredictionMode(jvm.org.antlr.v4.runtime.atn.PredictionMode.LL)
-    return parser.singleStatement().getChild(0)
+
+    def __init__(self, spark: SparkSession, text: str):
+        jvm, as_is = spark._jvm, getattr(spark._jvm.scala.Predef, "$conforms")()
+        # Given the identity function, the session hands out its parser, set up but not yet run.
+        self._parser = spark._jsparkSession.sessionState().sqlParser().parse(text, as_is)
+        self._parser.setErrorHandler(jvm.org.apache.spark.sql.catalyst.parser.SparkParserErrorStrategy())
+        self._parser.getInterpreter().setPredictionMode(jvm.org.antlr.v4.runtime.atn.PredictionMode.LL)
+        self._root = self._parser.singleStatement().getChild(0)
+        self._trees = jvm.org.antlr.v4.runtime.tree.Trees
+
+    def parts(self) -> tuple[str | None, dict]:
+        """The verb, which is ``query``, ``insert``, ``update``, ``delete``, ``drop`` or else None, and its parts.
+
+        Tables and columns come by their unquoted names, all else as it was written.
+        """
+        node = self._root
+        if _rule(node) == "DmlStatement" and node.ctes() is None:
+            node = node.dmlStatementNoWith()
+        rule = _rule(node)
+        if rule.startswith(("StatementDefault", "Explain", "Describe", "Show")):
+            return "query", {}
+        if rule == "SingleInsertQuery" and _rule(into := node.insertInto()) == "InsertIntoTable":
+            if not any([into.optionsClause(), into.partitionSpec(), into.EXISTS(), into.NAME()]):
+                listed = into.identifierList()
+                names = [each.getText() for each in listed.identifierSeq().errorCapturingIdentifier()] if listed else []
+                return "insert", {"table": _table(into), "columns": names, "query": _written(node.query())}
+        if rule in ("UpdateTable", "DeleteFromTable"):
+            # The grammar takes a WHERE without a condition for an alias, which would choose every row.
+            if (alias := node.tableAlias()).identifierList() or alias.getText().lower() == "where":
+                return None, {}
+        if rule == "UpdateTable":
+            assignments = [
+                (list(each.multipartIdentifier().errorCapturingIdentifier())[-1].getText(), _written(each.expression()))
+                for each in node.setClause().assignmentList().assignment()
+            ]
+            return "update", _chosen_rows(node) | {"assignments": assignments}
+        if rule == "DeleteFromTable":
+            return "delete", _chosen_rows(node)
+        if rule == "DropTable":
+            return "drop", {"table": _table(node), "if_exists": node.EXISTS() is not None}
+        return None, {}
+
+    def tables_read(self) -> set[str]:
+        """The lower-cased names of the tables in its queries and subqueries."""
+        return {_table(node).lower() for node in self._find("relationPrimary", "TableName")}
+
+    def with_table(self, name: str, query: str) -> str:
+        """The text with ``query`` in the place of that table, wherever it is read."""
+        return self._replaced(
+            (node.identifierReference(), f"({query}) " + ("" if node.tableAlias().getText() else f"AS {name} "))
+            for node in self._find("relationPrimary", "TableName")
+            if _table(node).lower() == name
+        )
+
+    def with_markers(self, template: str) -> tuple[str, list[str | int]]:
+        """The text with ``template.format(i)`` for its i-th distinct marker, and each marker's name or position."""
+        nodes, positions = self._find("constant", "NamedParameterLiteral", "PosParameterLiteral"), count()
+        markers = [next(positions) if node.getText() == "?" else node.getText()[1:] for node in nodes]
+        distinct = list(dict.fromkeys(markers))
+        return self._replaced(zip(nodes, (template.format(distinct.index(each)) for each in markers))), distinct
+
+    def single_rows(self) -> list[tuple[str, str]] | None:
+        """The SELECT and WHERE clause of each row, if this query is bare VALUES or a SELECT without FROM."""
+        query = _core(self._root)
+        if _rule(query) == "InlineTable":
+            rows = [_core(row) for row in query.expression()]
+            listed = [_written(row)[1:-1] if _rule(row) == "RowConstructor" else _written(row) for row in rows]
+            return [(f"SELECT {values}", "") for values in listed]
+        if _rule(query) == "RegularQuerySpecification" and not self._find("windowSpec", "WindowDef"):
+            clauses = _written(query.selectClause()), _written(query.whereClause())
+            return [clauses] if query.getChildCount() == sum(map(bool, clauses)) else None
+        return None
+
+    def _find(self, rule: str, *alternatives: str) -> list[JavaObject]:
+        nodes = self._trees.findAllRuleNodes(self._root, self._parser.getRuleIndex(rule))
+        return [node for node in nodes if _rule(node) in alternatives]
+
+    def _replaced(self, replacements: Iterable[tuple[JavaObject, str]]) -> str:
+        text, origin = _written(self._root), self._root.getStart().getStartIndex()
+        for node, new in reversed(list(replacements)):
+            start, stop = node.getStart().getStartIndex() - origin, node.getStop().getStopIndex() + 1 - origin
+            text = text[:start] + new + text[stop:]
+        return text
 
 
 def _chosen_rows(node: JavaObject) -> dict[str, str]:
@@ -58,6 +108,13 @@ def _chosen_rows(node: JavaObject) -> dict[str, str]:
     }
 
 
+def _core(node: JavaObject) -> JavaObject:
+    """The innermost rule that spans the same text."""
+    while _rule(first := node.getChild(0)) != "TerminalNodeImpl" and first.getText() == node.getText():
+        node = first
+    return node
+
+
 def _rule(node: JavaObject) -> str:
     return node.getClass().getSimpleName().removesuffix("Context")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobiota.functions.numbers import finite
+from cobiota.functions.pairs import ordered_pair
 from cobiota.jobs import curation, deletions, updates
 from cobiota.jobs.statements import Refused, modify, run_sql
 from cobiota.operators import integrity, merging
@@ -42,6 +43,17 @@ CLEAN_UP = [
     "DROP TABLE sample_meta",
 ]
 
+_SAME_PAIR = """network_id = :network_id AND :source IS NOT NULL AND :target IS NOT NULL
+    AND least(source, target) = least(:source, :target) AND greatest(source, target) = greatest(:source, :target)"""
+
+APPLY_FEED = [
+    """INSERT INTO edges (network_id, source, target) SELECT :network_id, :source, :target
+       WHERE :source IS NOT NULL AND :target IS NOT NULL AND :network_id IN (SELECT network_id FROM networks)""",
+    f"""UPDATE edges SET weight = coalesce((weight + :weight) / 2, :weight)
+        WHERE {_SAME_PAIR} AND abs(:weight) < double('infinity')""",
+    f"DELETE FROM edges WHERE {_SAME_PAIR} AND abs(:weight) >= double('infinity')",
+]
+
 
 def _row_counts(tables: Tables, column: str) -> DataFrame:
     rows = F.count("*").alias(column)
@@ -159,6 +171,16 @@ def sql_modify(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(observed)
 
 
+def sql_bulk_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run each statement of ``APPLY_FEED`` with all rows of the edge feed as its values; return the stored edges."""
+    given = Snapshot(spark, data_dir)
+    tables = {"networks": given["networks"], "edges": given["edges"].withColumn("weight", finite("weight"))}
+    store, feed = Store.trial(spark).restore(tables, tables), stage(given["edge_feed"].distinct())
+    for statement in APPLY_FEED:
+        modify(store, statement, feed, order_by=["feed_id"])
+    return store["edges"].drop("feed_id").withColumns(ordered_pair())
+
+
 def curate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove weak pairs, merge edges between genera, then merge each genus; return the networks as stored."""
     given = Snapshot(spark, data_dir)

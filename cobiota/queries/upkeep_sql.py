@@ -174,3 +174,23 @@ SELECT study_id,
        array(SELECT network_id FROM networks n WHERE n.study_id = s.study_id ORDER BY network_id) AS network_ids
 FROM studies s
 """
+
+SQL_BULK_VALUES = """
+WITH feed AS (
+    SELECT DISTINCT feed_id, network_id, least(source, target) AS a, greatest(source, target) AS b, weight
+    FROM edge_feed WHERE source IS NOT NULL AND target IS NOT NULL
+),
+inserted(network_id, a, b, weight) AS (
+    SELECT network_id, least(source, target), greatest(source, target), if(isfinite(weight), weight, NULL) FROM edges
+    UNION ALL
+    SELECT network_id, a, b, NULL FROM feed SEMI JOIN networks USING (network_id)
+),
+sent AS (
+    SELECT network_id, a, b, list(weight ORDER BY feed_id) FILTER (isfinite(weight)) AS weights,
+           bool_or(NOT isfinite(weight)) AS spoilt
+    FROM feed GROUP BY ALL
+)
+SELECT network_id, a AS source, b AS target,
+       list_reduce(list_prepend(weight, weights), lambda mean, next: coalesce((mean + next) / 2, next)) AS weight
+FROM inserted LEFT JOIN sent USING (network_id, a, b) WHERE spoilt IS NOT TRUE
+"""
