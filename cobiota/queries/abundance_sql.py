@@ -92,3 +92,20 @@ SELECT family, count(*) FILTER (p > 0) AS n_present,
        CASE WHEN min(p) < max(p) AND min(ph) < max(ph) THEN round(corr(p, ph), 9) END AS correlation
 FROM grid WHERE family IS NOT NULL GROUP BY family
 """
+
+INFER_NETWORKS = f"""
+WITH {CELLS},
+sampled AS (
+    SELECT * FROM (SELECT DISTINCT * FROM samples SEMI JOIN studies USING (study_id))
+    QUALIFY count(*) OVER (PARTITION BY study_id) >= 3
+),
+grid AS (
+    SELECT study_id, taxon, sample_id, coalesce(x, 0) - avg(coalesce(x, 0)) OVER (PARTITION BY study_id, taxon) AS x
+    FROM sampled JOIN (SELECT DISTINCT study_id, taxon FROM taxonomy) USING (study_id)
+    LEFT JOIN cells USING (study_id, sample_id, taxon)
+),
+profiles AS (SELECT study_id, taxon, list(x ORDER BY sample_id) AS xs FROM grid GROUP BY ALL HAVING min(x) < max(x))
+SELECT 'inferred_' || study_id AS network_id, study_id, a.taxon AS source, b.taxon AS target,
+       round(list_cosine_similarity(a.xs, b.xs), 9) AS weight
+FROM profiles a JOIN profiles b USING (study_id) WHERE a.taxon < b.taxon AND abs(weight) >= 0.7
+"""
