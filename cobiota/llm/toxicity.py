@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from cobiota.llm.terms import Bags, bags_of, hashes_of
 from cobiota.llm.texts import column, identified, offsets_of, text_function, whole_text
 from cobiota.llm.words import Words
+from cobiota.plans.bloom import may_be_among
+from cobiota.plans.combine import union_all
 from cobiota.plans.scratch import measuring, stage
 from cobiota.plans.skew import lookup
 
@@ -100,11 +102,17 @@ def fit_toxicity_model(
     classes weigh the same. With no examples the model scores everything 0.5, and with one class only it leans to that.
     Other columns are ignored, whatever their names.
     """
-    known = labels.select(column(id_column).alias("doc_id"), column(label_column).cast("double").alias("label"))
-    known = known.where("label BETWEEN 0 AND 1").groupBy("doc_id").agg(F.avg("label").alias("label"))
-    labelled = lookup(identified(docs, id_column, text_column), known, "doc_id")
-    listed = labelled.select("text_key", "label", text_function(_term_lists, "array<int>")("text").alias("terms"))
-    distinct = listed.groupBy("text_key").agg(F.avg("label").alias("label"), F.first("terms").alias("terms"))
+    texts = identified(docs, id_column, text_column)
+    ids = column(id_column).try_cast(texts.schema["doc_id"].dataType).alias("doc_id")
+    known = labels.select(ids, column(label_column).cast("double").alias("label")).where("label BETWEEN 0 AND 1")
+    known, n_known = measuring(stage, known.groupBy("doc_id").agg(F.avg("label").alias("label")), F.count("*"))
+
+    # No text is shuffled: a Bloom filter picks the labelled ones, and only their terms travel to meet the labels.
+    likely = texts.where(may_be_among(known.select("doc_id"), n_known))
+    listed = likely.select("text_key", text_function(_term_lists, "array<int>")("text").alias("terms"))
+    labelled = lookup(likely.drop("text"), known, "doc_id").drop("doc_id")
+    merged = [F.avg("label").alias("label"), F.first("terms", ignorenulls=True).alias("terms")]
+    distinct = union_all([listed, labelled]).groupBy("text_key").agg(*merged).dropna(subset="label")
     examples, share = measuring(stage, distinct, (F.zeroifnull(F.sum("label")) + 0.5) / (F.count("*") + 1))
 
     terms, scales = _choose_terms(examples, share, training)
