@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -10,7 +11,6 @@ import xxhash
 
 OPEN, TEXT, CLOSE = 1, 0, -1
 DISTINCT_SIBLINGS = 8
-CHROME_DISCOUNT = 16
 
 # HTML elements that can hold a whole article, that are furniture around it, and the others that end a block of text.
 CONTAINERS = frozenset("html body main article section div center td".split())
@@ -29,12 +29,19 @@ IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Words in a class, id or role that mark furniture.
+# A class, id or role marks furniture if it has one of the first words, and no others but those that say where or what.
 CHROME_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies footer header masthead menu nav navbar navigation newsletter notice popup promo related share "
-    "sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement banner breadcrumb breadcrumbs comment commentlist comments complementary consent "
+    "contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice popup promo "
+    "related share sidebar social sponsor sponsored subscribe".split()
 )
+QUALIFIERS = frozenset(
+    "area article articles author bar block body bottom box button buttons container content entry form global icons "
+    "inner item items left link links list main media meta mobile outer page panel post posts primary reader right "
+    "secondary section signup site slot stories text thread title top unit user widget wrap wrapper".split()
+)
+COMMENT_WORDS = frozenset({"comment", "commentlist", "comments"})
+HEADER_WORDS = frozenset({"header", "masthead", "banner"})
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -49,9 +56,9 @@ _LABELS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)
 class Token(NamedTuple):
     """``key`` hashes the tag or text together with its path, so that equal markup in other roles differs.
 
-    ``value`` is the tag's name or the text. ``prose`` counts the characters outside links, heavily discounted
-    within furniture, and ``chrome`` marks the tags of elements that declare themselves furniture. ``label`` is the
-    first word of a start tag's class, id or role.
+    ``value`` is the tag's name or the text. ``prose`` counts the characters outside links and furniture, and
+    ``chrome`` marks the tags of the elements that are furniture. ``label`` is the first word of a start tag's class,
+    id or role.
     """
 
     key: int
@@ -84,7 +91,24 @@ def tokenize(html: str) -> list[Token]:
             page.close(name[1:])
             in_link = False
     page.close("")
-    return page.tokens
+    return _without_furniture_prose(page.tokens)
+
+
+def _without_furniture_prose(tokens: list[Token]) -> list[Token]:
+    """Furniture holds no prose, however long it is. But some sites wrap all they have in a form."""
+    cleared, depth = [], 0
+    for token in tokens:
+        depth += token.chrome * token.kind
+        cleared.append(token._replace(prose=0) if depth and token.prose else token)
+    if any(token.prose for token in cleared) or not any(token.chrome and token.value == "form" for token in tokens):
+        return cleared
+    return _without_furniture_prose([each._replace(chrome=each.chrome and each.value != "form") for each in tokens])
+
+
+def _furniture_words(labels: str) -> set[str]:
+    """The words of those whole names that mark furniture: of ``site-footer``, but not of ``has-sidebar``."""
+    names = (set(re.findall("[a-z]+", name)) - QUALIFIERS for name in labels.split())
+    return set().union(*(words for words in names if words <= CHROME_WORDS))
 
 
 class _Page:
@@ -93,25 +117,31 @@ class _Page:
     def __init__(self):
         root = Token(0, OPEN, "")
         self.tokens, self.texts, self.prose = [root], [], 0
-        self._open, self._open_by_name, self._siblings, self._chrome_depth = [root], {"": 1}, {}, 0
+        self._open, self._open_by_name, self._siblings = [root], {"": 1}, {}
+        # How many of each element have started; and for each open one that may wrap the page, its place and the counts.
+        self._started, self._doubtful = Counter(), [None]
 
     def open(self, name: str, attributes: str) -> None:
         self.end_block()
         while self._open[-1].value == "p" or self._open[-1].value in IMPLIED_ENDS.get(name, ()):
             self._pop()
-        labelled = attributes and name not in ("html", "body")
-        labels = re.findall("[a-z]+", " ".join(_LABELS.findall(attributes)).lower()) if labelled else ()
-        path = f"{self._open[-1].key}<{name} {labels[:2]}"
+        labels = " ".join(_LABELS.findall(attributes)).lower() if attributes and name not in ("html", "body") else ""
+        words, marks = (re.findall("[a-z]+", labels), _furniture_words(labels)) if labels else ([], set())
+        path = f"{self._open[-1].key}<{name} {words[:2]}"
         if name in CONTAINERS:
             self._siblings[path] = ordinal = min(self._siblings.get(path, 0) + 1, DISTINCT_SIBLINGS)
             path += str(ordinal)
-        headline = self._open_by_name.get("article") and (name == "header" or "header" in labels)
-        chrome = not headline and (name in CHROME or not CHROME_WORDS.isdisjoint(labels))
-        token = Token(xxhash.xxh3_64_intdigest(path.encode()) >> 1, OPEN, name, 0, chrome, *labels[:1])
+        if name in CHROME:
+            marks.add(name)
+        if self._open_by_name.get("article") or self._open_by_name.get("main"):
+            marks.discard("header")
+        token = Token(xxhash.xxh3_64_intdigest(path.encode()) >> 1, OPEN, name, 0, bool(marks), *words[:1])
+        may_wrap = marks and (name in CONTAINERS or name == "form") and marks.isdisjoint(COMMENT_WORDS | HEADER_WORDS)
+        self._doubtful.append((len(self.tokens), self._started.copy()) if may_wrap else None)
+        self._started[name] += 1
         self.tokens.append(token)
         self._open.append(token)
         self._open_by_name[name] = self._open_by_name.get(name, 0) + 1
-        self._chrome_depth += chrome
         if name == "svg" and attributes.endswith("/"):
             self._pop()
 
@@ -125,14 +155,18 @@ class _Page:
         if not self.texts:
             return
         if text := " ".join("".join(map(unescape, self.texts)).split()):
-            prose = self.prose // CHROME_DISCOUNT if self._chrome_depth else self.prose
             key = xxhash.xxh3_64_intdigest(text.encode(), seed=self._open[-1].key) >> 1
-            self.tokens.append(Token(key, TEXT, text, prose))
+            self.tokens.append(Token(key, TEXT, text, self.prose))
         self.texts, self.prose = [], 0
 
     def _pop(self) -> str:
         key, _, name, _, chrome, _ = self._open.pop()
+        if doubtful := self._doubtful.pop():
+            place, before = doubtful
+            inside = self._started - before
+            # Whatever its name, what holds the page's main element, or its first headline and paragraphs, wraps it.
+            if inside["main"] or (inside["h1"] and inside["p"] and not before["h1"]):
+                chrome, self.tokens[place] = False, self.tokens[place]._replace(chrome=False)
         self.tokens.append(Token(~key, CLOSE, name, 0, chrome))
         self._open_by_name[name] -= 1
-        self._chrome_depth -= chrome
         return name

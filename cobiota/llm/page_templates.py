@@ -3,8 +3,8 @@
 Tokens that occur equally often on every page of a host have the same occurrence vector and form an equivalence
 class. A frequent class is valid if its tokens keep one order and it lies within one gap of another class. The
 valid classes, nested in that way, are the template, and its gaps are the slots that pages fill. The article is
-the element whose slots hold most of the host's prose, with the neighbours that continue it, and its text is what
-fills those slots.
+the element whose slots hold most of the host's prose, with the neighbours that continue it. An ``article`` or
+``main`` element is taken whole; of any other, the template's words around those slots are left out.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from cobiota.llm.texts import column, map_slices, whole_text
 from cobiota.plans.scratch import stage, stage_outcome
 from cobiota.plans.skew import lookup, spread
 
+HEADINGS = frozenset("h1 h2 h3 h4 dt th caption summary".split())
+FINE_PRINT = frozenset({"h5", "h6", "address"})
+
 
 @dataclass(frozen=True)
 class TemplateRules:
@@ -72,7 +75,8 @@ def extract_main_text(
 
     ``templates`` are deduced from ``pages`` unless given. Elements inside the article that declare themselves
     furniture are left out too. A page without a template, as with a null URL or a host of its own, is weighed by
-    its own prose, and so is one whose template would leave nothing. Null or empty HTML gives an empty text.
+    its own prose, and so is one whose template would leave nothing. Null or empty HTML gives an empty text,
+    and an empty table an empty one. Other columns are ignored, whatever their names.
     """
     if templates is None:
         templates = deduce_templates(pages, rules, url_column, html_column)
@@ -123,17 +127,32 @@ class Template:
         scale = {slot: self._usual_prose.get(slot, prose) / prose for slot, prose in own_prose.items()}
         weights = [token.prose * scale.get(slot, 0) for token, slot in zip(tokens, slots)]
         start, end = _article(tokens, weights, article_share)
-        blocks, chrome_depth = [], 0
-        for token, slot in zip(tokens[start : end + 1], slots[start : end + 1]):
-            if token.chrome:
-                chrome_depth += token.kind
-            elif token.kind == TEXT and slot is not None and not chrome_depth:
-                blocks.append(token.value)
-        return " ".join(blocks)
+        texts, enclosing, chrome_depth = [], [], 0
+        for position, token in enumerate(tokens[: end + 1]):
+            chrome_depth += token.chrome * token.kind
+            if token.kind == OPEN:
+                enclosing.append(token.value)
+            elif token.kind == CLOSE:
+                enclosing.pop()
+            elif position >= start and not chrome_depth:
+                texts.append((token.value, enclosing[-1], slots[position] is not None))
+        is_declared = tokens[start].kind == OPEN and tokens[start].value in ("article", "main")
+        return " ".join((text for text, *_ in texts) if is_declared else _unframed(texts))
 
 
-def _frequent_classes(outlines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Per host, as ``frequent``, the classes of frequent tokens that hold markup, each with its number of ``pages``."""
+def _unframed(texts: list[tuple[str, str, bool]]) -> Iterator[str]:
+    """Of blocks, each with its element and whether it fills a slot, those that are not just the template's frame.
+
+    The template's own words stay where they head the slots or stand between them, unless they are fine print.
+    """
+    filled = [position for position, (_, _, fills) in enumerate(texts) if fills]
+    for position, (text, element, fills) in enumerate(texts[: max(filled, default=-1) + 1]):
+        if fills or element in HEADINGS or (position > filled[0] and element not in FINE_PRINT):
+            yield text
+
+
+def equivalence_classes(outlines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The frequent tokens of each ``host`` that share an occurrence ``vector``: their ``keys`` and ``pages``."""
     returns = "seen array<struct<key: bigint, times: int, is_tag: boolean>>"
     occurrences = map_slices(outlines, _occurrences, returns, ["host", "page"], by="host")
     # An occurrence vector has an entry per page. The XOR of their hashes stands for it, and adds up in any order.
@@ -143,7 +162,12 @@ def _frequent_classes(outlines: DataFrame, rules: TemplateRules) -> DataFrame:
     share = F.when(F.col("is_tag"), rules.tag_share).otherwise(rules.text_share)
     frequent = lookup(tokens, outlines.groupBy("host").count(), "host").where(F.col("pages") >= share * F.col("count"))
     classes = frequent.groupBy("host", "vector", "pages")
-    classes = classes.agg(F.collect_list("key").alias("keys"), F.max("is_tag").alias("has_tags"))
+    return classes.agg(F.collect_list("key").alias("keys"), F.max("is_tag").alias("has_tags"))
+
+
+def _frequent_classes(outlines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Per host, as ``frequent``, the classes of frequent tokens that hold markup, each with its number of ``pages``."""
+    classes = equivalence_classes(outlines, rules)
     listed = F.sort_array(F.collect_list(F.struct("pages", F.size("keys"), "vector", "keys")), asc=False)
     return stage(classes.where("has_tags").groupBy("host").agg(listed.alias("frequent")))
 

@@ -3,6 +3,8 @@
 import html
 import re
 import time
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +12,14 @@ from hypothesis import strategies as st
 
 from cobiota.llm import queries
 from cobiota.llm.markup import tokenize
-from cobiota.llm.page_templates import Template, deduce_templates, extract_main_text, nest_classes
+from cobiota.llm.page_templates import (
+    Template,
+    TemplateRules,
+    deduce_templates,
+    equivalence_classes,
+    extract_main_text,
+    nest_classes,
+)
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.corpus import prose
 
@@ -87,6 +96,47 @@ def test_unequal_sections_are_whole_under_a_template(spark):
     assert_same_rows(found, [(n, " ".join(parts)) for n, parts in articles.items()])
 
 
+COMMENTS = "".join(f"<div><p>{{2}} {prose(k, 60)}</p></div>" for k in range(50))
+# Each layout with the text that it should give. Its fields are the title, the article and some other prose.
+LAYOUTS = {
+    '<article class="post category-social"><h1>{0}</h1><p>{1}</article>': "{0} {1}",
+    '<main class="has-sidebar"><h1>{0}</h1><p>{1}</main><div class="right-sidebar"><p>{2}</div>': "{0} {1}",
+    '<div class="sidebar-right"><div><h1>{0}</h1><p>{1}</div><aside>{2}</aside></div>': "{0} {1}",
+    '<article><h1>{0}</h1><p>{1}<section id="related-work"><p>{2}</section></article>': "{0} {1} {2}",
+    "<main><header><h1>{0}</h1></header><p>{1}</main>": "{0} {1}",
+    "<article><h1>{0}</h1><h2>Ingredients</h2><p>{1}<h2>Method</h2><p>{2}<p>Enjoy!</article>": (
+        "{0} Ingredients {1} Method {2} Enjoy!"
+    ),
+    "<div><h2>Ingredients</h2><p>{1}<h2>Method</h2><p>Heat the oven.<p>{2}</div>": (
+        "Ingredients {1} Method Heat the oven. {2}"
+    ),
+    f'<article><h1>{{0}}</h1><p>{{1}}</article><div id="comments"><div>{COMMENTS}</div></div>': "{0} {1}",
+    "<div><h1>{0}</h1><p>{1}</div><div>" + COMMENTS.replace("<div>", '<div class="comment even">'): "{0} {1}",
+}
+
+
+def test_ordinary_layouts_give_their_article_at_any_size_of_host(spark):
+    rows, expected = [], []
+    for (number, (layout, wanted)), size in product(enumerate(LAYOUTS.items()), (1, 4, 20)):
+        for n in range(size):
+            fields = f"Title {n}", prose(n, 60), prose(f"{n}.2", 40)
+            page = f"<header><h2>Our site</h2><nav>Home</nav></header>{layout.format(*fields)}<footer>Bye</footer>"
+            rows.append((n, f"http://{number}.of{size}.example/{n}", page))
+            expected.append((*rows[-1][:2], wanted.format(*fields)))
+    assert_same_rows(extract_main_text(pages(spark, rows)), expected)
+
+
+def test_classes_equal_a_grouping_by_whole_occurrence_vectors(spark):
+    tokenized = [tokenize(unlabelled_page(n, [prose(n % 5, 9)] * (n % 4))) for n in range(12)]
+    counts, by_vector = [Counter(token.key for token in tokens) for tokens in tokenized], defaultdict(list)
+    for key in sorted(set().union(*counts)):
+        by_vector[tuple(page[key] for page in counts)].append(key)
+    rows = [("h", n, [token.key for token in tokens], [0] * len(tokens)) for n, tokens in enumerate(tokenized)]
+    outlines = frame(spark, "host string, page bigint, keys array<bigint>, prose array<int>", rows)
+    found = equivalence_classes(outlines, TemplateRules(text_pages=1, text_share=0)).collect()
+    assert sorted(sorted(row["keys"]) for row in found) == sorted(by_vector.values())
+
+
 def test_copies_of_an_article_do_not_become_its_template(spark):
     text = prose("copied", 40)
     rows = [(n, "http://mirror.example/", f"<!-- {n % 7} --><article><p>{text}</p></article>") for n in range(14)]
