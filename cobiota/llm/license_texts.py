@@ -5,6 +5,7 @@ from __future__ import annotations
 # The usual names of each license.
 NAMES = {
     "MIT": ("the MIT License",),
+    "MIT-0": ("the MIT-0 License", "the MIT No Attribution License"),
     "ISC": ("the ISC License",),
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0"),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
@@ -68,10 +69,13 @@ NOTICES = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+SPDX_TAG = "SPDX-License-Identifier"
+
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *NOTICES.items(),
     *((spdx, f"under {name}") for spdx, names in NAMES.items() for name in names),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
+    *((spdx, f"under the terms of {name}") for spdx, names in NAMES.items() for name in names),
+    *((spdx, f"{SPDX_TAG}: {spdx}") for spdx in NAMES),
 )
 
 # Every template holds one of these cues, so only the text around them needs a closer look.
@@ -79,3 +83,16 @@ CUES = r"licen[cs]|copyright|permission|redistribut|rights\W+reserved|public\W+d
 
 # Words that change which license is meant, or whether it is granted at all.
 DECISIVE_WORDS = frozenset("no not never lesser affero nc nd sa noncommercial noderivatives sharealike".split())
+
+# What denies a grant when it ends right before "under": a negation, and a few words that do not turn it around.
+DENIAL = (
+    r"(?:\b(?:not|never|nor|neither|cannot|no\s+longer)|n['’]t)"
+    r"(?:[\s*#/]+(?!(?:and|but|except|only|unless)\b)\w+){0,5}[\s*#/]+\Z"
+)
+
+# What narrows a grant to some uses when it stands in the same sentence.
+_PURPOSES = r"(?:academic|educational|evaluation|internal|personal|private|research)"
+RESTRICTION = (
+    r"\bnon\W*(?:commercial|profit)|\b(?:not?|except)\W+(?:for\W+)?commercial"
+    rf"|\b{_PURPOSES}\W+(?:uses?|purposes?)\W+only|\b(?:only|solely)\W+for\W+{_PURPOSES}"
+)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from cobiota.llm.license_texts import CUES, DECISIVE_WORDS, TEMPLATES
+from cobiota.llm.license_texts import CUES, DECISIVE_WORDS, DENIAL, RESTRICTION, SPDX_TAG, TEMPLATES
 from cobiota.llm.texts import identified, text_function
 
 NOTICE_TYPE = (
@@ -27,8 +27,17 @@ NOTICE_TYPE = (
 
 # From this level on zstandard parses short inputs optimally. Faster levels overlook some matches in a dictionary.
 COMPRESSION_LEVEL = 12
+# The identifier of a grant that its sentence narrows starts with this.
+RESTRICTED = "LicenseRef-Restricted-"
 
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+_SENTENCE_END = re.compile(r"[.!?](?!\w)|\n\W*?\n")
+_OPERAND = r"\(*+[\w+-]++(?:\.[\w+-]++)*+\)*+"
+_TAGGED = re.compile(
+    rf"""\b(?:{SPDX_TAG}|licen[cs]e)["']?[ \t]*[:=][ \t]*["']?({_OPERAND}(?: +(?:OR|AND|WITH) +{_OPERAND})*)""",
+    re.IGNORECASE,
+)
+_VERSION_RANGE = re.compile(r"(?:-only|-or-later|\+)\Z", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -67,8 +76,10 @@ def find_licenses(
     """One row per input row: ``doc_id`` and its ``notices`` in text order, placed in code points, end exclusive.
 
     Case, punctuation, line breaks and comment marks do not matter. A wording that lacks a template's version, or
-    differs in one of the ``DECISIVE_WORDS``, is not that license. Where templates tie, the first one wins. Null
-    and empty texts have no notices. Rows are scanned one by one, so null and repeated ids pass through.
+    differs in one of the ``DECISIVE_WORDS``, is not that license. A denied grant is no notice, and one that is
+    narrowed to some uses is ``LicenseRef-Restricted-<license>``. Each license of an SPDX expression is a notice.
+    Where templates tie, the first one wins. Null and empty texts have no notices. Rows are scanned one by one, so null
+    and repeated ids pass through, and an empty table gives an empty one. Other columns are ignored.
     """
 
     def scan(texts: pa.Array) -> list[list[Notice]]:
@@ -98,12 +109,15 @@ class LicenseScanner:
         ]
 
     def notices(self, text: str) -> list[Notice]:
-        found = []
+        tags = list(_TAGGED.finditer(text))
+        found, tag_ends = [notice for tag in tags for notice in self._operands(tag)], dict(tag.span() for tag in tags)
         for start, end in self._regions(text):
             places = list(_WORD.finditer(text, start, end))
             for notice in self._search(_normalised([place[0] for place in places])):
-                found.append(notice._replace(start=places[notice.start].start(), end=places[notice.end - 1].end()))
-        return sorted(found, key=lambda notice: notice.start)
+                notice = notice._replace(start=places[notice.start].start(), end=places[notice.end - 1].end())
+                if notice.end > tag_ends.get(notice.start, 0):
+                    found.append(notice)
+        return sorted(filter(None, (self._as_granted(notice, text) for notice in found)), key=lambda each: each.start)
 
     def ranked(self, block: list[str]) -> list[tuple[float, int]]:
         """The reduction and the number of the winning templates, best first.
@@ -116,6 +130,26 @@ class LicenseScanner:
         order = sorted(range(len(reductions)), key=lambda number: -reductions[number])[: self._catalogue.winners]
         return [(reductions[number], number) for number in order if reductions[number] > 0]
 
+    def _operands(self, tag: re.Match) -> Iterator[Notice]:
+        """Each identifier of an expression is ranked as a tag of its own, and must be confirmed whole."""
+        for number, operand in enumerate(re.finditer(r"[^ ()]+", tag[1])):
+            block = _normalised(_WORD.findall(f"{SPDX_TAG} {_VERSION_RANGE.sub('', operand[0])}"))
+            notice = self._best(block)
+            if notice and notice.similarity == 1 and notice.end - notice.start == len(block):
+                start = tag.start(1) + operand.start() if number else tag.start()
+                yield notice._replace(start=start, end=tag.start(1) + operand.end())
+
+    def _as_granted(self, notice: Notice, text: str) -> Notice | None:
+        """The notice as the rest of its sentence leaves it."""
+        before = _SENTENCE_END.split(text[max(notice.start - self._reach, 0) : notice.start])[-1]
+        after = _SENTENCE_END.split(text[notice.end : notice.end + self._reach])[0]
+        if text[notice.start : notice.end].lower().startswith("under") and re.search(DENIAL, before, re.IGNORECASE):
+            return None
+        is_narrow = "-NC" in notice.license or notice.license.startswith("LicenseRef-")
+        if not is_narrow and re.search(RESTRICTION, " ".join([before, *notice.added, after]), re.IGNORECASE):
+            return notice._replace(license=RESTRICTED + notice.license)
+        return notice
+
     def _regions(self, text: str) -> list[list[int]]:
         """The stretches of text around cues, wide enough to bridge any template from one cue to the next."""
         regions = []

@@ -1,3 +1,4 @@
+import random
 import re
 import textwrap
 
@@ -66,6 +67,44 @@ def test_other_versions_negations_and_chance_words_are_not_confirmed(scanner, te
     assert declared(scanner, text) == []
 
 
+# Declarations made up or altered for the test.
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("This work is not licensed under the MIT License.", []),
+        ("It isn't available under CC BY 4.0 but under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+        ("Do not edit. Released under the terms of the MIT license", ["MIT"]),
+        ("You may not use it except under the ISC License.", ["ISC"]),
+        (NOTICES["MIT"].replace("charge,", "charge, for non-commercial purposes only,"), ["LicenseRef-Restricted-MIT"]),
+        (NOTICES["MIT"].replace("so.", "so, for research use only."), ["LicenseRef-Restricted-MIT"]),
+        ("Under the MIT License. A non-commercial project.", ["MIT"]),
+        ("For non-commercial use, under CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+        ("// SPDX-License-Identifier: MIT-0", ["MIT-0"]),
+        ("// SPDX-License-Identifier: MIT-CMU", []),
+        ("SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-3.0-or-later WITH x", ["MIT", "Apache-2.0", "GPL-3.0"]),
+        ('License: MIT.\n"license": "BSD-3-Clause"\nDriving licence: none', ["MIT", "BSD-3-Clause"]),
+    ],
+)
+def test_only_what_is_granted_is_declared(scanner, text, names):
+    assert declared(scanner, text) == names
+
+
+def test_ranking_finds_what_confirming_every_template_finds(scanner, monkeypatch):
+    rng, exhaustive = random.Random(0), LicenseScanner()
+    monkeypatch.setattr(exhaustive, "ranked", lambda _block: [(1.0, number) for number in range(len(TEMPLATES))])
+    for n, (_, wording) in enumerate(TEMPLATES):
+        words = wording.split()
+        words.insert(rng.randrange(len(words)), "hereby")
+        text = f"{prose(n, 30)}. {' '.join(words)} {prose(-n, 30)}. {rng.choice(TEMPLATES)[1]}"
+        assert declared(scanner, text) == declared(exhaustive, text)
+
+
+def test_of_templates_that_tie_the_first_wins():
+    for names in (["A", "B"], ["B", "A"]):
+        catalogue = LicenseCatalogue(tuple((name, "For use inside the house") for name in names), cues="house")
+        assert declared(LicenseScanner(catalogue), "for use inside the house") == names[:1]
+
+
 def test_a_text_may_hold_any_number_of_notices(scanner):
     names = ["BSD-3-Clause", "MIT", "LGPL-3.0", "GPL-3.0", "LicenseRef-All-Rights-Reserved", "BSD-2-Clause", "ISC"] * 6
     assert declared(scanner, "\n".join(NOTICES[name] for name in names)) == names
