@@ -3,6 +3,9 @@
 Every fourth word of a document starts one window for each size of item, in steps of eight words. An item is indexed
 by all its windows of its own size and of half its size. A window whose SimHash lies within a Hamming radius of one of
 those makes the passage around it a candidate, which is then compared with the item exactly.
+
+An item of under one shingle is too short to be edited and still reach the threshold. Its windows have its exact size,
+start at every word and must match it without a difference.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 from cobiota.functions.hashing import hash_slot
 from cobiota.llm import simhash
 from cobiota.llm.texts import attach, column, identified, whole_text
+from cobiota.plans.bloom import may_be_among
 from cobiota.plans.combine import union_all
 from cobiota.plans.scratch import measuring, stage
 from cobiota.plans.skew import lookup
@@ -23,6 +27,12 @@ STRIDE = 4
 SIZE_STEP = 8
 MARGIN = 8
 
+_LETTER = r"\p{L}\p{M}\p{N}"
+# Scripts written without spaces: Thai and Lao, Myanmar, Khmer, kana and the Han ideographs.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3000-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+)
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -58,16 +68,20 @@ def find_leaks(
     """One row per document and item that it quotes: ``doc_id``, ``text_key``, ``item_id`` and ``similarity``.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case, so case,
-    punctuation and line breaks do not matter. A whole quotation is always found; an edited or shortened one is
-    found if it, or a half of it, stays within the radius. A shingle weighs less the more items have it, which
-    discounts the wording that a benchmark repeats in all its questions.
+    punctuation and line breaks do not matter; in scripts without spaces each letter is a word. A whole quotation is
+    always found, even of an item that is one common word, so leave such items out of the benchmark. An edited or
+    shortened one is found if it, or a half of it, stays within the radius. A shingle weighs less the more items have
+    it, which discounts the wording that a benchmark repeats in all its questions.
 
-    Texts with fewer words than a shingle, such as null and empty ones, match nothing. Items with the same words
-    are reported under the smallest of their ids, and repeated rows once.
+    Null and wordless texts match nothing, and neither does an empty table. Items with the same words are reported
+    under the smallest of their ids, and repeated rows once. Other columns are ignored, whatever their names.
     """
     items = _weighted_items(benchmark, search.shingle_words)
     texts = identified(docs, id_column, text_column).select("doc_id", "text_key", _words(F.col("text")).alias("words"))
-    candidates = _candidate_passages(texts, items, search)
+    is_short = F.size("words") < search.shingle_words
+    candidates = _candidate_passages(texts, items.where(~is_short), search)
+    if not items.where(is_short).isEmpty():
+        candidates = candidates.unionByName(_short_passages(texts, items.where(is_short)))
 
     # Copies of a document have the same passages, so each distinct passage is compared once.
     passages = candidates.select("item", "passage_key", "passage").dropDuplicates(["item", "passage_key"])
@@ -114,7 +128,7 @@ def drop_contaminated(
 
 def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
     """Per distinct ``item``: ``item_id``, ``words``, the ``weights`` of its shingles and their sum."""
-    items = benchmark.select("item_id", _words(whole_text("text")).alias("words")).where(F.size("words") >= width)
+    items = benchmark.select("item_id", _words(whole_text("text")).alias("words")).where(F.size("words") > 0)
     items = items.groupBy("words").agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("words"))
     items, n_items = measuring(stage, items, F.count("*"))
     shingles = items.select("item", F.explode(_shingles(F.col("words"), width)).alias("shingle"))
@@ -157,8 +171,20 @@ def _candidate_passages(texts: DataFrame, items: DataFrame, search: LeakSearch)
     return union_all(found)
 
 
+def _short_passages(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The windows whose hash is that of a short ``item``. A Bloom filter keeps nearly all others out of the join."""
+    n_items, sizes = items.agg(F.count("*"), F.collect_set(F.size("words"))).first()
+    starts = texts.withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)))))
+    passage = F.explode(F.array(*(F.slice("words", "start", size) for size in sizes))).alias("passage")
+    windows = starts.select("doc_id", "text_key", passage).withColumn("item", F.xxhash64("passage"))
+    found = lookup(windows.where(may_be_among(items.select("item"), n_items)), items.select("item"), "item", "semi")
+    return stage(found.distinct().withColumn("passage_key", F.col("item")))
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    # The first alternative only spares plain letters the longer test.
+    word = rf"(?:[a-z0-9]++|[[^\x00-\x7F]&&[{_LETTER}]&&[^{_UNSPACED}]]++)++|[[^\x00-\x7F]&&[{_LETTER}]]"
+    return F.regexp_extract_all(F.lower(text), F.lit(word), 0)
 
 
 def _shingles(words: Column, width: int) -> Column:

@@ -60,7 +60,7 @@ def test_wording_that_all_items_share_weighs_less(spark):
 
 
 def test_odd_rows_and_odd_items(spark):
-    items = benchmark(spark, [(9, ITEMS[2]), (2, ITEMS[2]), (None, ITEMS[3]), (5, None), (6, ""), (7, "one")])
+    items = benchmark(spark, [(9, ITEMS[2]), (2, ITEMS[2]), (None, ITEMS[3]), (5, None), (6, ""), (7, "?!")])
     leaking = [(None, ITEMS[2]), (950, ITEMS[3]), *[(1, f"{prose('late', 100_000)} {ITEMS[2]}")] * 2]
     docs = documents(spark, ODD_ROWS + leaking)
     flagged = [(None, True, [2], 1.0), (950, True, [], 1.0), *[(1, True, [2], 1.0)] * 2]
@@ -68,6 +68,35 @@ def test_odd_rows_and_odd_items(spark):
     assert_same_rows(drop_contaminated(docs, items, SEARCH), documents(spark, ODD_ROWS))
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    # Questions made up for the test.
+    items = {1: "Who wrote Moby Dick?", 2: "中国历史上第一个统一的封建王朝是哪个？", 3: "one", 4: "東京タワー", 5: "ใครเขียน"}
+    quoting = {1: "I ask: WHO wrote\nmoby-dick", 2: "请问abc中国历史上第一个统一的封建王朝是哪个呢", 4: "x東京タワーへ", 5: "แล้วใครเขียนนะ"}
+    clean = [(10, "Who wrote Moby Dickens, someone?"), (11, "中国历史上第一个皇帝"), (12, "Who wrote Moby")]
+    leaks = find_leaks(documents(spark, [*quoting.items(), *clean, *ODD_ROWS]), benchmark(spark, items.items()), SEARCH)
+    assert_same_rows(leaks.drop("text_key"), [(903, 3, 1.0), *((n, n, 1.0) for n in quoting)])
+
+
+def test_edited_quotations_against_comparing_every_document_with_every_item(spark):
+    def shingles(text):
+        words = text.split()
+        return set(zip(*(words[k:] for k in range(5))))
+
+    rng = random.Random(0)
+    items, docs = [prose(f"item{n}", rng.randint(20, 120)) for n in range(30)], []
+    for n in range(600):
+        words = rng.choice(items).split()
+        for _ in range(rng.randint(1, 4)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 2)] = ["edit"] * rng.randint(0, 2)
+        docs.append((n, " ".join([prose(n, rng.randint(1, 30)), *words, prose(-n, 20)])))
+    wanted = list(enumerate(map(shingles, items)))
+    expected = {(n, k) for n, text in docs for k, item in wanted if 5 * len(item & shingles(text)) >= 4 * len(item)}
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, enumerate(items)))
+    found = set(rows_of(leaks.select("doc_id", "item_id")))
+    assert len(expected) > 300 and found <= expected and len(found) >= 0.98 * len(expected)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, ITEMS[2])])
     assert_same_rows(drop_contaminated(docs, benchmark(spark, [])), docs)
