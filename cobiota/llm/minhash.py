@@ -64,9 +64,13 @@ class MinHash:
         signatures = pc.list_flatten(tile["signature"]).to_numpy().reshape(len(tile), -1)
         sets = [shingles.view(np.uint64) for shingles in tile["shingles"].to_numpy()]
         roots, links = tile["root"].to_numpy().copy(), []
+        sizes, parities = np.array([len(shingles) for shingles in sets]), _parities(sets)
         for pivot in np.flatnonzero(tile["pivot"].to_numpy()):
             agreement = (signatures == signatures[pivot]).sum(axis=1)
             verified = np.flatnonzero((agreement >= self.min_agreement) & (roots != roots[pivot]))
+            # Every bit in which two sets' parities differ stands for a shingle that only one of them has.
+            apart = np.bitwise_count(parities[verified] ^ parities[pivot]).sum(axis=1, dtype=np.int64)
+            verified = verified[(100 + self.percent) * apart <= (100 - self.percent) * (sizes[verified] + sizes[pivot])]
             for other in verified[np.argsort(-agreement[verified])]:
                 if roots[other] != roots[pivot] and self._similar(sets[pivot], sets[other]):
                     links.append((roots[pivot], roots[other]))
@@ -104,5 +108,12 @@ class MinHash:
         return np.random.PCG64([self.seed, stream]).random_raw(self.bands * self.rows)
 
 
+def _parities(sets: list[np.ndarray]) -> np.ndarray:
+    """Per set, whether an odd number of its shingles falls on each bit; there are eight or more to a mean shingle."""
+    n_bits = max((8 * sum(map(len, sets)) // len(sets)).bit_length(), 6)
+    counts = (np.bincount((each >> np.uint64(64 - n_bits)).astype(np.int64), minlength=1 << n_bits) for each in sets)
+    return np.array([np.packbits(count.astype(np.uint8) & 1) for count in counts]).view(np.uint64)
+
+
 def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

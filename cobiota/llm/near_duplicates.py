@@ -2,17 +2,20 @@
 
 Equal shingle sets become one node, and nodes that share a band lie in one bucket. The members of a bucket are not
 paired up. Each first meets a single pivot, which settles a group of near copies of any size in linear work. Where
-a bucket still spans several components, an exact bound rules out most of its members. Of the rest, those outside
-its largest component take turns as pivots and then leave, ever more at a time, until it spans one component. So no
-link that comparing all pairs of every bucket would find is lost.
+a bucket still spans several components, an exact bound rules out most of its members. The rest are regrouped,
+around components or by their rarest shingles, whichever brings fewer together. Those outside a bucket's largest
+component then take turns as pivots and leave, ever more at a time, until it spans one component. So no link that
+comparing all pairs of every bucket would find is lost.
 
-Members meet pivots in tiles of bounded size, where a pair must pass its signatures before the full sets confirm
-it. Only links that join two components leave a tile.
+Members meet pivots in tiles of bounded size, where a pair must pass its signatures and an exact bound before the
+full sets confirm it. Only links that join two components leave a tile.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cobiota.functions.hashing import hash_slot, slots_for
@@ -20,8 +23,9 @@ from cobiota.llm.minhash import EVIDENCE_COLUMNS, SKETCH_COLUMNS, MinHash
 from cobiota.llm.sieve import Sieve
 from cobiota.llm.stars import star_components
 from cobiota.llm.texts import column, identified, map_slices, unused_name, whole_text
+from cobiota.plans.combine import side_by_side
 from cobiota.plans.scratch import measuring, stage, stage_outcome
-from cobiota.plans.skew import fan_out, lookup, top_per_group
+from cobiota.plans.skew import fan_out, lookup
 
 FIRST_PIVOTS = 256
 PIVOT_GROWTH = 16
@@ -36,6 +40,7 @@ def near_duplicate_classes(
 
     ``kept`` says that the two ids are equal. A null or wordless text has no shingles and is linked with nothing.
     Rows with a repeated id are classed by their own texts, and a null id names a class only if it has no other.
+    An empty table gives an empty one. Other columns are ignored, whatever their names.
     """
     classes = _classes(identified(docs, id_column, text_column), minhash)
     named = lookup(classes, classes.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root")
@@ -86,20 +91,45 @@ def _link(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
         return nodes
 
     reach = _reach(members.select("node", "root", "n_shingles").distinct(), evidence, minhash.percent)
-    able = _contested(members, nodes.join(reach, "node")).where("reach >= smallest")
+    able = stage(_contested(members, nodes.join(reach, "node")).where("reach >= smallest"))
     # Buckets around one component hold much the same nodes, which then travel once and not once for every band.
-    members, n_pivots = able.select(F.col("anchor").alias("bucket"), "node").distinct(), FIRST_PIVOTS
-    while True:
-        members, waiting = measuring(stage, _contested(members, nodes), F.max("outsiders"))
-        if not waiting:
-            return nodes
-        pivots = top_per_group(members.where("root != anchor"), ["bucket"], [F.desc("centrality"), "node"], n_pivots)
-        seats = members.join(pivots.select("bucket", "node", "rank"), ["bucket", "node"], "left")
-        seats = stage(seats.withColumn("pivot", F.col("rank").isNotNull()))
+    around_anchors = able.select(F.col("anchor").alias("bucket"), "node").distinct()
+    layouts = [around_anchors, _by_rarest_shingles(able, evidence, minhash.percent)]
+    costed = side_by_side(texts.sparkSession, *[partial(_staged_with_cost, layout, nodes) for layout in layouts])
+    (members, (_, waiting)), n_pivots = min(costed, key=lambda staged: staged[1].cost), FIRST_PIVOTS
+    while waiting:
+        is_drawn = hash_slot(F.col("outsiders"), "node", F.lit(n_pivots)) < n_pivots
+        seats = members.withColumn("pivot", (F.col("root") != F.col("anchor")) & is_drawn)
         nodes = _merge(nodes, _confirmed(seats, evidence, minhash))
         if waiting <= n_pivots:
-            return nodes
-        members, n_pivots = seats.where("NOT pivot"), n_pivots * PIVOT_GROWTH
+            break
+        members, (_, waiting) = _staged_with_cost(seats.where("NOT pivot"), nodes)
+        n_pivots *= PIVOT_GROWTH
+    return nodes
+
+
+def _staged_with_cost(members: DataFrame, nodes: DataFrame) -> tuple[DataFrame, Row]:
+    """The contested members, with the sets that their tiles would hold at worst and the most outsiders of a bucket."""
+    cost = F.zeroifnull(F.sum(1 + F.col("outsiders") / TILE_SETS)).alias("cost")
+    return measuring(stage, _contested(members, nodes), F.struct(cost, F.max("outsiders")))
+
+
+def _by_rarest_shingles(members: DataFrame, evidence: DataFrame, percent: int) -> DataFrame:
+    """Other buckets that lose none of the links between these members: one for each of a set's rarest shingles.
+
+    Two sets that need ``k`` shingles in common share one among all but the last ``k - 1`` of each. Form letters thus
+    meet by what fills their blanks, and not by the form. Shingles that gather the same nodes make one bucket.
+    """
+    partner = f"greatest(min(smallest), n_shingles * {percent} DIV 100)"
+    spare = F.expr(f"int(n_shingles - (n_shingles + {partner}) * {percent} DIV {100 + percent})").alias("spare")
+    nodes = members.groupBy("node", "root", "n_shingles").agg(spare)
+    shingles = evidence.join(nodes, "node").select("node", "root", "spare", F.explode("shingles").alias("shingle"))
+    holders = F.when(F.min("root") < F.max("root"), F.count("*")).otherwise(0).alias("holders")
+    bucket = F.bit_xor(F.xxhash64("node")).alias("bucket")
+    counted = lookup(shingles, shingles.groupBy("shingle").agg(holders, bucket), "shingle")
+    listed = counted.groupBy("node", "spare").agg(F.collect_list(F.struct("holders", "bucket")).alias("all"))
+    rarest = listed.select("node", F.inline(F.array_distinct(F.slice(F.sort_array("all"), 1, F.col("spare") + 1))))
+    return stage(rarest.where("holders > 0"))
 
 
 def _evidence(texts: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +98,35 @@ def test_hot_groups_are_not_paired_up(spark, compared):
     assert sum(compared) < len(texts)
 
 
+def form_letters(n):
+    """One letter of 400 words, with 16 blanks that each take one of 30 words."""
+    rng, form = random.Random(n), list(enumerate(prose("form", 400).split()))
+    return [" ".join(f"{at}v{rng.randrange(30)}" if at % 25 == 12 else word for at, word in form) for _ in range(n)]
+
+
+def test_form_letters_meet_by_their_blanks_and_lose_no_link(spark, compared):
+    rows = list(enumerate(form_letters(600)))
+    sets = [{hash(shingle) for shingle in shingle_set(text, 4)} for _, text in rows]
+    links = [(a, b) for a, b in combinations(range(600), 2) if 9 * len(sets[a] & sets[b]) >= 8 * len(sets[a])]
+    found = near_duplicate_classes(documents(spark, rows), MinHash(shingle_words=4))
+    assert links and dict(rows_of(found.select("doc_id", "component_id"))) == smallest_reachable(range(600), links)
+    assert sum(compared) < 0.5 * 600 * 599
+
+
+def test_few_pairs_of_form_letters_need_their_full_sets(monkeypatch):
+    minhash, verified, similar = MinHash(shingle_words=4), [], MinHash._similar
+    monkeypatch.setattr(MinHash, "_similar", lambda *pair: verified.append(pair) or similar(*pair))
+    evidence = minhash.evidence(pa.record_batch({"text": form_letters(400)}))
+    links = minhash.links(pa.table(evidence | {"root": range(400), "pivot": [True] * 400}))
+    assert 0 < len(links) <= len(verified) < 0.01 * 400 * 399 / 2
+
+
+def test_five_word_shingles_of_the_stored_documents(spark, medium_dir, table):
+    expected = brute_force([(doc["doc_id"], doc["text"]) for doc in table("documents")], 5)
+    kept = drop_near_duplicates(queries.read_table(spark, medium_dir, "documents")).select("doc_id")
+    assert_same_rows(kept, [(n,) for n, _, _, is_first in expected if is_first])
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [*ODD_ROWS, (None, "ONE"), (None, None)])
     expected = [(n, len(shingle_set(text, 5)), n, True) for n, text in ODD_ROWS]
