@@ -44,7 +44,8 @@ def encode_documents(
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library on the machine that runs this call. No special
     tokens are added, and nothing is truncated or padded. Null and empty texts give no tokens; null and repeated
-    ids pass through. ``chunk_bytes``, the usual length of a chunk, affects the speed but not the result.
+    ids pass through, and an empty table gives an empty one. Other columns are ignored, whatever their names.
+    ``chunk_bytes``, the usual length of a chunk, affects the speed but not the result.
     """
     texts = identified(docs, id_column, text_column).drop("text_key")
     sieve = Sieve(_shared_hashes(texts, chunk_bytes))

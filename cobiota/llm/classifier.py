@@ -102,7 +102,8 @@ def score_quality(
 ) -> DataFrame:
     """One row per input row, null and repeated ids included: ``doc_id`` and a ``score`` that the text alone decides.
 
-    A null or wordless text resembles no example and gets the mean label.
+    A null or wordless text resembles no example and gets the mean label. An empty table gives an empty one.
+    Other columns are ignored, whatever their names.
     """
     score = model.score(docs.sparkSession, F.col("text"))
     return identified(docs, id_column, text_column).select("doc_id", score.alias("score"))

@@ -61,7 +61,7 @@ def judge_documents(
     Lines are compared in lower case, without ASCII punctuation and white space, and with all digits alike; one
     with nothing left is never removed. Equal texts of a host, and so repeated rows, count as one document: copies
     do not turn each other into boilerplate. A null host is a host of its own, ids play no part, and null or empty
-    texts measure 0 and fail.
+    texts measure 0 and fail. An empty table gives an empty one. Other columns are ignored, whatever their names.
     """
     host = column(host_column)
     texts = docs.select(
