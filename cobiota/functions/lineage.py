@@ -32,3 +32,8 @@ def merged_taxon_id(rank: Rank, label: Column | str) -> Column:
 def derived_network_id(rank: Rank, base_id: Column | str) -> Column:
     """The name of a network agglomerated to a rank, such as ``Genus_soil``."""
     return F.concat(F.lit(f"{rank.name}_"), base_id)
+
+
+def rank_of_derived(network_id: Column | str) -> Column:
+    """The name of the rank in a :func:`derived_network_id`."""
+    return F.substring_index(network_id, "_", 1)

@@ -14,16 +14,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobiota.functions.lineage import derived_network_id
+from cobiota.functions.lineage import derived_network_id, rank_of_derived
 from cobiota.jobs.deletions import delete_networks
 from cobiota.operators.agglomerate import Agglomeration, agglomerate, resume_cascade
 from cobiota.operators.edges import ENDS, canonicalize_edges, choose_networks, select_networks
 from cobiota.plans.combine import consume_behind, side_by_side, union_all
+from cobiota.plans.placement import JOIN_IN_BUCKETS
 from cobiota.plans.scratch import measuring, stage
 from cobiota.plans.skew import lookup
 from cobiota.schema import Rank
+from cobiota.session import unless_set
 from cobiota.store import Store, of_networks
 
+# A cascade stores this many ranks at a time, and on a failure those that it has computed.
+RANKS_PER_WRITE = 4
+
 
 class Derived(NamedTuple):
     """``networks`` and their ``edges``, both with ``base_id`` and a ``status``.
@@ -66,7 +71,9 @@ def agglomerate_cascade(
 
     entering = {ranks[turn]: joining(turn) for turn in turns if turn < len(ranks)}
     # While finished ranks are being stored, the next are computed.
-    consume_behind(store.spark, resume_cascade(entering, _original_taxa(store), top, signed), run.keep)
+    steps = resume_cascade(entering, _original_taxa(store), top, signed)
+    with unless_set(store.spark, JOIN_IN_BUCKETS):
+        consume_behind(store.spark, steps, run.keep, RANKS_PER_WRITE)
     return run.outcome(resumed=True)
 
 
@@ -94,13 +101,12 @@ class _Run:
 
     def keep(self, steps: list[Agglomeration]) -> None:
         """Write the taxa, edges and ``networks`` rows of finished ranks together."""
-        store, method = self._store, F.lit(self.method)
-        networks = [step.networks.withColumns({"tax_rank": F.lit(step.rank.name), "method": method}) for step in steps]
-        rows = {"edges": union_all(step.edges for step in steps), "networks": union_all(networks)}
+        store, made = self._store, Agglomeration.together(steps)
+        origin = {"tax_rank": rank_of_derived("network_id"), "method": F.lit(self.method)}
+        rows = {"edges": made.edges, "networks": made.networks.withColumns(origin)}
         if self._n_taken:
             rows = {name: lookup(each, self._free, "network_id", "left_semi") for name, each in rows.items()}
-        taxa = union_all(step.taxa for step in steps)
-        rows["taxonomy"] = taxa.join(store["taxonomy"], ["study_id", "taxon"], "left_anti")
+        rows["taxonomy"] = made.taxa.join(store["taxonomy"], ["study_id", "taxon"], "left_anti")
         with store.change() as change:
             side_by_side(store.spark, *[partial(store.table(name).append, rows[name], change) for name in rows])
         self._steps += steps

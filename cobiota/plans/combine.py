@@ -31,8 +31,10 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [job.result() for job in running]
 
 
-def consume_behind(spark: SparkSession, items: Iterable[T], consume: Callable[[list[T]], object]) -> None:
-    """Produce ``items`` while ``consume`` takes, in order, all that are ready whenever it is free.
+def consume_behind(
+    spark: SparkSession, items: Iterable[T], consume: Callable[[list[T]], object], at_least: int = 1
+) -> None:
+    """Produce ``items`` while ``consume`` takes, in order, all that are ready: ``at_least`` so many, or the last.
 
     A failure of either side ends both, but what was produced before a failure to produce is still consumed.
     """
@@ -51,7 +53,9 @@ def consume_behind(spark: SparkSession, items: Iterable[T], consume: Callable[[l
         try:
             ended = False
             while not ended:
-                batch = [ready.get() for _ in range(max(ready.qsize(), 1))]
+                batch = [ready.get()]
+                while batch[-1] is not end and (len(batch) < at_least or ready.qsize()):
+                    batch.append(ready.get())
                 ended = batch[-1] is end
                 if batch := [item for item in batch if item is not end]:
                     consume(batch)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cobiota.plans.scratch import scratch_folder, scratch_scope
+from cobiota.session import unless_set
 from cobiota.store import Store
 
 # No row is ever dropped for being late, so state is kept for good. RocksDB holds it on disk, not on the heap.
@@ -21,18 +21,6 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
-
-
 def start(
     store: Store, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], object], interval: str | None
 ) -> StreamingQuery:
@@ -49,7 +37,7 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _unless_set(stream.sparkSession, _STATE_SETTINGS):
+    with unless_set(stream.sparkSession, _STATE_SETTINGS):
         return writer.start(checkpointLocation=str(store.location / f"_streams/{name}"))
 
 

@@ -7,11 +7,16 @@ import pytest
 
 from cobiota.jobs import agglomeration as jobs
 from cobiota.jobs.agglomeration import agglomerate_cascade, agglomerate_networks
+from cobiota.operators import agglomerate as operator
 from cobiota.operators import merging
 from cobiota.operators.agglomerate import agglomerate, cascade, network_lineage, resume_cascade
+from cobiota.plans.placement import JOIN_IN_BUCKETS
+from cobiota.queries.agglomeration_sql import AGGLOMERATE_CASCADE_UNSIGNED
+from cobiota.queries.inputs import listed_edges
 from cobiota.schema import Rank
+from cobiota.sources.snapshot import Snapshot
 from cobiota.store import Store, Table
-from tests.helpers import Stopped, assert_same_rows, contents, failing, frame, network, rows_of
+from tests.helpers import Stopped, assert_same_rows, contents, duck, failing, frame, network, rows_of, settings
 
 
 def taxon(name, clade, genus, species=None):
@@ -121,6 +126,27 @@ def test_a_cascade_differs_from_a_direct_step(spark, taxonomy):
     )
 
 
+def test_large_networks_are_spread_and_give_the_same_rows(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(operator, "BUCKET_ROWS", 300)
+    tables = Snapshot(spark, small_dir)
+    steps = list(cascade(listed_edges(tables), tables["taxonomy"], "family", signed=False))
+    assert all(len(step._parts) == 2 for step in steps)
+    assert_same_rows(operator.Agglomeration.together(steps).edges, duck(small_dir, AGGLOMERATE_CASCADE_UNSIGNED))
+
+
+def test_the_edges_of_small_networks_climb_without_a_shuffle(spark, taxonomy, capsys):
+    with settings(spark, JOIN_IN_BUCKETS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        (part,) = next(cascade(network(spark, EDGES), taxonomy, "family"))._parts
+        operator._links_between_groups(part.with_ends, signed=True).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_names_whose_numbers_coincide_are_numbered_again(spark, taxonomy, monkeypatch):
+    expected, number_of = agglomerate(network(spark, EDGES), taxonomy, "genus").edges, operator._Names.number_of
+    monkeypatch.setattr(operator._Names, "number_of", lambda names, name: number_of(names, name) * min(names._seed, 1))
+    assert_same_rows(agglomerate(network(spark, EDGES), taxonomy, "genus").edges, expected)
+
+
 def holding_the_network(store):
     given = {"networks": [("g", "s")], "edges": [("g", *edge) for edge in EDGES], "taxonomy": TAXA}
     return store.restore({name: frame(store.spark, name, rows) for name, rows in given.items()}, given)
