@@ -37,7 +37,8 @@ def core_numbers(edges: DataFrame) -> DataFrame:
         for writes in count(1):
             for _ in range(STEPS_PER_WRITE):
                 news = graph.send(state, echo=True, only=F.expr("core < before"))
-                state = _lowered(news, f"inline(if(own, around, {_CORRECTION}))")
+                news = news.selectExpr("id", "own", "core", f"if(own, around, {_CORRECTION}) AS entries")
+                state = _lowered(graph.by_receiver(news), "inline(entries)")
             state, dropped = measuring(states.stage, state, F.expr("count_if(core < before)"))
             if not dropped:
                 break

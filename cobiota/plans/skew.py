@@ -41,7 +41,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit on the map side as well, so a hot group sends only ``k`` rows per input task.
+    Up to a ``k`` of 1,000, Spark applies the limit on the map side as well, so a hot group sends only ``k`` rows per
+    input task. For a larger one, thin the groups out first.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
