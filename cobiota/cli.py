@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from cobiota import __version__
-from cobiota.jobs import agglomeration, extraction, imports, statements
+from cobiota.jobs import agglomeration, extraction, imports, inference, statements
 from cobiota.operators import integrity
 from cobiota.schema import Rank
 from cobiota.session import build_session
@@ -41,6 +41,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--sources", type=_dictionary, metavar="JSON", help="a file that maps networks to studies")
     load.add_argument("--delete", action="store_true", help="drop the tables and all their rows first")
     load.add_argument("--no-create", dest="create", action="store_false", help="do not create absent tables")
+    load.add_argument("--no-zeros", dest="zeros", action="store_false", help="store only the counts that are not zero")
+
+    infer = commands.add_parser("infer", help="link the taxa whose abundances correlate")
+    infer.add_argument("--threshold", type=float, default=0.7, help="the least strength of a link")
+    infer.add_argument("--studies", nargs="+", metavar="NAME", help="all studies by default")
 
     extract = commands.add_parser("extract", parents=[chosen, signs], help="write a set of networks as GraphML")
     extract.add_argument("name", choices=extraction.SET_NAMES)
@@ -53,6 +58,10 @@ def _parser() -> argparse.ArgumentParser:
     cascade.add_argument("top", type=Rank.of, metavar="rank")
     cascade.add_argument("--replace", action="store_true", help="first delete earlier results of the same names")
     commands.add_parser("sql", help="query or change the tables").add_argument("statement")
+    apply = commands.add_parser("apply", help="run a statement for each row of a table of values")
+    apply.add_argument("statement")
+    apply.add_argument("rows", help="a Parquet table with a column for each marker")
+    apply.add_argument("--order-by", nargs="+", required=True, metavar="COLUMN", help="the order of the rows")
     commands.add_parser("check-keys", help="count null and repeated keys")
     commands.add_parser("check-foreign-keys", help="list missing parents")
     return parser
@@ -71,6 +80,11 @@ def _run(store: Store, command: str, options: dict) -> DataFrame:
             return agglomeration.agglomerate_cascade(store, **options).networks
         case "sql":
             return statements.run_sql(store.spark, store, **options)
+        case "apply":
+            rows = store.spark.read.parquet(options.pop("rows"))
+            return statements.changes_frame(store.spark, statements.modify(store, rows=rows, **options))
+        case "infer":
+            return inference.infer_networks(store, **options)
         case "check-keys":
             return integrity.check_keys(store)
         case _:

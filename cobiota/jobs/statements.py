@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import warnings
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException, ParseException
@@ -37,6 +38,13 @@ Values = Mapping | Sequence | None
 _ALL_BOUND = object()
 
 
+class _Outcome(NamedTuple):
+    """What a statement that has passed its checks changes by table, and the writes that make it so."""
+
+    counts: dict[str, int]
+    writes: list[Callable[[Change], None]]
+
+
 def run_sql(spark: SparkSession, tables: Tables, statement: str, values: Values = None) -> DataFrame:
     """Run Spark SQL with the seven tables under their own names.
 
@@ -48,7 +56,11 @@ def run_sql(spark: SparkSession, tables: Tables, statement: str, values: Values
         return spark.sql(statement, args=_arguments(values))
     if not isinstance(tables, Store):
         raise Refused("only the tables of a store can be changed")
-    changed = modify(tables, statement, [values])
+    return changes_frame(spark, modify(tables, statement, [values]))
+
+
+def changes_frame(spark: SparkSession, changed: Mapping[str, int]) -> DataFrame:
+    """The counts of :func:`modify` as ``n_changed`` by ``table_name``."""
     return spark.createDataFrame(list(changed.items()), "table_name string, n_changed bigint")
 
 
@@ -103,9 +115,10 @@ def _all_at_once(
         return None
     bound.createOrReplaceTempView(BOUND)
     try:
-        return _run(store, Statement(store.spark, text), _ALL_BOUND)
+        outcome = _worked_out(store, Statement(store.spark, text), _ALL_BOUND)
     except AnalysisException:
         return None
+    return _stored(store, outcome)
 
 
 def _bound_table(
@@ -163,11 +176,24 @@ def _tables_changed(verb: str, name: str) -> set[str]:
 
 def _run(store: Store, parsed: Statement, values: Values) -> dict[str, int]:
     verb, parts = parsed.parts()
-    run = {"insert": _insert, "update": _update, "delete": _delete, "drop": _drop}[verb]
-    return run(store, parts.pop("table").lower(), values, **parts)
+    if verb == "drop":
+        return _drop(store, parts["table"].lower())
+    return _stored(store, _worked_out(store, parsed, values))
+
+
+def _worked_out(store: Store, parsed: Statement, values: Values) -> _Outcome:
+    verb, parts = parsed.parts()
+    work_out = {"insert": _insert, "update": _update, "delete": _delete}[verb]
+    return work_out(store, parts.pop("table").lower(), values, **parts)
 
 
-def _insert(store: Store, name: str, values: Values, columns: list[str], query: str) -> dict[str, int]:
+def _stored(store: Store, outcome: _Outcome) -> dict[str, int]:
+    with store.change() as change:
+        side_by_side(store.spark, *[partial(write, change) for write in outcome.writes])
+    return outcome.counts
+
+
+def _insert(store: Store, name: str, values: Values, columns: list[str], query: str) -> _Outcome:
     types, declared = dict(store[name].dtypes), [field.split()[0] for field in TABLE_SCHEMAS[name].split(",")]
     names, turn = _known_columns(store, name, columns) or declared, [TURN] if values is _ALL_BOUND else []
     typed = [F.expr(column if column in names else "NULL").cast(kind).alias(column) for column, kind in types.items()]
@@ -183,17 +209,16 @@ def _insert(store: Store, name: str, values: Values, columns: list[str], query:
         offered = bound_rows.inserted_rows(store.spark, query, conform)
     new, n_new = measuring(stage, offered.drop(TURN), F.count("*"))
     refuse_faults(screen_rows(name, new, keys_near(store, name, new)))
-    with store.change() as change:
-        store.table(name).append(new, change)
-        if name == "edges":
-            keys = stage(new.select("network_id").distinct())
-            _recount(store, keys, store.table(name).matching(keys).unionByName(new), change)
-    return {name: n_new}
+    writes = [partial(store.table(name).append, new)]
+    if name == "edges":
+        keys = stage(new.select("network_id").distinct())
+        writes.append(partial(_recount, store, keys, store.table(name).matching(keys).unionByName(new)))
+    return _Outcome({name: n_new}, writes)
 
 
 def _update(
     store: Store, name: str, values: Values, alias: str, assignments: list[tuple[str, str]], where: str
-) -> dict[str, int]:
+) -> _Outcome:
     table, targets = store[name], _known_columns(store, name, [target for target, _ in assignments])
     assigned = {target: value for target, (_, value) in zip(targets, assignments)}
     if values is _ALL_BOUND:
@@ -216,12 +241,11 @@ def _update(
     if set(targets) & set(PRIMARY_KEYS.get(name, [])):
         refuse_orphaning(store, name, changed.select("_old.*"), state)
     key = store.table(name).key
-    with store.change() as change:
-        _rewrite(store, name, changed.select(*key).union(changed.select("_old.*").select(*key)), state, change)
-    return {name: n_changed}
+    keys = changed.select(*key).union(changed.select("_old.*").select(*key))
+    return _Outcome({name: n_changed}, _rewrites(store, name, keys, state))
 
 
-def _delete(store: Store, name: str, values: Values, alias: str, where: str) -> dict[str, int]:
+def _delete(store: Store, name: str, values: Values, alias: str, where: str) -> _Outcome:
     if values is _ALL_BOUND:
         marked = bound_rows.deleted_rows(Selection.of(store[name], alias or name, where))
     else:
@@ -235,13 +259,11 @@ def _delete(store: Store, name: str, values: Values, alias: str, where: str) ->
         refuse_orphaning(store, name, gone, remaining)
 
     counts = side_by_side(store.spark, *[store.table(table).matching(doomed[table]).count for table in doomed])
-    with store.change() as change:
-        cascade = [partial(store.table(table).delete, doomed[table], change) for table in doomed]
-        side_by_side(store.spark, partial(_rewrite, store, name, keys, remaining, change), *cascade)
-    return {name: n_gone, **dict(zip(doomed, counts))}
+    cascade = [partial(store.table(table).delete, doomed[table]) for table in doomed]
+    return _Outcome({name: n_gone, **dict(zip(doomed, counts))}, _rewrites(store, name, keys, remaining) + cascade)
 
 
-def _drop(store: Store, name: str, _values: Values, if_exists: bool) -> dict[str, int]:
+def _drop(store: Store, name: str) -> dict[str, int]:
     refuse_orphaning(store, name, store[name])
     n_rows = store[name].count()
     store.table(name).drop()
@@ -257,12 +279,12 @@ def _marked(table: DataFrame, alias: str, where: str, values: Values, assigned:
     return table.sparkSession.sql(query, args=_arguments(values))
 
 
-def _rewrite(store: Store, name: str, keys: DataFrame, state: DataFrame, change: Change) -> None:
-    """Store what ``state`` holds for the studies or networks in ``keys``."""
+def _rewrites(store: Store, name: str, keys: DataFrame, state: DataFrame) -> list[Callable[[Change], None]]:
+    """The writes that store what ``state`` holds for the studies or networks in ``keys``."""
     keys, (key,) = stage(keys.distinct()), keys.columns
     rows = state.join(keys.toDF("_key"), F.col(key).eqNullSafe(F.col("_key")), "left_semi")
-    recount = [partial(_recount, store, keys, rows, change)] if name == "edges" else []
-    side_by_side(store.spark, partial(store.table(name).replace, keys, rows, change), *recount)
+    recount = [partial(_recount, store, keys, rows)] if name == "edges" else []
+    return [partial(store.table(name).replace, keys, rows), *recount]
 
 
 def _recount(store: Store, keys: DataFrame, edges: DataFrame, change: Change) -> None:

@@ -55,7 +55,7 @@ def inserted_in_turn(stored: DataFrame, name: str, query: str, conform: Callable
 
 @dataclass(frozen=True)
 class Selection:
-    """The rows of ``table`` that meet the condition ``where``, in which the table is called ``alias``.
+    """The rows of ``table`` that meet one of some exclusive ``conditions``, in which the table is called ``alias``.
 
     Only the columns in ``read`` matter to the statement. Rows that agree in them are one *version*, named by the
     struct ``_version``, so that repeated stored rows do not multiply with repeated bound rows.
@@ -63,26 +63,35 @@ class Selection:
 
     table: DataFrame
     alias: str
-    where: str
+    conditions: list[str]
     read: list[str]
 
     @classmethod
     def of(cls, table: DataFrame, alias: str, where: str, also: Collection[str] = ()) -> Selection:
-        """The selection whose versions hold the columns that ``where`` and the texts in ``also`` may name."""
+        """The selection whose versions hold the columns that ``where`` and the texts in ``also`` may name.
+
+        Spark finds no join keys inside an OR, as in a match of two ends in either direction. So each side of one
+        gets a join of its own.
+        """
         read = [name for name in table.columns if name in words_of(where, *also)]
-        return cls(table, alias, where or "true", read or table.columns[:1])
+        conditions = [where := f"({where or 'true'}\n)"]
+        if cases := Statement(table.sparkSession, f"SELECT 1 WHERE {where}").cases(BOUND):
+            first, second = cases
+            conditions = [f"{where} AND ({first})", f"{where} AND ({second}) AND ({first}) IS NOT TRUE"]
+        return cls(table, alias, conditions, read or table.columns[:1])
 
     def versions(self) -> DataFrame:
         """The versions that any bound row matches as they are stored."""
         # A semi join stops at the first match, but takes no subquery that looks at both of its sides.
-        join = f", {BOUND} WHERE" if has_subquery(self.where) else f"LEFT SEMI JOIN {BOUND} ON"
-        matched = self.query(self.table, f"SELECT {', '.join(self.read)}", f"{join} ({self.where}\n)")
+        join = f", {BOUND} WHERE" if has_subquery(*self.conditions) else f"LEFT SEMI JOIN {BOUND} ON"
+        select = f"SELECT {', '.join(self.read)}"
+        matched = union_all(self.query(self.table, select, f"{join} {condition}") for condition in self.conditions)
         return matched.distinct().withColumn("_version", F.struct(*self.read))
 
     def matches(self, versions: DataFrame) -> DataFrame:
         """Each of ``versions`` with every bound row, as the struct ``_bound``, that matches it ``_after`` its turn."""
-        later = f", {BOUND} WHERE ({self.where}\n) AND {TURN} > _after"
-        return self.query(versions, f"SELECT {self.alias}.*, struct({BOUND}.*) AS {BOUND}", later)
+        select, join = f"SELECT {self.alias}.*, struct({BOUND}.*) AS {BOUND}", f", {BOUND} WHERE {TURN} > _after AND"
+        return union_all(self.query(versions, select, f"{join} {condition}") for condition in self.conditions)
 
     def query(self, rows: DataFrame, select: str, rest: str = "") -> DataFrame:
         rows.createOrReplaceTempView("_changing")
@@ -106,7 +115,7 @@ def updated_rows(selection: Selection, values: Mapping[str, str], every_step: bo
     each other, and otherwise they are folded in order. Where they can change, or if ``every_step`` is wanted, each
     pass takes every row to its next match. A step is a version ``_after`` a turn, with the struct it came ``_from``.
     """
-    stepwise = every_step or not words_of(selection.where).isdisjoint(values)
+    stepwise = every_step or not words_of(*selection.conditions).isdisjoint(values)
     if words_of(*values.values()).isdisjoint(values) and not stepwise:
         advance = _take_last
     else:

@@ -87,6 +87,21 @@ class Statement:
             return [clauses] if query.getChildCount() == sum(map(bool, clauses)) else None
         return None
 
+    def cases(self, marker: str) -> list[str]:
+        """The sides of the first OR that the WHERE clause requires and that has ``marker`` on both, if there is one."""
+        pending = [where.booleanExpression() for where in self._find("whereClause", "WhereClause")[:1]]
+        while pending:
+            node = _core(pending.pop(0))
+            if _rule(node) == "ParenthesizedExpression":
+                pending.append(node.expression())
+            elif _rule(node) == "LogicalBinary":
+                sides = list(node.booleanExpression())
+                if node.AND():
+                    pending += sides
+                elif all(marker in side.getText() for side in sides):
+                    return list(map(_written, sides))
+        return []
+
     def _find(self, rule: str, *alternatives: str) -> list[JavaObject]:
         nodes = self._trees.findAllRuleNodes(self._root, self._parser.getRuleIndex(rule))
         return [node for node in nodes if _rule(node) in alternatives]

@@ -1,6 +1,7 @@
 """Lists of bound values, against an in-memory SQLite that runs the same statement once for each row."""
 
 import random
+import re
 import sqlite3
 import warnings
 from contextlib import closing, nullcontext
@@ -25,6 +26,7 @@ GIVEN = {
 }
 FEED = [(RNG.randrange(-40, 40) / 8, RNG.choice(["g", "h", None]), RNG.choice("abcx")) for _ in range(30)]
 BY_SOURCE = "WHERE network_id = ? AND source = ?"
+EITHER_WAY = "network_id = :n AND ((source = :a AND target = :b) OR (source = :b AND target = :a))"
 RENAME = "UPDATE networks SET network_id = ? WHERE network_id = ?"
 
 JOINED = {
@@ -43,6 +45,10 @@ JOINED = {
     ),
     "last wins": (f"UPDATE edges SET weight = ? {BY_SOURCE}", FEED),
     "fold": (f"UPDATE edges AS e SET weight = coalesce(e.weight, 1) / 2 - ? * abs(weight) {BY_SOURCE}", FEED),
+    "either direction": (
+        f"UPDATE edges SET weight = coalesce(weight, 0) / 2 + :w WHERE {EITHER_WAY}",
+        [{"w": w, "n": network, "a": a, "b": RNG.choice([*"abc", None])} for w, network, a in FEED * 2],
+    ),
     "moving condition": ("UPDATE edges SET weight = ? WHERE weight = ?", [(3, 0.5), (7.5, 3), (0.5, -1), (9, 8)]),
     "other table": (
         "UPDATE edges SET weight = weight + ? WHERE network_id IN (SELECT network_id FROM networks WHERE study_id = ?)",
@@ -115,6 +121,13 @@ def test_a_hot_row_is_folded_in_bounded_parts_in_the_stated_order(spark, store,
         modify(store, JOINED["fold"][0], table)
 
 
+def test_a_match_in_either_direction_is_joined_on_all_three_columns(spark, capsys):
+    frame(spark, "_turn bigint, n string, a string, b string", [(0, "g", "a", "b")]).createOrReplaceTempView("_bound")
+    edges = frame(spark, "edges", GIVEN["edges"])
+    bound_rows.Selection.of(edges, "edges", EITHER_WAY.replace(":", "_bound.")).versions().explain()
+    assert len(re.findall(r"Join \[network_id#\d+, source#\d+, target#\d+\]", capsys.readouterr().out)) == 2
+
+
 def test_ten_thousand_rows_rewrite_the_table_once(store, monkeypatch):
     written, write = [], Table._write
     monkeypatch.setattr(Table, "_write", lambda table, *rest: written.append(table.name) or write(table, *rest))

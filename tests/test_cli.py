@@ -1,6 +1,7 @@
 """The command line, from raw files to GraphML."""
 
 import json
+import re
 
 import pytest
 
@@ -25,6 +26,9 @@ def test_from_files_to_graphml(spark, tmp_path, capsys):
 
     main(["--output", f"{tmp_path}/ends", store, "sql", "SELECT source FROM edges"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/ends")) == [("Species:s",), ("a",)]
+    main([store, "apply", "INSERT INTO studies VALUES (:source)", f"{tmp_path}/ends", "--order-by", "source"])
+    assert re.search(r"studies\| +2\|", capsys.readouterr().out)
+    main([store, "infer", "--threshold", "0.9", "--studies", "gut"])
     main(["--output", f"{tmp_path}/orphans", store, "check-foreign-keys"])
     assert spark.read.parquet(f"{tmp_path}/orphans").isEmpty()
 

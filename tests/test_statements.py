@@ -114,7 +114,7 @@ def test_a_statement_that_would_break_a_rule_is_refused_whole(untouched, stateme
 
 def test_a_stopped_statement_takes_effect_whole_or_not_at_all(store):
     before, statement = contents(filled(store)), "DELETE FROM networks"
-    with failing(Table, "delete", lambda table: table.name.endswith("networks")), pytest.raises(Stopped):
+    with failing(Table, "_write", lambda table: table.name.endswith("networks")), pytest.raises(Stopped):
         modify(store, statement)
     assert contents(store.open()) == before
     with failing(Table, "_swap_in", lambda table: table.name.endswith("networks")), pytest.raises(Stopped):
