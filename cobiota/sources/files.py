@@ -21,6 +21,7 @@ from cobiota.sources.splits import FAULT, HIDDEN_NAME, Disk, cut_rows
 # A stream works off a backlog in batches of this much for each core.
 BATCH_BYTES_PER_CORE = 128 << 20
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _JSON_START = r"^\s*\{"
 
 
@@ -152,7 +153,7 @@ def watch_files(
 ) -> WatchedFolder:
     """Watch a folder for files of any size. Move a file in once it is complete; each name is taken once."""
     path = HadoopPath(spark, os.fspath(folder))
-    arrivals = file_stream(spark, files_per_batch).format("binaryFile").schema("path string").load(path.pattern)
+    arrivals = file_stream(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(path.pattern)
     # Spark gives a file's name as it would stand in a URI.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return WatchedFolder(arrivals.select(name.alias("file_name")), Disk(path.uri, sizes))

@@ -15,7 +15,7 @@ from cobiota.sources.files import read_files, watch_files
 from cobiota.sources.snapshot import Snapshot
 from cobiota.store import Store, Table
 from cobiota.streaming import aggregates, changelog, imports
-from tests.helpers import Stopped, assert_same_rows, contents, duck, failing, rows_of, write_files
+from tests.helpers import Stopped, assert_same_rows, contents, duck, failing, rows_of, settings, write_files
 from tests.sample_files import MATRICES, NETWORKS, biom
 
 
@@ -105,7 +105,8 @@ def test_a_newer_network_file_leaves_no_old_edges(spark, store, tmp_path):
 )
 def test_a_watched_folder_gives_the_rows_and_report_of_a_load(spark, store, tmp_path, watch, load, options, files):
     folder = write_files(tmp_path / "in {box} 1%", files | {"_hidden.txt": "a b", "50% a+b [1].txt": "a b"})
-    watch(store, watch_files(spark, folder, sizes=Sizes(block=100))).awaitTermination()
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
+        watch(store, watch_files(spark, folder, sizes=Sizes(block=100))).awaitTermination()
     write_files(tmp_path / "in {box} 1%", {"late and empty.txt": ""})
     watch(store, watch_files(spark, folder, sizes=Sizes(block=100))).awaitTermination()
 
