@@ -16,7 +16,7 @@ from cobiota.plans.scratch import stage
 from cobiota.plans.skew import fan_out, lookup, spread
 from cobiota.sources.cutting import Sizes, Syntax
 from cobiota.sources.parsed import faults_of
-from cobiota.sources.splits import FAULT, HIDDEN_NAME, Disk, cut_rows
+from cobiota.sources.splits import FAULT, HIDDEN_NAME, OPENING_BYTES, Disk, cut_rows
 
 # A stream works off a backlog in batches of this much for each core.
 BATCH_BYTES_PER_CORE = 128 << 20
@@ -91,16 +91,19 @@ class RawFiles:
 
     def texts(self, syntax: Syntax = Syntax()) -> Texts:
         """The files without such a fault, the large ones cut where ``syntax`` allows: by default, between lines."""
-        entries = self.entries.where(F.col("fault").isNull()) if self.disk else self.entries
-        is_large = (F.col("length") if self.disk else F.octet_length("content")) > self.sizes.block
+        disk, entries = self.disk, self.entries.where(F.col("fault").isNull()) if self.disk else self.entries
+        length = F.col("length") if disk else F.octet_length("content")
+        is_large = length > self.sizes.block
         small, large = entries.where(~is_large), entries.where(is_large)
-        whole = self.disk.read_whole(small) if self.disk else spread(small.select("file_name", "content"), "file_name")
-        if large.isEmpty():
+        volumes = [F.sum(F.when(chosen, length + OPENING_BYTES)) for chosen in (~is_large, is_large)]
+        in_small, in_large = entries.agg(*volumes).first()
+        whole = disk.read_whole(small, in_small) if disk else spread(small.select("file_name", "content"), "file_name")
+        if not in_large:
             return Texts(whole)
 
-        planned = stage(self.disk.plan_sections(large, syntax) if self.disk else cut_rows(large, syntax, self.sizes))
+        planned = stage(disk.plan_sections(large, in_large, syntax) if disk else cut_rows(large, syntax, self.sizes))
         usable = lookup(planned, faults_of(planned), "file_name", "left_anti")
-        sections = self.disk.read_sections(usable) if self.disk else fan_out(usable, "file_name", "start")
+        sections = disk.read_sections(usable, in_large) if disk else fan_out(usable, "file_name", "start")
         return Texts(whole, sections.select("file_name", "start", "before", "content"), faults_of(planned))
 
 
@@ -110,12 +113,7 @@ def read_files(spark: SparkSession, location: str | os.PathLike, sizes: Sizes =
     if not path.exists():
         raise FileNotFoundError(f"there is no file or folder {path}")
     disk = Disk(path.uri, sizes)
-    return _on_disk(disk, disk.list(spark))
-
-
-def _on_disk(disk: Disk, listed: DataFrame) -> RawFiles:
-    disk, entries = disk.inspect(listed)
-    return RawFiles(entries, disk.sizes, disk)
+    return RawFiles(disk.inspect(disk.list(spark)), sizes, disk)
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -145,7 +143,7 @@ class WatchedFolder:
         is_unannounced = (F.col("length") == 0) | F.col("file_name").rlike(HIDDEN_NAME)
         announced = listed.where(~is_unannounced).join(arrived, "file_name", "left_semi")
         others = listed.where(is_unannounced).join(reported, "file_name", "left_anti")
-        return _on_disk(self.disk, union_all([announced, others]))
+        return RawFiles(self.disk.inspect(union_all([announced, others])), self.disk.sizes, self.disk)
 
 
 def watch_files(

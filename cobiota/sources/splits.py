@@ -60,47 +60,46 @@ def map_rows(rows: DataFrame, convert: Callable[[Rows], Iterable[dict]], schema:
 
 @dataclass(frozen=True)
 class Disk:
-    """The file or folder at ``uri``, as tasks read it. ``n_bytes`` sets how many of them share the work."""
+    """The file or folder at ``uri``, as tasks read it. A method's ``n_bytes`` sets how many share the work."""
 
     uri: str
     sizes: Sizes
-    n_bytes: int = 0
 
     def list(self, spark: SparkSession) -> DataFrame:
         """``file_name``, ``modified_at`` (UTC, in whole milliseconds), ``path`` and ``length`` of every file."""
         return map_rows(spark.range(1, numPartitions=1), partial(_list, self.uri), _LISTED)
 
-    def inspect(self, listed: DataFrame) -> tuple[Disk, DataFrame]:
-        """This disk sized for the listed files, and those files with ``is_json`` and any ``fault`` of their start."""
-        listed, n_bytes = measuring(stage, listed, F.sum(F.col("length") + OPENING_BYTES))
-        sized, is_hidden = Disk(self.uri, self.sizes, n_bytes or 0), F.col("file_name").rlike(HIDDEN_NAME)
+    def inspect(self, listed: DataFrame) -> DataFrame:
+        """The listed files with ``is_json`` and any ``fault`` of their start."""
+        listed, n_bytes = measuring(stage, listed, F.sum(F.least("length", F.lit(self.sizes.block)) + OPENING_BYTES))
+        is_hidden = F.col("file_name").rlike(HIDDEN_NAME)
         schema = f"{_LISTED}, is_json boolean, {FAULT}"
-        inspected = sized._each(listed.where(~is_hidden), ["file_name"], partial(_inspect, self.sizes), schema)
+        inspected = self._each(listed.where(~is_hidden), ["file_name"], n_bytes, partial(_inspect, self.sizes), schema)
         hidden = listed.where(is_hidden).withColumn("fault", first_fault((~is_hidden, *_HIDDEN)))
-        return sized, stage(union_all([inspected, hidden]))
+        return stage(union_all([inspected, hidden]))
 
-    def read_whole(self, entries: DataFrame) -> DataFrame:
+    def read_whole(self, entries: DataFrame, n_bytes: int) -> DataFrame:
         """``file_name`` and ``content`` of each of these small files."""
-        return self._each(entries, ["file_name"], _read_whole, "file_name string, content string")
+        return self._each(entries, ["file_name"], n_bytes, _read_whole, "file_name string, content string")
 
-    def plan_sections(self, entries: DataFrame, syntax: Syntax) -> DataFrame:
+    def plan_sections(self, entries: DataFrame, n_bytes: int, syntax: Syntax) -> DataFrame:
         """Where to cut these large files. Many tasks outline a file's blocks, and one streams through the outlines."""
         key, schema = ["file_name", "offset"], "file_name string, path string, offset bigint, outline string"
         offsets = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(self.sizes.block))
         blocks = entries.select("file_name", "path", F.explode(offsets).alias("offset"))
-        outlines = self._each(blocks, key, partial(_outline, syntax, self.sizes), schema)
+        outlines = self._each(blocks, key, n_bytes, partial(_outline, syntax, self.sizes), schema)
         in_order = outlines.repartition("file_name").sortWithinPartitions(*key)
         schema = f"{_SECTION}, path string, opening string, closing string"
         return map_rows(in_order, partial(_scan, self.uri, syntax, self.sizes), schema)
 
-    def read_sections(self, sections: DataFrame) -> DataFrame:
+    def read_sections(self, sections: DataFrame, n_bytes: int) -> DataFrame:
         """The planned sections with their ``content``."""
         read = partial(_read_section, self.sizes)
-        return self._each(sections, ["file_name", "start"], read, f"{_SECTION}, content string")
+        return self._each(sections, ["file_name", "start"], n_bytes, read, f"{_SECTION}, content string")
 
-    def _each(self, rows: DataFrame, key: list[str], read: Reader, schema: str) -> DataFrame:
+    def _each(self, rows: DataFrame, key: list[str], n_bytes: int | None, read: Reader, schema: str) -> DataFrame:
         """Deal out rows that stand for bytes of a file, and add to each the columns that ``read`` gives."""
-        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, self.n_bytes // BYTES_PER_TASK)
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, (n_bytes or 0) // BYTES_PER_TASK)
         return map_rows(rows.repartition(tasks, *key), partial(_with_open_files, self.uri, read), schema)
 
 
