@@ -2,8 +2,8 @@
 
 Equal shingle sets become one node, and nodes that share a band lie in one bucket. The members of a bucket are not
 paired up. Each first meets a single pivot, which settles a group of near copies of any size in linear work. Where
-a bucket still spans several components, an exact bound rules out most of its members. The rest are regrouped,
-around components or by their rarest shingles, whichever brings fewer together. Those outside a bucket's largest
+a bucket still spans several components, an exact bound rules out most of its members. The rest are regrouped
+around components or, if that brings many together, by their rarest shingles. Those outside a bucket's largest
 component then take turns as pivots and leave, ever more at a time, until it spans one component. So no link that
 comparing all pairs of every bucket would find is lost.
 
@@ -13,8 +13,6 @@ full sets confirm it. Only links that join two components leave a tile.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -23,7 +21,6 @@ from cobiota.llm.minhash import EVIDENCE_COLUMNS, SKETCH_COLUMNS, MinHash
 from cobiota.llm.sieve import Sieve
 from cobiota.llm.stars import star_components
 from cobiota.llm.texts import column, identified, map_slices, unused_name, whole_text
-from cobiota.plans.combine import side_by_side
 from cobiota.plans.scratch import measuring, stage, stage_outcome
 from cobiota.plans.skew import fan_out, lookup
 
@@ -31,6 +28,8 @@ FIRST_PIVOTS = 256
 PIVOT_GROWTH = 16
 TILE_SETS = 128
 TILE_SHINGLES = 1 << 20
+# Finding the rarest shingles of a set shuffles about as much as sending it to this many tiles.
+REGROUPING_SEATS = 8
 
 
 def near_duplicate_classes(
@@ -93,25 +92,31 @@ def _link(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
     reach = _reach(members.select("node", "root", "n_shingles").distinct(), evidence, minhash.percent)
     able = stage(_contested(members, nodes.join(reach, "node")).where("reach >= smallest"))
     # Buckets around one component hold much the same nodes, which then travel once and not once for every band.
-    around_anchors = able.select(F.col("anchor").alias("bucket"), "node").distinct()
-    layouts = [around_anchors, _by_rarest_shingles(able, evidence, minhash.percent)]
-    costed = side_by_side(texts.sparkSession, *[partial(_staged_with_cost, layout, nodes) for layout in layouts])
-    (members, (_, waiting)), n_pivots = min(costed, key=lambda staged: staged[1].cost), FIRST_PIVOTS
-    while waiting:
+    members, work = _staged_with_work(able.select(F.col("anchor").alias("bucket"), "node").distinct(), nodes)
+    if work.seats > REGROUPING_SEATS * work.nodes:
+        regrouped = _staged_with_work(_by_rarest_shingles(able, evidence, minhash.percent), nodes)
+        members, work = min((members, work), regrouped, key=lambda layout: layout[1].seats)
+
+    n_pivots = FIRST_PIVOTS
+    while work.waiting:
         is_drawn = hash_slot(F.col("outsiders"), "node", F.lit(n_pivots)) < n_pivots
         seats = members.withColumn("pivot", (F.col("root") != F.col("anchor")) & is_drawn)
         nodes = _merge(nodes, _confirmed(seats, evidence, minhash))
-        if waiting <= n_pivots:
+        if work.waiting <= n_pivots:
             break
-        members, (_, waiting) = _staged_with_cost(seats.where("NOT pivot"), nodes)
+        members, work = _staged_with_work(seats.where("NOT pivot"), nodes)
         n_pivots *= PIVOT_GROWTH
     return nodes
 
 
-def _staged_with_cost(members: DataFrame, nodes: DataFrame) -> tuple[DataFrame, Row]:
-    """The contested members, with the sets that their tiles would hold at worst and the most outsiders of a bucket."""
-    cost = F.zeroifnull(F.sum(1 + F.col("outsiders") / TILE_SETS)).alias("cost")
-    return measuring(stage, _contested(members, nodes), F.struct(cost, F.max("outsiders")))
+def _staged_with_work(members: DataFrame, nodes: DataFrame) -> tuple[DataFrame, Row]:
+    """The contested members; the ``seats`` in tiles that their ``nodes`` need at worst, and the most ``waiting``."""
+    work = F.struct(
+        F.zeroifnull(F.sum(1 + F.col("outsiders") / TILE_SETS)).alias("seats"),
+        F.approx_count_distinct("node").alias("nodes"),
+        F.max("outsiders").alias("waiting"),
+    )
+    return measuring(stage, _contested(members, nodes), work)
 
 
 def _by_rarest_shingles(members: DataFrame, evidence: DataFrame, percent: int) -> DataFrame:
