@@ -12,14 +12,17 @@ from cobiota.operators.edges import without_loops
 from cobiota.plans.combine import union_all
 from cobiota.plans.scratch import Rolling, measuring, stage
 from cobiota.plans.skew import lookup
+from cobiota.session import fixed_plans
 
-STEPS_PER_WRITE = 4
+STEPS_PER_WRITE = 8
 
 # After this write, and whenever their number has doubled since, the networks that have settled are set aside.
-FIRST_RETIREMENT = 2
+FIRST_RETIREMENT = 1
 
 _H_INDEX = """aggregate(around, named_struct('seen', 0L, 'h', 0L), (so_far, next) -> named_struct(
     'seen', so_far.seen + next.n, 'h', greatest(so_far.h, least(next.estimate, so_far.seen + next.n)))).h"""
+_DROPPED = "core < before"
+_FIRST_NEWS = "array(named_struct('estimate', core, 'n', if(own, 0L, 1L)))"
 _CORRECTION = "array(named_struct('estimate', before, 'n', -1L), named_struct('estimate', core, 'n', 1L))"
 
 
@@ -31,15 +34,15 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     node keeps a tally of those, so only a node that has just dropped needs to send anything.
     """
     with SpreadGraph(without_loops(edges)) as graph:
-        degrees = graph.send(graph.nodes.selectExpr("id", "degree AS core"), echo=True)
-        state = _lowered(degrees, "core AS estimate", "if(own, 0L, 1L) AS n")
+        graph.prepare()
+        state = _lowered(graph.send(graph.nodes.select("id"), "sender_degree AS core", echo=True), _FIRST_NEWS)
         states, settled = Rolling(), []
         for writes in count(1):
             for _ in range(STEPS_PER_WRITE):
-                news = graph.send(state, echo=True, only=F.expr("core < before"))
-                news = news.selectExpr("id", "own", "core", f"if(own, around, {_CORRECTION}) AS entries")
-                state = _lowered(graph.by_receiver(news), "inline(entries)")
-            state, dropped = measuring(states.stage, state, F.expr("count_if(core < before)"))
+                news = graph.send(state, "before", "core", "if(own, around, NULL) AS around", echo=True, only=_DROPPED)
+                state = _lowered(graph.by_receiver(news), f"if(own, around, {_CORRECTION})")
+            with fixed_plans(edges.sparkSession):
+                state, dropped = measuring(states.stage, state, F.expr(f"count_if({_DROPPED})"))
             if not dropped:
                 break
             if writes == FIRST_RETIREMENT << len(settled):
@@ -52,17 +55,18 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 def _without_settled_networks(state: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The state of the networks in which an estimate has just dropped, and the final cores of all others."""
     named = state.join(nodes.select("id", "network_id"), "id")
-    restless = stage(named.where("core < before").select("network_id").distinct())
-    done = stage(lookup(named, restless, "network_id", "left_anti").select("id", "core"))
-    return lookup(named, restless, "network_id", "left_semi").drop("network_id"), done
+    restless = stage(named.where(_DROPPED).selectExpr("network_id", "true AS restless").distinct())
+    marked = lookup(named, restless, "network_id", "left")
+    marked = stage(marked.selectExpr("id", "before", "core", "restless", "if(restless, around, NULL) AS around"))
+    return marked.where("restless").drop("restless"), marked.where("restless IS NULL").select("id", "core")
 
 
-def _lowered(received: DataFrame, *tally: str) -> DataFrame:
-    """The next state, from the ``estimate`` and ``n`` that the expressions of ``tally`` make of each received row.
+def _lowered(received: DataFrame, tally: str) -> DataFrame:
+    """The next state. The expression ``tally`` makes a list of ``estimate`` and ``n`` of each received row.
 
     A node's list has an entry per different estimate ``around`` it, so even a hub's stays short.
     """
-    counted = received.selectExpr("id", "if(own, core, NULL) AS core", *tally).groupBy("id", "estimate")
+    counted = received.selectExpr("id", "if(own, core, NULL) AS core", f"inline({tally})").groupBy("id", "estimate")
     counted = counted.agg(F.expr("sum(n) AS n"), F.expr("max(core) AS core"))
     around = F.expr("sort_array(collect_list(if(n > 0, struct(estimate, n), NULL)), false) AS around")
     return counted.groupBy("id").agg(around, F.expr("max(core) AS before")).selectExpr("*", f"{_H_INDEX} AS core")

@@ -16,6 +16,7 @@ from cobiota.graph.spread import SpreadGraph
 from cobiota.operators.edges import without_loops
 from cobiota.plans.scratch import Rolling, measuring
 from cobiota.plans.skew import lookup
+from cobiota.session import fixed_plans
 
 DAMPING = 0.85
 STEPS_PER_WRITE = 4
@@ -25,24 +26,25 @@ def pagerank(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """Per linked node, its ``degree`` and ``score``. The scores of a network add up to 1."""
     moving = F.count_if(F.abs(F.col("stepped") - F.col("before")) > tolerance * (1 - DAMPING))
     with SpreadGraph(without_loops(edges)) as graph:
-        state = graph.nodes.selectExpr("id", "degree", "1D AS score", "1D AS before")
+        graph.prepare()
+        state = graph.nodes.selectExpr("id", "1D AS score", "1D AS before")
         states, weights, unsettled = Rolling(), _chebyshev_weights(), True
         while unsettled:
             for weight in islice(weights, STEPS_PER_WRITE):
                 state = _step(graph, state, weight)
-            state, unsettled = measuring(states.stage, state, moving)
+            with fixed_plans(edges.sparkSession):
+                state, unsettled = measuring(states.stage, state, moving)
     scored = lookup(graph.nodes.join(state.select("id", "stepped"), "id"), graph.network_sizes(), "network_id")
     return scored.select("network_id", "node", "degree", (F.col("stepped") / F.col("n")).alias("score"))
 
 
 def _step(graph: SpreadGraph, state: DataFrame, weight: float) -> DataFrame:
-    received = graph.send(state.select("id", "degree", "score", "before"), echo=True).groupBy("id")
+    received = graph.send(state, "score / sender_degree AS share", "score", "before", echo=True).groupBy("id")
     gathered = received.agg(
-        F.expr(f"{1 - DAMPING}D + {DAMPING}D * sum(if(own, 0D, score / degree))").alias("stepped"),
-        *[F.expr(f"max(if(own, {name}, NULL))").alias(name) for name in ("degree", "score", "before")],
+        F.expr(f"{1 - DAMPING}D + {DAMPING}D * sum(if(own, 0D, share)) AS stepped"),
+        *[F.expr(f"max(if(own, {name}, NULL)) AS {name}") for name in ("score", "before")],
     )
-    extrapolated = f"before + {weight}D * (stepped - before) AS score"
-    return gathered.selectExpr("id", "degree", "stepped", "score AS before", extrapolated)
+    return gathered.selectExpr("id", "stepped", "score AS before", f"before + {weight}D * (stepped - before) AS score")
 
 
 def _chebyshev_weights() -> Iterator[float]:

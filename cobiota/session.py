@@ -13,11 +13,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Loops and streams run the same stages again and again. These two let them reuse the compiled code.
+    # Loops and streams run the same stages again and again. These three let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
-    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.dataFrameQueryContext.enabled": "false",
+    # An adaptive plan is described anew for the listeners after each of its stages.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -40,3 +44,21 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for key in missing:
             spark.conf.unset(key)
+
+
+@contextmanager
+def fixed_plans(spark: SparkSession) -> Iterator[None]:
+    """For the length of the block, plan each query once and not again after every stage.
+
+    This suits long chains of shuffles that spread their hot keys themselves. It holds for the whole session, so give
+    such work a session of its own if other threads run queries meanwhile.
+    """
+    setting = "spark.sql.adaptive.enabled"
+    was_adaptive = spark.conf.get(setting).lower() == "true"
+    if was_adaptive:
+        spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        if was_adaptive:
+            spark.conf.set(setting, "true")
