@@ -7,9 +7,9 @@ their range, so no task ever sorts a whole shard.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from cobiota.plans.scratch import measuring, stage
 SAMPLES_PER_RANGE = 8
 MAX_RANGES = 1 << 16
 
+_RANGE_START = pa.struct({"range": pa.int32(), "shard": pa.int32(), "slot": pa.int64()})
+
 
 def assign_shards(
     records: DataFrame, shards: int, key: Column, tie: Column, size: Column, ranges_per_shard: int = 128
@@ -45,8 +47,10 @@ def assign_shards(
     starts = records.sparkSession.sparkContext.broadcast(_pack(ranges, total, shards))
 
     def start_of(indexes: pa.Array) -> pa.Array:
-        fields = pa.struct([("range", pa.int32()), ("shard", pa.int32()), ("slot", pa.int64())])
-        return pa.array([(index, *starts.value[index]) for index in indexes.to_pylist()], fields)
+        found = starts.value.take(indexes)
+        if found.null_count:
+            raise ValueError("the records have changed since their ranges were measured")
+        return found
 
     name = unused_name(records, "range_start")
     start = F.col(name)
@@ -90,15 +94,15 @@ def _quantiles(places: DataFrame, target: float, seed: int) -> list[tuple]:
     return chosen
 
 
-def _pack(ranges: list[Row], total: int, shards: int) -> dict[int, tuple[int, int]]:
-    """The shard and first slot of each range. A range goes to the shard that its middle falls in."""
+def _pack(ranges: list[Row], total: int, shards: int) -> pa.StructArray:
+    """The shard and first slot of each range, null for an empty one. A range goes to the shard of its middle."""
     starts, before, slots = {}, 0, [0] * shards
     for each in ranges:
         shard = (2 * before + each.size) * shards // (2 * total)
-        starts[each.range] = shard, slots[shard]
+        starts[each.range] = each.range, shard, slots[shard]
         before += each.size
         slots[shard] += each.rows
-    return starts
+    return pa.array([starts.get(index) for index in range(max(starts, default=0) + 1)], _RANGE_START)
 
 
 def _place(key: object, tie: object) -> tuple:
@@ -106,10 +110,27 @@ def _place(key: object, tie: object) -> tuple:
 
 
 def _range_index(rows: DataFrame, splitters: list[tuple], key: Column, tie: Column) -> Column:
-    shared = rows.sparkSession.sparkContext.broadcast(splitters)
+    """How many splitters lie at or before each row. One that names only a key has the lowest tie, null."""
+    columns = [pa.array([place[n] if n < len(place) else None for place in splitters]) for n in (1, 3)]
+    marks = [np.unique(column.drop_null().to_numpy(zero_copy_only=False)) for column in columns]
+    shared = rows.sparkSession.sparkContext.broadcast((marks, _positions(marks, *columns)))
 
     def search(keys: pa.Array, ties: pa.Array) -> pa.Array:
-        places = map(_place, keys.to_pylist(), ties.to_pylist())
-        return pa.array([bisect_right(shared.value, place) for place in places], pa.int32())
+        marks, cuts = shared.value
+        return pa.array(cuts.searchsorted(_positions(marks, keys, ties), "right"), pa.int32())
 
     return F.arrow_udf(search, "int")(key, tie)
+
+
+def _positions(marks: list[np.ndarray], keys: pa.Array, ties: pa.Array) -> np.ndarray:
+    """One integer for each place, which compares with those of the splitters as the place itself does."""
+    key_marks, tie_marks = marks
+    return _rank(key_marks, keys) * (2 * len(tie_marks) + 2) + _rank(tie_marks, ties)
+
+
+def _rank(marks: np.ndarray, values: pa.Array) -> np.ndarray:
+    """0 for null, an odd number for a value between two of the sorted ``marks``, and an even one for a mark."""
+    known, present = (each.to_numpy(zero_copy_only=False) for each in (values.is_valid(), values.drop_null()))
+    ranks = np.zeros(len(values), np.int64)
+    ranks[known] = 1 + marks.searchsorted(present, "left") + marks.searchsorted(present, "right")
+    return ranks

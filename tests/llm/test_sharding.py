@@ -1,12 +1,14 @@
 import zlib
+from bisect import bisect_right
 from collections import defaultdict
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cobiota.llm import queries
-from cobiota.llm.sharding import assign_shards, write_shards
+from cobiota.llm.sharding import _place, _range_index, assign_shards, write_shards
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.corpus import ODD_ROWS, documents
 
@@ -63,3 +65,16 @@ def test_written_files_are_in_slot_order(spark, tmp_path):
     write_shards(sharded(records, 3), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards").glob("shard=*/*.parquet"))
     assert [n for file in files for n in pq.read_table(file)["id"].to_pylist()] == list(range(299, -1, -1))
+
+
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [("bigint", [-(2**63), -1, 0, 2**63 - 2, 2**63 - 1]), ("string", ["", "a", "a\0", "Ａ", "\U0001f9a0"])],
+)
+def test_searching_whole_arrays_equals_searching_row_by_row(spark, kind, values):
+    rows = list(product([None, *values], repeat=2))
+    records = frame(spark, f"key {kind}, tie {kind}", rows)
+    by_key = [_place(key, None)[:2] for key in (None, values[2])]
+    for splitters in ([], by_key, sorted([*by_key, *(_place(*row) for row in rows[2::13])])):
+        found = records.select("*", _range_index(records, splitters, F.col("key"), F.col("tie")))
+        assert_same_rows(found, [(*row, bisect_right(splitters, _place(*row))) for row in rows])
