@@ -1,5 +1,7 @@
 """The topology of every network at once: hubs, components, cores, modules and centrality.
 
-The iterative measures treat all networks as one graph spread over the cluster (:mod:`cobiota.graph.spread`), and
-pass values along its links until nothing changes. No network has to fit into a task.
+The iterative measures deal networks of bounded size into bundles (:mod:`cobiota.graph.bundles`), which pass one shuffle
+however many steps they need. Larger networks are treated as one graph spread over the cluster
+(:mod:`cobiota.graph.spread`), with values passed along its links until nothing changes. No network has to fit into a
+task.
 """

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobiota.graph.bundles import Bundle, per_node
 from cobiota.graph.spread import SpreadGraph
 from cobiota.operators.edges import without_loops
 from cobiota.plans.combine import union_all
@@ -30,10 +32,32 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """Per linked node, its ``degree`` and ``core``.
 
     The core is the largest k for which the node is in a set whose members all have k neighbours inside it.
-    Estimates start at the degrees and drop to the h-index of the neighbours' estimates (Montresor et al.). Each
-    node keeps a tally of those, so only a node that has just dropped needs to send anything.
     """
-    with SpreadGraph(without_loops(edges)) as graph:
+    return per_node(without_loops(edges), _bundled_cores, _spread_cores, "degree bigint, core int")
+
+
+def _bundled_cores(graph: Bundle) -> dict:
+    """For rising k, peel off the nodes with at most k neighbours left. Each arc is followed once."""
+    left, core, inside = graph.degree.copy(), np.zeros(graph.n, np.int32), np.arange(graph.n)
+    while len(inside):
+        k = left[inside].min()
+        weak = inside[left[inside] == k]
+        while len(weak):
+            core[weak] = k
+            _, partners = graph.leaving(weak)
+            touched, losses = np.unique(partners[core[partners] == 0], return_counts=True)
+            left[touched] -= losses
+            weak = touched[left[touched] <= k]
+        inside = inside[core[inside] == 0]
+    return {"degree": graph.degree, "core": core}
+
+
+def _spread_cores(edges: DataFrame) -> DataFrame:
+    """Estimates start at the degrees and drop to the h-index of the neighbours' estimates (Montresor et al.).
+
+    Each node keeps a tally of those, so only a node that has just dropped needs to send anything.
+    """
+    with SpreadGraph(edges) as graph:
         graph.prepare()
         state = _lowered(graph.send(graph.nodes.select("id"), "sender_degree AS core", echo=True), _FIRST_NEWS)
         states, settled = Rolling(), []
