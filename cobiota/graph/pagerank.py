@@ -7,11 +7,14 @@ no score by more than ``tolerance * (1 - DAMPING)``, each is within ``tolerance`
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobiota.graph.bundles import Bundle, per_node
 from cobiota.graph.spread import SpreadGraph
 from cobiota.operators.edges import without_loops
 from cobiota.plans.scratch import Rolling, measuring
@@ -24,8 +27,24 @@ STEPS_PER_WRITE = 4
 
 def pagerank(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """Per linked node, its ``degree`` and ``score``. The scores of a network add up to 1."""
+    forms = (partial(form, tolerance=tolerance) for form in (_bundled_scores, _spread_scores))
+    return per_node(without_loops(edges), *forms, "degree bigint, score double")
+
+
+def _bundled_scores(graph: Bundle, tolerance: float) -> dict:
+    score = before = np.ones(graph.n)
+    weights = _chebyshev_weights()
+    while True:
+        for weight in islice(weights, STEPS_PER_WRITE):
+            stepped = 1 - DAMPING + DAMPING * np.bincount(graph.tail, (score / graph.degree)[graph.head])
+            score, before = before + weight * (stepped - before), score
+        if np.abs(stepped - before).max() <= tolerance * (1 - DAMPING):
+            return {"degree": graph.degree, "score": stepped / np.bincount(graph.network)[graph.network]}
+
+
+def _spread_scores(edges: DataFrame, tolerance: float) -> DataFrame:
     moving = F.count_if(F.abs(F.col("stepped") - F.col("before")) > tolerance * (1 - DAMPING))
-    with SpreadGraph(without_loops(edges)) as graph:
+    with SpreadGraph(edges) as graph:
         graph.prepare()
         state = graph.nodes.selectExpr("id", "1D AS score", "1D AS before")
         states, weights, unsettled = Rolling(), _chebyshev_weights(), True
