@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return with_components(graph.nodes, graph.links).select("network_id", "node", "component", "component_size")
 
 
+def smallest_reachable(n: int, tail: np.ndarray, head: np.ndarray) -> np.ndarray:
+    """For each of ``n`` numbered nodes, the lowest number in its component. The arcs come in both directions."""
+    root = np.arange(n)
+    while len(tail):
+        np.minimum.at(root, tail, head)
+        while not np.array_equal(root, further := root[root]):
+            root = further
+        apart = root[tail] != root[head]
+        tail, head = root[tail[apart]], root[head[apart]]
+    return root
+
+
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``nodes`` with their ``component`` and ``component_size`` under ``links``, by random contraction.
 

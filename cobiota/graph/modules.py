@@ -8,14 +8,17 @@ that has fallen apart is split into its connected pieces, which can only raise t
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobiota.functions.hashing import hash_slot
+from cobiota.functions.hashing import array_hash_slot, hash_slot
 from cobiota.functions.pairs import both_directions
-from cobiota.graph.components import with_components
+from cobiota.graph.bundles import Bundle, per_node, run_starts
+from cobiota.graph.components import smallest_reachable, with_components
 from cobiota.graph.spread import SpreadGraph
 from cobiota.operators.edges import ENDS, without_loops
 from cobiota.plans.scratch import Rolling, measuring, stage
@@ -24,13 +27,74 @@ from cobiota.plans.skew import lookup
 # Half of the nodes move at first, then a third, a quarter and so on, which ends any swinging back and forth.
 SWEEPS_PER_SLOWDOWN = 16
 
+_Arrays = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def network_modules(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """Per node with a positive link, its ``module``, named after the module's smallest node.
 
     A network has no gain left once the best moves of all its nodes add up to under ``min_gain`` in modularity.
     """
-    graph = SpreadGraph(without_loops(edges).where(F.col("weight") > 0))
+    forms = (partial(form, min_gain=min_gain) for form in (_bundled_modules, _spread_modules))
+    return per_node(without_loops(edges).where(F.col("weight") > 0), *forms, "module string", {"lot": F.xxhash64})
+
+
+def _bundled_modules(graph: Bundle, min_gain: float) -> dict:
+    """Makes the same moves as :func:`_spread_modules`, so a network's modules do not depend on where it is placed."""
+    nodes, arcs = (graph.network, graph.degree, graph.trait("lot")), (graph.tail, graph.head, np.ones_like(graph.tail))
+    membership = np.arange(graph.n)
+    while (module := _settled_in_bundle(nodes, arcs, min_gain)) is not None:
+        (network, strength, lot), (tail, head, weight) = nodes, arcs
+        kept, module = np.unique(module, return_inverse=True)
+        between = module[tail] != module[head]
+        arcs = _summed_arcs(len(kept), module[tail[between]], module[head[between]], weight[between])
+        nodes = network[kept], np.bincount(module, strength), _least_lots(module, lot)[: len(kept)]
+        membership = module[membership]
+    inside = membership[graph.tail] == membership[graph.head]
+    return {"module": graph.names.take(smallest_reachable(graph.n, graph.tail[inside], graph.head[inside]))}
+
+
+def _settled_in_bundle(nodes: _Arrays, arcs: _Arrays, min_gain: float) -> np.ndarray | None:
+    """:func:`_settled` for the network, strength and lot of numbered nodes. Settled networks leave the sweeps."""
+    network, strength, lot = nodes
+    module, all_ends = np.arange(len(lot)), np.bincount(network, strength)[network]
+    to_itself = module, module, np.zeros_like(module)
+    tail, head, weight = (np.concatenate(both, dtype=np.int32) for both in zip(arcs, to_itself))
+    for sweep in count():
+        node, choice, pull = _summed_arcs(len(lot), tail, module[head], weight)
+        stays, starts = choice == module[node], run_starts(node)
+        pull = pull - (strength / all_ends)[node] * (np.bincount(module, strength)[choice] - stays * strength[node])
+        active, most = node[starts], np.maximum.reduceat(pull, starts)
+        gain = 2 * (most - pull[stays]) / all_ends[active]
+        restless = (np.bincount(network[active], gain, network.max() + 1).round(9) >= min_gain)[network]
+        if not restless.any():
+            return module if sweep else None
+        in_turn = array_hash_slot(2 + sweep // SWEEPS_PER_SLOWDOWN, sweep, lot[active]) == 0
+        wanted = np.where(restless[active] & in_turn & (gain > 0), most, np.nan)
+        best = np.flatnonzero(pull == np.repeat(wanted, np.diff(starts, append=len(node))))
+        best = best[np.lexsort((~_least_lots(module, lot)[choice[best]], node[best]))]
+        best = best[run_starts(node[best])]
+        module[node[best]] = choice[best]
+        if not restless[active].all():
+            going_on = restless[tail]
+            tail, head, weight = tail[going_on], head[going_on], weight[going_on]
+
+
+def _summed_arcs(n: int, tail: np.ndarray, head: np.ndarray, weight: np.ndarray) -> _Arrays:
+    keys = tail.astype(np.int64) * n + head
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys := keys[order])
+    return *np.divmod(keys[starts], n), np.add.reduceat(weight[order], starts)
+
+
+def _least_lots(module: np.ndarray, lot: np.ndarray) -> np.ndarray:
+    least = np.full_like(lot, lot.max())
+    np.minimum.at(least, module, lot)
+    return least
+
+
+def _spread_modules(edges: DataFrame, min_gain: float) -> DataFrame:
+    graph = SpreadGraph(edges)
     links = stage(graph.links)
     all_ends = graph.nodes.groupBy("network_id").agg(F.sum("degree").alias("all_ends"))
     # Ties and turns go by a hash of the name, since the numeric ids depend on how the input was partitioned.
