@@ -42,3 +42,18 @@ def test_document_writers_broadcast_neither_rows_nor_ids(spark, tmp_path, writte
     edges = network(spark, LINKS).withColumnRenamed("network_id", "graph")
     gml.write_gml(frame(spark, "graph string, stem string", [("g", "g")]), edges, str(tmp_path))
     assert joins_on("taxon|sample_id|source|target", written_plans) == {"ShuffledHashJoin"}
+
+
+@pytest.fixture
+def reads(spark, monkeypatch):
+    """Sixty counts of twenty samples, in tasks of about ten."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    rows = [("s", f"x{n}", taxon, 2.0) for n in range(20) for taxon in "abc"]
+    counts = frame(spark, "study_id string, sample_id string, taxon string, abundance double", rows)
+    return abundance.valid_reads(counts, counts.select("sample_id", "study_id"), frame(spark, "taxonomy", TAXA))
+
+
+def test_samples_are_summed_in_tasks_of_bounded_size(reads, plan_of):
+    for sums in (abundance.cells(reads), abundance.composition(reads, "genus")):
+        assert "Aggregate" not in plan_of(sums).split("Exchange", 1)[1] and "Broadcast" not in plan_of(sums)
+        assert sums.rdd.getNumPartitions() == 7 and sums.count() == 60
