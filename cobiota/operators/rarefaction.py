@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from cobiota.functions.hashing import hash_slot, slots_for
 from cobiota.operators.abundance import cells
 from cobiota.operators.metadata import SAMPLE_KEY
-from cobiota.plans.scratch import stage
-from cobiota.plans.skew import lookup
+from cobiota.plans.combine import union_all
+from cobiota.plans.scratch import measuring, stage
+from cobiota.plans.skew import in_bounded_tasks, lookup
 
 CELLS_PER_BLOCK = 10_000
 
@@ -22,22 +23,22 @@ def rarefy_counts(reads: DataFrame, depth: int, seed: int = 0, cells_per_block:
 
     Returns each cell's whole ``n_reads`` and how many of them were drawn as ``n_drawn``. The draw is made in
     two stages, first among blocks of a sample's cells and then within each block. That has exactly the same
-    distribution as one draw, and no task needs more than a block of even the richest sample.
+    distribution as one draw, and no draw needs more than a block of even the richest sample.
     """
     whole = cells(reads).select(*SAMPLE_KEY, "taxon", F.floor("abundance").alias("n_reads"))
-    whole = stage(whole.where(F.col("n_reads") > 0))
-    deep_enough = stage(
-        whole.groupBy(*SAMPLE_KEY)
-        .agg(F.sum("n_reads").alias("total"), slots_for(F.count("*"), cells_per_block).alias("blocks"))
-        .where(F.col("total") >= depth)
-    )
+    sample = Window.partitionBy(*SAMPLE_KEY)
+    sizes = {"total": F.sum("n_reads").over(sample), "blocks": slots_for(F.count("*").over(sample), cells_per_block)}
+    deep_enough = whole.where(F.col("n_reads") > 0).withColumns(sizes).where(F.col("total") >= depth).drop("total")
     block_key = [*SAMPLE_KEY, "block"]
-    placed = lookup(whole, deep_enough, SAMPLE_KEY).withColumn("block", hash_slot(F.col("blocks"), "taxon"))
+    placed = deep_enough.withColumn("block", hash_slot(F.col("blocks"), "taxon"))
+    placed, n_cells = measuring(stage, placed, F.count("*"))
 
-    blocks = placed.where(F.col("blocks") > 1).groupBy(*block_key).agg(F.sum("n_reads").alias("n_reads"))
+    split = placed.where(F.col("blocks") > 1)
+    blocks = split.groupBy(*block_key).agg(F.sum("n_reads").alias("n_reads"))
     quotas = _draw_within(blocks, SAMPLE_KEY, "block", F.lit(depth), seed).select(*block_key, "n_drawn")
     quota = F.coalesce("n_drawn", F.lit(depth))
-    return _draw_within(lookup(placed, quotas, block_key, "left"), block_key, "taxon", quota, seed).drop("block")
+    allotted = union_all([placed.where(F.col("blocks") == 1), lookup(split, quotas, block_key, "left")])
+    return _draw_within(in_bounded_tasks(allotted, n_cells, *block_key), block_key, "taxon", quota, seed).drop("block")
 
 
 def _draw_within(rows: DataFrame, group: list[str], item: str, quota: Column, seed: int) -> DataFrame:

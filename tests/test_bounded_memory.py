@@ -57,3 +57,9 @@ def test_samples_are_summed_in_tasks_of_bounded_size(reads, plan_of):
     for sums in (abundance.cells(reads), abundance.composition(reads, "genus")):
         assert "Aggregate" not in plan_of(sums).split("Exchange", 1)[1] and "Broadcast" not in plan_of(sums)
         assert sums.rdd.getNumPartitions() == 7 and sums.count() == 60
+
+
+def test_rarefaction_draws_in_tasks_of_bounded_size(reads):
+    drawn = rarefaction.rarefy_counts(reads, depth=4)
+    assert drawn.rdd.getNumPartitions() == 7
+    assert rows_of(drawn.groupBy("sample_id").sum("n_drawn").drop("sample_id")) == [(4,)] * 20
