@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobiota.functions.pairs import both_directions, ordered_pair
+from cobiota.graph.bundles import Bundle, per_node
 from cobiota.graph.spread import SpreadGraph
 from cobiota.operators.edges import ENDS, without_loops
 from cobiota.plans.scratch import Rolling, measuring, stage
@@ -15,8 +16,7 @@ from cobiota.plans.skew import lookup
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per node, the smallest id it can reach as ``component``, and ``component_size``."""
-    graph = SpreadGraph(edges)
-    return with_components(graph.nodes, graph.links).select("network_id", "node", "component", "component_size")
+    return per_node(edges, _bundled_components, _spread_components, "component string, component_size bigint")
 
 
 def smallest_reachable(n: int, tail: np.ndarray, head: np.ndarray) -> np.ndarray:
@@ -31,6 +31,16 @@ def smallest_reachable(n: int, tail: np.ndarray, head: np.ndarray) -> np.ndarray
     return root
 
 
+def _bundled_components(graph: Bundle) -> dict:
+    root = smallest_reachable(graph.n, graph.tail, graph.head)
+    return {"component": graph.names.take(root), "component_size": np.bincount(root)[root]}
+
+
+def _spread_components(edges: DataFrame) -> DataFrame:
+    graph = SpreadGraph(edges)
+    return with_components(graph.nodes, graph.links).select("network_id", "node", "component", "component_size")
+
+
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``nodes`` with their ``component`` and ``component_size`` under ``links``, by random contraction.
 
