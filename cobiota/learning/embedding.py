@@ -9,7 +9,7 @@ from cobiota.functions.numbers import sign_of
 from cobiota.functions.pairs import both_directions
 from cobiota.operators.edges import with_label, without_loops
 from cobiota.plans.scratch import stage
-from cobiota.plans.skew import lookup
+from cobiota.plans.skew import shuffled_lookup
 from cobiota.schema import Rank
 
 # Partners are described at coarse ranks, because these recur across studies where genera seldom do.
@@ -29,8 +29,9 @@ def embed_labels(edges: DataFrame, taxonomy: DataFrame, rank: Rank | str) -> Dat
     views = without_loops(edges).select("study_id", sign_of("weight").alias("sign"), both_directions())
     kinds = F.array(*[F.xxhash64(F.lit(context.name), context.column) for context in CONTEXT_RANKS]).alias("kinds")
     partners = taxonomy.select("study_id", F.col("taxon").alias("partner"), kinds)
+    labelled = with_label(views, taxonomy.hint("shuffle_hash"), rank, "node", "label")
     counts = stage(
-        lookup(with_label(views, taxonomy, rank, "node", "label"), partners, ["study_id", "partner"])
+        shuffled_lookup(labelled, partners, ["study_id", "partner"])
         .select("label", "sign", F.explode("kinds").alias("kind"))
         .groupBy("label", F.xxhash64("kind", "sign").alias("context"))
         .count()

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cobiota.learning import embedding, signs
+from cobiota.learning import embedding
 from cobiota.operators import abundance, rarefaction
 from cobiota.plans import skew
 from cobiota.sinks import biom, gml
@@ -63,3 +63,8 @@ def test_rarefaction_draws_in_tasks_of_bounded_size(reads):
     drawn = rarefaction.rarefy_counts(reads, depth=4)
     assert drawn.rdd.getNumPartitions() == 7
     assert rows_of(drawn.groupBy("sample_id").sum("n_drawn").drop("sample_id")) == [(4,)] * 20
+
+
+def test_embedding_does_not_broadcast_the_taxonomy(spark, written_plans):
+    assert embedding.embed_labels(network(spark, LINKS), frame(spark, "taxonomy", TAXA), "genus").count() == 3
+    assert joins_on("node|partner", written_plans) == {"ShuffledHashJoin"}
