@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobiota.functions.lineage import derived_network_id, rank_of_derived
+from cobiota.functions.lineage import base_of_derived, derived_network_id, rank_of_derived
 from cobiota.jobs.deletions import delete_networks
 from cobiota.operators.agglomerate import Agglomeration, agglomerate, resume_cascade
 from cobiota.operators.edges import ENDS, canonicalize_edges, choose_networks, select_networks
@@ -46,7 +46,8 @@ def agglomerate_networks(
     """Contract the named networks, or all that are not derived ones, straight to a rank and store the result."""
     run = _Run(store, networks, [Rank.of(rank)], _method(signed, "step"), replace)
     edges = select_networks(of_networks(store, "edges", networks), run.bases)
-    run.keep([agglomerate(edges, _original_taxa(store), rank, signed)])
+    with unless_set(store.spark, JOIN_IN_BUCKETS):
+        run.keep([agglomerate(edges, _original_taxa(store), rank, signed)])
     return run.outcome(resumed=False)
 
 
@@ -81,7 +82,7 @@ class _Run:
     """The names that one job may derive, and what it has stored under them."""
 
     def __init__(self, store: Store, networks: Sequence[str] | None, ranks: list[Rank], method: str, replace: bool):
-        self._store, self.method, self._steps = store.open(), method, []
+        self._store, self.method, self._steps, self._changes = store.open(), method, [], []
         listed = of_networks(store, "networks", networks)
         bases = choose_networks(listed, networks) if networks else listed.where(F.col("base_id").isNull())
         self.bases = stage(bases.select("network_id", "study_id"))
@@ -107,17 +108,22 @@ class _Run:
         if self._n_taken:
             rows = {name: lookup(each, self._free, "network_id", "left_semi") for name, each in rows.items()}
         rows["taxonomy"] = made.taxa.join(store["taxonomy"], ["study_id", "taxon"], "left_anti")
+        writes = {name: store.table(name).append for name in rows} | {"edges": store.table("edges").append_in_place}
         with store.change() as change:
-            side_by_side(store.spark, *[partial(store.table(name).append, rows[name], change) for name in rows])
+            side_by_side(store.spark, *[partial(writes[name], rows[name], change) for name in rows])
         self._steps += steps
+        self._changes.append(change)
 
     def outcome(self, resumed: bool) -> Derived:
         columns = ["base_id", "network_id", "study_id", "node_num", "edge_num"]
         ours = self._store["networks"].where(F.col("method") == self.method).join(self._names, "network_id")
         status = F.when(F.col("taken"), "stored_earlier").otherwise("stored").alias("status")
         networks = [stage((ours if resumed else ours.where("NOT taken")).select(*columns, status))]
-        stored = lookup(self._store["edges"], networks[0], "network_id")
-        edges = [stored.select("base_id", "network_id", *ENDS, "weight", "status")]
+        added = self._store.table("edges").added_by(self._changes)
+        stored = [added.withColumns({"base_id": base_of_derived("network_id"), "status": F.lit("stored")})]
+        if resumed and self._n_taken:
+            stored.append(lookup(self._store["edges"], networks[0].where("status != 'stored'"), "network_id"))
+        edges = [rows.select("base_id", "network_id", *ENDS, "weight", "status") for rows in stored]
         refused = self._names.where("taken").select("network_id", F.lit("name_taken").alias("status"))
         for step in self._steps if self._n_taken else []:
             networks.append(step.networks.join(refused, "network_id"))
