@@ -72,3 +72,10 @@ def test_a_merged_taxon_is_listed_whichever_lot_needs_it(spark, monkeypatch):
     monkeypatch.setattr(agglomerate, "hash_slot", lambda slots, *_keys: slots)
     step = agglomerate.agglomerate(network(spark, LINKS), *tables(spark, "taxonomy"), "genus")
     assert rows_of(step.taxa.select("study_id", "taxon")) == [("s", "Genus:G"), ("s", "Genus:H")]
+
+
+def test_a_lineage_names_its_nodes_where_they_lie(spark, written):
+    steps = list(agglomerate.cascade(network(spark, LINKS, "g_1"), *tables(spark, "taxonomy"), "genus"))
+    lineage = agglomerate.network_lineage(*tables(spark, "networks"), steps)
+    assert rows_of(lineage.select("tax_rank", "node_num", "edge_num")) == [("Genus", 2, 1), ("Species", None, None)]
+    assert ["Exchange" in plan for plan in written if "degree#" in plan] == [False, False]
