@@ -2,10 +2,13 @@
 
 import re
 
+import numpy as np
 import pytest
 
 from cobiota.jobs.agglomeration import agglomerate_cascade
+from cobiota.learning import neighbours
 from cobiota.operators import agglomerate
+from cobiota.operators.abundance import valid_reads
 from tests.helpers import assert_same_rows, frame, network, rows_of
 
 TAXA = [(name, "s", "K", "P", "C", "O", "F", genus, None) for name, genus in zip("abc", "GGH")]
@@ -79,3 +82,19 @@ def test_a_lineage_names_its_nodes_where_they_lie(spark, written):
     lineage = agglomerate.network_lineage(*tables(spark, "networks"), steps)
     assert rows_of(lineage.select("tax_rank", "node_num", "edge_num")) == [("Genus", 2, 1), ("Species", None, None)]
     assert ["Exchange" in plan for plan in written if "degree#" in plan] == [False, False]
+
+
+def test_samples_pass_few_pivots_without_a_shuffle_and_many_with_the_same_result(spark, written, monkeypatch):
+    points = np.random.default_rng(0).random((200, 4))
+    rows = [(str(n % 50), str(n), str(family), share) for (n, family), share in np.ndenumerate(points)]
+    reads = frame(spark, "study_id string, sample_id string, family string, abundance double", rows)
+    found = rows_of(neighbours.nearest_samples(reads, "family", k=2, probes=2, tile=32))
+    assert len(found) == 400 and shuffles_by("seeker_tile", written) == 1
+    monkeypatch.setattr(neighbours, "SHARED_ENTRIES", 0)
+    assert_same_rows(neighbours.nearest_samples(reads, "family", k=2, probes=2, tile=32), found)
+
+
+def test_reads_are_dealt_by_sample_once(spark):
+    reads = valid_reads(*tables(spark, "counts", "samples", "taxonomy"))
+    # One shuffle is that of the samples themselves.
+    assert shuffles_by("sample_id", [plan_of(reads)]) == 2 and reads.count() == 9
