@@ -12,7 +12,7 @@ from cobiota.operators.edges import annotate_edges
 from cobiota.plans.combine import union_all
 from cobiota.plans.scratch import stage
 from cobiota.plans.skew import lookup
-from cobiota.queries.inputs import listed_edges, weak_pairs
+from cobiota.queries.inputs import stored_edges, weak_pairs
 from cobiota.schema import TABLE_SCHEMAS, Rank, Tables
 from cobiota.sources.snapshot import Snapshot
 from cobiota.store import Store
@@ -94,7 +94,7 @@ def upsert_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     given = Snapshot(spark, data_dir)
     store = Store.trial(spark).restore(given, ["networks", "edges"])
     merged = updates.upsert_edges(store, given["edge_feed"])
-    untouched = lookup(listed_edges(store), merged.select("network_id").distinct(), "network_id", "left_anti")
+    untouched = lookup(stored_edges(store), merged.select("network_id").distinct(), "network_id", "left_anti")
     return merged.unionByName(untouched.drop("study_id").withColumn("origin", F.lit("kept")))
 
 
@@ -186,13 +186,13 @@ def curate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     given = Snapshot(spark, data_dir)
     store = Store.trial(spark).restore(given, ["networks", "edges", "taxonomy"])
     curation.remove_pairs(store, weak_pairs(given))
-    pairs = merging.first_edge_pairs(listed_edges(store), store["taxonomy"], Rank.Genus)
+    pairs = merging.first_edge_pairs(stored_edges(store), store["taxonomy"], Rank.Genus)
     curation.merge_edges(store, pairs, Rank.Genus)
-    curation.merge_nodes(store, merging.label_groups(listed_edges(store), store["taxonomy"], Rank.Genus), Rank.Genus)
+    curation.merge_nodes(store, merging.label_groups(stored_edges(store), store["taxonomy"], Rank.Genus), Rank.Genus)
 
     updates.recount(store, store["networks"].where(F.col("edge_num").isNull()))
-    networks = store["networks"].select("network_id", "node_num", "edge_num")
-    edges = annotate_edges(listed_edges(store), store["taxonomy"], Rank.Genus, "left").drop("study_id")
+    networks = stage(store["networks"].select("network_id", "node_num", "edge_num"))
+    edges = annotate_edges(stored_edges(store), store["taxonomy"], Rank.Genus, "left").drop("study_id")
     edges = edges.withColumnsRenamed({"source_label": "source_genus", "target_label": "target_genus"})
     return union_all([networks.where(F.col("edge_num") == 0), lookup(edges, networks, "network_id")])
 

@@ -9,6 +9,7 @@ from cobiota.jobs.agglomeration import agglomerate_cascade
 from cobiota.learning import neighbours
 from cobiota.operators import agglomerate
 from cobiota.operators.abundance import valid_reads
+from cobiota.queries.inputs import stored_edges
 from tests.helpers import assert_same_rows, frame, network, rows_of
 
 TAXA = [(name, "s", "K", "P", "C", "O", "F", genus, None) for name, genus in zip("abc", "GGH")]
@@ -98,3 +99,9 @@ def test_reads_are_dealt_by_sample_once(spark):
     reads = valid_reads(*tables(spark, "counts", "samples", "taxonomy"))
     # One shuffle is that of the samples themselves.
     assert shuffles_by("sample_id", [plan_of(reads)]) == 2 and reads.count() == 9
+
+
+def test_stored_edges_meet_few_networks_without_a_shuffle(store):
+    edges = stored_edges(holding(store, "networks", "edges"))
+    assert not shuffles_by("network_id", [plan_of(edges)])
+    assert rows_of(edges) == [("g_1", "s", *link) for link in LINKS]
