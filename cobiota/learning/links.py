@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from cobiota.functions.hashing import held_out
 from cobiota.functions.pairs import both_directions, ordered_pair
 from cobiota.operators.edges import EDGE_KEY, ENDS, without_loops
 from cobiota.plans.combine import union_all
-from cobiota.plans.scratch import stage
-from cobiota.plans.skew import fan_out, lookup, tiled_pairs, top_per_group
+from cobiota.plans.placement import Bucketed, Placement
+from cobiota.plans.sizing import by_group_size
+from cobiota.plans.skew import in_bounded_tasks, tiled_pairs, top_per_group
 
 # Nodes with more neighbours than this are hubs: their neighbours are not all paired up.
 HUB_DEGREE = 64
@@ -20,43 +23,57 @@ _UNIT = 2**36
 
 def evaluate_link_suggestions(edges: DataFrame, top: int = 10) -> DataFrame:
     """Hide an eighth of each network's links, suggest links from the rest, and flag each ``hit``."""
+    return by_group_size(partial(_evaluated, top=top), "network_id", [without_loops(edges).select(*EDGE_KEY)])
+
+
+def _evaluated(edges: DataFrame, top: int, placement: Placement) -> DataFrame:
     is_hidden = held_out(F.concat_ws("|", *ENDS), sixteenths=2)
-    links = stage(without_loops(edges).select(*EDGE_KEY).distinct().withColumn("hit", is_hidden))
-    suggested = suggest_links(links.where(~F.col("hit")).drop("hit"), top)
-    return suggested.join(links.where("hit"), EDGE_KEY, "left").fillna(False, ["hit"]).select(*suggested.columns, "hit")
+    links = placement.stage(edges.distinct().withColumn("hit", is_hidden))
+    suggested = suggest_links(links.where(~F.col("hit")).drop("hit"), top, placement=placement)
+    flagged = placement.lookup(suggested, links.where("hit"), EDGE_KEY, "left")
+    return flagged.fillna(False, ["hit"]).select(*suggested.columns, "hit")
 
 
-def suggest_links(links: DataFrame, top: int = 10, hub_degree: int = HUB_DEGREE) -> DataFrame:
+def suggest_links(
+    links: DataFrame, top: int = 10, hub_degree: int = HUB_DEGREE, placement: Placement = Placement()
+) -> DataFrame:
     """The ``top`` unlinked pairs of each network by the resource allocation index (Zhou, Lü and Zhang).
 
     ``links`` holds each pair of different nodes once, smaller end first. A pair scores ``1 / degree`` for each
     neighbour it shares. The ranking is exact, yet the neighbours of a hub are not all paired up: the pairs
     found through the other nodes set a bar, and a hub only pairs the neighbours that could still clear it.
     """
+    stage, lookup = placement.stage, placement.lookup
     arcs = links.select("network_id", both_directions())
     degrees = stage(arcs.groupBy("network_id", "node").agg(F.count("*").alias("degree")))
-    arcs = lookup(arcs, degrees, ["network_id", "node"]).withColumn("credit", F.expr(f"{_UNIT} div degree"))
-    at_hubs = stage(arcs.where(F.col("degree") > hub_degree))
+    credit = F.expr(f"{_UNIT} div degree").alias("credit")
+    hubs = stage(degrees.where(F.col("degree") > hub_degree).select("network_id", "node", credit))
+    at_hubs = stage(lookup(arcs, hubs, ["network_id", "node"]))
     # The reach of a node is what it would score with a partner that shared all its hubs.
     reach = at_hubs.groupBy("network_id", "partner").agg(F.sum("credit").alias("reach"))
     near_hubs = stage(lookup(at_hubs, reach, ["network_id", "partner"]))
-    partial = stage(_scores_through(arcs.where(F.col("degree") <= hub_degree), links))
+    elsewhere = lookup(arcs, hubs, ["network_id", "node"], "left_anti").dropna()
+    if not isinstance(placement, Bucketed):
+        elsewhere = in_bounded_tasks(elsewhere, 2 * links.count(), "network_id", "node")
+    scored = stage(_scores_through(elsewhere, links))
 
     # A first choice: the best pairs without hubs, the likeliest around each hub, and enough to fill the list.
     likeliest = top_per_group(near_hubs, ["network_id", "node"], [F.desc("reach"), "partner"], top + 1)
-    seeds = [_best(partial, top), _hub_pairs(likeliest), _loneliest_pairs(degrees, partial, top)]
-    first_choice = stage(_best(_full_scores(union_all(seeds), links, at_hubs), top))
+    seeds = [_best(scored, top), _hub_pairs(likeliest), _loneliest_pairs(degrees, scored, top, placement)]
+    first_choice = stage(_best(_full_scores(union_all(seeds), links, at_hubs, placement), top))
 
-    # Hubs can add no more to a pair than the smaller reach of its two ends.
+    # Hubs can add no more to a pair than the smaller reach of its two ends, and so than the network's longest.
     bars = first_choice.groupBy("network_id").agg(F.min("score").alias("bar"))
-    hopeful = lookup(partial, bars, "network_id")
+    longest = near_hubs.groupBy("network_id").agg(F.max("reach").alias("longest"))
+    bars = stage(lookup(bars, longest, ["network_id"]))
+    hopeful = lookup(scored, bars, ["network_id"]).where("score + longest > bar")
     for end in ENDS:
         hopeful = lookup(hopeful, reach.toDF("network_id", end, f"{end}_reach"), ["network_id", end])
     challengers = [
         hopeful.where(F.col("score") + F.least("source_reach", "target_reach") > F.col("bar")),
-        _hub_pairs(lookup(near_hubs, bars, "network_id").where(F.col("reach") > F.col("bar"))),
+        _hub_pairs(lookup(near_hubs, bars, ["network_id"]).where(F.col("reach") > F.col("bar"))),
     ]
-    contenders = _full_scores(union_all(challengers), links, at_hubs).union(first_choice.drop("link_rank"))
+    contenders = _full_scores(union_all(challengers), links, at_hubs, placement).union(first_choice.drop("link_rank"))
     return _best(contenders.distinct(), top).select("network_id", "link_rank", *ENDS)
 
 
@@ -66,15 +83,13 @@ def _best(scored: DataFrame, top: int) -> DataFrame:
 
 def _scores_through(arcs: DataFrame, links: DataFrame) -> DataFrame:
     """What unlinked pairs score through nodes of bounded degree, whose lists of neighbours are therefore short."""
-    lists = fan_out(arcs, "network_id", "node").groupBy("network_id", "node", "credit").agg(
-        F.sort_array(F.collect_list("partner")).alias("partners")
+    lists = arcs.groupBy("network_id", "node").agg(
+        F.sort_array(F.collect_list("partner")).alias("partners"), F.expr(f"{_UNIT} div count(*)").alias("credit")
     )
     firsts = lists.select("*", F.posexplode("partners").alias("place", "source"))
     pairs = firsts.withColumn("target", F.explode(F.slice("partners", F.col("place") + 2, F.size("partners"))))
-    scores = union_all([pairs.select(*EDGE_KEY, "credit"), links]).groupBy(*EDGE_KEY).agg(
-        F.sum("credit").alias("score"), F.bool_or(F.col("credit").isNull()).alias("linked")
-    )
-    return scores.where(~F.col("linked")).drop("linked")
+    scores = pairs.groupBy(*EDGE_KEY).agg(F.sum("credit").alias("score"))
+    return scores.join(links.hint("shuffle_hash"), EDGE_KEY, "left_anti")
 
 
 def _hub_pairs(arcs: DataFrame) -> DataFrame:
@@ -82,25 +97,25 @@ def _hub_pairs(arcs: DataFrame) -> DataFrame:
     return pairs.select("network_id", F.col("a.partner").alias("source"), F.col("b.partner").alias("target"))
 
 
-def _loneliest_pairs(degrees: DataFrame, scored: DataFrame, top: int) -> DataFrame:
+def _loneliest_pairs(degrees: DataFrame, scored: DataFrame, top: int, placement: Placement) -> DataFrame:
     """For networks short of scored pairs, the pairs that touch their ``2 * top`` least linked nodes.
 
     Either each of these nodes lacks a link, which makes ``top`` unlinked pairs, or no other node lacks one.
     """
     supplied = scored.groupBy("network_id").count().where(F.col("count") >= top)
-    nodes = lookup(degrees, supplied, "network_id", "left_anti")
+    nodes = placement.lookup(degrees, supplied, ["network_id"], "left_anti")
     loneliest = top_per_group(nodes, ["network_id"], ["degree", "node"], 2 * top)
     sources = nodes.select("network_id", F.col("node").alias("source"))
-    pairs = lookup(sources, loneliest.select("network_id", F.col("node").alias("target")), "network_id")
+    pairs = placement.lookup(sources, loneliest.select("network_id", F.col("node").alias("target")), ["network_id"])
     return without_loops(pairs).withColumns(ordered_pair())
 
 
-def _full_scores(candidates: DataFrame, links: DataFrame, at_hubs: DataFrame) -> DataFrame:
+def _full_scores(candidates: DataFrame, links: DataFrame, at_hubs: DataFrame, placement: Placement) -> DataFrame:
     """Each unlinked candidate once, with what it gets from the hubs it shares added to its ``score``."""
     once = candidates.groupBy(*EDGE_KEY).agg(F.zeroifnull(F.max("score")).alias("score"))
-    pairs = stage(once.join(links, EDGE_KEY, "left_anti"))
-    walks = lookup(pairs, at_hubs.withColumnRenamed("partner", "source"), ["network_id", "source"])
+    pairs = placement.stage(placement.lookup(once, links, EDGE_KEY, "left_anti"))
+    walks = placement.lookup(pairs, at_hubs.withColumnRenamed("partner", "source"), ["network_id", "source"])
     to_targets = at_hubs.withColumnRenamed("partner", "target")
-    closed = lookup(walks, to_targets, ["network_id", "node", "target"], "left_semi")
+    closed = placement.lookup(walks, to_targets, ["network_id", "node", "target"], "left_semi")
     parts = pairs.select(*EDGE_KEY, "score").union(closed.select(*EDGE_KEY, "credit"))
     return parts.groupBy(*EDGE_KEY).agg(F.sum("score").alias("score"))

@@ -7,8 +7,10 @@ import pytest
 
 from cobiota.jobs.agglomeration import agglomerate_cascade
 from cobiota.learning import neighbours
+from cobiota.learning.links import evaluate_link_suggestions
 from cobiota.operators import agglomerate
 from cobiota.operators.abundance import valid_reads
+from cobiota.plans import sizing
 from cobiota.queries.inputs import stored_edges
 from tests.helpers import assert_same_rows, frame, network, rows_of
 
@@ -105,3 +107,12 @@ def test_stored_edges_meet_few_networks_without_a_shuffle(store):
     edges = stored_edges(holding(store, "networks", "edges"))
     assert not shuffles_by("network_id", [plan_of(edges)])
     assert rows_of(edges) == [("g_1", "s", *link) for link in LINKS]
+
+
+def test_links_are_scored_in_buckets_and_alike_when_spread(spark, written, monkeypatch):
+    edges = network(spark, [(f"n{n}", f"n{(n + step) % 12}", 1.0) for n in range(12) for step in (1, 3)])
+    found = rows_of(evaluate_link_suggestions(edges))
+    (scoring,) = [plan for plan in written if "collect_list" in plan]
+    assert len(found) == 10 and "Exchange" not in scoring
+    monkeypatch.setattr(sizing, "BUCKET_ROWS", 5)
+    assert rows_of(evaluate_link_suggestions(edges)) == found
