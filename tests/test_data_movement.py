@@ -116,3 +116,9 @@ def test_links_are_scored_in_buckets_and_alike_when_spread(spark, written, monke
     assert len(found) == 10 and "Exchange" not in scoring
     monkeypatch.setattr(sizing, "BUCKET_ROWS", 5)
     assert rows_of(evaluate_link_suggestions(edges)) == found
+
+
+def test_an_unsigned_cascade_merges_links_where_they_lie(spark, written):
+    *_, step = agglomerate.cascade(network(spark, LINKS), *tables(spark, "taxonomy"), "genus", signed=False)
+    assert rows_of(step.edges) == [("g", "Genus_g", "Genus:G", "Genus:H", None)]
+    assert not shuffles_by("source_group", written)
