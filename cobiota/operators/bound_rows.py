@@ -99,8 +99,11 @@ class Selection:
 
     def with_outcomes(self, outcomes: DataFrame) -> DataFrame:
         """The whole table with the columns of its version's outcome, and ``_hits`` of 0 where there is none."""
-        rows = lookup(self.table.withColumn("_version", F.struct(*self.read)), stage(outcomes), "_version", "left")
-        return rows.fillna(0, ["_hits"]).drop("_version")
+        keys = {f"_version_{name}": F.col("_version")[name] for name in self.read}
+        outcomes = stage(outcomes.withColumns(keys).drop("_version"))
+        same = F.expr(" AND ".join(f"{name} <=> _version_{name}" for name in self.read))
+        # The checks, the rewrite and the recount all read these rows, and would each shuffle the table again.
+        return stage(self.table.join(outcomes, same, "left").fillna(0, ["_hits"]).drop(*keys))
 
 
 def deleted_rows(selection: Selection) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from cobiota.jobs.agglomeration import agglomerate_cascade
+from cobiota.jobs.statements import modify
 from cobiota.learning import neighbours
 from cobiota.learning.links import evaluate_link_suggestions
 from cobiota.operators import agglomerate
@@ -122,3 +123,9 @@ def test_an_unsigned_cascade_merges_links_where_they_lie(spark, written):
     *_, step = agglomerate.cascade(network(spark, LINKS), *tables(spark, "taxonomy"), "genus", signed=False)
     assert rows_of(step.edges) == [("g", "Genus_g", "Genus:G", "Genus:H", None)]
     assert not shuffles_by("source_group", written)
+
+
+def test_a_table_meets_the_outcome_of_its_bound_rows_once(store, written):
+    modify(holding(store, "networks", "edges"), "DELETE FROM edges WHERE source = ?", [["a"], ["d"]])
+    assert rows_of(store["edges"].drop("feed_id")) == [("g_1", "b", "c", 0.25)]
+    assert len(joins_on(r"_version\w*", written)) == 1
