@@ -9,6 +9,7 @@ from cobiota.jobs.agglomeration import agglomerate_cascade
 from cobiota.jobs.statements import modify
 from cobiota.learning import neighbours
 from cobiota.learning.links import evaluate_link_suggestions
+from cobiota.learning.signs import predict_edge_signs
 from cobiota.operators import agglomerate
 from cobiota.operators.abundance import valid_reads
 from cobiota.plans import sizing
@@ -129,3 +130,9 @@ def test_a_table_meets_the_outcome_of_its_bound_rows_once(store, written):
     modify(holding(store, "networks", "edges"), "DELETE FROM edges WHERE source = ?", [["a"], ["d"]])
     assert rows_of(store["edges"].drop("feed_id")) == [("g_1", "b", "c", 0.25)]
     assert len(joins_on(r"_version\w*", written)) == 1
+
+
+def test_signs_are_predicted_without_broadcasting_lineages_or_evidence(spark, written):
+    found = predict_edge_signs(network(spark, [*LINKS, ("a", "unknown", None)]), *tables(spark, "taxonomy"))
+    assert "Broadcast" not in "".join([*written, plan_of(found)])
+    assert rows_of(found.select("source", "target", "predicted")) == [("a", "c", 1), ("a", "unknown", 1), ("b", "c", 1)]
