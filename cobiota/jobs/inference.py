@@ -8,12 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobiota.operators.abundance import cells, valid_reads
+from cobiota.operators.abundance import cells, positive_counts, valid_reads
 from cobiota.operators.edges import ENDS, recount_networks
 from cobiota.operators.inference import correlated_taxa
 from cobiota.operators.metadata import sample_keys
 from cobiota.plans.combine import side_by_side
+from cobiota.plans.placement import Placement
 from cobiota.plans.scratch import stage
+from cobiota.plans.sizing import by_group_size
 from cobiota.store import Store
 
 METHOD = "pearson"
@@ -42,9 +44,15 @@ def infer_networks(
     if taken := foreign.join(names, "network_id", "left_semi").head():
         raise ValueError(f"the network {taken.network_id!r} is stored and was not inferred; choose another prefix")
 
-    taxa = chosen("taxonomy").dropDuplicates(["study_id", "taxon"])
-    links = correlated_taxa(cells(valid_reads(chosen("counts"), chosen("samples"), taxa)), sizes, threshold)
-    edges = stage(links.select(name, "study_id", *ENDS, "weight"))
+    def correlate(
+        counts: DataFrame, samples: DataFrame, taxa: DataFrame, sizes: DataFrame, placement: Placement
+    ) -> DataFrame:
+        reads = valid_reads(counts, samples, taxa.dropDuplicates(["study_id", "taxon"]), placement)
+        return correlated_taxa(cells(reads), sizes, threshold, placement=placement)
+
+    given = [positive_counts(chosen("counts")), chosen("samples"), chosen("taxonomy"), sizes]
+    links = by_group_size(correlate, "study_id", [rows.dropna(subset="study_id") for rows in given])
+    edges = links.select(name, "study_id", *ENDS, "weight")
     networks = recount_networks(sizes.select(name, "study_id", F.lit(METHOD).alias("method")), edges)
     with store.change() as change:
         tables = {"edges": edges, "networks": networks}

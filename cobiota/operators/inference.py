@@ -24,14 +24,17 @@ from cobiota.operators.abundance import TAXON_KEY
 from cobiota.operators.metadata import SAMPLE_KEY
 from cobiota.plans.combine import union_all
 from cobiota.plans.numbering import number_rows
-from cobiota.plans.scratch import stage
-from cobiota.plans.skew import fan_out, lookup
+from cobiota.plans.placement import Placement
+from cobiota.plans.scratch import measuring
+from cobiota.plans.skew import in_bounded_tasks
 
 BLOCK_TAXA = 256
 SLICE_SAMPLES = 8192
 WEIGHT_DECIMALS = 9
 
 _TILE = ["study_id", "block_a", "block_b"]
+# This many cells or taxa in a list take about the room of one plain row.
+_ENTRIES_PER_ROW = 4
 _ROUNDING = 10.0**-WEIGHT_DECIMALS
 
 
@@ -41,6 +44,7 @@ def correlated_taxa(
     threshold: float,
     block_taxa: int = BLOCK_TAXA,
     slice_samples: int = SLICE_SAMPLES,
+    placement: Placement = Placement(),
 ) -> DataFrame:
     """``study_id``, ``source < target`` and ``weight`` of all pairs that correlate at least as far as ``threshold``.
 
@@ -49,14 +53,17 @@ def correlated_taxa(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"a threshold lies above 0 and is at most 1, not {threshold}")
-    least = threshold - _ROUNDING
-    cells = stage(lookup(cells, studies, "study_id"))
+    least, stage, lookup = threshold - _ROUNDING, placement.stage, placement.lookup
+    cells = stage(lookup(cells, studies, ["study_id"]))
     taxa = stage(_blocked_taxa(cells, least, block_taxa))
     entry = F.struct("slot", ((F.col("abundance") - F.col("floor")) / F.col("spread")).alias("value"))
     in_blocks = lookup(cells, taxa, TAXON_KEY).groupBy(*SAMPLE_KEY, "block")
-    vectors = stage(in_blocks.agg(F.collect_list(entry).alias("cells")))
+    vectors = stage(in_blocks.agg(F.collect_list(entry).alias("cells"), F.count("*").alias("n")))
     shared = lookup(_side(vectors, "a"), _side(vectors, "b"), SAMPLE_KEY).where("block_a <= block_b")
-    sizes = stage(shared.groupBy(*_TILE).agg(slots_for(F.count("*"), slice_samples).alias("slices")))
+    n_cells = F.sum(F.col("n_a") + F.col("n_b")).alias("n_cells")
+    sizes = shared.groupBy(*_TILE).agg(slots_for(F.count("*"), slice_samples).alias("slices"), n_cells)
+    totals = F.struct(F.count_if(F.col("slices") > 1), F.zeroifnull(F.sum(F.col("n_cells") + 2 * block_taxa)))
+    sizes, (n_crowded, n_entries) = measuring(stage, sizes, totals)
 
     def multiply(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = sum(_products(batch, block_taxa) for batch in batches)
@@ -65,16 +72,19 @@ def correlated_taxa(
     def strong_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _strong_pairs(batches, block_taxa, least)
 
-    # Two blocks that share very many samples are multiplied in slices, and only the slices' products meet.
-    crowded = sizes.where("slices > 1")
-    sliced = lookup(shared, crowded, _TILE).withColumn("slice", hash_slot(F.col("slices"), "sample_id"))
-    schema = "study_id string, block_a bigint, block_b bigint, products binary"
-    parts = [
-        sliced.groupBy(*_TILE, "slice").applyInArrow(multiply, schema),
-        lookup(shared, crowded, _TILE, "left_anti").drop("sample_id"),
-        _tiles(taxa, sizes),
-    ]
-    tiles = fan_out(union_all(parts), *_TILE).groupBy(*_TILE)
+    shared = shared.drop("n_a", "n_b")
+    parts = [shared.drop("sample_id")]
+    if n_crowded:
+        # Two blocks that share very many samples are multiplied in slices, and only the slices' products meet.
+        crowded = sizes.where("slices > 1").drop("n_cells")
+        sliced = lookup(shared, crowded, _TILE).withColumn("slice", hash_slot(F.col("slices"), "sample_id"))
+        schema = "study_id string, block_a bigint, block_b bigint, products binary"
+        parts = [
+            sliced.groupBy(*_TILE, "slice").applyInArrow(multiply, schema),
+            lookup(shared, crowded, _TILE, "left_anti").drop("sample_id"),
+        ]
+    rows = union_all([*parts, _tiles(taxa, sizes, placement).withColumn("products", F.lit(None).cast("binary"))])
+    tiles = in_bounded_tasks(rows, n_entries // _ENTRIES_PER_ROW, *_TILE).groupBy(*_TILE)
     links = tiles.applyInArrow(strong_pairs, "study_id string, source string, target string, weight double")
     rounded = links.withColumns({**ordered_pair(), "weight": F.round("weight", WEIGHT_DECIMALS)})
     return rounded.where(F.abs("weight") >= threshold)
@@ -109,19 +119,20 @@ def _blocked_taxa(cells: DataFrame, least: float, block_taxa: int) -> DataFrame:
 
 
 def _side(blocks: DataFrame, side: str) -> DataFrame:
-    return blocks.withColumnsRenamed({name: f"{name}_{side}" for name in ("block", "cells", "taxa")})
+    return blocks.withColumnsRenamed({name: f"{name}_{side}" for name in ("block", "cells", "n", "taxa")})
 
 
-def _tiles(taxa: DataFrame, sharing: DataFrame) -> DataFrame:
+def _tiles(taxa: DataFrame, sharing: DataFrame, placement: Placement) -> DataFrame:
     """The pairs of blocks to compare, with their taxa: those ``sharing`` a sample, and the widespread with all."""
     members = F.sort_array(F.collect_list(F.struct("slot", "taxon", "level"))).alias("taxa")
     blocks = taxa.groupBy("study_id", "block").agg(members)
     widespread = taxa.where("NOT is_patchy").select("study_id", "block").distinct()
     last = taxa.groupBy("study_id").agg(F.max("block").alias("last"))
-    with_all = lookup(widespread, last, "study_id").select("study_id", "block", F.explode(F.sequence("block", "last")))
+    widespread = placement.lookup(widespread, last, ["study_id"])
+    with_all = widespread.select("study_id", "block", F.explode(F.sequence("block", "last")))
     tiles = sharing.select(*_TILE).union(with_all).distinct()
     for side in "ab":
-        tiles = lookup(tiles, _side(blocks, side), ["study_id", f"block_{side}"])
+        tiles = placement.lookup(tiles, _side(blocks, side), ["study_id", f"block_{side}"])
     return tiles
 
 

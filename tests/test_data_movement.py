@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from cobiota.jobs.agglomeration import agglomerate_cascade
+from cobiota.jobs.inference import infer_networks
 from cobiota.jobs.statements import modify
 from cobiota.learning import neighbours
 from cobiota.learning.links import evaluate_link_suggestions
@@ -136,3 +137,11 @@ def test_signs_are_predicted_without_broadcasting_lineages_or_evidence(spark, wr
     found = predict_edge_signs(network(spark, [*LINKS, ("a", "unknown", None)]), *tables(spark, "taxonomy"))
     assert "Broadcast" not in "".join([*written, plan_of(found)])
     assert rows_of(found.select("source", "target", "predicted")) == [("a", "c", 1), ("a", "unknown", 1), ("b", "c", 1)]
+
+
+def test_counts_become_vectors_in_buckets_and_alike_when_spread(store, written, monkeypatch):
+    expected = [("inferred_s", "s", *link) for link in [("a", "b", 1.0), ("a", "c", -1.0), ("b", "c", -1.0)]]
+    assert_same_rows(infer_networks(holding(store, "studies", "counts", "samples", "taxonomy")), expected)
+    assert not shuffles_by("sample_id", [plan for plan in written if "abundance#" in plan])
+    monkeypatch.setattr(sizing, "BUCKET_ROWS", 5)
+    assert_same_rows(infer_networks(store), expected)
