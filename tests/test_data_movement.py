@@ -14,7 +14,7 @@ from cobiota.learning.signs import predict_edge_signs
 from cobiota.operators import agglomerate
 from cobiota.operators.abundance import valid_reads
 from cobiota.plans import sizing
-from cobiota.queries.agglomeration import write_graphml
+from cobiota.queries.agglomeration import agglomerate_signed, write_graphml
 from cobiota.queries.inputs import stored_edges
 from tests.helpers import assert_same_rows, frame, network, rows_of
 
@@ -151,3 +151,8 @@ def test_counts_become_vectors_in_buckets_and_alike_when_spread(store, written,
 def test_genus_networks_are_written_without_shuffling_their_links(spark, untidy_dir, written):
     assert not write_graphml(spark, untidy_dir).isEmpty()
     assert not shuffles_by("source_group", written)
+
+
+def test_a_single_rank_is_contracted_in_buckets_too(spark, untidy_dir, written):
+    edges = agglomerate_signed(spark, untidy_dir)
+    assert not edges.isEmpty() and not shuffles_by("source_group", [*written, plan_of(edges)])
