@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobiota.functions.pairs import ordered_pair, swapped_where
-from cobiota.operators.abundance import TAXON_KEY, composition, reads_by_word, study_sizes
+from cobiota.operators.abundance import TAXON_KEY, composition, positive_counts, reads_by_word, study_sizes
 from cobiota.operators.edges import ENDS, without_loops
 from cobiota.operators.metadata import SAMPLE_KEY, sample_keys
+from cobiota.plans.placement import Placement
 from cobiota.plans.scratch import stage
+from cobiota.plans.sizing import by_group_size
 from cobiota.plans.skew import lookup
 from cobiota.schema import Rank
 
@@ -49,23 +51,35 @@ def edge_abundance_correlation(
     instead of single samples, and starts from its rarer taxon, so a ubiquitous hub costs each of its partners
     no more than that partner's own blocks.
     """
-    values = reads_by_word(counts, samples, "number").agg(F.sum("abundance").alias("x"))
+    tables = [
+        positive_counts(counts).select(*TAXON_KEY, "sample_id", "abundance"),
+        samples.select(*SAMPLE_KEY),
+        taxonomy.select(*TAXON_KEY),
+        without_loops(edges).select("study_id", *ENDS),
+    ]
+    return by_group_size(_linked_correlations, "study_id", [rows.dropna(subset="study_id") for rows in tables])
+
+
+def _linked_correlations(
+    counts: DataFrame, samples: DataFrame, taxonomy: DataFrame, links: DataFrame, placement: Placement
+) -> DataFrame:
+    values = reads_by_word(counts, samples, "number", placement=placement).agg(F.sum("abundance").alias("x"))
     by_sample = F.map_from_entries(F.collect_list(F.struct("number", "x")))
-    blocks = stage(values.groupBy(*TAXON_KEY, "word").agg(by_sample.alias("x")))
-    taxa = stage(taxonomy.select(*TAXON_KEY).join(_taxon_summaries(blocks, samples), TAXON_KEY, "left"))
+    blocks = placement.stage(values.groupBy(*TAXON_KEY, "word").agg(by_sample.alias("x")))
+    taxa = placement.stage(placement.lookup(taxonomy, _taxon_summaries(blocks, samples, placement), TAXON_KEY, "left"))
 
-    pairs = without_loops(edges).select("study_id", *ENDS).distinct()
+    pairs = links.distinct()
     for end in ENDS:
         at_end = taxa.toDF("study_id", end, f"{end}_present", f"{end}_total", f"{end}_spread")
-        pairs = lookup(pairs, at_end, ["study_id", end])
+        pairs = placement.lookup(pairs, at_end, ["study_id", end])
     pairs = pairs.withColumns(swapped_where(F.col("source_present") > F.col("target_present"))).select(
         "study_id",
         *ENDS,
         (F.col("source_total") * F.col("target_total")).alias("by_chance"),
         (F.col("source_spread") * F.col("target_spread")).alias("spreads"),
     )
-    met = lookup(pairs, blocks.toDF("study_id", "source", "word", "x"), ["study_id", "source"], "left")
-    met = lookup(met, blocks.toDF("study_id", "target", "word", "y"), ["study_id", "target", "word"], "left")
+    met = placement.lookup(pairs, blocks.toDF("study_id", "source", "word", "x"), ["study_id", "source"], "left")
+    met = placement.lookup(met, blocks.toDF("study_id", "target", "word", "y"), ["study_id", "target", "word"], "left")
 
     products = F.aggregate("shared", F.lit(0.0), lambda total, i: total + F.col("x")[i] * F.col("y")[i])
     correlation = _pearson(F.zeroifnull(F.sum("products")) - F.max("by_chance"), F.max("spreads"))
@@ -77,10 +91,10 @@ def edge_abundance_correlation(
     )
 
 
-def _taxon_summaries(blocks: DataFrame, samples: DataFrame) -> DataFrame:
+def _taxon_summaries(blocks: DataFrame, samples: DataFrame, placement: Placement) -> DataFrame:
     """Each ``total`` is divided by the root of n, so that two multiply to the sum of products expected by chance."""
     moments = blocks.select(*TAXON_KEY, F.explode("x")).groupBy(*TAXON_KEY).agg(*_sparse_moments("value"))
-    return lookup(moments, study_sizes(sample_keys(samples)), "study_id").select(
+    return placement.lookup(moments, study_sizes(sample_keys(samples)), ["study_id"]).select(
         *TAXON_KEY,
         "present",
         (F.col("mean") * F.col("present") / F.sqrt("n")).alias("total"),

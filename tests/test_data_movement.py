@@ -13,6 +13,7 @@ from cobiota.learning.links import evaluate_link_suggestions
 from cobiota.learning.signs import predict_edge_signs
 from cobiota.operators import agglomerate
 from cobiota.operators.abundance import valid_reads
+from cobiota.operators.correlation import edge_abundance_correlation
 from cobiota.plans import sizing
 from cobiota.queries.agglomeration import agglomerate_signed, write_graphml
 from cobiota.queries.inputs import stored_edges
@@ -156,3 +157,12 @@ def test_genus_networks_are_written_without_shuffling_their_links(spark, untidy_
 def test_a_single_rank_is_contracted_in_buckets_too(spark, untidy_dir, written):
     edges = agglomerate_signed(spark, untidy_dir)
     assert not edges.isEmpty() and not shuffles_by("source_group", [*written, plan_of(edges)])
+
+
+def test_links_meet_their_cells_in_buckets_and_alike_when_spread(spark, written, monkeypatch):
+    given = *tables(spark, "counts", "samples", "taxonomy"), network(spark, LINKS)
+    found, expected = edge_abundance_correlation(*given), [("s", taxon, "c", 3, -1.0) for taxon in "ab"]
+    assert not shuffles_by("word", [*written, plan_of(found)])
+    assert_same_rows(found, expected)
+    monkeypatch.setattr(sizing, "BUCKET_ROWS", 5)
+    assert_same_rows(edge_abundance_correlation(*given), expected)
