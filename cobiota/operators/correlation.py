@@ -9,13 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobiota.functions.pairs import ordered_pair, swapped_where
-from cobiota.operators.abundance import TAXON_KEY, composition, positive_counts, reads_by_word, study_sizes
+from cobiota.operators.abundance import (
+    TAXON_KEY,
+    composition,
+    positive_counts,
+    reads_by_word,
+    study_sizes,
+    with_sample_facts,
+)
 from cobiota.operators.edges import ENDS, without_loops
 from cobiota.operators.metadata import SAMPLE_KEY, sample_keys
 from cobiota.plans.placement import Placement
 from cobiota.plans.scratch import stage
 from cobiota.plans.sizing import by_group_size
-from cobiota.plans.skew import lookup
 from cobiota.schema import Rank
 
 
@@ -107,8 +113,8 @@ def gradient_correlation(reads: DataFrame, measurements: DataFrame, rank: Rank |
 
     ``measurements`` has one ``value`` per sample. A label's share is 0 where it is absent.
     """
-    shares = stage(lookup(composition(reads, rank), measurements, SAMPLE_KEY))
-    gradient = measurements.join(shares, SAMPLE_KEY, "left_semi").agg(*_sparse_moments("value")).first()
+    shares = stage(with_sample_facts(composition(reads, rank), measurements))
+    gradient = shares.select(*SAMPLE_KEY, "value").distinct().agg(*_sparse_moments("value")).first()
     gradient_spread = None if gradient.level in (True, None) else (gradient.variance * gradient.present) ** 0.5
 
     co_deviation = F.sum(F.col("share") * (F.col("value") - F.lit(gradient.mean))).alias("co_deviation")

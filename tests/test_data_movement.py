@@ -13,7 +13,7 @@ from cobiota.learning.links import evaluate_link_suggestions
 from cobiota.learning.signs import predict_edge_signs
 from cobiota.operators import agglomerate
 from cobiota.operators.abundance import valid_reads
-from cobiota.operators.correlation import edge_abundance_correlation
+from cobiota.operators.correlation import edge_abundance_correlation, gradient_correlation
 from cobiota.plans import sizing
 from cobiota.queries.agglomeration import agglomerate_signed, write_graphml
 from cobiota.queries.inputs import stored_edges
@@ -166,3 +166,10 @@ def test_links_meet_their_cells_in_buckets_and_alike_when_spread(spark, written,
     assert_same_rows(found, expected)
     monkeypatch.setattr(sizing, "BUCKET_ROWS", 5)
     assert_same_rows(edge_abundance_correlation(*given), expected)
+
+
+def test_shares_are_neither_sorted_nor_broadcast_to_meet_a_gradient(spark, written):
+    reads = valid_reads(*tables(spark, "counts", "samples", "taxonomy"))
+    ph = frame(spark, "study_id string, sample_id string, value double", zip("sss", "xyz", [5.0, 6.0, 7.0]))
+    assert_same_rows(gradient_correlation(reads, ph, "genus"), [("G", 3, 1.0), ("H", 3, -1.0)])
+    assert set(joins_on("sample_id", written)) == {"ShuffledHashJoin"}
