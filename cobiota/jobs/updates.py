@@ -13,7 +13,7 @@ from cobiota.operators.edges import EDGE_KEY, ENDS, canonicalize_edges, recount_
 from cobiota.operators.integrity import screen_feed, screen_rows
 from cobiota.plans.combine import side_by_side, union_all
 from cobiota.plans.scratch import stage
-from cobiota.plans.skew import lookup
+from cobiota.plans.skew import lookup, shuffled_lookup
 from cobiota.schema import GENERATIONS, TABLE_SCHEMAS
 from cobiota.store import Store
 
@@ -86,12 +86,14 @@ def upsert_edges(store: Store, feed: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("weight", "feed_id"), F.struct("sent_at", "feed_id")).alias("latest")
     winners = stage(canonicalize_edges(good).groupBy(*EDGE_KEY).agg(latest).select(*EDGE_KEY, "latest.*"))
 
-    changed = winners.select("network_id").distinct()
+    changed = stage(winners.select("network_id").distinct())
     stored = canonicalize_edges(store.table("edges").matching(changed))
-    known = lookup(stored, winners, EDGE_KEY, "left_semi").select(*EDGE_KEY, F.lit("updated").alias("origin"))
-    written = winners.join(known.distinct(), EDGE_KEY, "left").fillna("inserted", ["origin"])
-    kept = lookup(stored, winners, EDGE_KEY, "left_anti").withColumn("origin", F.lit("kept"))
-    merged = stage(kept.unionByName(written))
+    updated = winners.select(*EDGE_KEY, F.lit("updated").alias("origin"))
+    stored = stage(shuffled_lookup(stored, updated, EDGE_KEY, "left").fillna("kept", ["origin"]))
+    known = stored.where("origin = 'updated'").select(*EDGE_KEY, "origin").dropDuplicates(EDGE_KEY)
+    written = winners.join(known.hint("shuffle_hash"), EDGE_KEY, "left").fillna("inserted", ["origin"])
+    kept = stored.where("origin = 'kept'")
+    merged = kept.unionByName(stage(written))
 
     networks = store.table("networks")
     with store.change() as change:

@@ -94,7 +94,8 @@ def upsert_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     given = Snapshot(spark, data_dir)
     store = Store.trial(spark).restore(given, ["networks", "edges"])
     merged = updates.upsert_edges(store, given["edge_feed"])
-    untouched = lookup(stored_edges(store), merged.select("network_id").distinct(), "network_id", "left_anti")
+    changed = stage(merged.select("network_id").distinct())
+    untouched = lookup(stored_edges(store), changed, "network_id", "left_anti")
     return merged.unionByName(untouched.drop("study_id").withColumn("origin", F.lit("kept")))
 
 

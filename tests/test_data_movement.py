@@ -1,6 +1,7 @@
 """The rows of small networks and studies are shuffled once, and large ones give the same results when spread."""
 
 import re
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from cobiota.jobs.agglomeration import agglomerate_cascade
 from cobiota.jobs.inference import infer_networks
 from cobiota.jobs.statements import modify
+from cobiota.jobs.updates import upsert_edges
 from cobiota.learning import neighbours
 from cobiota.learning.links import evaluate_link_suggestions
 from cobiota.learning.signs import predict_edge_signs
@@ -173,3 +175,11 @@ def test_shares_are_neither_sorted_nor_broadcast_to_meet_a_gradient(spark, writt
     ph = frame(spark, "study_id string, sample_id string, value double", zip("sss", "xyz", [5.0, 6.0, 7.0]))
     assert_same_rows(gradient_correlation(reads, ph, "genus"), [("G", 3, 1.0), ("H", 3, -1.0)])
     assert set(joins_on("sample_id", written)) == {"ShuffledHashJoin"}
+
+
+def test_stored_edges_meet_the_winners_of_a_feed_once(store, written):
+    sent = datetime(2025, 1, 1)
+    feed = frame(store.spark, "edge_feed", [(n, "g_1", end, "a", 0.9, sent, sent) for n, end in enumerate("bc")])
+    merged = upsert_edges(holding(store, "networks", "edges"), feed).drop("network_id")
+    assert rows_of(merged) == [("a", "b", 0.9, "inserted"), ("a", "c", 0.9, "updated"), ("b", "c", 0.25, "kept")]
+    assert joins_on("_lookup_source", written) == ["ShuffledHashJoin"]
