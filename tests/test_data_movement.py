@@ -14,7 +14,7 @@ from cobiota.learning import neighbours
 from cobiota.learning.links import evaluate_link_suggestions
 from cobiota.learning.signs import predict_edge_signs
 from cobiota.operators import agglomerate
-from cobiota.operators.abundance import valid_reads
+from cobiota.operators.abundance import habitat_profiles, valid_reads
 from cobiota.operators.correlation import edge_abundance_correlation, gradient_correlation
 from cobiota.plans import sizing
 from cobiota.queries.agglomeration import agglomerate_signed, write_graphml
@@ -183,3 +183,10 @@ def test_stored_edges_meet_the_winners_of_a_feed_once(store, written):
     merged = upsert_edges(holding(store, "networks", "edges"), feed).drop("network_id")
     assert rows_of(merged) == [("a", "b", 0.9, "inserted"), ("a", "c", 0.9, "updated"), ("b", "c", 0.25, "kept")]
     assert joins_on("_lookup_source", written) == ["ShuffledHashJoin"]
+
+
+def test_shares_are_neither_sorted_nor_broadcast_to_meet_habitats(spark):
+    habitats = frame(spark, "study_id string, sample_id string, habitat string", [("s", "x", "soil")])
+    found = habitat_profiles(valid_reads(*tables(spark, "counts", "samples", "taxonomy")), habitats, "genus")
+    assert set(joins_on("sample_id", [plan_of(found)])) == {"ShuffledHashJoin"}
+    assert_same_rows(found, [("soil", "G", 1, 0.3), ("soil", "H", 1, 0.7)])
