@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cobiota.functions.hashing import learning_split
 from cobiota.learning.features import hashed_vectors, label_vectors, vocabulary
 from cobiota.learning.ordination import principal_coordinates
+from cobiota.operators.abundance import with_sample_facts
 from cobiota.operators.metadata import SAMPLE_KEY
 from cobiota.plans.scratch import stage
 from cobiota.plans.skew import lookup
@@ -29,7 +30,7 @@ MAX_ITERATIONS = 10_000
 
 
 def _examples(reads: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    examples = hashed_vectors(reads, FEATURE_RANKS, FEATURE_SIZE).drop("sparse").join(labels, SAMPLE_KEY, "left")
+    examples = with_sample_facts(hashed_vectors(reads, FEATURE_RANKS, FEATURE_SIZE).drop("sparse"), labels, "left")
     return stage(examples.withColumn("split", learning_split(F.col(label), F.concat_ws("/", *SAMPLE_KEY))))
 
 

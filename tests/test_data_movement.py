@@ -12,6 +12,7 @@ from cobiota.jobs.statements import modify
 from cobiota.jobs.updates import upsert_edges
 from cobiota.learning import neighbours
 from cobiota.learning.links import evaluate_link_suggestions
+from cobiota.learning.samples import classify_habitat
 from cobiota.learning.signs import predict_edge_signs
 from cobiota.operators import agglomerate
 from cobiota.operators.abundance import habitat_profiles, valid_reads
@@ -190,3 +191,10 @@ def test_shares_are_neither_sorted_nor_broadcast_to_meet_habitats(spark):
     found = habitat_profiles(valid_reads(*tables(spark, "counts", "samples", "taxonomy")), habitats, "genus")
     assert set(joins_on("sample_id", [plan_of(found)])) == {"ShuffledHashJoin"}
     assert_same_rows(found, [("soil", "G", 1, 0.3), ("soil", "H", 1, 0.7)])
+
+
+def test_vectors_are_neither_sorted_nor_broadcast_to_meet_labels(spark, written):
+    habitats = frame(spark, "study_id string, sample_id string, habitat string", [("s", "x", "soil")])
+    found = classify_habitat(valid_reads(*tables(spark, "counts", "samples", "taxonomy")), habitats)
+    assert rows_of(found.select("sample_id", "habitat")) == [("x", "soil"), ("y", None), ("z", None)]
+    assert set(joins_on("sample_id", written)) == {"ShuffledHashJoin"}
