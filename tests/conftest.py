@@ -5,6 +5,7 @@ import pytest
 
 from cobiota.session import build_session
 from cobiota.store import Store
+from tests.helpers import plan_of
 from tests.untidy import write_untidy_snapshot
 
 JVM_OPTIONS = (
@@ -52,3 +53,12 @@ def untidy_dir(tmp_path_factory):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store")).create()
+
+
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The plans of all DataFrames that are written while the test runs."""
+    plans, kind = [], type(spark.range(0))
+    writer = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda rows: plans.append(plan_of(rows)) or writer(rows)))
+    return plans

@@ -48,6 +48,10 @@ def duck(data_dir, statement):
         return connection.sql(statement).fetchall()
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(rows):
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
 

@@ -4,7 +4,6 @@ import re
 from datetime import datetime
 
 import numpy as np
-import pytest
 
 from cobiota.jobs.agglomeration import agglomerate_cascade
 from cobiota.jobs.inference import infer_networks
@@ -20,7 +19,7 @@ from cobiota.operators.correlation import edge_abundance_correlation, gradient_c
 from cobiota.plans import sizing
 from cobiota.queries.agglomeration import agglomerate_signed, write_graphml
 from cobiota.queries.inputs import stored_edges
-from tests.helpers import assert_same_rows, frame, network, rows_of
+from tests.helpers import assert_same_rows, frame, network, plan_of, rows_of
 
 TAXA = [(name, "s", "K", "P", "C", "O", "F", genus, None) for name, genus in zip("abc", "GGH")]
 LINKS = [("a", "c", 0.5), ("b", "c", 0.25)]
@@ -43,10 +42,6 @@ def holding(store, *names):
     return store.restore(dict(zip(names, tables(store.spark, *names))), names)
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def shuffles_by(column, plans):
     return len(re.findall(rf"Exchange hashpartitioning\(.*\b{column}#", "\n".join(plans)))
 
@@ -55,15 +50,6 @@ def joins_on(column, plans):
     return re.findall(rf"(\w+Join) \[.*\b{column}#", "\n".join(plans))
 
 
-@pytest.fixture
-def written(spark, monkeypatch):
-    """The plans of all DataFrames that are written while the test runs."""
-    plans, kind = [], type(spark.range(0))
-    writer = kind.write.fget
-    monkeypatch.setattr(kind, "write", property(lambda rows: plans.append(plan_of(rows)) or writer(rows)))
-    return plans
-
-
 def test_a_cascade_stores_and_returns_its_edges_without_a_shuffle(store, written):
     derived = agglomerate_cascade(holding(store, "networks", "edges", "taxonomy"), "genus").edges
     assert rows_of(derived) == [("g_1", "Genus_g_1", "Genus:G", "Genus:H", 1.0, "stored")]
