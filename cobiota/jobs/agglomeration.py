@@ -19,7 +19,7 @@ from cobiota.jobs.deletions import delete_networks
 from cobiota.operators.agglomerate import Agglomeration, agglomerate, resume_cascade
 from cobiota.operators.edges import ENDS, canonicalize_edges, choose_networks, select_networks
 from cobiota.plans.combine import consume_behind, side_by_side, union_all
-from cobiota.plans.placement import JOIN_IN_BUCKETS
+from cobiota.plans.placement import DENSE_FILES, JOIN_IN_BUCKETS, SMALL_TASKS
 from cobiota.plans.scratch import measuring, stage
 from cobiota.plans.skew import lookup
 from cobiota.schema import Rank
@@ -29,6 +29,8 @@ from cobiota.store import Store, of_networks
 # A cascade stores this many ranks at a time, and on a failure those that it has computed.
 RANKS_PER_WRITE = 4
 
+_SETTINGS = JOIN_IN_BUCKETS | SMALL_TASKS | DENSE_FILES
+
 
 class Derived(NamedTuple):
     """``networks`` and their ``edges``, both with ``base_id`` and a ``status``.
@@ -46,7 +48,7 @@ def agglomerate_networks(
     """Contract the named networks, or all that are not derived ones, straight to a rank and store the result."""
     run = _Run(store, networks, [Rank.of(rank)], _method(signed, "step"), replace)
     edges = select_networks(of_networks(store, "edges", networks), run.bases)
-    with unless_set(store.spark, JOIN_IN_BUCKETS):
+    with unless_set(store.spark, _SETTINGS):
         run.keep([agglomerate(edges, _original_taxa(store), rank, signed)])
     return run.outcome(resumed=False)
 
@@ -66,14 +68,12 @@ def agglomerate_cascade(
 
     def joining(turn: int) -> DataFrame:
         rows = lookup(of_networks(store, "edges", versions), latest.where(F.col("turn") == turn), "network_id")
-        edges = canonicalize_edges(rows.select(F.col("base_id").alias("network_id"), "study_id", *ENDS, "weight"))
-        # Those that join later are read while the table is being added to.
-        return stage(edges) if turn else edges
+        return canonicalize_edges(rows.select(F.col("base_id").alias("network_id"), "study_id", *ENDS, "weight"))
 
     entering = {ranks[turn]: joining(turn) for turn in turns if turn < len(ranks)}
-    # While finished ranks are being stored, the next are computed.
+    # While finished ranks are being stored, the next are computed. All input has been staged by then.
     steps = resume_cascade(entering, _original_taxa(store), top, signed)
-    with unless_set(store.spark, JOIN_IN_BUCKETS):
+    with unless_set(store.spark, _SETTINGS):
         consume_behind(store.spark, steps, run.keep, RANKS_PER_WRITE)
     return run.outcome(resumed=True)
 
